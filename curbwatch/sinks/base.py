@@ -35,6 +35,17 @@ class SkipEmpty(BatchSink):
             self._sink.write_batch(rows, batch_id)
 
 
+class Reduced(BatchSink):
+    """Passes each micro-batch through a batch transformation, such as an aggregate without state, on its way."""
+
+    def __init__(self, reduce: Callable[[DataFrame], DataFrame], sink: BatchSink):
+        self._reduce = reduce
+        self._sink = sink
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self._sink.write_batch(self._reduce(rows), batch_id)
+
+
 class EachBatch(BatchSink):
     """Hands each non-empty micro-batch to a function, cached so that it can be read more than once."""
 

@@ -15,9 +15,11 @@ from curbwatch.sinks.base import BatchSink
 from curbwatch.sinks.tables import BatchTable
 from curbwatch.storage import Folder
 
+type ArchiveTable = BatchTable | JdbcTable
+
 
 class Database(Protocol):
-    def table(self, name: str, schema: StructType) -> BatchTable | JdbcTable:
+    def table(self, name: str, schema: StructType) -> ArchiveTable:
         """The table of this name. It is created by the first write."""
 
 

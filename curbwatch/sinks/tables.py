@@ -62,9 +62,11 @@ class LookbackTable(StoredTable):
         filed = rows.withColumn("period", period_number("event_time", self._PERIOD_US))
         filed.write.mode("append").partitionBy("period").parquet(self.folder.path)
 
-    def between(self, first_us: int, last_us: int) -> DataFrame:
-        """The rows from one instant to another, both included and given in microseconds since 1970."""
-        periods = range(first_us // self._PERIOD_US, last_us // self._PERIOD_US + 1)
-        names = [name for name in self.folder.children() if int(name.removeprefix("period=")) in periods]
-        rows = self._read_folders(*(f"{self.folder.path}/{name}" for name in names))
-        return rows.where(F.expr(f"event_time BETWEEN timestamp_micros({first_us}) AND timestamp_micros({last_us})"))
+    def during(self, spans: DataFrame, start: str, end: str) -> DataFrame | None:
+        """The rows of all periods from the earliest `start` to the latest `end` in `spans`; None if that is empty."""
+        bounds = F.min(period_number(start, self._PERIOD_US)), F.max(period_number(end, self._PERIOD_US))
+        first, last = spans.agg(*bounds).first()
+        if first is None:
+            return None
+        names = [name for name in self.folder.children() if first <= int(name.removeprefix("period=")) <= last]
+        return self._read_folders(*(f"{self.folder.path}/{name}" for name in names))
