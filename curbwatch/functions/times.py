@@ -44,3 +44,13 @@ def utc_text(instant: str) -> Column:
     """`yyyy-MM-dd HH:mm:ss`, followed by any fraction without its trailing zeros."""
     wall_clock = f"timestampadd(MICROSECOND, unix_micros({instant}), timestamp_ntz'1970-01-01')"
     return F.expr(f"cast({wall_clock} AS string)")
+
+
+def solar_hour_number(instant: str, lon: Column) -> Column:
+    """Whole hours since 1970 on the clock of the nearest standard meridian: local time, without a zone table."""
+    return period_number(instant, HOUR_US) + F.round(lon / 15).cast("long")
+
+
+def is_weekend(hour_number: Column) -> Column:
+    """Whether an hour, counted from 1970, falls on a Saturday or Sunday. That year began on a Thursday."""
+    return F.pmod(F.floor(hour_number / 24), F.lit(7)).isin(2, 3)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions.geo import distance_m, valid_position
 from curbwatch.functions.times import seconds_between
 from curbwatch.operators.decoding import with_event_time
-from curbwatch.operators.ordered import OrderedGroups, order_groups
+from curbwatch.operators.ordered import OrderedGroups, following, order_groups, position, previous
 
 # The columns of a track point, in the order by which points are sorted.
 POINT = ("event_time", "lat", "lon")
@@ -14,9 +14,12 @@ POINT = ("event_time", "lat", "lon")
 MAX_SPEED_MPS = 55
 # After a longer gap between two points the signal counts as lost: nothing is known about the way between.
 MAX_REPORT_GAP_S = 120
+# A shorter halt is ordinary traffic.
+MIN_STOP_S = 120
 
 _GPS_SCATTER_M = 15
 _CREEPING_MPS = 1
+_LONGEST_SILENCE_S = 86_400
 
 
 def located_events(rows: DataFrame, owner: str) -> DataFrame:
@@ -29,6 +32,11 @@ def tracks(points: DataFrame, owner: str = "trip_id") -> OrderedGroups:
     return order_groups(located_events(points, owner).select(owner, *POINT).distinct(), [owner], POINT)
 
 
+def tracks_with_neighbours(points: DataFrame) -> OrderedGroups:
+    """Each trip's track, with every point's `point_no` and the points `before` and `after` it."""
+    return tracks(points).scan(point_no=position(), before=previous(*POINT), after=following(*POINT))
+
+
 def one_point_per_instant(points: DataFrame, owner: str) -> DataFrame:
     """Each owner's points; of several at the same time, only the one with the smallest coordinates."""
     return (
@@ -56,3 +64,36 @@ def is_still(start: str, end: str) -> Column:
     seconds = seconds_between(f"{start}event_time", f"{end}event_time")
     leeway_m = F.greatest(F.lit(_GPS_SCATTER_M), seconds * _CREEPING_MPS)
     return ((seconds <= MAX_REPORT_GAP_S) & (distance_m(start, end) <= leeway_m)).eqNullSafe(True)
+
+
+def loses_signal(start: str, end: str) -> Column:
+    """Whether reports failed to come between two track points. A gap of over a day is a wrong clock instead."""
+    seconds = seconds_between(f"{start}event_time", f"{end}event_time")
+    return (seconds > MAX_REPORT_GAP_S) & (seconds <= _LONGEST_SILENCE_S)
+
+
+def stops_of(track: OrderedGroups, min_duration_s: float = MIN_STOP_S) -> DataFrame:
+    """The stops in the result of `tracks_with_neighbours`, each placed at its first point.
+
+    Only the points where a vehicle halts or moves off are kept. They alternate, so the point after a halt
+    ends its stop.
+    """
+    return (
+        track.transform(_halts_and_departures)
+        .scan(departure=following("event_time", "point_no"))
+        .rows.where("halts")
+        .select(
+            "trip_id",
+            F.col("event_time").alias("stopped_at"),
+            F.col("departure.event_time").alias("resumed_at"),
+            seconds_between("event_time", "departure.event_time").alias("duration_s"),
+            F.expr("departure.point_no - point_no + 1").alias("points"),
+            "lat",
+            "lon",
+        )
+        .where(F.col("duration_s") >= min_duration_s)
+    )
+
+
+def _halts_and_departures(track: DataFrame) -> DataFrame:
+    return track.withColumn("halts", is_still("", "after.")).where(F.col("halts") != is_still("before.", ""))

@@ -1,41 +1,14 @@
 """Where a vehicle stood still during a trip."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from curbwatch.functions.times import seconds_between
-from curbwatch.operators.ordered import following, position, previous
-from curbwatch.operators.tracks import POINT, is_still, tracks
+from curbwatch.operators.tracks import MIN_STOP_S, stops_of, tracks_with_neighbours
 from curbwatch.sources.tables import read_table
 
 
-def find_stops(points: DataFrame, min_duration_s: float = 120) -> DataFrame:
-    """Each unbroken run of still legs that lasts long enough, placed at its first point.
-
-    Only the points where a vehicle halts or moves off are kept. They alternate, so the point after a halt
-    ends its stop.
-    """
-    return (
-        tracks(points)
-        .scan(point_no=position(), before=previous(*POINT), after=following(*POINT))
-        .transform(_halts_and_departures)
-        .scan(departure=following("event_time", "point_no"))
-        .rows.where("halts")
-        .select(
-            "trip_id",
-            F.col("event_time").alias("stopped_at"),
-            F.col("departure.event_time").alias("resumed_at"),
-            seconds_between("event_time", "departure.event_time").alias("duration_s"),
-            F.expr("departure.point_no - point_no + 1").alias("points"),
-            "lat",
-            "lon",
-        )
-        .where(F.col("duration_s") >= min_duration_s)
-    )
-
-
-def _halts_and_departures(track: DataFrame) -> DataFrame:
-    return track.withColumn("halts", is_still("", "after.")).where(F.col("halts") != is_still("before.", ""))
+def find_stops(points: DataFrame, min_duration_s: float = MIN_STOP_S) -> DataFrame:
+    """Each unbroken run of still legs that lasts long enough, placed at its first point."""
+    return stops_of(tracks_with_neighbours(points), min_duration_s)
 
 
 def trip_stops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,8 @@ class Settings:
     jdbc_driver: str = "org.postgresql.Driver"
     jdbc_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     """Further JDBC options as a JSON object, such as `batchsize` or `numPartitions`."""
+    exactly_once: bool = False
+    """Whether archives also store partition and offset, so that the database ignores a retried batch."""
 
     checkpoint_dir: str = ""
     """Where streams keep their progress; by default a subfolder of `spark.checkpoint.dir`."""
@@ -60,7 +62,7 @@ class Settings:
 
     @classmethod
     def from_env(cls, env: Mapping[str, str] = os.environ) -> Settings:
-        readers = {"str": str, "float": float, "Mapping[str, str]": _text_options}
+        readers = {"str": str, "float": float, "bool": _truth, "Mapping[str, str]": _text_options}
         values = {}
         for setting in fields(cls):
             variable = setting.name.upper()
@@ -72,6 +74,12 @@ class Settings:
         return cls(**values)
 
 
+def _truth(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError("expected true or false")
+    return text.lower() == "true"
+
+
 def _text_options(text: str) -> dict[str, str]:
     options = json.loads(text)
     if not isinstance(options, dict):

@@ -27,9 +27,11 @@ class RideOutputs(NamedTuple):
     lifecycle_events: ArchiveTable
 
 
-def add_ride_streams(app: StreamApp, threshold: float = DEFAULT_THRESHOLD) -> RideOutputs:
+def add_ride_streams(app: StreamApp, threshold: float = DEFAULT_THRESHOLD, exactly_once: bool = False) -> RideOutputs:
     """Declare the three core streams. They read the topics separately, so a slow database can't delay alerts."""
-    return RideOutputs(add_random_alerts(app, threshold), add_geo_archive(app), add_lifecycle_archive(app))
+    return RideOutputs(
+        add_random_alerts(app, threshold), add_geo_archive(app, exactly_once), add_lifecycle_archive(app, exactly_once)
+    )
 
 
 def build_app(spark: SparkSession, settings: Settings) -> StreamApp:

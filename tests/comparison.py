@@ -1,6 +1,8 @@
 """Running SQL statements on DuckDB, and comparing results regardless of the order of their rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -45,6 +47,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
