@@ -1,18 +1,23 @@
 """Small made-up inputs. Times are given as seconds after `START`."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbwatch import schemas
 from curbwatch.schemas import Feed
+from curbwatch.sinks.base import BatchSink
 from curbwatch.sources.tables import table_path
 from curbwatch.sources.topics import FolderSource
 from curbwatch.storage import Folder
@@ -89,6 +94,20 @@ def messages_table(spark: SparkSession, payloads: Iterable[dict | bytes | None])
     return table(spark, schemas.MESSAGE, (message(payload, offset=index) for index, payload in enumerate(payloads)))
 
 
+@contextmanager
+def crash_after_write(kind: type[BatchSink]) -> Iterator[None]:
+    """Make sinks of this kind fail between writing a batch and saving progress, and expect the block to report it."""
+    write_batch = kind.write_batch
+
+    def write_and_crash(sink: BatchSink, rows: DataFrame, batch_id: int) -> None:
+        write_batch(sink, rows, batch_id)
+        raise RuntimeError("simulated crash")
+
+    with patch.object(kind, "write_batch", write_and_crash):
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            yield
+
+
 class Topics:
     """Three folder topics that a test publishes to, and applications that read them."""
 
