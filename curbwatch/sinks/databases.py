@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbwatch.functions.values import finite
 from curbwatch.operators.decoding import MESSAGE_ID
 from curbwatch.sinks.base import BatchSink
 from curbwatch.sinks.tables import BatchTable
@@ -47,6 +48,17 @@ class JdbcDatabase:
     def table(self, name: str, schema: StructType) -> JdbcTable:
         return JdbcTable(self, name)
 
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """Replace the values that this database refuses, as one of them would fail its batch on every retry.
+
+        PostgreSQL has no NUL character in text, which becomes U+FFFD. Most other databases have neither NaN nor
+        infinities, which become null.
+        """
+        if self.url.startswith("jdbc:postgresql:"):
+            texts = [name for name, kind in rows.dtypes if kind == "string"]
+            return rows.withColumns({name: F.replace(name, F.lit("\0"), F.lit("\ufffd")) for name in texts})
+        return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+
 
 class JdbcTable(BatchSink):
     """A relational table to which executors append in parallel.
@@ -89,4 +101,5 @@ class JdbcTable(BatchSink):
 
     def _append(self, rows: DataFrame) -> None:
         database = self._database
-        rows.write.jdbc(database.url, self._name, mode="append", properties=dict(database.properties))
+        writer = database.storable(rows).write
+        writer.jdbc(database.url, self._name, mode="append", properties=dict(database.properties))

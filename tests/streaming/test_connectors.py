@@ -1,5 +1,6 @@
 """Sources and sinks. No Kafka broker runs here, so Kafka is covered as far as its options and its columns."""
 
+import math
 from unittest.mock import Mock
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from curbwatch.schemas import MESSAGE, Feed
 from curbwatch.settings import Settings
 from curbwatch.sinks.base import SkipEmpty
+from curbwatch.sinks.databases import JdbcDatabase
 from curbwatch.sinks.tables import BatchTable, LookbackTable
 from curbwatch.sinks.upsert import SMALL_TABLE_BYTES, UpsertTable
 from curbwatch.sources.topics import FolderSource, from_kafka_records
@@ -77,6 +79,14 @@ def test_a_database_completes_a_half_written_batch(spark, database):
     assert rows_of(archive.read()) == rows
 
 
+@pytest.mark.parametrize(
+    ("url", "stored"), [("jdbc:postgresql://host/db", ("a\ufffdb", math.inf)), ("jdbc:derby:db", ("a\0b", None))]
+)
+def test_only_values_that_a_database_refuses_are_replaced(spark, url, stored):
+    rows = table(spark, "text string, number double", [("a\0b", math.inf), ("plain", 1.5)])
+    assert rows_of(JdbcDatabase(spark, url).storable(rows)) == [stored, ("plain", 1.5)]
+
+
 @pytest.mark.parametrize("small_table_bytes", [SMALL_TABLE_BYTES, 0])
 def test_upserts_with_and_without_pending_changes(spark, tmp_path, small_table_bytes):
     def keep_largest(rows):
