@@ -5,6 +5,22 @@ from pyspark.sql import functions as F
 
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?(?=[ ,}])"
+
+
+def without_values(payload: str, kept_field: str) -> Column:
+    """A payload with its plain strings and numbers set to 0, except that of `kept_field`.
+
+    Names, types and well-formedness stay as they are, so messages of one layout become one text. Each match has to
+    begin where the last one ended, which leaves everything from the first unusual token onwards untouched.
+    """
+    name = rf'(?!"{kept_field}")"{_PLAIN_TEXT}" ?: ?'
+    passed_over = rf'"{kept_field}" ?: ?"{_PLAIN_TEXT}"|{name}(?:null|true|false|\{{)'
+    lead = rf"\G([ {{}},]*+(?:(?:{passed_over})[ }},]*+){{0,20}}?{name})"
+    value = rf'(?:(?<quote>"){_PLAIN_TEXT}"|{_PLAIN_NUMBER})'
+    return F.regexp_replace(F.col(payload).cast("string"), lead + value, "$1${quote}0${quote}")
+
 
 def starts_with_object(payload: str) -> Column:
     """Whether a payload begins with one complete JSON object, white space aside."""

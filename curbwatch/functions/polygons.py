@@ -47,18 +47,18 @@ def encloses(edges: str, position: str = "") -> Column:
     )
 
 
-def crosses_an_edge(edges: str, start: str, end: str) -> Column:
+def crosses_edge(edge: str, start: str, end: str) -> Column:
     """Whether the segment from `start` to `end` meets an edge in one point, clear of the ends of both."""
     leg_x, leg_y = f"({end}lon - {start}lon)", f"({end}lat - {start}lat)"
-    edge_x, edge_y = "(e.x2 - e.x1)", "(e.y2 - e.y1)"
-    gap_x, gap_y = f"(e.x1 - {start}lon)", f"(e.y1 - {start}lat)"
+    edge_x, edge_y = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
+    gap_x, gap_y = f"({edge}.x1 - {start}lon)", f"({edge}.y1 - {start}lat)"
     turn = f"({leg_x} * {edge_y} - {leg_y} * {edge_x})"
-    along_leg = f"try_divide({gap_x} * {edge_y} - {gap_y} * {edge_x}, {turn})"
-    along_edge = f"try_divide({gap_x} * {leg_y} - {gap_y} * {leg_x}, {turn})"
+    # How far the lines meet from the nearer end of each, as a share of its length; negative beyond the ends.
+    within_leg = f"(0.5D - abs(try_divide({gap_x} * {edge_y} - {gap_y} * {edge_x}, {turn}) - 0.5D))"
+    within_edge = f"(0.5D - abs(try_divide({gap_x} * {leg_y} - {gap_y} * {leg_x}, {turn}) - 0.5D))"
     return F.expr(f"""
-        exists({edges}, e -> {turn} != 0
-            AND (0.5D - abs({along_leg} - 0.5D)) * hypot({leg_x}, {leg_y}) > {_END_CLEARANCE_DEGREES}
-            AND (0.5D - abs({along_edge} - 0.5D)) * hypot({edge_x}, {edge_y}) > {_END_CLEARANCE_DEGREES})
+        {within_edge} * sqrt({edge_x} * {edge_x} + {edge_y} * {edge_y}) > {_END_CLEARANCE_DEGREES}
+        AND {within_leg} * sqrt({leg_x} * {leg_x} + {leg_y} * {leg_y}) > {_END_CLEARANCE_DEGREES}
     """)
 
 

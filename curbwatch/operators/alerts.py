@@ -5,6 +5,7 @@ alert. It is either random, or hashed from the event id so that reprocessing giv
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +34,19 @@ def raises_alert(threshold: float = DEFAULT_THRESHOLD, seed: int = DEFAULT_SEED)
 
 
 def detect_alerts(
-    points: DataFrame, threshold: float = DEFAULT_THRESHOLD, seed: int | None = None, reason: str = DEFAULT_REASON
+    points: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    seed: int | None = None,
+    reason: str = DEFAULT_REASON,
+    decode: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Alert on each point independently with chance `threshold`, under a fresh id and the current time.
 
-    A seed repeats the draws only while the input is partitioned the same way.
+    The draw ignores what a point holds. So points may come as raw messages, with a function to `decode` just the
+    chosen ones. A seed repeats the draws only while the input is partitioned the same way.
     """
     chosen = points.withColumn("risk_score", F.rand(seed)).where(_below(F.col("risk_score"), threshold))
-    return as_alerts(chosen, F.expr("uuid()"), "current_timestamp()", F.lit(reason))
+    return as_alerts(decode(chosen) if decode else chosen, F.expr("uuid()"), "current_timestamp()", F.lit(reason))
 
 
 def detect_repeatable_alerts(

@@ -22,8 +22,8 @@ def decode(messages: DataFrame, schema: T.StructType, fields: Sequence[str] | No
     """Add the fields of each message's JSON payload as columns; only `fields`, if they are named.
 
     No message is dropped. A value of the wrong type makes that field null, and a payload that doesn't
-    begin with a complete object makes them all null. The extra column `had_errors` says that the parser
-    rejected something.
+    begin with a complete object makes them all null. The extra column `had_errors` says that a value in a
+    complete object was rejected.
     """
     wanted = [field for field in schema if fields is None or field.name in fields]
     parsed = F.from_json(
@@ -31,15 +31,14 @@ def decode(messages: DataFrame, schema: T.StructType, fields: Sequence[str] | No
         T.StructType([*wanted, T.StructField(_REJECTED, T.StringType())]),
         {"columnNameOfCorruptRecord": _REJECTED},
     )
-    # Behind a generator the payload is parsed once; otherwise each later filter would parse it again.
-    expanded = messages.select("*", F.inline(F.array(parsed)))
     # The parser keeps the leading fields of some cut-off payloads, so rejected ones get a second look.
-    had_errors = F.col(_REJECTED).isNotNull()
-    checked = expanded.withColumn("_whole", F.when(had_errors, starts_with_object("msg_value")).otherwise(True))
-    return checked.selectExpr(
-        *messages.columns,
-        *(f"CASE WHEN _whole THEN {field.name} END AS {field.name}" for field in wanted),
-        f"{_REJECTED} IS NOT NULL AS had_errors",
+    whole = F.when(F.isnull(f"_parsed.{_REJECTED}") | starts_with_object("msg_value"), F.col("_parsed"))
+    return (
+        messages.withColumn("_parsed", parsed)
+        # Behind a generator the payload is parsed once; otherwise each later filter would parse it again.
+        .select(*messages.columns, F.inline(F.array(whole)))
+        .withColumn("had_errors", F.isnotnull(_REJECTED))
+        .drop(_REJECTED)
     )
 
 

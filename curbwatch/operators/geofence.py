@@ -5,11 +5,12 @@ point in it. So a point is tested against a handful of edges, however detailed t
 use coarser grids, which bounds the number of cells per zone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.functions.geo import METRES_PER_DEGREE, valid_position
-from curbwatch.functions.polygons import encloses, is_usable_ring, ring_edges
+from curbwatch.functions.polygons import crosses_edge, encloses, is_usable_ring, ring_edges
+from curbwatch.storage import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -23,13 +24,15 @@ _SCALE = "(256D / shiftleft(1, 3 * _level))"
 class ZoneIndex:
     """The usable zones of a table, prepared for joins with tables or streams of positions.
 
+    The index is stored once, so a running stream neither builds it again nor sees the table change under it.
+
     A candidate join adds `zone_id`, `hazard`, the nearby `edges` and `wrapped`. The last marks a copy of a
     zone that was moved by 360 degrees, which measures distances across the 180th meridian and encloses nothing.
     """
 
     def __init__(self, zones: DataFrame, margin_m: float = 0, broadcast_limit: int = BROADCAST_LIMIT_BYTES):
         """`margin_m` is how far outside a zone a position may lie and still be paired with it."""
-        self._cells = _zone_cells(_zone_boxes(zones, margin_m))
+        self._cells = materialize(_zone_cells(_zone_boxes(zones, margin_m)), "zone-cells")
         row_bytes = F.expr("96 + 48 * size(edges) + coalesce(octet_length(hazard), 0)")
         levels, size = self._cells.agg(F.collect_set("_level"), F.sum(row_bytes)).first()
         self._levels = sorted(levels) or [0]
@@ -42,42 +45,56 @@ class ZoneIndex:
 
     def around(self, rows: DataFrame, position: str = "") -> DataFrame:
         """Candidate join: pair each position with the zones that may contain it or lie within the margin."""
-        cell = _cell_key(f"floor({position}lat * {_SCALE})", f"floor({position}lon * {_SCALE})")
-        return self._join(self._on_each_level(rows).selectExpr(*rows.columns, f"{cell} AS _cell"))
+        return self._join(_with_cell(self._on_each_level(rows), position)).drop("_level")
 
-    def along(self, rows: DataFrame, start: str, end: str) -> DataFrame:
-        """Candidate join for short segments: one row per zone and cell of the segment's bounding box.
+    def crossed_by(self, rows: DataFrame, start: str, end: str) -> DataFrame:
+        """One row, with `zone_id`, per distinct short segment and zone that it passes through.
 
-        `holds_start` and `holds_end` mark the cells whose edges can tell whether that end is inside.
+        Such a segment crosses the outline although neither of its ends is inside. Few segments cross at all, so
+        that is tested first, edge by edge in generated code.
         """
         y1, x1, y2, x2 = (f"floor({point}{axis} * {_SCALE})" for point in (start, end) for axis in ("lat", "lon"))
         boxed = (
             self._on_each_level(rows)
             .withColumn("_y", F.expr(f"explode(sequence({y1}, {y2}))"))
-            .withColumn("_x", F.expr(f"explode(sequence({x1}, {x2}))"))
+            .withColumn("_cell", F.expr(f"explode(sequence({_cell_key('_y', x1)}, {_cell_key('_y', x2)}))"))
         )
-        return self._join(
-            boxed.selectExpr(
-                *rows.columns,
-                f"_y = {y1} AND _x = {x1} AS holds_start",
-                f"_y = {y2} AND _x = {x2} AS holds_end",
-                f"{_cell_key('_y', '_x')} AS _cell",
-            )
+        crossing = (
+            self._join(boxed)
+            .withColumn("edge", F.explode("edges"))
+            .where(crosses_edge("edge", start, end))
+            .select(*rows.columns, "zone_id", "_level")
+            .distinct()
         )
+        return self._outside_own_zone(self._outside_own_zone(crossing, start), end).drop("_level")
+
+    def _outside_own_zone(self, rows: DataFrame, position: str) -> DataFrame:
+        """The rows whose position isn't strictly inside the zone that their `zone_id` and `_level` name."""
+        probes = _with_cell(rows.withColumnRenamed("zone_id", "_own_zone"), position)
+        is_inside = F.expr("zone_id = _own_zone AND NOT wrapped") & encloses("edges", position)
+        return self._join(probes, "left_anti", is_inside).withColumnRenamed("_own_zone", "zone_id")
 
     def _on_each_level(self, rows: DataFrame) -> DataFrame:
         if len(self._levels) == 1:
             return rows.withColumn("_level", F.lit(self._levels[0]))
         return rows.withColumn("_level", F.explode(F.lit(self._levels)))
 
-    def _join(self, probes: DataFrame) -> DataFrame:
-        cells = self._cells.drop("_level")
+    def _join(self, probes: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
+        """Join rows to the index by their `_cell`."""
+        cells = self._cells.drop("_level").withColumnRenamed("_cell", "_indexed_cell")
+        conditions = [F.expr("_cell = _indexed_cell"), *([] if condition is None else [condition])]
         if self._fits_in_broadcast:
-            return probes.join(F.broadcast(cells), "_cell").drop("_cell")
+            return probes.join(F.broadcast(cells), conditions, how).drop("_cell", "_indexed_cell")
         # Traffic crowds into a few cells, so each cell's positions are spread over several tasks.
         salted = probes.withColumn("_salt", F.pmod(F.hash(*probes.columns), F.lit(_SALTS)))
-        copies = cells.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-        return salted.join(copies.hint("merge"), ["_cell", "_salt"]).drop("_cell", "_salt")
+        copies = cells.withColumn("_copy", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+        joined = salted.join(copies.hint("merge"), [*conditions, F.expr("_salt = _copy")], how)
+        return joined.drop("_cell", "_indexed_cell", "_salt", "_copy")
+
+
+def _with_cell(rows: DataFrame, position: str) -> DataFrame:
+    cell = _cell_key(f"floor({position}lat * {_SCALE})", f"floor({position}lon * {_SCALE})")
+    return rows.withColumn("_cell", F.expr(cell))
 
 
 def _cell_key(y: str, x: str) -> str:

@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 from curbwatch.operators.skew import hot_group_rows
 from curbwatch.session import parallelism
+from curbwatch.storage import cached
 
 _PIECE = "_piece"
+# Filters use this flag. One on the piece would be pushed through its binary search, and double with every step.
+_IS_CUT = "_is_cut"
 _SAMPLES_PER_PIECE = 32
 # Bounds the cut points and the piece summaries, which are all that is collected or broadcast here.
 _MAX_CUTS = 20_000
@@ -122,7 +125,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_PIECE)
+        return self._rows.drop(_PIECE, _IS_CUT)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Add columns or drop rows between two scans. `step` must keep the existing columns as they are."""
@@ -146,7 +149,7 @@ class OrderedGroups:
         """One row per piece of a cut group, so at most twice as many as there are cuts."""
         sort_key = F.struct(*self._order)
         summaries = (
-            self._rows.where(F.isnotnull(_PIECE))
+            self._rows.where(_IS_CUT)
             .groupBy(*self._keys, _PIECE)
             .agg(*(measure.summarize(sort_key).alias(name) for name, measure in measures.items()))
         )
@@ -171,8 +174,7 @@ def _sample_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...])
     rate = min(1.0, _SAMPLES_PER_PIECE / hot_group_rows(spark))
     # A hashed draw, unlike a random one, is pushed below a DISTINCT, so sampling skips that shuffle.
     draw = F.shiftrightunsigned(F.xxhash64(*keys, *order), 11) / float(2**53)
-    pilot = rows.select(*keys, *order).where(draw < rate).persist()
-    try:
+    with cached(rows.select(*keys, *order).where(draw < rate)) as pilot:
         total, largest = pilot.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         if not total:
             return None
@@ -190,15 +192,13 @@ def _sample_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...])
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
             .toArrow()
         )
-    finally:
-        pilot.unpersist()
 
 
 def _with_piece(rows: DataFrame, cuts: pa.Table, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
-    """Number each row's piece by a binary search of its group's cuts; null where the group is uncut."""
+    """Number each row's piece by a binary search of its group's cuts; an uncut group is one piece."""
     most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
     numbered = _look_up(rows, rows.sparkSession.createDataFrame(cuts), keys)
-    numbered = numbered.withColumn(_PIECE, F.expr("CASE WHEN _cuts IS NOT NULL THEN 0 END"))
+    numbered = numbered.withColumns({_IS_CUT: F.isnotnull("_cuts"), _PIECE: F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         reached = f"try_element_at(_cuts, {_PIECE} + {1 << bit}) <= struct({', '.join(order)})"
         numbered = numbered.withColumn(_PIECE, F.expr(f"{_PIECE} + if({reached}, {1 << bit}, 0)"))

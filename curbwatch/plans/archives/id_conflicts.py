@@ -3,21 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbwatch.operators.skew import join_group_facts
 from curbwatch.sources.tables import read_table
+from curbwatch.storage import materialize
 
 
 def find_id_conflicts(events: DataFrame) -> DataFrame:
-    """Per repeated `event_id`: its rows, how many of them differ, and the sorted columns in which they do."""
+    """Per repeated `event_id`: its rows, how many of them differ, and the sorted columns in which they do.
+
+    Few ids repeat. They are found from the id column alone, and only their rows are compared.
+    """
     compared = sorted(set(events.columns) - {"event_id"})
-    versions = events.where("event_id IS NOT NULL").groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    counts = events.where("event_id IS NOT NULL").groupBy("event_id").agg(F.count("*").alias("row_count"))
+    repeated = materialize(counts.where("row_count > 1"), "repeated-ids")
     return (
-        versions.groupBy("event_id")
+        join_group_facts(events, repeated, ["event_id"], "row_count")
+        .distinct()
+        .groupBy("event_id", "row_count")
         .agg(
-            F.sum("copies").alias("row_count"),
             F.count("*").alias("versions"),
             F.concat_ws(",", *(F.when(_varies(name), name) for name in compared)).alias("differing_columns"),
         )
-        .where("row_count > 1")
     )
 
 

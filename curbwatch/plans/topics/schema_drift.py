@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.functions.payloads import top_level_fields
+from curbwatch.functions.payloads import top_level_fields, without_values
 from curbwatch.operators.decoding import decode
 from curbwatch.schemas import COMMON_FIELDS, PAYLOADS
 from curbwatch.sources.tables import read_all_messages
@@ -13,19 +13,19 @@ def profile_payloads(messages: DataFrame) -> DataFrame:
     """Per `feed`, schema version, top-level field and JSON type: how often it was sent, and from when to when.
 
     Millions of messages share one layout of names and types. So the layouts are counted first, and only
-    the distinct ones are taken apart into fields.
+    the distinct ones are parsed.
     """
-    layouts = (
-        decode(messages, COMMON_FIELDS, ["schema_version"])
-        .withColumn("fields", top_level_fields("msg_value"))
-        .groupBy("feed", "schema_version", F.expr("fields.name AS names"), F.expr("fields.json_type AS types"))
-        .agg(F.count("*").alias("n"), F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("last"))
+    layouts = messages.groupBy("feed", without_values("msg_value", "schema_version").alias("msg_value")).agg(
+        F.count("*").alias("n"), F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("last")
     )
     fields = (
-        layouts.selectExpr("*", "posexplode(names) AS (place, field_name)")
+        decode(layouts, COMMON_FIELDS, ["schema_version"])
+        .withColumn("fields", top_level_fields("msg_value"))
+        # An inner explode implies a filter, which would be pushed down to the messages and parse each of them.
+        .selectExpr("*", "posexplode_outer(fields.name) AS (place, field_name)")
         # Of a repeated name only the last counts.
-        .where("NOT array_contains(slice(names, place + 2, size(names)), field_name)")
-        .withColumn("json_type", F.expr("types[place]"))
+        .where("array_contains(slice(fields.name, place + 2, size(fields)), field_name) <=> false")
+        .withColumn("json_type", F.expr("fields[place].json_type"))
     )
     known = [f"{feed}.{name}" for feed, schema in PAYLOADS.items() for name in schema.names]
     is_known = F.concat_ws(".", "feed", "field_name").isin(known).alias("is_known")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.functions.polygons import crosses_an_edge, encloses
 from curbwatch.functions.times import seconds_between
 from curbwatch.operators.geofence import ZoneIndex
 from curbwatch.operators.ordered import following, position
@@ -22,22 +21,10 @@ def find_crossings(points: DataFrame, zones: DataFrame) -> DataFrame:
         .rows.where(seconds_between("event_time", "after.event_time") <= MAX_REPORT_GAP_S)
         .where(F.expr("greatest(abs(after.lat - lat), abs(after.lon - lon))") <= _MAX_LEG_DEGREES)
     )
-    end_is_inside = (F.col("holds_start") & encloses("edges")) | (F.col("holds_end") & encloses("edges", "after."))
-    # True where a cell shows an end inside, false where it shows a crossing, and null where it shows neither.
-    finding = F.when(end_is_inside, True).when(crosses_an_edge("edges", "", "after."), False)
     return (
         ZoneIndex(zones)
-        .along(legs, "", "after.")
-        .withColumn("finding", F.explode(F.array(finding)))
-        .where("finding IS NOT NULL")
-        .groupBy("trip_id", "point_no", "zone_id")
-        .agg(
-            F.min("event_time").alias("from_time"),
-            F.min("after.event_time").alias("to_time"),
-            F.bool_or("finding").alias("has_end_inside"),
-        )
-        .where("NOT has_end_inside")
-        .drop("has_end_inside")
+        .crossed_by(legs, "", "after.")
+        .selectExpr("trip_id", "point_no", "zone_id", "event_time AS from_time", "after.event_time AS to_time")
     )
 
 

@@ -59,6 +59,8 @@ class Settings:
     def __post_init__(self):
         if math.isnan(self.risk_threshold):
             raise ValueError("RISK_THRESHOLD must be a number")
+        if not self.trip_memory_days >= 1:
+            raise ValueError("TRIP_MEMORY_DAYS must be at least 1, or trips would be forgotten while still open")
 
     @classmethod
     def from_env(cls, env: Mapping[str, str] = os.environ) -> Settings:

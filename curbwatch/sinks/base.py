@@ -2,11 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from curbwatch.storage import cached
+
+type BatchHandler = Callable[[DataFrame, int], None]
+
 
 class Sink(Protocol):
     def attach(self, writer: DataStreamWriter) -> DataStreamWriter:
@@ -35,31 +41,35 @@ class SkipEmpty(BatchSink):
             self._sink.write_batch(rows, batch_id)
 
 
-class Reduced(BatchSink):
-    """Passes each micro-batch through a batch transformation, such as an aggregate without state, on its way."""
-
-    def __init__(self, reduce: Callable[[DataFrame], DataFrame], sink: BatchSink):
-        self._reduce = reduce
-        self._sink = sink
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._sink.write_batch(self._reduce(rows), batch_id)
-
-
 class EachBatch(BatchSink):
     """Hands each non-empty micro-batch to a function, cached so that it can be read more than once."""
 
-    def __init__(self, handle: Callable[[DataFrame, int], None]):
+    def __init__(self, handle: BatchHandler):
         self._handle = handle
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
+        with cached(rows):
             # Counting runs every partition, which a stateful stream needs in order to commit its state.
             if rows.count():
                 self._handle(rows, batch_id)
-        finally:
-            rows.unpersist()
+
+
+class Branches(BatchSink):
+    """Runs several streams as one, `rows`, so that they share their offsets, their watermark and their batches.
+
+    Of each micro-batch, every branch's rows go to its own handler, in the order given. Empty branches are skipped.
+    """
+
+    def __init__(self, *branches: tuple[DataFrame, BatchHandler]):
+        self._branches = branches
+        numbered = (stream.withColumn("_branch", F.lit(number)) for number, (stream, _) in enumerate(branches))
+        self.rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            for number in sorted(rows.agg(F.collect_set("_branch")).first()[0]):
+                stream, handle = self._branches[number]
+                handle(rows.where(F.col("_branch") == number).select(*stream.columns), batch_id)
 
 
 def batch_name(rows: DataFrame, batch_id: int) -> str:

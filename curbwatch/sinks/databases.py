@@ -14,7 +14,7 @@ from curbwatch.functions.values import finite
 from curbwatch.operators.decoding import MESSAGE_ID
 from curbwatch.sinks.base import BatchSink
 from curbwatch.sinks.tables import BatchTable
-from curbwatch.storage import Folder
+from curbwatch.storage import Folder, cached
 
 type ArchiveTable = BatchTable | JdbcTable
 
@@ -82,11 +82,8 @@ class JdbcTable(BatchSink):
         if not set(MESSAGE_ID) <= set(rows.columns):
             self._append(rows)
             return
-        rows.persist()
-        try:
+        with cached(rows):
             self._append(self._not_yet_stored(rows))
-        finally:
-            rows.unpersist()
 
     def _not_yet_stored(self, rows: DataFrame) -> DataFrame:
         """Compare a batch with the stored rows in its ranges of offsets, one range per topic partition."""

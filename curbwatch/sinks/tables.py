@@ -1,72 +1,76 @@
 """Append-only Parquet tables that streams write to."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from curbwatch.functions.times import HOUR_US, period_number
+from curbwatch.functions.times import HOUR_US
+from curbwatch.operators.spans import Span
 from curbwatch.sinks.base import BatchSink, batch_name
 from curbwatch.storage import Folder
 
 
 class StoredTable:
-    """A folder of Parquet files with a known schema."""
+    """A folder of Parquet files with a known schema, which may be given as DDL text."""
 
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(self, folder: Folder, schema: StructType | str):
         self.folder = folder
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         # A stream's schema marks its watermark column, which must not carry over to readers.
-        self.schema = StructType([StructField(field.name, field.dataType) for field in schema])
-
-    def _read_folders(self, *paths: str) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+        self.schema = StructType([StructField(field.name, field.dataType) for field in fields])
 
     def read(self) -> DataFrame:
         """The table's rows; none if nothing has been written yet."""
         return self._read_folders(*([self.folder.path] if self.folder.exists() else []))
 
-
-class AppendOnlyTable(StoredTable):
-    """A table whose files never change, so that another stream can follow it."""
-
-    def stream(self) -> DataFrame:
-        reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.create().path)
+    def _read_folders(self, *paths: str) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
-class StreamTable(AppendOnlyTable):
+class StreamTable(StoredTable):
     """The rows of one stream, written exactly once by Spark's own file sink."""
 
     def attach(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").option("path", self.folder.path)
 
 
-class BatchTable(AppendOnlyTable, BatchSink):
+class BatchTable(StoredTable, BatchSink):
     """A table with one subfolder per micro-batch. Writing a batch again changes nothing."""
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         name = batch_name(rows, batch_id)
-        if not (self.folder / name).exists():
+        if (self.folder / name).exists():
+            # A stream with state can't move on before it has computed the whole batch.
+            rows.write.format("noop").mode("append").save()
+        else:
             self.folder.add_table(name, rows)
 
 
-class LookbackTable(StoredTable):
-    """Rows that later micro-batches look back on, filed by `event_time` so that they read only a few folders.
+class LookbackTable(StoredTable, BatchSink):
+    """Rows that later micro-batches read back by their time. Writing a batch again changes nothing.
 
-    A retried batch is stored twice, so this suits only lookups that repeated rows can't change.
+    Rows that only have to wait are far cheaper in Parquet than in a state store. Each batch is a folder that is
+    named after its span of time and filed under the hour in which that ends, so old hours are never listed.
     """
 
-    _PERIOD_US = 6 * HOUR_US
+    def __init__(self, folder: Folder, schema: StructType, time_column: str):
+        super().__init__(folder, schema)
+        self._time_column = time_column
 
-    def append(self, rows: DataFrame) -> None:
-        filed = rows.withColumn("period", period_number("event_time", self._PERIOD_US))
-        filed.write.mode("append").partitionBy("period").parquet(self.folder.path)
-
-    def during(self, spans: DataFrame, start: str, end: str) -> DataFrame | None:
-        """The rows of all periods from the earliest `start` to the latest `end` in `spans`; None if that is empty."""
-        bounds = F.min(period_number(start, self._PERIOD_US)), F.max(period_number(end, self._PERIOD_US))
-        first, last = spans.agg(*bounds).first()
-        if first is None:
-            return None
-        names = [name for name in self.folder.children() if first <= int(name.removeprefix("period=")) <= last]
-        return self._read_folders(*(f"{self.folder.path}/{name}" for name in names))
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if span := Span.of(rows, self._time_column, self._time_column):
+            hour = self.folder / str(span.last_us // HOUR_US)
+            name = f"{span.first_us}_{span.last_us}_{batch_name(rows, batch_id)}"
+            if not (hour / name).exists():
+                hour.add_table(name, rows)
+
+    def during(self, span: Span) -> DataFrame:
+        """The rows whose time lies in the span."""
+        hours = [self.folder / hour for hour in self.folder.children() if int(hour) >= span.first_us // HOUR_US]
+        batches = [
+            f"{hour.path}/{name}"
+            for hour in hours
+            for name in hour.children()
+            if span.overlaps(Span(*map(int, name.split("_")[:2])))
+        ]
+        return self._read_folders(*batches).where(span.covers(self._time_column))

@@ -1,10 +1,14 @@
 """A Parquet table with one row per key, kept up to date from a stream."""
 
 from collections.abc import Callable
+from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbwatch.functions.values import fails
 from curbwatch.sinks.base import BatchSink, batch_name
 from curbwatch.sinks.tables import StoredTable
 from curbwatch.storage import Folder
@@ -16,6 +20,19 @@ _MAX_PENDING_SHARE = 0.25
 _MAX_PENDING_BATCHES = 360
 
 
+class Expiry(NamedTuple):
+    """A snapshot leaves out the keys whose time in `column` trails the newest stored one by more than `age`.
+
+    The batch that is being added doesn't count as stored, so nothing expires on arrival, however long a backlog is.
+    """
+
+    column: str
+    age: timedelta
+
+    def keeps(self, stored: DataFrame) -> Column:
+        return fails(F.col(self.column) < stored.agg(F.max(self.column)).scalar() - F.lit(self.age))
+
+
 class UpsertTable(StoredTable, BatchSink):
     """Inserts new keys and updates known ones, batch by batch.
 
@@ -31,19 +48,29 @@ class UpsertTable(StoredTable, BatchSink):
     def __init__(
         self,
         folder: Folder,
-        schema: StructType,
+        schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
         small_table_bytes: int = SMALL_TABLE_BYTES,
+        expiry: Expiry | None = None,
     ):
         super().__init__(folder, schema)
         self._merge = merge
         self._small_table_bytes = small_table_bytes
+        self._expiry = expiry
 
     def read(self) -> DataFrame:
         current = self._current()
         rows = self._read_versions(current)
         return self._merge(rows) if len(current) > 1 else rows
 
+    def read_unmerged(self) -> DataFrame:
+        """The snapshot and the changes since, in which a key may occur several times. This needs no shuffle."""
+        return self._read_versions(self._current())
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows of these keys. All others are dropped before merging."""
+        return self._merge(self.read_unmerged().join(keys, keys.columns, "left_semi"))
+
     def has_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Whether this batch is already in. Only a stream's last batch is ever retried."""
         return any(name.endswith(batch_name(rows, batch_id)) for name in self._current())
@@ -54,10 +81,12 @@ class UpsertTable(StoredTable, BatchSink):
         current = self._current()
         number = int(current[-1].split("-")[0]) + 1 if current else 0
         if self._is_snapshot_due(current):
-            kind, content = _SNAPSHOT, rows.unionByName(self._read_versions(current))
+            stored = self._read_versions(current)
+            merged = self._merge(rows.unionByName(stored))
+            kind, content = _SNAPSHOT, merged.where(self._expiry.keeps(stored)) if self._expiry else merged
         else:
-            kind, content = _CHANGES, rows
-        self.folder.add_table(f"{number:012}-{kind}-{batch_name(rows, batch_id)}", self._merge(content))
+            kind, content = _CHANGES, self._merge(rows)
+        self.folder.add_table(f"{number:012}-{kind}-{batch_name(rows, batch_id)}", content)
 
     def _current(self) -> list[str]:
         """The latest snapshot, followed by the changes since."""

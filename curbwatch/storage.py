@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,6 +108,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{ScratchFolder(spark, name).path}/{name}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of a `with` block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table, so that several later steps can read them cheaply."""
     return ScratchFolder(rows.sparkSession, label).hold(rows)

@@ -1,5 +1,7 @@
 """Publishing alerts from the GPS topic: by chance, repeatably, or by place. None of these shuffles or keeps state."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,20 @@ from curbwatch.operators.alerts import (
     detect_repeatable_alerts,
     encode_alerts,
 )
-from curbwatch.operators.decoding import MESSAGE_ID, geo_rows
-from curbwatch.schemas import ZONE_ALERT_EVENT, Feed
+from curbwatch.operators.decoding import MESSAGE_ID, decode, geo_rows
+from curbwatch.schemas import GEO_EVENT, ZONE_ALERT_EVENT, Feed
 from curbwatch.sinks.base import Sink
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
 
 
 def add_random_alerts(app: StreamApp, threshold: float = DEFAULT_THRESHOLD) -> Sink:
-    """Publish an alert for each GPS message with chance `threshold`, whatever it holds."""
-    return _publish(app, "alerts", encode_alerts(detect_alerts(geo_rows(app.messages(Feed.GEO)), threshold)))
+    """Publish an alert for each GPS message with chance `threshold`, whatever it holds.
+
+    Only the chosen messages are parsed, which is where nearly all the work lies.
+    """
+    alerts = detect_alerts(app.messages(Feed.GEO), threshold, decode=partial(decode, schema=GEO_EVENT))
+    return _publish(app, "alerts", encode_alerts(alerts))
 
 
 def add_repeatable_alerts(app: StreamApp, threshold: float = DEFAULT_THRESHOLD, seed: int = DEFAULT_SEED) -> Sink:

@@ -37,6 +37,8 @@ _LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state would cost an extra read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so a busy key sends a few rows instead of all its points.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -48,13 +50,16 @@ _MOUNTED_CHECKPOINTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# A stream of updates emits nothing when its watermark moves, so clearing its state can wait for the next data.
+_UPDATES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
 class _Stream:
     rows: DataFrame
     sink: Sink
-    stage: int
+    output_mode: str
+    trigger_interval: str | None
 
 
 @dataclass
@@ -75,10 +80,13 @@ class StreamApp:
     state_partitions: int | None = None
     """Over how many partitions state is spread. Fixed by the first start; the session's setting if None."""
     _streams: dict[str, _Stream] = field(default_factory=dict, init=False, repr=False)
+    _inputs: dict[Feed, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def messages(self, feed: Feed) -> DataFrame:
-        """The stream of an input topic."""
-        return self.sources[feed].stream(self.spark, self.checkpoints / "sources" / feed)
+        """The stream of an input topic. All uses of it within one stream get the same messages in each batch."""
+        if feed not in self._inputs:
+            self._inputs[feed] = self.sources[feed].stream(self.spark, self.checkpoints / "sources" / feed)
+        return self._inputs[feed]
 
     @cached_property
     def zones(self) -> ZoneIndex:
@@ -94,16 +102,18 @@ class StreamApp:
         """An output topic."""
         return self.topic_sink(role) if self.topic_sink else FolderTopic(self.outputs / role)
 
-    def add(self, name: str, rows: DataFrame, sink: Sink, after: str | None = None) -> None:
-        """Declare a stream. `after` names the stream whose output this one reads, if there is one."""
+    def add(
+        self, name: str, rows: DataFrame, sink: Sink, output_mode: str = "append", trigger_interval: str | None = None
+    ) -> None:
+        """Declare a stream. Without a `trigger_interval` of its own it runs at that of the application."""
         if name in self._streams:
             raise ValueError(f"A stream named {name} has already been declared")
-        self._streams[name] = _Stream(rows, sink, self._streams[after].stage + 1 if after else 0)
+        self._streams[name] = _Stream(rows, sink, output_mode, trigger_interval)
 
-    def add_table(self, name: str, rows: DataFrame, after: str | None = None) -> StreamTable:
+    def add_table(self, name: str, rows: DataFrame) -> StreamTable:
         """Declare a stream that appends to a Parquet table of the same name."""
         table = StreamTable(self.outputs / name, rows.schema)
-        self.add(name, rows, table, after)
+        self.add(name, rows, table)
         return table
 
     def watermark(self, rows: DataFrame, column: str, delay: timedelta) -> DataFrame:
@@ -112,7 +122,7 @@ class StreamApp:
         A watermark only advances with new data, so by itself a stream never emits its last windows. The end of
         the input reaches it as one signal from the far future, which is dropped again straight away.
         """
-        signal = self.spark.readStream.text(self._signals().create().path).select(
+        signal = self._end_signal.select(
             *(F.expr(_END_OF_TIME) if item.name == column else _filler(item.dataType) for item in rows.schema)
         )
         watermarked = rows.union(signal).withWatermark(column, f"{delay.total_seconds():.0f} seconds")
@@ -130,27 +140,22 @@ class StreamApp:
 
     def running(self, trigger_interval: str) -> AbstractContextManager[list[StreamingQuery]]:
         """Keep all streams running for the length of a `with` block, which is given their queries."""
-        return self._started(list(self._streams), {"processingTime": trigger_interval})
+        return self._started(trigger_interval)
 
     def catch_up(self) -> None:
         """Process what the topics hold now, then stop. A later run resumes from the checkpoints."""
-        for stage in sorted({stream.stage for stream in self._streams.values()}):
-            names = [name for name, stream in self._streams.items() if stream.stage == stage]
-            with self._started(names, {"availableNow": True}) as queries:
-                while queries:
-                    queries = [query for query in queries if not query.awaitTermination(_POLL_S)]
+        with self._started(trigger_interval=None) as queries:
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(_POLL_S)]
 
     def end_input(self) -> None:
         """Declare that nothing follows the next micro-batch, after which all open windows are emitted.
 
         This is final: these checkpoints will treat any further message as too late.
         """
-        if not self.input_has_ended():
+        if not (self._signals() / _END_NOTE).exists():
             self._signals().add_note(_END_NOTE, "end of input\n")
 
-    def input_has_ended(self) -> bool:
-        return (self._signals() / _END_NOTE).exists()
-
     def drain(self) -> None:
         """Process what the topics hold now, emit all open windows and finish for good."""
         self.catch_up()
@@ -160,27 +165,39 @@ class StreamApp:
     def _signals(self) -> Folder:
         return self.checkpoints / "signals"
 
+    @cached_property
+    def _end_signal(self) -> DataFrame:
+        return self.spark.readStream.text(self._signals().create().path)
+
     @contextmanager
-    def _started(self, names: list[str], trigger: dict) -> Iterator[list[StreamingQuery]]:
-        """Start these streams, and stop each of them on the way out, even if stopping another one fails."""
+    def _started(self, trigger_interval: str | None) -> Iterator[list[StreamingQuery]]:
+        """Start the streams, and stop each of them on the way out, even if stopping another one fails."""
         with ExitStack() as stopping:
             queries = []
-            with session_options(self.spark, self._session_options()):
-                for name in names:
-                    queries.append(self._start(name, trigger))
-                    stopping.callback(queries[-1].stop)
+            for name in self._streams:
+                queries.append(self._start(name, trigger_interval))
+                stopping.callback(queries[-1].stop)
             yield queries
 
-    def _start(self, name: str, trigger: dict) -> StreamingQuery:
+    def _start(self, name: str, trigger_interval: str | None) -> StreamingQuery:
         stream = self._streams[name]
-        writer = stream.rows.writeStream.queryName(name).outputMode("append").trigger(**trigger)
-        query = stream.sink.attach(writer.option("checkpointLocation", (self.checkpoints / name).path)).start()
+        writer = stream.rows.writeStream.queryName(name).outputMode(stream.output_mode)
+        if trigger_interval:
+            writer = writer.trigger(processingTime=stream.trigger_interval or trigger_interval)
+        else:
+            writer = writer.trigger(availableNow=True)
+        with session_options(self.spark, self._session_options(stream)):
+            query = stream.sink.attach(writer.option("checkpointLocation", (self.checkpoints / name).path)).start()
         _LOG.info("Started stream %s with id %s", name, query.id)
         return query
 
-    def _session_options(self) -> dict[str, str]:
-        """The settings that streams start under. What the session has set itself is respected."""
-        preferred = _LARGE_STATE | (_MOUNTED_CHECKPOINTS if self.checkpoints.is_mounted() else {})
+    def _session_options(self, stream: _Stream) -> dict[str, str]:
+        """The settings that a stream starts under. What the session has set itself is respected."""
+        preferred = {
+            **_LARGE_STATE,
+            **(_MOUNTED_CHECKPOINTS if self.checkpoints.is_mounted() else {}),
+            **(_UPDATES if stream.output_mode == "update" else {}),
+        }
         options = {key: value for key, value in preferred.items() if self.spark.conf.get(key, None) is None}
         if self.state_partitions:
             options["spark.sql.shuffle.partitions"] = str(self.state_partitions)

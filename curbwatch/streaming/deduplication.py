@@ -5,31 +5,41 @@ from pyspark.sql import functions as F
 
 from curbwatch.operators.decoding import DELIVERY_ORDER
 from curbwatch.schemas import GEO_EVENT, Feed
-from curbwatch.sinks.tables import StreamTable
+from curbwatch.sinks.tables import BatchTable
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
 from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, timely_events
 
-_KEY = ("event_id", "event_time")
 _CONTENT = [name for name in GEO_EVENT.names if name not in ("event_id", "timestamp_utc")]
 
 
-def add_geo_deduplication(app: StreamApp) -> StreamTable:
-    """Append each timely event once to table `geo_unique`, with the values of its first message.
+def add_geo_deduplication(app: StreamApp) -> BatchTable:
+    """Append each timely event once to table `geo_unique`, as soon as its first message arrives.
 
     `dropDuplicates` would keep an arbitrary copy from within a batch, and resent copies can differ. So the first
-    one is chosen by an aggregate, which emits it once the watermark shows that no other copy can come.
+    one is chosen by an aggregate, which also thins out a flood of copies before the shuffle. It emits an event
+    with every batch that holds a copy; only in the first of those do all copies share one batch time.
     """
     events = timely_events(app, Feed.GEO, GEO_EVENT.names).where("event_id IS NOT NULL")
+    deliveries = events.select(
+        "event_time",
+        "event_id",
+        F.struct(*DELIVERY_ORDER, *_CONTENT).alias("delivery"),
+        F.current_timestamp().alias("batch_time"),
+    )
     first_deliveries = (
-        app.watermark(events.select(*_KEY, *DELIVERY_ORDER, *_CONTENT), "event_time", EVENT_TIME_DELAY)
-        .groupBy(*_KEY)
-        .agg(F.min(F.struct(*DELIVERY_ORDER, *_CONTENT)).alias("first"))
-        .select(*_KEY, "first.*")
+        app.watermark(deliveries, "event_time", EVENT_TIME_DELAY)
+        .groupBy("event_time", "event_id")
+        .agg(F.min("delivery").alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("event_id", "event_time", "first.*")
+        .selectExpr("event_id", "event_time", *_CONTENT, "msg_timestamp AS kafka_ts")
     )
-    return app.add_table("geo_unique", first_deliveries.selectExpr(*_KEY, *_CONTENT, "msg_timestamp AS kafka_ts"))
+    table = BatchTable(app.outputs / "geo_unique", first_deliveries.schema)
+    app.add("geo_unique", first_deliveries, table, output_mode="update")
+    return table
 
 
 def geo_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GPS topic without repeated deliveries, and without events that came too late or too early."""
-    return replay(spark, data_dir, [Feed.GEO], add_geo_deduplication, min_batches=2).read()
+    return replay(spark, data_dir, [Feed.GEO], add_geo_deduplication).read()

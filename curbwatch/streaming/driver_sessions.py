@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from curbwatch.functions.times import MINUTE_US, period_number
+from curbwatch.operators.spans import Span
 from curbwatch.schemas import Feed
-from curbwatch.sinks.base import EachBatch
+from curbwatch.sinks.base import Branches
 from curbwatch.sinks.tables import BatchTable, LookbackTable
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
-from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, timely_events
+from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, UNHURRIED_INTERVAL, timely_events
 
 # A pause of this length or more ends a session.
 _BREAK_US = 30 * MINUTE_US
@@ -35,17 +35,15 @@ def add_driver_sessions(app: StreamApp) -> BatchTable:
         .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"))
         .drop("session_window")
     )
-    activity = LookbackTable(app.outputs / "driver_activity", points.schema)
-    table = BatchTable(app.outputs / "driver_sessions", StructType.fromDDL(_SESSION))
+    activity = LookbackTable(app.outputs / "driver_activity", points.schema, "event_time")
+    table = BatchTable(app.outputs / "driver_sessions", _SESSION)
 
-    def file_points_and_close_sessions(batch: DataFrame, batch_id: int) -> None:
-        activity.append(batch.where("session_start IS NULL").select(*points.columns))
-        sessions = batch.where("session_start IS NOT NULL").select(*closed.columns)
-        if (members := activity.during(sessions, "session_start", "session_end")) is not None:
-            table.write_batch(count_session_members(sessions, members), batch_id)
+    def count_and_store(sessions: DataFrame, batch_id: int) -> None:
+        members = activity.during(Span.of(sessions, "session_start", "session_end"))
+        table.write_batch(count_session_members(sessions, members), batch_id)
 
-    rows = points.unionByName(closed, allowMissingColumns=True)
-    app.add("driver_sessions", rows, EachBatch(file_points_and_close_sessions))
+    branches = Branches((points, activity.write_batch), (closed, count_and_store))
+    app.add("driver_sessions", branches.rows, branches, trigger_interval=UNHURRIED_INTERVAL)
     return table
 
 

@@ -1,49 +1,53 @@
 """Joining the GPS stream with the lifecycle stream, so that each point carries the details of its trip."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbwatch.operators.asof import asof_join
 from curbwatch.operators.decoding import DELIVERY_ORDER, MESSAGE_ID
+from curbwatch.operators.spans import Span
 from curbwatch.schemas import Feed
-from curbwatch.sinks.base import EachBatch
+from curbwatch.sinks.base import Branches
 from curbwatch.sinks.tables import BatchTable, LookbackTable
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
-from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, timely_events
+from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, UNHURRIED_INTERVAL, elapsed_periods, timely_events
 
 _POINT = (*MESSAGE_ID, "event_id", "trip_id", "event_time")
 _DETAILS = ("ride_type", "origin_city", "estimated_price", "currency")
-_EARLIEST_REQUEST = "event_time - INTERVAL 2 HOURS"
+_LOOKBACK = timedelta(hours=2)
 
 
 def add_trip_enrichment(app: StreamApp) -> BatchTable:
     """Append each timely GPS message to table `geo_enriched`, with its trip's request of the last two hours.
 
-    A stream-stream join would pair every point with every request of its trip, all in one task. Instead,
-    requests are filed as they arrive, points wait in state until both topics have passed their time, and an
-    as-of join then gives each point its one request.
+    A stream-stream join would pair every point with every request of its trip, all in one task. Instead, points
+    and requests are filed as they arrive. Once both topics are so far past a point that none of its requests can
+    still come, an as-of join gives it the one that counts.
     """
-    points = timely_events(app, Feed.GEO, ["event_id", "trip_id"]).select(*_POINT)
-    waited = app.watermark(points, "event_time", EVENT_TIME_DELAY).groupBy(*_POINT).agg(F.count("*").alias("is_point"))
-    steps = timely_events(app, Feed.LIFECYCLE, ["trip_id", "status", "origin", *_DETAILS]).withColumn(
-        "origin_city", F.col("origin.city")
+    points = timely_events(app, Feed.GEO, ["event_id", "trip_id"]).select(*_POINT, "msg_timestamp")
+    requests = (
+        timely_events(app, Feed.LIFECYCLE, ["trip_id", "status", "origin", *_DETAILS])
+        .where("status = 'REQUESTED'")
+        .withColumn("origin_city", F.col("origin.city"))
+        .select("trip_id", "event_time", *DELIVERY_ORDER, *_DETAILS)
     )
-    requests = steps.where("status = 'REQUESTED'").select("trip_id", "event_time", *DELIVERY_ORDER, *_DETAILS)
-
-    filed = LookbackTable(app.outputs / "trip_requests", requests.schema)
+    filed_points = LookbackTable(app.outputs / "trip_points", points.schema, "msg_timestamp")
+    filed_requests = LookbackTable(app.outputs / "trip_requests", requests.schema, "msg_timestamp")
     added = requests.selectExpr("event_time AS requested_at", *_DETAILS)
-    table = BatchTable(app.outputs / "geo_enriched", StructType([*points.schema, *added.schema]))
+    table = BatchTable(app.outputs / "geo_enriched", StructType([*points.select(*_POINT).schema, *added.schema]))
 
-    def file_requests_and_enrich_points(batch: DataFrame, batch_id: int) -> None:
-        filed.append(batch.where("is_point IS NULL").select(*requests.columns))
-        ready = batch.where("is_point IS NOT NULL").select(*_POINT)
-        if (recent := filed.during(ready, _EARLIEST_REQUEST, "event_time")) is not None:
-            table.write_batch(attach_requests(ready, recent), batch_id)
+    def enrich(periods: DataFrame, batch_id: int) -> None:
+        due = Span.of(periods, "since", "until")
+        in_reach = filed_requests.during(due.widened(before=_LOOKBACK + EVENT_TIME_DELAY, after=EVENT_TIME_DELAY))
+        table.write_batch(attach_requests(filed_points.during(due).select(*_POINT), in_reach), batch_id)
 
-    rows = waited.unionByName(app.watermark(requests, "event_time", EVENT_TIME_DELAY), allowMissingColumns=True)
-    app.add("geo_enriched", rows, EachBatch(file_requests_and_enrich_points))
+    timer = elapsed_periods(app, [Feed.GEO, Feed.LIFECYCLE], EVENT_TIME_DELAY)
+    branches = Branches((points, filed_points.write_batch), (requests, filed_requests.write_batch), (timer, enrich))
+    app.add("geo_enriched", branches.rows, branches, trigger_interval=UNHURRIED_INTERVAL)
     return table
 
 
@@ -54,7 +58,7 @@ def attach_requests(points: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*_DETAILS), F.struct(*DELIVERY_ORDER)).alias("details"))
         .select("trip_id", "requested_at", "details.*")
     )
-    reaching_back = points.withColumn("earliest", F.expr(_EARLIEST_REQUEST))
+    reaching_back = points.withColumn("earliest", F.col("event_time") - F.lit(_LOOKBACK))
     matched = asof_join(reaching_back, first_per_instant, ["trip_id"], "earliest", "requested_at", "forward")
     in_time = (f"if(requested_at <= event_time, {name}, NULL) AS {name}" for name in ("requested_at", *_DETAILS))
     return matched.selectExpr(*points.columns, *in_time)

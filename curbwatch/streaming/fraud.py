@@ -1,71 +1,73 @@
 """Flagging payments made from a danger zone where their driver hasn't recently been."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.functions.times import MINUTE_US
 from curbwatch.functions.values import fails
 from curbwatch.operators.decoding import MESSAGE_ID
+from curbwatch.operators.skew import with_group_totals
 from curbwatch.schemas import Feed
-from curbwatch.sinks.tables import StreamTable
+from curbwatch.sinks.base import EachBatch
+from curbwatch.sinks.tables import BatchTable
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
 from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, timely_events
 
 _LOOKBACK_MINUTES = 30
-_SALTS = 8
-_CHARGE = ("payment_id", "trip_id", "driver_id", "amount", "currency")
+_LOOKBACK = f"INTERVAL {_LOOKBACK_MINUTES} MINUTES"
+_MEETING = ("driver_id", "zone_id", "window")
+_CHARGE = ("payment_id", "trip_id", "amount", "currency")
+_SUSPECT_PAYMENT = (
+    "msg_partition int, msg_offset long, zone_id long, payment_id string, trip_id string, driver_id string,"
+    " paid_at timestamp, amount double, currency string"
+)
 
 
-def add_zone_fraud_check(app: StreamApp) -> StreamTable:
+def add_zone_fraud_check(app: StreamApp) -> BatchTable:
     """Append to table `suspect_payments` each payment and zone around it that lacks a GPS point of its driver.
 
-    This is a stream-stream join, but not on raw points. Windows are two lookbacks long and overlap by half, and
-    a payment belongs to the window in whose second half it lies. All that matters of a driver's points in a zone
-    is then the last one of the first half and the first one of the second. So the points are reduced to those
-    two times before the join, and a payment meets at most one row.
+    The two streams are joined by window, without pairing payments with points. Windows are two lookbacks long
+    and overlap by half, and a payment belongs to the window in whose second half it lies. All that matters of a
+    driver's points in a zone is then the last one of the first half and the first one of the second. Those two
+    times leave the state together with the window's payments, once both topics have passed its end.
     """
-    # One driver's payments may flood a window, so they are spread over several partitions of the join's state.
-    payments = _payments_by_window(app).withColumn("salt", F.expr(f"int(pmod(msg_offset, {_SALTS}))"))
-    presence = _presence_by_window(app).withColumn("salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-    was_there = F.expr(
-        f"last_of_first_half >= paid_us - {_LOOKBACK_MINUTES * MINUTE_US} OR first_of_second_half <= paid_us"
-    )
-    flagged = payments.join(presence, ["driver_id", "zone_id", "window", "salt"], "left").where(fails(was_there))
-    columns = ["zone_id", "payment_id", "trip_id", "driver_id", "timestamp_micros(paid_us) AS paid_at"]
-    return app.add_table("suspect_payments", flagged.selectExpr(*MESSAGE_ID, *columns, "amount", "currency"))
-
-
-def _payments_by_window(app: StreamApp) -> DataFrame:
-    windowed = _in_zones(app, Feed.PAYMENT, _CHARGE, MESSAGE_ID).withColumn("window", _overlapping_windows())
-    return windowed.where(_in_second_half()).withColumn("paid_us", F.unix_micros("event_time")).drop("event_time")
-
-
-def _presence_by_window(app: StreamApp) -> DataFrame:
-    seen_us = F.unix_micros("event_time")
-    return (
-        _in_zones(app, Feed.GEO, ("driver_id",))
-        .withColumn("window", _overlapping_windows())
-        .groupBy("driver_id", "zone_id", "window")
+    payments = _in_zones(app, Feed.PAYMENT, *MESSAGE_ID, *_CHARGE).withColumn("paid_us", F.unix_micros("event_time"))
+    points = _in_zones(app, Feed.GEO).withColumn("seen_us", F.unix_micros("event_time"))
+    in_second_half = F.expr(f"event_time >= window.start + {_LOOKBACK}")
+    windows = (
+        payments.unionByName(points, allowMissingColumns=True)
+        .withColumn("window", F.window("event_time", f"{2 * _LOOKBACK_MINUTES} minutes", f"{_LOOKBACK_MINUTES} minutes"))
+        .where(F.isnull("paid_us") | in_second_half)
+        .groupBy(*_MEETING, *MESSAGE_ID, *_CHARGE, "paid_us")
         .agg(
-            F.max(F.when(~_in_second_half(), seen_us)).alias("last_of_first_half"),
-            F.min(F.when(_in_second_half(), seen_us)).alias("first_of_second_half"),
+            F.max(F.when(~in_second_half, F.col("seen_us"))).alias("last_of_first_half"),
+            F.min(F.when(in_second_half, F.col("seen_us"))).alias("first_of_second_half"),
         )
     )
+    suspects = BatchTable(app.outputs / "suspect_payments", _SUSPECT_PAYMENT)
 
+    def flag(closed: DataFrame, batch_id: int) -> None:
+        suspects.write_batch(_payments_without_sighting(closed).select(*suspects.schema.names), batch_id)
 
-def _in_zones(app: StreamApp, feed: Feed, fields: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
-    events = timely_events(app, feed, [*fields, "lat", "lon"]).where("driver_id IS NOT NULL")
-    hits = app.zones.containing(events).select("event_time", "zone_id", *fields, *keep)
-    return app.watermark(hits, "event_time", EVENT_TIME_DELAY)
+    app.add("suspect_payments", windows, EachBatch(flag))
+    return suspects
 
 
-def _overlapping_windows() -> Column:
-    return F.window("event_time", f"{2 * _LOOKBACK_MINUTES} minutes", f"{_LOOKBACK_MINUTES} minutes")
+def _in_zones(app: StreamApp, feed: Feed, *columns: str) -> DataFrame:
+    events = timely_events(app, feed, ["driver_id", "lat", "lon", *columns]).where("driver_id IS NOT NULL")
+    hits = app.zones.containing(events).select("event_time", "driver_id", "zone_id", *columns)
+    return app.watermark(hits, "event_time", EVENT_TIME_DELAY)
 
 
-def _in_second_half() -> Column:
-    return F.expr(f"unix_micros(event_time) - unix_micros(window.start) >= {_LOOKBACK_MINUTES * MINUTE_US}")
+def _payments_without_sighting(windows: DataFrame) -> DataFrame:
+    joined = with_group_totals(
+        windows,
+        _MEETING,
+        seen_before=F.timestamp_micros(F.max("last_of_first_half")),
+        seen_next=F.timestamp_micros(F.min("first_of_second_half")),
+    )
+    payments = joined.where("paid_us IS NOT NULL").withColumn("paid_at", F.timestamp_micros("paid_us"))
+    return payments.where(fails(F.expr(f"seen_before >= paid_at - {_LOOKBACK} OR seen_next <= paid_at")))
 
 
 def payment_zone_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,79 +1,67 @@
 """Detecting when a trip's GPS signal was lost."""
 
-from collections.abc import Iterator
-from datetime import timedelta
-from functools import partial
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from curbwatch.functions.geo import valid_position
+from curbwatch.functions.times import seconds_between
 from curbwatch.operators.tracks import MAX_REPORT_GAP_S, POINT
 from curbwatch.schemas import Feed
-from curbwatch.sinks.tables import StreamTable
+from curbwatch.sinks.base import EachBatch
+from curbwatch.sinks.tables import BatchTable
+from curbwatch.sinks.upsert import Expiry, UpsertTable
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
-from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, timely_events
-
-_LAST_POINT = "from_us long, last_lat double, last_lon double"
+from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, UNHURRIED_INTERVAL, timely_events
 
 
-def add_gps_silences(app: StreamApp) -> StreamTable:
+def add_gps_silences(app: StreamApp) -> BatchTable:
     """Append each gap of over two minutes between a trip's points to table `gps_silences`.
 
-    A first stream merges points into spans of unbroken signal, in whatever order they arrive. A second pairs
-    each span with the one before, however long ago that ended. It sees at most one row per trip and two minutes.
+    Session windows merge the points into stretches of unbroken signal, in whatever order they arrive. The gaps
+    lie between those. Table `last_signals` holds each trip's latest stretch, however long ago that ended.
     """
     points = timely_events(app, Feed.GEO, ["trip_id", "lat", "lon"]).where(F.isnotnull("trip_id") & valid_position())
-    spans = (
+    stretches = (
         app.watermark(points.select("trip_id", *POINT), "event_time", EVENT_TIME_DELAY)
         .groupBy("trip_id", F.session_window("event_time", f"{MAX_REPORT_GAP_S} seconds"))
-        .agg(F.min(F.unix_micros("event_time")).alias("first_us"), F.max(F.struct(*POINT)).alias("last"))
-        .selectExpr("trip_id", "first_us", "unix_micros(last.event_time) AS last_us", "last.lat", "last.lon")
+        .agg(F.min("event_time").alias("began_at"), F.max(F.struct(*POINT)).alias("last"))
+        .drop("session_window")
     )
-    closed = app.add_table("signal_spans", spans).stream()
+    silences = BatchTable(app.outputs / "gps_silences", gaps_between(stretches).schema)
+    expiry = Expiry("last.event_time", app.trip_memory) if app.trip_memory else None
+    latest = UpsertTable(app.outputs / "last_signals", stretches.schema, _latest_stretches, expiry=expiry)
 
-    if app.trip_memory:
-        closed = closed.withColumn("ended_at", F.timestamp_micros("last_us")).withWatermark("ended_at", "1 minute")
-    gaps = closed.groupBy("trip_id").applyInPandasWithState(
-        partial(_pair_spans, memory=app.trip_memory),
-        outputStructType=f"trip_id string, {_LAST_POINT}, until_us long",
-        stateStructType=_LAST_POINT,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout if app.trip_memory else GroupStateTimeout.NoTimeout,
-    )
-    silences = gaps.selectExpr(
-        "trip_id",
-        "timestamp_micros(from_us) AS silent_from",
-        "timestamp_micros(until_us) AS silent_until",
-        "(until_us - from_us) / 1e6 AS silent_s",
-        "last_lat",
-        "last_lon",
+    def report_gaps(closed: DataFrame, batch_id: int) -> None:
+        # The latest stretches are written last, so a retried batch is either complete or sees them as before.
+        if not latest.has_batch(closed, batch_id):
+            earlier = latest.look_up(closed.select("trip_id"))
+            silences.write_batch(gaps_between(earlier.unionByName(closed)), batch_id)
+            latest.write_batch(closed, batch_id)
+
+    app.add("gps_silences", stretches, EachBatch(report_gaps), trigger_interval=UNHURRIED_INTERVAL)
+    return silences
+
+
+def gaps_between(stretches: DataFrame) -> DataFrame:
+    """Pair each stretch with the one before. However busy a trip is, it has at most one per two minutes."""
+    before = F.lag("last").over(Window.partitionBy("trip_id").orderBy("began_at"))
+    return (
+        stretches.withColumn("before", before)
+        .where("before IS NOT NULL")
+        .select(
+            "trip_id",
+            F.col("before.event_time").alias("silent_from"),
+            F.col("began_at").alias("silent_until"),
+            seconds_between("before.event_time", "began_at").alias("silent_s"),
+            F.col("before.lat").alias("last_lat"),
+            F.col("before.lon").alias("last_lon"),
+        )
     )
-    return app.add_table("gps_silences", silences, after="signal_spans")
 
 
-def _pair_spans(
-    key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState, memory: timedelta | None
-) -> Iterator[pd.DataFrame]:
-    """Emit the gap before each new span of a trip. The state is the last point of its latest span."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    columns = ("first_us", "last_us", "lat", "lon")
-    spans = sorted(span for chunk in chunks for span in zip(*(chunk[name].tolist() for name in columns)))
-    last_point, gaps = state.getOption, []
-    for first_us, *span_end in spans:
-        if last_point:
-            gaps.append((*key, *last_point, first_us))
-        last_point = tuple(span_end)
-    state.update(last_point)
-    if memory:
-        state.setTimeoutTimestamp(last_point[0] // 1000 + memory // timedelta(milliseconds=1))
-    if gaps:
-        yield pd.DataFrame(gaps, columns=["trip_id", "from_us", "last_lat", "last_lon", "until_us"])
+def _latest_stretches(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("trip_id").agg(F.max("began_at").alias("began_at"), F.max("last").alias("last"))
 
 
 def gps_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from curbwatch.functions.times import MINUTE_US
 from curbwatch.operators.alerts import DEFAULT_THRESHOLD, raises_alert
@@ -18,6 +17,7 @@ from curbwatch.schemas import GEO_EVENT, Feed
 from curbwatch.sinks.base import EachBatch
 from curbwatch.sinks.tables import BatchTable
 from curbwatch.sinks.upsert import UpsertTable
+from curbwatch.storage import cached
 from curbwatch.streaming.alerts import add_repeatable_alerts
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
@@ -51,19 +51,16 @@ def add_notifications(app: StreamApp, threshold: float = DEFAULT_THRESHOLD) -> B
         .agg(F.count("*").alias("alerts"), F.min(F.struct(*MESSAGE_ID, *_POINT)).alias("first"))
         .selectExpr("user_id", "unix_micros(msg_timestamp) AS at_us", "alerts", "first")
     )
-    outbox = BatchTable(app.outputs / "notification_outbox", StructType.fromDDL(_NOTIFICATION))
-    waits = UpsertTable(app.outputs / "notification_waits", StructType.fromDDL(_WAIT), _latest_waits)
+    outbox = BatchTable(app.outputs / "notification_outbox", _NOTIFICATION)
+    waits = UpsertTable(app.outputs / "notification_waits", _WAIT, _latest_waits)
 
     def notify(batch: DataFrame, batch_id: int) -> None:
         # The waits are written last, so a retried batch is either complete or sees them as they were before.
         if waits.has_batch(batch, batch_id):
             return
-        decisions = throttle(batch, waits.read()).persist()
-        try:
+        with cached(throttle(batch, waits.look_up(batch.select("user_id").distinct()))) as decisions:
             outbox.write_batch(_notifications(decisions.where("is_notification"), batch), batch_id)
             waits.write_batch(decisions.where("NOT is_notification").drop("is_notification"), batch_id)
-        finally:
-            decisions.unpersist()
 
     app.add("notifications", instants, EachBatch(notify))
     return outbox
@@ -129,4 +126,4 @@ def _latest_waits(waits: DataFrame) -> DataFrame:
 
 def alert_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notification outbox: riders' alerts, thinned to at most one per rider in ten minutes."""
-    return replay(spark, data_dir, [Feed.GEO], add_notifications, min_batches=2).read()
+    return replay(spark, data_dir, [Feed.GEO], add_notifications).read()

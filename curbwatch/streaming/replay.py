@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbwatch.operators.decoding import DELIVERY_ORDER
 from curbwatch.schemas import Feed
 from curbwatch.session import parallelism
 from curbwatch.sources.tables import read_messages, read_table, table_path
@@ -66,13 +67,8 @@ def replay[Output](
 
 
 def _write_slices(topics: dict[Feed, DataFrame], folder: Folder, count: int, files_per_slice: int) -> None:
-    """Cut the topics at the same instants into `count` equal spans of broker time."""
+    """Cut the topics at the same instants into `count` slices with about equally many messages."""
     messages = reduce(DataFrame.union, (rows.withColumn("feed", F.lit(feed.value)) for feed, rows in topics.items()))
-    broker_us = F.unix_micros("msg_timestamp")
-    first, last = messages.agg(F.min(broker_us), F.max(broker_us)).first()
-    if first is None:
-        return
-    span = (last - first) // count + 1
-    sliced = messages.withColumn("slice", F.expr(f"(unix_micros(msg_timestamp) - {first}L) div {span}L"))
-    spread = sliced.repartition(count * files_per_slice, "slice", F.pmod(F.hash("msg_offset"), F.lit(files_per_slice)))
-    spread.write.partitionBy("slice", "feed").parquet(folder.path)
+    in_order = messages.repartitionByRange(count * files_per_slice, *DELIVERY_ORDER)
+    sliced = in_order.withColumn("slice", F.floor(F.spark_partition_id() / files_per_slice))
+    sliced.write.partitionBy("slice", "feed").parquet(folder.path)

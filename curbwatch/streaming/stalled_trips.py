@@ -1,111 +1,76 @@
 """Flagging trips that are neither completed nor cancelled within two hours of their request."""
 
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from curbwatch.functions.times import HOUR_US, parse_instant
+from curbwatch.functions.times import parse_instant
+from curbwatch.functions.values import fails
 from curbwatch.operators.decoding import decode
-from curbwatch.operators.trips import first_time_of
+from curbwatch.operators.spans import Span
 from curbwatch.schemas import LIFECYCLE_EVENT, Feed
-from curbwatch.sinks.base import EachBatch, Reduced
+from curbwatch.sinks.base import Branches
 from curbwatch.sinks.tables import BatchTable
+from curbwatch.sinks.upsert import Expiry, UpsertTable
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
-from curbwatch.streaming.timeliness import BROKER_TIME_DELAY, CLOCK_TOLERANCE, is_timely
+from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, UNHURRIED_INTERVAL, elapsed_periods, is_timely
 
-_TIME_ALLOWED_US = 2 * HOUR_US
-# The time of a step that hasn't happened.
-_NEVER_US = 2**62
-_STEPS = {"requested_us": ["REQUESTED"], "started_us": ["STARTED"], "ended_us": ["COMPLETED", "CANCELLED"]}
+TIME_ALLOWED = timedelta(hours=2)
+
+_STEPS = {"requested_at": ["REQUESTED"], "started_at": ["STARTED"], "ended_at": ["COMPLETED", "CANCELLED"]}
+_STALLED_TRIP = "trip_id string, requested_at timestamp, deadline timestamp, was_started boolean"
 
 
 def add_stalled_trips(app: StreamApp) -> BatchTable:
     """Append each trip that missed its deadline to table `stalled_trips`, even if nothing more is heard of it.
 
-    A first stream reduces each micro-batch to one row per trip, as custom state has no combining of its own.
-    A second keeps a timer per open trip. It fires once the broker's clock is so far past the deadline that no
-    timely ending can still arrive.
+    Table `trip_milestones` holds the first time of each trip's steps. A trip is judged once, when the broker's
+    clock is so far past its first request that no timely ending can still arrive.
     """
-    steps = decode(app.messages(Feed.LIFECYCLE), LIFECYCLE_EVENT, ["timestamp_utc", "trip_id", "status"])
-    milestones = BatchTable(app.outputs / "trip_milestones", _first_times(steps).schema)
-    app.add("trip_milestones", steps, Reduced(_first_times, milestones))
-
-    overdue = (
-        app.watermark(milestones.stream(), "heard_at", CLOCK_TOLERANCE + BROKER_TIME_DELAY)
-        .groupBy("trip_id")
-        .applyInPandasWithState(
-            partial(_watch_deadline, memory=app.trip_memory),
-            outputStructType="trip_id string, requested_us long, was_started boolean",
-            stateStructType="requested_us long, started_us long, ended_us long, is_flagged boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-        .selectExpr(
-            "trip_id",
-            "timestamp_micros(requested_us) AS requested_at",
-            f"timestamp_micros(requested_us + {_TIME_ALLOWED_US}) AS deadline",
-            "was_started",
-        )
-    )
-    table = BatchTable(app.outputs / "stalled_trips", overdue.schema)
-
-    def store(trips: DataFrame, batch_id: int) -> None:
-        if app.input_has_ended():
-            # The end of the input fires all timers, including those whose deadline the topic never reached.
-            trips = trips.where(F.col("deadline") < milestones.read().agg(F.max("heard_at")).scalar())
-        table.write_batch(trips, batch_id)
-
-    app.add("stalled_trips", overdue, EachBatch(store), after="trip_milestones")
-    return table
-
-
-def _first_times(steps: DataFrame) -> DataFrame:
-    """Per trip: the first time of each step, and its last broker time. Untimely messages only move the clock."""
-    firsts = [
-        F.coalesce(F.unix_micros(first_time_of(*statuses)), F.lit(_NEVER_US)).alias(name)
-        for name, statuses in _STEPS.items()
-    ]
-    return (
-        steps.withColumn("event_time", parse_instant("timestamp_utc"))
-        .groupBy(F.when(is_timely(), F.col("trip_id")).alias("trip_id"))
-        .agg(F.max("msg_timestamp").alias("heard_at"), *firsts)
+    news = _milestones_of(app.messages(Feed.LIFECYCLE))
+    expiry = Expiry("heard_at", app.trip_memory) if app.trip_memory else None
+    milestones = UpsertTable(app.outputs / "trip_milestones", news.schema, _merge_milestones, expiry=expiry)
+    stalled = BatchTable(app.outputs / "stalled_trips", _STALLED_TRIP)
+
+    def judge(periods: DataFrame, batch_id: int) -> None:
+        is_due = Span.of(periods, "since", "until").covers("request_heard_at")
+        stored = milestones.read_unmerged()
+        due = milestones.look_up(stored.where(is_due).select("trip_id")).where(is_due)
+        stalled.write_batch(_overdue(due, now=stored.agg(F.max("heard_at")).scalar()), batch_id)
+
+    timer = elapsed_periods(app, [Feed.LIFECYCLE], TIME_ALLOWED + EVENT_TIME_DELAY)
+    # Timers fire on what earlier batches brought. They go first, so that no trip expires before it is judged.
+    branches = Branches((timer, judge), (news, milestones.write_batch))
+    app.add("stalled_trips", branches.rows, branches, trigger_interval=UNHURRIED_INTERVAL)
+    return stalled
+
+
+def _milestones_of(messages: DataFrame) -> DataFrame:
+    """What each message says about its trip. An untimely one belongs to no trip, and only moves the clock."""
+    steps = decode(messages, LIFECYCLE_EVENT, ["timestamp_utc", "trip_id", "status"])
+    status = F.col("status")
+    return steps.withColumn("event_time", parse_instant("timestamp_utc")).select(
+        F.when(is_timely(), F.col("trip_id")).alias("trip_id"),
+        F.col("msg_timestamp").alias("heard_at"),
+        F.when(status == "REQUESTED", F.col("msg_timestamp")).alias("request_heard_at"),
+        *(F.when(status.isin(statuses), F.col("event_time")).alias(name) for name, statuses in _STEPS.items()),
     )
 
 
-def _watch_deadline(
-    key: tuple[str | None], chunks: Iterator[pd.DataFrame], state: GroupState, memory: timedelta | None
-) -> Iterator[pd.DataFrame]:
-    """Fold a trip's news into its state, flag it once if it is overdue, and set its next timer."""
-    if key[0] is None:
-        return
-    *firsts, was_flagged = state.getOption or (_NEVER_US, _NEVER_US, _NEVER_US, False)
-    now_ms = state.getCurrentWatermarkMs()
-    if not state.hasTimedOut:
-        for chunk in chunks:
-            firsts = [min(known, *chunk[name].tolist()) for known, name in zip(firsts, _STEPS)]
-    requested_us, started_us, ended_us = firsts
-    deadline_us = requested_us + _TIME_ALLOWED_US
-    is_open = not was_flagged and ended_us > deadline_us
-    is_overdue = is_open and deadline_us // 1000 < now_ms
-
-    if state.hasTimedOut and not is_open:
-        state.remove()
-        return
-    state.update((*firsts, was_flagged or is_overdue))
-    if is_open and not is_overdue:
-        state.setTimeoutTimestamp(deadline_us // 1000)
-    elif memory:
-        # A settled trip is remembered, so that a repeated request doesn't open it again.
-        heard_ms = max(now_ms, *(time // 1000 for time in firsts if time != _NEVER_US), 0)
-        state.setTimeoutTimestamp(heard_ms + memory // timedelta(milliseconds=1))
-    if is_overdue:
-        yield pd.DataFrame({"trip_id": key, "requested_us": [requested_us], "was_started": [started_us <= deadline_us]})
+def _merge_milestones(rows: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("request_heard_at", *_STEPS))
+    return rows.groupBy("trip_id").agg(F.max("heard_at").alias("heard_at"), *firsts)
+
+
+def _overdue(trips: DataFrame, now: Column) -> DataFrame:
+    """The trips without an ending in time. When the input ends, some deadlines have yet to be reached."""
+    deadline = F.col("requested_at") + F.lit(TIME_ALLOWED)
+    was_started = (F.col("started_at") <= deadline).eqNullSafe(True)
+    return trips.where(fails(F.col("ended_at") <= deadline) & (deadline < now)).select(
+        "trip_id", "requested_at", deadline.alias("deadline"), was_started.alias("was_started")
+    )
 
 
 def stalled_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ BROKER_TIME_DELAY = timedelta(minutes=1)
 # The newest event seen may be a full tolerance early and the next one a full tolerance late. Waiting for both
 # means that the watermark never drops a timely message, so results don't depend on how batches are cut.
 EVENT_TIME_DELAY = 2 * CLOCK_TOLERANCE + BROKER_TIME_DELAY
+# The trigger of streams that wait for hours anyway, and read back stored rows with every batch.
+UNHURRIED_INTERVAL = "15 minutes"
 
 
 def is_timely() -> Column:
@@ -32,3 +35,17 @@ def timely_events(app: StreamApp, feed: Feed, fields: Sequence[str]) -> DataFram
     """
     decoded = decode(app.messages(feed), PAYLOADS[feed], ["timestamp_utc", *fields])
     return with_event_time(decoded).where(is_timely())
+
+
+def elapsed_periods(app: StreamApp, feeds: Sequence[Feed], delay: timedelta) -> DataFrame:
+    """A timer for all messages at once: periods of broker time, emitted when every topic is `delay` past them.
+
+    Each message lies in exactly one period, from `since` to `until`. No payload is read.
+    """
+    clocks = (app.watermark(app.messages(feed).select("msg_timestamp"), "msg_timestamp", delay) for feed in feeds)
+    return (
+        reduce(DataFrame.union, clocks)
+        .groupBy(F.window("msg_timestamp", "5 minutes"))
+        .agg(F.min("msg_timestamp").alias("since"), F.max("msg_timestamp").alias("until"))
+        .drop("window")
+    )

@@ -1,21 +1,23 @@
 """Sources and sinks. No Kafka broker runs here, so Kafka is covered as far as its options and its columns."""
 
 import math
+from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from curbwatch.operators.spans import Span
 from curbwatch.schemas import MESSAGE, Feed
 from curbwatch.settings import Settings
 from curbwatch.sinks.base import SkipEmpty
 from curbwatch.sinks.databases import JdbcDatabase
 from curbwatch.sinks.tables import BatchTable, LookbackTable
-from curbwatch.sinks.upsert import SMALL_TABLE_BYTES, UpsertTable
+from curbwatch.sinks.upsert import SMALL_TABLE_BYTES, Expiry, UpsertTable
 from curbwatch.sources.topics import FolderSource, from_kafka_records
 from curbwatch.storage import Folder
 from curbwatch.streaming.service import build_app
-from tests.builders import DAY, START, at, table
+from tests.builders import DAY, HOUR, START, at, table
 from tests.comparison import rows_of
 
 
@@ -106,9 +108,26 @@ def test_upserts_with_and_without_pending_changes(spark, tmp_path, small_table_b
 
 
 def test_looking_back_reads_only_the_periods_asked_for(spark, tmp_path):
-    rows = table(spark, "event_time timestamp", [(at(day * DAY),) for day in range(4)])
-    log = LookbackTable(Folder(spark, str(tmp_path)), rows.schema)
-    log.append(rows)
-    spans = table(spark, "since timestamp, until timestamp", [(at(DAY), at(2 * DAY))])
-    assert rows_of(log.during(spans, "since", "until")) == [(at(DAY),), (at(2 * DAY),)]
-    assert log.during(spans.limit(0), "since", "until") is None
+    days = [table(spark, "event_time timestamp", [(at(day * DAY),), (at(day * DAY + HOUR),)]) for day in range(4)]
+    log = LookbackTable(Folder(spark, str(tmp_path)), days[0].schema, "event_time")
+    for batch_id in (0, 1, 1, 2, 3):
+        log.write_batch(days[batch_id], batch_id)
+    spans = table(spark, "since timestamp, until timestamp", [(at(DAY + HOUR), at(2 * DAY))])
+    found = log.during(Span.of(spans, "since", "until"))
+    assert rows_of(found) == [(at(DAY + HOUR),), (at(2 * DAY),)]
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) == 2
+    assert Span.of(spans.limit(0), "since", "until") is None
+
+
+def test_keys_that_have_gone_quiet_expire_and_the_others_can_be_looked_up(spark, tmp_path):
+    def keep_latest(rows):
+        return rows.groupBy("key").agg(F.max("seen").alias("seen"))
+
+    schema = "key string, seen timestamp"
+    target = UpsertTable(Folder(spark, str(tmp_path)), schema, keep_latest, expiry=Expiry("seen", timedelta(days=2)))
+    target.write_batch(table(spark, schema, [("quiet", at(0)), ("back", at(0)), ("recent", at(DAY))]), 0)
+    target.write_batch(table(spark, schema, [("new", at(3 * DAY))]), 1)
+    assert target.read().count() == 4
+    target.write_batch(table(spark, schema, [("back", at(3 * DAY))]), 2)
+    assert rows_of(target.read()) == [("back", at(3 * DAY)), ("new", at(3 * DAY)), ("recent", at(DAY))]
+    assert rows_of(target.look_up(table(spark, "key string", [("quiet",), ("recent",)]))) == [("recent", at(DAY))]
