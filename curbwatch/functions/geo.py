@@ -41,6 +41,17 @@ def grid_cell(cells_per_degree: int | str, prefix: str = "", name: str = "cell")
     ]
 
 
+def z_order(cells_per_degree: int = 4096) -> Column:
+    """A valid position's place on a curve through the grid that keeps neighbours close; null for an invalid one.
+
+    The bits of row and column alternate. Reading a binary number in base 4 spreads its bits for that.
+    """
+    row, column = (
+        f"bigint(conv(bin(floor(({degrees}) * {cells_per_degree})), 4, 10))" for degrees in ("lat + 90", "lon + 180")
+    )
+    return F.when(valid_position(), F.expr(f"2 * {row} + {column}"))
+
+
 def cartesian_m(prefix: str = "") -> dict[str, Column]:
     """A position as `x`, `y` and `z` in metres from the Earth's centre.
 

@@ -1,7 +1,5 @@
 """Where drivers should wait: clusters of the places where rides are requested, city by city."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +12,9 @@ from curbwatch.storage import materialize, write_table
 
 _CITY = ["origin_country", "origin_city"]
 _PICKUP = [*_CITY, "trip_id", "origin_lat", "origin_lon"]
+_CENTRE = (
+    "origin_country string, origin_city string, cluster_no int, centre_lat double, centre_lon double, pickups long"
+)
 _AXES = ["x", "y", "z"]
 _CELLS_PER_DEVIATION = 16
 _RESTARTS = 4
@@ -28,16 +29,8 @@ def cluster_pickups(lifecycle: DataFrame, spots: int = 8, centres_path: str | No
     """
     requests = lifecycle.where(F.expr("status = 'REQUESTED'") & valid_position("origin_"))
     pickups = materialize(requests.select(*_PICKUP).dropna().distinct(), "pickups").withColumns(cartesian_m("origin_"))
-    centres = write_table(
-        _weighted_cells(pickups)
-        .groupBy(*_CITY)
-        .applyInPandas(
-            partial(_place_centres, spots=spots),
-            "origin_country string, origin_city string, cluster_no int, centre_lat double, centre_lon double,"
-            " pickups long",
-        ),
-        centres_path,
-    )
+    cities = _weighted_cells(pickups).groupBy(*_CITY)
+    centres = write_table(cities.applyInPandas(lambda cells: _place_centres(cells, spots), _CENTRE), centres_path)
     choices = (
         centres.withColumns(cartesian_m("centre_"))
         .groupBy(*_CITY)
@@ -66,7 +59,7 @@ def _weighted_cells(pickups: DataFrame) -> DataFrame:
     return placed.groupBy(*_CITY, *cell).agg(F.count("*").alias("weight"), *(F.avg(a).alias(a) for a in _AXES))
 
 
-def _place_centres(cells: pd.DataFrame, *, spots: int) -> pd.DataFrame:
+def _place_centres(cells: pd.DataFrame, spots: int) -> pd.DataFrame:
     cells = cells.sort_values([f"cell_{axis}" for axis in _AXES])
     centres, pickups = weighted_kmeans(cells[_AXES].to_numpy(), cells["weight"].to_numpy(), spots)
     x, y, z = centres.T

@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.functions.geo import grid_cell, valid_position
+from curbwatch.functions.geo import grid_cell
+from curbwatch.functions.statistics import excess_evidence
 from curbwatch.operators.geofence import ZoneIndex
-from curbwatch.operators.payments import latest_verdicts
+from curbwatch.operators.incidents import INCIDENT_KINDS, count_troubled_trips, find_incidents, with_traffic
 from curbwatch.operators.regions import label_regions
-from curbwatch.operators.tracks import loses_signal, stops_of, tracks_with_neighbours
 from curbwatch.sources.tables import read_table
 from curbwatch.storage import materialize
 
-_KINDS = ("signal_losses", "long_stops", "frauds")
 _CELL = ["cell_y", "cell_x"]
 _CELLS_PER_DEGREE = 250
 
@@ -30,51 +29,23 @@ def propose_zones(
     per cell and kind, so one broken device proposes nothing. `evidence` is the Poisson log-likelihood ratio of
     the incidents against the number that the overall rate per passing trip would give.
     """
-    incidents = materialize(_incidents(points, payments, reviews), "incidents")
-    explained = ZoneIndex(zones).containing(incidents).select(*incidents.columns)
-    visits = (
-        incidents.subtract(explained)
-        .unionByName(points.where(F.isnotnull("trip_id") & valid_position()), allowMissingColumns=True)
-        .groupBy(*grid_cell(_CELLS_PER_DEGREE), "trip_id")
-        .agg(*(F.bool_or(F.col("kind").eqNullSafe(kind)).alias(kind) for kind in _KINDS))
-    )
+    incidents = materialize(find_incidents(points, payments, reviews), "incidents")
+    unexplained = incidents.subtract(ZoneIndex(zones).containing(incidents).select(*incidents.columns))
     cells = materialize(
-        visits.groupBy(*_CELL).agg(
-            F.count("*").alias("trips"),
-            F.expr(f"count_if({' OR '.join(_KINDS)}) AS incidents"),
-            *(F.count_if(kind).alias(kind) for kind in _KINDS),
-        ),
-        "incident-cells",
+        count_troubled_trips(with_traffic(unexplained, points), *grid_cell(_CELLS_PER_DEGREE)), "incident-cells"
     )
+    evidence = excess_evidence("incidents", "expected")
     overall_rate = cells.agg(F.try_divide(F.sum("incidents"), F.sum("trips"))).scalar()
     suspect = cells.withColumn("expected", F.col("trips") * overall_rate).where(
-        (F.col("incidents") >= min_trips) & (_evidence() >= min_evidence)
+        (F.col("incidents") >= min_trips) & (evidence >= min_evidence)
     )
-    totals = [F.sum(name).alias(name) for name in (*_KINDS, "incidents", "expected")]
+    totals = [F.sum(name).alias(name) for name in (*INCIDENT_KINDS, "incidents", "expected")]
     return (
         label_regions(suspect)
         .groupBy(F.concat_ws(":", "region_y", "region_x").alias("proposal_id"))
         .agg(_outline().alias("ring"), F.count("*").alias("cells"), *totals)
-        .withColumn("evidence", _evidence())
-    )
-
-
-def _incidents(points: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    track = tracks_with_neighbours(points)
-    charges = payments.where(valid_position()).select("payment_id", "trip_id", "lat", "lon").distinct()
-    sources = (
-        track.rows.where(loses_signal("", "after.")),
-        stops_of(track),
-        charges.join(latest_verdicts(reviews).where("is_fraud"), "payment_id"),
+        .withColumn("evidence", evidence)
     )
-    losses, stops, frauds = (
-        rows.select("trip_id", "lat", "lon", F.lit(kind).alias("kind")) for kind, rows in zip(_KINDS, sources)
-    )
-    return losses.union(stops).union(frauds)
-
-
-def _evidence() -> Column:
-    return F.expr("if(incidents > expected, incidents * ln(incidents / expected) - incidents + expected, 0)")
 
 
 def _outline() -> Column:

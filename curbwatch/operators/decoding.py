@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from curbwatch.functions.payloads import starts_with_object
 from curbwatch.functions.times import parse_instant
-from curbwatch.schemas import GEO_EVENT, LIFECYCLE_EVENT, leaves
+from curbwatch.schemas import GEO_EVENT, LIFECYCLE_EVENT, PAYMENT_EVENT, leaves
 
 # The order in which a stream delivers messages; no two messages of a topic tie in it.
 DELIVERY_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
@@ -58,6 +58,11 @@ def lifecycle_rows(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return flatten(decode(messages, LIFECYCLE_EVENT).selectExpr(*keep, *LIFECYCLE_EVENT.names))
 
 
+def payment_rows(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One archive row per payment message: the columns in `keep` and the eleven fields."""
+    return decode(messages, PAYMENT_EVENT).selectExpr(*keep, *PAYMENT_EVENT.names)
+
+
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add `event_time`, read from `timestamp_utc`, and drop the rows where that is unreadable."""
     # Behind a generator the text is parsed once, and not again for every filter on the result.

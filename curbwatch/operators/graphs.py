@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.operators.skew import hot_group_rows, join_group_facts, with_group_totals
-from curbwatch.storage import ScratchFolder, materialize
+from curbwatch.storage import RollingTable, materialize
 
 _ARROW_BATCHES_PER_SHORTCUT = 100
 _STEPS_PER_SAVE = 5
@@ -24,15 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the longest chain, and the number of links never grows.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    superseded = None
+    stored = RollingTable("components")
     for step in cycle((_large_star, _small_star)):
-        folder = ScratchFolder(edges.sparkSession, "components")
-        links = folder.hold(links.distinct().mapInPandas(_shortcut_locally, links.schema))
-        if superseded:
-            superseded.discard()
+        links = stored.replace(links.distinct().mapInPandas(_shortcut_locally, links.schema))
         if _forms_stars(links):
             break
-        links, superseded = step(links), folder
+        links = step(links)
 
     centres = links.selectExpr("parent AS node", "parent").distinct()
     return links.unionByName(centres).withColumnRenamed("parent", "component")
@@ -101,7 +98,7 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, steps: int, dampin
     base = F.when(F.col("is_seed"), 1 / max(seed_count, 1)).otherwise(0.0)
     scores = nodes.select("node", "is_seed", "blocks", base.alias("score"))
     restart = scores.withColumn("score", F.col("score") * (1 - damping))
-    superseded = None
+    stored = RollingTable("rank-scores")
     for step in range(1, steps + 1):
         passed_on = (
             scores.selectExpr("node", "score", "explode(sequence(0L, blocks - 1)) AS block")
@@ -115,9 +112,5 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, steps: int, dampin
             .agg(F.max("is_seed").alias("is_seed"), F.max("blocks").alias("blocks"), F.sum("score").alias("score"))
         )
         if step % _STEPS_PER_SAVE == 0 and step < steps:
-            folder = ScratchFolder(spark, "rank-scores")
-            scores = folder.hold(scores)
-            if superseded:
-                superseded.discard()
-            superseded = folder
+            scores = stored.replace(scores)
     return scores.drop("blocks")

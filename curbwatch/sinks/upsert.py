@@ -1,5 +1,7 @@
 """A Parquet table with one row per key, kept up to date from a stream."""
 
+import time
+from collections import deque
 from collections.abc import Callable
 from datetime import timedelta
 from typing import NamedTuple
@@ -11,9 +13,10 @@ from pyspark.sql.types import StructType
 from curbwatch.functions.values import fails
 from curbwatch.sinks.base import BatchSink, batch_name
 from curbwatch.sinks.tables import StoredTable
-from curbwatch.storage import Folder
+from curbwatch.storage import Folder, OwnFolder
 
 SMALL_TABLE_BYTES = 32 * 2**20
+READER_GRACE = timedelta(hours=1)
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MAX_PENDING_SHARE = 0.25
@@ -42,7 +45,10 @@ class UpsertTable(StoredTable, BatchSink):
 
     While the table is small, each batch is merged into a new snapshot. Rewriting a large table that often
     would cost far more than the batch itself, so there the changes are stored beside the snapshot and laid
-    over it on reading, until enough have gathered. Subfolders before the latest snapshot are no longer read.
+    over it on reading, until enough have gathered.
+
+    Subfolders before the latest snapshot are no longer read. Those that this run wrote are removed once readers
+    have had `reader_grace` to finish with them; those of earlier runs are left alone.
     """
 
     def __init__(
@@ -52,11 +58,15 @@ class UpsertTable(StoredTable, BatchSink):
         merge: Callable[[DataFrame], DataFrame],
         small_table_bytes: int = SMALL_TABLE_BYTES,
         expiry: Expiry | None = None,
+        reader_grace: timedelta = READER_GRACE,
     ):
         super().__init__(folder, schema)
         self._merge = merge
         self._small_table_bytes = small_table_bytes
         self._expiry = expiry
+        self._reader_grace = reader_grace
+        self._in_use: list[OwnFolder] = []
+        self._retired: deque[tuple[float, OwnFolder]] = deque()
 
     def read(self) -> DataFrame:
         current = self._current()
@@ -86,7 +96,18 @@ class UpsertTable(StoredTable, BatchSink):
             kind, content = _SNAPSHOT, merged.where(self._expiry.keeps(stored)) if self._expiry else merged
         else:
             kind, content = _CHANGES, self._merge(rows)
-        self.folder.add_table(f"{number:012}-{kind}-{batch_name(rows, batch_id)}", content)
+        written = self.folder.add_table(f"{number:012}-{kind}-{batch_name(rows, batch_id)}", content)
+        if kind == _SNAPSHOT:
+            self._retire_own_versions()
+        self._in_use.append(written)
+
+    def _retire_own_versions(self) -> None:
+        now = time.monotonic()
+        self._retired.extend((now + self._reader_grace.total_seconds(), version) for version in self._in_use)
+        self._in_use.clear()
+        while self._retired and self._retired[0][0] <= now:
+            _, version = self._retired.popleft()
+            version.discard()
 
     def _current(self) -> list[str]:
         """The latest snapshot, followed by the changes since."""

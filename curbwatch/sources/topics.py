@@ -56,22 +56,23 @@ class FolderSource:
     """A Parquet file of messages, or a folder in which such files appear in order of broker time.
 
     It behaves like a topic: `latest` skips what is there at the very first start but not after a restart,
-    and files that expire before they are read are passed over.
+    and files that expire before they are read are passed over. With `max_batch_bytes`, a backlog is read in
+    several micro-batches of whole files, the oldest file first.
     """
 
     path: str
     starting_offsets: str = "earliest"
+    max_batch_bytes: int | None = None
 
     def __post_init__(self):
         if self.starting_offsets not in ("earliest", "latest"):
             raise ValueError(f"A folder starts at 'earliest' or 'latest', not at {self.starting_offsets!r}")
 
     def stream(self, spark: SparkSession, notes: Folder) -> DataFrame:
-        messages = (
-            spark.readStream.schema(MESSAGE)
-            .options(recursiveFileLookup=True, ignoreMissingFiles=True)
-            .parquet(_as_pattern(self.path))
-        )
+        reader = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        if self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
+        messages = reader.parquet(_as_pattern(self.path))
         if not (notes / _START_NOTE).exists():
             skipped = self._end_of_backlog(spark) if self.starting_offsets == "latest" else None
             notes.add_note(_START_NOTE, json.dumps(skipped))

@@ -6,10 +6,13 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A path on any Hadoop-compatible file system."""
@@ -48,11 +51,12 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"Cannot move {self.path} to {target.path}")
 
-    def add_table(self, name: str, rows: DataFrame) -> None:
+    def add_table(self, name: str, rows: DataFrame) -> OwnFolder:
         """Write `rows` as the new subfolder `name`, which readers see either whole or not at all."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft, table = self / f"_draft-{uuid.uuid4().hex}", self / name
         rows.write.parquet(draft.path)
-        draft.move_to(self / name)
+        draft.move_to(table)
+        return OwnFolder(self.spark, table.path)
 
     def add_note(self, name: str, text: str) -> None:
         """Write a small new text file, which readers see either whole or not at all."""
@@ -72,20 +76,51 @@ class Folder:
             source.close()
 
 
-class ScratchFolder(Folder):
-    """A new, uniquely named folder in shared storage. It is removed when the application exits."""
+class OwnFolder(Folder):
+    """A folder that this run has made itself. No other kind can be removed."""
+
+    def discard(self) -> None:
+        self._files.delete(self._location, True)
+
+
+class ScratchFolder(OwnFolder):
+    """A new, uniquely named folder in shared storage. It lasts as long as its `scratch_scope`, or the application."""
 
     def __init__(self, spark: SparkSession, label: str):
         super().__init__(spark, f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}")
         self.create()
-        self._files.deleteOnExit(self._location)
+        if scope := _SCRATCH_SCOPE.get():
+            scope.callback(self.discard)
+        else:
+            self._files.deleteOnExit(self._location)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Store `rows` here and return them as read back, without their lineage."""
         return write_table(rows, f"{self.path}/rows")
 
-    def discard(self) -> None:
-        self._files.delete(self._location, True)
+
+class RollingTable:
+    """The working table of an iterative job. Each version replaces the last, so neither lineage nor files pile up."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._current: ScratchFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` and return them as read back. The version before can no longer be read."""
+        superseded, self._current = self._current, ScratchFolder(rows.sparkSession, self._label)
+        stored = self._current.hold(rows)
+        if superseded:
+            superseded.discard()
+        return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a `with` block when it ends, as a long-running application must."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
 
 
 def shared_root(spark: SparkSession) -> str:

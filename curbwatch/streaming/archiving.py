@@ -1,8 +1,8 @@
-"""Archiving the GPS and lifecycle topics as typed tables: one row per message, however late or bad."""
+"""Archiving the topics as typed tables: one row per message, however late or bad."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbwatch.operators.decoding import MESSAGE_ID, geo_rows, lifecycle_rows
+from curbwatch.operators.decoding import MESSAGE_ID, geo_rows, lifecycle_rows, payment_rows
 from curbwatch.schemas import Feed
 from curbwatch.sinks.base import SkipEmpty
 from curbwatch.sinks.databases import ArchiveTable
@@ -27,6 +27,14 @@ def add_lifecycle_archive(app: StreamApp, exactly_once: bool = False) -> Archive
     return _archive(app, "lifecycle_events", rows)
 
 
+def add_payment_archive(app: StreamApp) -> ArchiveTable:
+    """Append the payment messages to table `payment_events`.
+
+    A charge must never be stored twice by a retried batch, so each row always has its partition and offset.
+    """
+    return _archive(app, "payment_events", payment_rows(app.messages(Feed.PAYMENT), keep=MESSAGE_ID))
+
+
 def _archive(app: StreamApp, name: str, rows: DataFrame) -> ArchiveTable:
     table = app.archive().table(name, rows.schema)
     app.add(name, rows, SkipEmpty(table))
@@ -41,3 +49,8 @@ def geo_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifecycle_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table `lifecycle_events` after the whole lifecycle topic has been streamed into it."""
     return replay(spark, data_dir, [Feed.LIFECYCLE], add_lifecycle_archive, keeps_state=False).read()
+
+
+def payment_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table `payment_events` after the whole payment topic has been streamed into it."""
+    return replay(spark, data_dir, [Feed.PAYMENT], add_payment_archive, keeps_state=False).read()

@@ -1,6 +1,8 @@
 """A GPS stream with only the first delivery of each event."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.operators.decoding import DELIVERY_ORDER
@@ -10,33 +12,36 @@ from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
 from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, timely_events
 
+_EVENT = ("event_time", "event_id")
 _CONTENT = [name for name in GEO_EVENT.names if name not in ("event_id", "timestamp_utc")]
 
 
-def add_geo_deduplication(app: StreamApp) -> BatchTable:
-    """Append each timely event once to table `geo_unique`, as soon as its first message arrives.
+def first_deliveries(messages: DataFrame, keys: Sequence[Column | str], content: Sequence[str]) -> DataFrame:
+    """A stream, to run in update mode, of each key's first message as soon as it arrives.
 
-    `dropDuplicates` would keep an arbitrary copy from within a batch, and resent copies can differ. So the first
-    one is chosen by an aggregate, which also thins out a flood of copies before the shuffle. It emits an event
-    with every batch that holds a copy; only in the first of those do all copies share one batch time.
+    `dropDuplicates` would keep an arbitrary message from within a batch, and resent copies can differ. So the first
+    one is chosen by an aggregate, which also thins out a flood of copies before the shuffle. It emits a key with
+    every batch that holds it; only in the first of those do all its messages share one batch time.
     """
-    events = timely_events(app, Feed.GEO, GEO_EVENT.names).where("event_id IS NOT NULL")
-    deliveries = events.select(
-        "event_time",
-        "event_id",
-        F.struct(*DELIVERY_ORDER, *_CONTENT).alias("delivery"),
-        F.current_timestamp().alias("batch_time"),
+    return (
+        messages.withColumns({"_delivery": F.struct(*DELIVERY_ORDER, *content), "_batch": F.current_timestamp()})
+        .groupBy(*keys)
+        .agg(F.min("_delivery").alias("_first"), (F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .select("*", "_first.*")
+        .drop("_first", "_is_new")
     )
-    first_deliveries = (
-        app.watermark(deliveries, "event_time", EVENT_TIME_DELAY)
-        .groupBy("event_time", "event_id")
-        .agg(F.min("delivery").alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select("event_id", "event_time", "first.*")
-        .selectExpr("event_id", "event_time", *_CONTENT, "msg_timestamp AS kafka_ts")
+
+
+def add_geo_deduplication(app: StreamApp) -> BatchTable:
+    """Append each timely event once to table `geo_unique`, in the batch that brings its first message."""
+    events = timely_events(app, Feed.GEO, GEO_EVENT.names).where("event_id IS NOT NULL")
+    deliveries = app.watermark(events.select(*_EVENT, *DELIVERY_ORDER, *_CONTENT), "event_time", EVENT_TIME_DELAY)
+    unique = first_deliveries(deliveries, _EVENT, _CONTENT).selectExpr(
+        "event_id", "event_time", *_CONTENT, "msg_timestamp AS kafka_ts"
     )
-    table = BatchTable(app.outputs / "geo_unique", first_deliveries.schema)
-    app.add("geo_unique", first_deliveries, table, output_mode="update")
+    table = BatchTable(app.outputs / "geo_unique", unique.schema)
+    app.add("geo_unique", unique, table, output_mode="update")
     return table
 
 

@@ -3,38 +3,37 @@
 Sending them is left to whoever reads the outbox.
 """
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbwatch.functions.times import MINUTE_US
 from curbwatch.operators.alerts import DEFAULT_THRESHOLD, raises_alert
 from curbwatch.operators.decoding import DELIVERY_ORDER, MESSAGE_ID, decode
+from curbwatch.operators.spacing import space_out
 from curbwatch.schemas import GEO_EVENT, Feed
 from curbwatch.sinks.base import EachBatch
 from curbwatch.sinks.tables import BatchTable
 from curbwatch.sinks.upsert import UpsertTable
-from curbwatch.storage import cached
+from curbwatch.storage import cached, scratch_scope
 from curbwatch.streaming.alerts import add_repeatable_alerts
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
 from curbwatch.streaming.timeliness import BROKER_TIME_DELAY
 
-_PAUSE_US = 10 * MINUTE_US
-_LONG_AGO_US = -(2**62)
 _POINT = ("event_id", "trip_id", "lat", "lon")
-_WAIT = "user_id string, notified_us long, suppressed long"
+# A rider's last notification, and the number of alerts from that one on.
+_WAIT = "user_id string, at timestamp, weight long"
 _NOTIFICATION = (
     "user_id string, notified_at timestamp, source_event_id string, trip_id string, lat double, lon double,"
     " suppressed_before long"
 )
 
 
-def add_notifications(app: StreamApp, threshold: float = DEFAULT_THRESHOLD) -> BatchTable:
-    """Publish every repeatable alert, and append at most one per rider and ten minutes to `notification_outbox`.
+def add_notifications(
+    app: StreamApp, threshold: float = DEFAULT_THRESHOLD, pause: timedelta = timedelta(minutes=10)
+) -> BatchTable:
+    """Publish every repeatable alert, and append at most one per rider and pause to `notification_outbox`.
 
     Alerts wait briefly for the other partitions, so that they are judged in order of broker time. Table
     `notification_waits` holds each rider's last notification, so the pause spans batches and restarts.
@@ -48,8 +47,8 @@ def add_notifications(app: StreamApp, threshold: float = DEFAULT_THRESHOLD) -> B
     instants = (
         app.watermark(alerts, "msg_timestamp", BROKER_TIME_DELAY)
         .groupBy("user_id", "msg_timestamp")
-        .agg(F.count("*").alias("alerts"), F.min(F.struct(*MESSAGE_ID, *_POINT)).alias("first"))
-        .selectExpr("user_id", "unix_micros(msg_timestamp) AS at_us", "alerts", "first")
+        .agg(F.count("*").alias("weight"), F.min(F.struct(*MESSAGE_ID, *_POINT)).alias("first"))
+        .withColumnRenamed("msg_timestamp", "at")
     )
     outbox = BatchTable(app.outputs / "notification_outbox", _NOTIFICATION)
     waits = UpsertTable(app.outputs / "notification_waits", _WAIT, _latest_waits)
@@ -58,69 +57,35 @@ def add_notifications(app: StreamApp, threshold: float = DEFAULT_THRESHOLD) -> B
         # The waits are written last, so a retried batch is either complete or sees them as they were before.
         if waits.has_batch(batch, batch_id):
             return
-        with cached(throttle(batch, waits.look_up(batch.select("user_id").distinct()))) as decisions:
-            outbox.write_batch(_notifications(decisions.where("is_notification"), batch), batch_id)
-            waits.write_batch(decisions.where("NOT is_notification").drop("is_notification"), batch_id)
+        timelines = waits.look_up(batch.select("user_id").distinct()).unionByName(batch.drop("first"))
+        with scratch_scope(), cached(space_out(timelines, ["user_id"], pause)) as chosen:
+            outbox.write_batch(_notifications(chosen, batch), batch_id)
+            waits.write_batch(chosen, batch_id)
 
     app.add("notifications", instants, EachBatch(notify))
     return outbox
 
 
-def throttle(instants: DataFrame, waits: DataFrame) -> DataFrame:
-    """Choose which of each rider's alert instants to notify, given the waits that earlier batches left.
-
-    Returns a row per notification, with the alerts `suppressed` before it, and a row per rider with the new wait.
-    Each choice depends on the one before, so a rider's timeline is walked in order. To keep that walk short it
-    is packed into one row per pause, holding nothing but times and counts, with one binary search per row.
-    """
-    packed = (
-        instants.groupBy("user_id", F.floor(F.col("at_us") / _PAUSE_US).alias("period"))
-        .agg(F.sort_array(F.collect_list(F.struct("at_us", "alerts"))).alias("instants"))
-        .repartition("user_id")
-        .join(waits, "user_id", "left")
-        .sortWithinPartitions("user_id", "period")
+def _notifications(chosen: DataFrame, batch: DataFrame) -> DataFrame:
+    """The chosen instants that are new in this batch. However many alerts a rider has, one per pause is chosen."""
+    suppressed = F.lag("weight", default=1).over(Window.partitionBy("user_id").orderBy("at")) - 1
+    return (
+        chosen.select("user_id", "at", suppressed.alias("suppressed_before"))
+        .join(batch, ["user_id", "at"])
         .selectExpr(
             "user_id",
-            f"coalesce(notified_us, {_LONG_AGO_US}L) AS notified_us",
-            "coalesce(suppressed, 0) AS suppressed",
-            "instants.at_us",
-            "instants.alerts",
+            "at AS notified_at",
+            "first.event_id AS source_event_id",
+            "first.trip_id",
+            "first.lat",
+            "first.lon",
+            "suppressed_before",
         )
     )
-    return packed.mapInPandas(_walk_timelines, f"{_WAIT}, is_notification boolean")
-
-
-def _walk_timelines(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rider = notified_us = suppressed = None
-    for chunk in chunks:
-        notifications, new_waits = [], {}
-        for user_id, stored_us, stored_suppressed, times, counts in chunk.itertuples(index=False):
-            if user_id != rider:
-                rider, notified_us, suppressed = user_id, stored_us, stored_suppressed
-            due = np.searchsorted(times, notified_us + _PAUSE_US)
-            suppressed += counts[:due].sum()
-            if due < len(times):
-                notifications.append((rider, times[due], suppressed, True))
-                notified_us, suppressed = times[due], counts[due:].sum() - 1
-            new_waits[rider] = (rider, notified_us, suppressed, False)
-        rows = [*notifications, *new_waits.values()]
-        yield pd.DataFrame(rows, columns=["user_id", "notified_us", "suppressed", "is_notification"])
-
-
-def _notifications(chosen: DataFrame, instants: DataFrame) -> DataFrame:
-    return chosen.withColumnRenamed("notified_us", "at_us").join(instants, ["user_id", "at_us"]).selectExpr(
-        "user_id",
-        "timestamp_micros(at_us) AS notified_at",
-        "first.event_id AS source_event_id",
-        "first.trip_id",
-        "first.lat",
-        "first.lon",
-        "suppressed AS suppressed_before",
-    )
 
 
 def _latest_waits(waits: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("notified_us", "suppressed"))
+    latest = F.max(F.struct("at", "weight"))
     return waits.groupBy("user_id").agg(latest.alias("latest")).select("user_id", "latest.*")
 
 

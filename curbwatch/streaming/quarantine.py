@@ -2,15 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.functions.geo import valid_position
-from curbwatch.functions.payloads import top_level_fields
-from curbwatch.functions.times import parse_instant
-from curbwatch.functions.values import fails, is_blank
-from curbwatch.operators.decoding import MESSAGE_ID, decode
-from curbwatch.schemas import GEO_EVENT, MESSAGE, Feed
+from curbwatch.operators.decoding import MESSAGE_ID
+from curbwatch.operators.screening import clean_points, judge_geo_messages, rejected_messages
+from curbwatch.schemas import Feed
 from curbwatch.sinks.base import EachBatch
 from curbwatch.sinks.tables import BatchTable
 from curbwatch.streaming.app import StreamApp
@@ -22,35 +19,6 @@ class ValidationOutputs(NamedTuple):
     quarantine: BatchTable
 
 
-def judge_geo_messages(messages: DataFrame) -> DataFrame:
-    """Decode the messages and add `event_time`, `payload_bytes` and `outcome`: the first fault found, or `ok`."""
-    inspected = decode(messages, GEO_EVENT).withColumns(
-        {
-            "payload_bytes": F.octet_length("msg_value").cast("long"),
-            "event_time": parse_instant("timestamp_utc"),
-            "suspect": F.expr("had_errors OR event_id IS NULL"),
-        }
-    )
-    # Only suspect payloads are parsed a second time, to tell broken syntax from a wrong type.
-    inspected = inspected.withColumn("fields", F.when(F.col("suspect"), top_level_fields("msg_value")))
-    outcome = (
-        F.when(fails(F.col("payload_bytes") > 0), "empty")
-        .when(F.expr("suspect AND fields IS NULL"), "malformed")
-        .when(_holds_no_number("lat") | _holds_no_number("lon"), "wrong_type")
-        .when(is_blank("event_id") | is_blank("trip_id"), "missing_id")
-        .when(F.isnull("event_time"), "bad_time")
-        .when(fails(valid_position()), "bad_position")
-        .otherwise("ok")
-    )
-    return inspected.withColumn("outcome", outcome).drop("had_errors", "suspect", "fields")
-
-
-def _holds_no_number(name: str) -> Column:
-    """Whether the last field of this name has a value that is neither null nor a double."""
-    last = F.expr(f"try_element_at(filter(fields, field -> field.name = '{name}'), -1)")
-    return ~last["json_type"].isin("null", "number") & fails(last["text"].isin("NaN", "Infinity", "-Infinity"))
-
-
 def add_geo_validation(app: StreamApp) -> ValidationOutputs:
     """Send each GPS message to exactly one of the tables `geo_clean` and `geo_quarantine`.
 
@@ -58,13 +26,13 @@ def add_geo_validation(app: StreamApp) -> ValidationOutputs:
     """
     judged = judge_geo_messages(app.messages(Feed.GEO))
     outputs = ValidationOutputs(
-        BatchTable(app.outputs / "geo_clean", _clean(judged).schema),
-        BatchTable(app.outputs / "geo_quarantine", _rejected(judged).schema),
+        BatchTable(app.outputs / "geo_clean", clean_points(judged).schema),
+        BatchTable(app.outputs / "geo_quarantine", rejected_messages(judged).schema),
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        outputs.clean.write_batch(_clean(batch), batch_id)
-        outputs.quarantine.write_batch(_rejected(batch), batch_id)
+        outputs.clean.write_batch(clean_points(batch), batch_id)
+        outputs.quarantine.write_batch(rejected_messages(batch), batch_id)
 
     # The bytes of good messages are let go before the batch is cached.
     slimmed = judged.withColumn("msg_value", F.expr("if(outcome = 'ok', NULL, msg_value)"))
@@ -72,16 +40,6 @@ def add_geo_validation(app: StreamApp) -> ValidationOutputs:
     return outputs
 
 
-def _clean(judged: DataFrame) -> DataFrame:
-    columns = [*MESSAGE_ID, *GEO_EVENT.names, "event_time", "msg_timestamp AS kafka_ts", "payload_bytes"]
-    return judged.where("outcome = 'ok'").selectExpr(*columns)
-
-
-def _rejected(judged: DataFrame) -> DataFrame:
-    columns = [*MESSAGE.names, "outcome AS reason", "event_id", "trip_id", "payload_bytes"]
-    return judged.where("outcome != 'ok'").selectExpr(*columns)
-
-
 def geo_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the validation stream sent each GPS message: to the clean table (`ok`), or why to the quarantine."""
     clean, quarantine = replay(spark, data_dir, [Feed.GEO], add_geo_validation, keeps_state=False)

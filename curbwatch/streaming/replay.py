@@ -34,19 +34,27 @@ def replay[Output](
     """Run a job over these topics of a data folder, in scratch storage, and return what `add_job` returns.
 
     A job that keeps state gets large topics in consecutive slices of broker time, restarting from its
-    checkpoint for each, so that its watermark keeps the state small. Otherwise they are read where they lie.
+    checkpoint for each, so that its watermark keeps the state small. Otherwise they are read where they lie,
+    in micro-batches of bounded size.
     """
     stored = {feed: Folder(spark, table_path(data_dir, f"{feed}_messages")) for feed in feeds}
     size = sum(folder.size_in_bytes() for folder in stored.values())
     partitions = min(parallelism(spark), max(_MIN_PARTITIONS, size // _MIN_BYTES_PER_PARTITION))
-    needed_batches = math.ceil(size / (partitions * _MAX_BYTES_PER_PARTITION)) if keeps_state else 1
-    batches = max(needed_batches, min_batches, int(spark.conf.get(MIN_BATCHES_SETTING, "1")))
+    batch_bytes = partitions * _MAX_BYTES_PER_PARTITION
+    needed_batches = math.ceil(size / batch_bytes)
+    wanted_batches = max(min_batches, int(spark.conf.get(MIN_BATCHES_SETTING, "1")))
+    # Stored files are in no order of time, so only a job without state may have its batches cut between files.
+    by_files = not keeps_state and needed_batches >= wanted_batches
+    slice_count = 1 if by_files else max(needed_batches, wanted_batches)
 
     work = ScratchFolder(spark, "replay")
-    topics = stored if batches == 1 else {feed: (work / "topics" / feed).create() for feed in feeds}
+    topics = stored if slice_count == 1 else {feed: (work / "topics" / feed).create() for feed in feeds}
     app = StreamApp(
         spark,
-        sources={feed: FolderSource(folder.path) for feed, folder in topics.items()},
+        sources={
+            feed: FolderSource(folder.path, max_batch_bytes=batch_bytes if by_files else None)
+            for feed, folder in topics.items()
+        },
         checkpoints=work / "checkpoints",
         outputs=work / "outputs",
         danger_zones=partial(read_table, spark, data_dir, "danger_zones"),
@@ -55,12 +63,12 @@ def replay[Output](
     output = add_job(app)
 
     slices = work / "slices"
-    if batches > 1:
-        _write_slices({feed: read_messages(spark, data_dir, feed) for feed in feeds}, slices, batches, partitions)
-    for number in range(batches):
+    if slice_count > 1:
+        _write_slices({feed: read_messages(spark, data_dir, feed) for feed in feeds}, slices, slice_count, partitions)
+    for number in range(slice_count):
         for feed in (slices / f"slice={number}").children():
             (slices / f"slice={number}" / feed).move_to(topics[Feed(feed.removeprefix("feed="))] / str(number))
-        if number == batches - 1:
+        if number == slice_count - 1:
             app.end_input()
         app.catch_up()
     return output

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from curbwatch.operators.screening import judge_geo_messages
 from curbwatch.schemas import Feed
 from curbwatch.session import session_options
 from curbwatch.sinks.tables import BatchTable
@@ -15,7 +16,7 @@ from curbwatch.streaming.enrichment import add_trip_enrichment
 from curbwatch.streaming.fraud import add_zone_fraud_check
 from curbwatch.streaming.gps_silence import add_gps_silences
 from curbwatch.streaming.notifications import add_notifications
-from curbwatch.streaming.quarantine import add_geo_validation, judge_geo_messages
+from curbwatch.streaming.quarantine import add_geo_validation
 from curbwatch.streaming.replay import MIN_BATCHES_SETTING
 from curbwatch.streaming.stalled_trips import add_stalled_trips
 from curbwatch.streaming.upserts import add_trip_states
