@@ -5,7 +5,9 @@ import inspect
 import logging
 import signal
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime
+from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -22,21 +24,27 @@ _REPORTS = {report.__name__: report for report in REPORTS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
         print(_listing("Streaming jobs", _STREAM_JOBS), _listing("Reports", _REPORTS), sep="\n\n")
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("curbwatch").setLevel(logging.INFO)
-    settings = Settings.from_env()
+    try:
+        settings = Settings.from_env()
+        parameters = read_parameters(arguments.name, arguments.set) if arguments.command == "report" else {}
+    except ValueError as error:
+        parser.error(str(error))
+
     with build_session(settings.app_name, settings.spark_master) as spark:
         # Leaving by an exception lets the streams and the session be stopped in order.
         signal.signal(signal.SIGTERM, lambda *_: sys.exit(0))
         if arguments.command == "stream":
             run_streams(spark, settings, arguments.jobs or ["ride_streams"], arguments.until)
         else:
-            run_report(spark, arguments.name, arguments.data_dir, arguments.output)
+            run_report(spark, arguments.name, arguments.data_dir, arguments.output, parameters)
 
 
 def run_streams(spark: SparkSession, settings: Settings, jobs: Sequence[str], until: str) -> None:
@@ -53,15 +61,40 @@ def run_streams(spark: SparkSession, settings: Settings, jobs: Sequence[str], un
         app.drain()
 
 
-def run_report(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+def run_report(
+    spark: SparkSession, name: str, data_dir: str, output: str | None, parameters: Mapping[str, object] | None = None
+) -> None:
     """Write a report as a new Parquet table, or show its first rows."""
-    result = _REPORTS[name](spark, data_dir)
+    result = _REPORTS[name](spark, data_dir, **(parameters or {}))
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=40)
 
 
+def read_parameters(report: str, assignments: Sequence[str]) -> dict[str, object]:
+    """Turn texts of the form `name=value` into arguments for a report, by the types that it declares."""
+    readers = {int: int, float: float, str: str, date: date.fromisoformat, datetime: _utc_instant}
+    offered = _parameter_types(_REPORTS[report])
+    parameters = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in offered:
+            raise ValueError(f"{report} has no parameter {name}; it takes {', '.join(offered) or 'none'}")
+        parameters[name] = readers[offered[name]](text)
+    return parameters
+
+
+def _parameter_types(report: Callable) -> dict[str, type]:
+    """The parameters after the session and the data folder. Of `X | None`, the type is `X`."""
+    hints = get_type_hints(report)
+    return {name: (get_args(hints[name]) or [hints[name]])[0] for name in [*inspect.signature(report).parameters][2:]}
+
+
+def _utc_instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _add_job(app: StreamApp, job: Callable, settings: Settings) -> None:
     offered = {"threshold": settings.risk_threshold, "exactly_once": settings.exactly_once}
     accepted = inspect.signature(job).parameters
@@ -90,4 +123,5 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=_REPORTS, metavar="NAME")
     report.add_argument("data_dir")
     report.add_argument("--output", help="a new folder for the result, which is otherwise shown")
+    report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     return parser

@@ -38,6 +38,8 @@ def predict_cancellations(
     return scored.selectExpr("trip_id", "requested_at", "cancelled", "prediction AS cancel_probability")
 
 
-def trip_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_cancellation_model(
+    spark: SparkSession, data_dir: str, train_until: datetime = DEFAULT_TRAIN_UNTIL, model_path: str | None = None
+) -> DataFrame:
     """Recent trips with their outcome, and the chance of cancellation predicted from their request alone."""
-    return predict_cancellations(read_table(spark, data_dir, "lifecycle_history"))
+    return predict_cancellations(read_table(spark, data_dir, "lifecycle_history"), train_until, model_path)

@@ -42,6 +42,8 @@ def predict_durations(
     return scored.select("trip_id", "requested_at", "ride_s", F.exp("prediction").alias("predicted_s"))
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, train_until: datetime = DEFAULT_TRAIN_UNTIL, model_path: str | None = None
+) -> DataFrame:
     """Recent rides with their real duration, and the one predicted from their request alone."""
-    return predict_durations(read_table(spark, data_dir, "lifecycle_history"))
+    return predict_durations(read_table(spark, data_dir, "lifecycle_history"), train_until, model_path)

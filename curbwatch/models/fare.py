@@ -44,6 +44,8 @@ def predict_fares(
     return scored.select(*_QUOTE, F.exp("prediction").alias("predicted_price"))
 
 
-def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_estimate_model(
+    spark: SparkSession, data_dir: str, train_until: datetime = DEFAULT_TRAIN_UNTIL, model_path: str | None = None
+) -> DataFrame:
     """Recent quotes beside the price that their route, ride type and time would lead one to expect."""
-    return predict_fares(read_table(spark, data_dir, "lifecycle_history"))
+    return predict_fares(read_table(spark, data_dir, "lifecycle_history"), train_until, model_path)

@@ -107,7 +107,9 @@ def score_payments(
     return scored.selectExpr("payment_id", "paid_at", "is_fraud", "prediction AS fraud_score")
 
 
-def payment_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_fraud_model(
+    spark: SparkSession, data_dir: str, train_until: datetime = DEFAULT_TRAIN_UNTIL, model_path: str | None = None
+) -> DataFrame:
     """Recent payments with their verdict, if they have one, and a fraud score from 0 to 1."""
     names = ("payment_history", "payment_reviews", "lifecycle_history", "geo_history")
-    return score_payments(*(read_table(spark, data_dir, name) for name in names))
+    return score_payments(*(read_table(spark, data_dir, name) for name in names), train_until, model_path)

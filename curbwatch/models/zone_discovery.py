@@ -1,6 +1,6 @@
 """Proposing new danger zones where trouble concentrates outside the known ones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions.geo import grid_cell
@@ -11,7 +11,7 @@ from curbwatch.operators.regions import label_regions
 from curbwatch.sources.tables import read_table
 from curbwatch.storage import materialize
 
-_CELL = ["cell_y", "cell_x"]
+_BLOCK = ["block_y", "block_x"]
 _CELLS_PER_DEGREE = 250
 
 
@@ -25,29 +25,47 @@ def propose_zones(
 ) -> DataFrame:
     """Outlines, as a `ring` like those of the zone table, around cells with more incidents than traffic explains.
 
-    An incident is a loss of signal, a long stop or a confirmed fraud outside all known zones. A trip counts once
-    per cell and kind, so one broken device proposes nothing. `evidence` is the Poisson log-likelihood ratio of
-    the incidents against the number that the overall rate per passing trip would give.
+    An incident is a loss of signal, a long stop or a confirmed fraud outside all known zones. Every block of two by
+    two cells is tested, so trouble on the border of cells is found too. A trip counts once per block, so one broken
+    device proposes nothing. `evidence` is that of a proposal's strongest block, against the overall rate per passing
+    trip. `by_chance` is about how many findings this strong mere luck could give; only under 1 is that unlikely.
     """
     incidents = materialize(find_incidents(points, payments, reviews), "incidents")
     unexplained = incidents.subtract(ZoneIndex(zones).containing(incidents).select(*incidents.columns))
-    cells = materialize(
-        count_troubled_trips(with_traffic(unexplained, points), *grid_cell(_CELLS_PER_DEGREE)), "incident-cells"
+    cell = grid_cell(_CELLS_PER_DEGREE)
+    cells = materialize(count_troubled_trips(with_traffic(unexplained, points), *cell), "incident-cells")
+    overall_rate, tested = cells.agg(F.try_divide(F.sum("incidents"), F.sum("trips")), F.count("*")).first()
+
+    troubled_blocks = (
+        _in_blocks(unexplained.select(*cell, "trip_id"))
+        .groupBy(*_BLOCK)
+        .agg(F.count_distinct("trip_id").alias("block_incidents"))
+        .where(F.col("block_incidents") >= min_trips)
     )
-    evidence = excess_evidence("incidents", "expected")
-    overall_rate = cells.agg(F.try_divide(F.sum("incidents"), F.sum("trips"))).scalar()
-    suspect = cells.withColumn("expected", F.col("trips") * overall_rate).where(
-        (F.col("incidents") >= min_trips) & (evidence >= min_evidence)
+    suspect = (
+        _in_blocks(cells.withColumn("expected", F.col("trips") * (overall_rate or 0.0)))
+        .join(troubled_blocks, _BLOCK)
+        .withColumn("block_expected", F.sum("expected").over(Window.partitionBy(*_BLOCK)))
+        .groupBy(*cells.columns, "expected")
+        .agg(F.max(excess_evidence("block_incidents", "block_expected")).alias("evidence"))
+        .where((F.col("incidents") > 0) & (F.col("evidence") >= min_evidence))
     )
     totals = [F.sum(name).alias(name) for name in (*INCIDENT_KINDS, "incidents", "expected")]
     return (
-        label_regions(suspect)
+        label_regions(materialize(suspect, "suspect-cells"))
         .groupBy(F.concat_ws(":", "region_y", "region_x").alias("proposal_id"))
-        .agg(_outline().alias("ring"), F.count("*").alias("cells"), *totals)
-        .withColumn("evidence", evidence)
+        .agg(_outline().alias("ring"), F.count("*").alias("cells"), *totals, F.max("evidence").alias("evidence"))
+        .withColumn("by_chance", tested * F.exp(-F.col("evidence")))
     )
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Each row once for each of the four blocks that hold its cell. A block is named by its south-west cell."""
+    for axis in ("y", "x"):
+        rows = rows.withColumn(f"block_{axis}", F.expr(f"explode(array(cell_{axis} - 1, cell_{axis}))"))
+    return rows
+
+
 def _outline() -> Column:
     """Aggregate: the smallest octagon with straight and diagonal sides around a region's cells.
 

@@ -28,7 +28,10 @@ class RideOutputs(NamedTuple):
 
 
 def add_ride_streams(app: StreamApp, threshold: float = DEFAULT_THRESHOLD, exactly_once: bool = False) -> RideOutputs:
-    """Declare the three core streams. They read the topics separately, so a slow database can't delay alerts."""
+    """Publish random alerts, and archive the GPS and lifecycle topics: the three core streams.
+
+    They read the topics separately, so a slow database can't delay alerts.
+    """
     return RideOutputs(
         add_random_alerts(app, threshold), add_geo_archive(app, exactly_once), add_lifecycle_archive(app, exactly_once)
     )

@@ -84,3 +84,12 @@ def test_a_zone_is_proposed_only_where_many_trips_meet_trouble_outside_known_zon
     as_zones = ZoneIndex(proposals.selectExpr("1L AS zone_id", "'proposed' AS hazard", "ring"))
     inside = as_zones.containing(points_table(spark, drive("later", [])))
     assert rows_of(inside.select("event_id")) == [(f"point-{30 * tunnel}",), (f"point-{30 * fraud_spot}",)]
+
+
+def test_trouble_around_a_corner_of_the_grid_is_found(spark):
+    corners = [(10 + north * 0.001, 20 + east * 0.001) for north in (-1, 1) for east in (-1, 1)]
+    silent = [point(time, *spot, trip_id=f"silent-{spot}") for spot in corners for time in (0, 600)]
+    calm = [point(0, 11 + 0.01 * n, trip_id=f"calm-{n}") for n in range(200)]
+    nothing = payments_table(spark, []), table(spark, PAYMENT_REVIEW, []), zones_table(spark, [])
+    proposals = propose_zones(points_table(spark, silent + calm), *nothing)
+    assert rows_of(proposals.selectExpr("cells", "signal_losses", "by_chance < 0.01")) == [(4, 4, True)]

@@ -5,6 +5,7 @@ from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.operators.spans import Span
@@ -16,8 +17,9 @@ from curbwatch.sinks.tables import BatchTable, LookbackTable
 from curbwatch.sinks.upsert import SMALL_TABLE_BYTES, Expiry, UpsertTable
 from curbwatch.sources.topics import FolderSource, from_kafka_records
 from curbwatch.storage import Folder
+from curbwatch.streaming.archiving import add_geo_archive
 from curbwatch.streaming.service import build_app
-from tests.builders import DAY, HOUR, START, at, table
+from tests.builders import DAY, HOUR, START, at, point, table
 from tests.comparison import rows_of
 
 
@@ -107,6 +109,25 @@ def test_upserts_with_and_without_pending_changes(spark, tmp_path, small_table_b
     assert rows_of(target.read()) == [("a", 4), ("b", 5), ("c", 3)]
 
 
+def test_an_upsert_table_removes_old_versions_only_if_it_wrote_them_itself(spark, tmp_path):
+    folder, rows = Folder(spark, str(tmp_path)), spark.range(1)
+    UpsertTable(folder, rows.schema, DataFrame.distinct).write_batch(rows, 0)
+    restarted = UpsertTable(folder, rows.schema, DataFrame.distinct, reader_grace=timedelta(0))
+    for batch_id in (1, 2, 3):
+        restarted.write_batch(spark.range(batch_id, batch_id + 1), batch_id)
+    assert [int(name.split("-")[0]) for name in folder.children()] == [0, 3]
+    assert restarted.read().count() == 4
+
+
+def test_a_backlog_is_read_in_batches_of_bounded_size(topics):
+    sent = [topics.send(Feed.GEO, (time, point(time))) for time in range(3)]
+    app = topics.app()
+    app.sources = {Feed.GEO: FolderSource(str(sent[0].parent), max_batch_bytes=1)}
+    archive = add_geo_archive(app)
+    app.catch_up()
+    assert len(archive.folder.children()) == archive.read().count() == 3
+
+
 def test_looking_back_reads_only_the_periods_asked_for(spark, tmp_path):
     days = [table(spark, "event_time timestamp", [(at(day * DAY),), (at(day * DAY + HOUR),)]) for day in range(4)]
     log = LookbackTable(Folder(spark, str(tmp_path)), days[0].schema, "event_time")

@@ -2,11 +2,12 @@
 
 import json
 import shutil
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from curbwatch.cli import main, run_report, run_streams
+from curbwatch.cli import main, read_parameters, run_report, run_streams
 from curbwatch.schemas import ALERT_EVENT, GEO_ARCHIVE, LIFECYCLE_ARCHIVE, Feed
 from curbwatch.settings import Settings
 from curbwatch.sinks.databases import JdbcTable
@@ -72,6 +73,15 @@ def test_the_command_line_lists_jobs_and_writes_reports(spark, small_data, tmp_p
     assert spark.read.parquet(str(tmp_path / "sweep")).count() == 7
 
 
+def test_the_command_line_reads_parameters_by_their_type(capsys):
+    assert read_parameters("detect_alerts_batch", ["threshold=0.5", "seed=7"]) == {"threshold": 0.5, "seed": 7}
+    cutoff = read_parameters("fare_estimate_model", ["train_until=2025-02-27"])
+    assert cutoff == {"train_until": datetime(2025, 2, 27, tzinfo=UTC)}
+    with pytest.raises(SystemExit):
+        main(["report", "trip_facts", "somewhere", "--set", "colour=red"])
+    assert "it takes output" in capsys.readouterr().err
+
+
 def test_a_restart_reads_only_what_is_new(topics):
     sizes = []
     for time, is_new in ((0, True), (1, True), (2, False)):

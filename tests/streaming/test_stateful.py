@@ -18,9 +18,11 @@ from curbwatch.streaming.gps_silence import add_gps_silences
 from curbwatch.streaming.notifications import add_notifications
 from curbwatch.streaming.quarantine import add_geo_validation
 from curbwatch.streaming.replay import MIN_BATCHES_SETTING
+from curbwatch.streaming.settlement import add_settlements
 from curbwatch.streaming.stalled_trips import add_stalled_trips
 from curbwatch.streaming.upserts import add_trip_states
 from curbwatch.streaming.windows import supply_demand_stream
+from curbwatch.streaming.zone_entries import add_zone_entries
 from tests.builders import (
     DAY,
     HOUR,
@@ -197,3 +199,34 @@ def test_the_pause_between_notifications_survives_batches_and_crashes(topics, cr
         ("rider", at(600), "point-600", 3),
         ("rider", at(1250), "point-1250", 1),
     ]
+
+
+def test_a_zone_entry_is_reported_at_once_and_again_only_in_a_later_hour(spark, topics):
+    app = topics.app(danger_zones=lambda: zones_table(spark, [square(1, 9.99, 19.99, 0.02)]))
+    entries = add_zone_entries(app)
+    topics.send(Feed.GEO, (0, point(0, lat=50)), (1, point(1)), (2, point(2)), (3, point(3, trip_id=None)))
+    with crash_after_write(BatchTable):
+        app.catch_up()
+    assert rows_of(entries.read().select("source_event_id")) == [("point-1",)]
+    topics.send(Feed.GEO, (HOUR - TICK, point(50)), (HOUR, point(60)), (HOUR, point(70, trip_id="other")))
+    app.catch_up()
+    assert rows_of(entries.read().select("source_event_id")) == [("point-1",), ("point-60",), ("point-70",)]
+
+
+def test_settlements_wait_for_a_payment_stream_that_is_behind(topics):
+    app = topics.app()
+    settlements = add_settlements(app)
+    completions = [(0, step(0, "COMPLETED", trip)) for trip in ("retried", "twice", "late", "never")]
+    topics.send(Feed.LIFECYCLE, *completions, (DAY, step(DAY, "COMPLETED", "last")))
+    app.catch_up()
+    charges = [("twice", 1), ("twice", 2), *[("retried", 30 * MINUTE)] * 2, ("late", 30 * MINUTE + TICK)]
+    topics.send(Feed.PAYMENT, *((time, payment(time, trip_id=trip)) for trip, time in charges))
+    app.drain()
+    assert rows_of(settlements.read().select("trip_id", "verdict")) == [
+        ("last", "unpaid"),
+        ("late", "not_completed"),
+        ("late", "unpaid"),
+        ("never", "unpaid"),
+        ("retried", "ok"),
+        ("twice", "multiple"),
+    ]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from curbwatch.session import session_options
-from curbwatch.storage import Folder, ScratchFolder, materialize, shared_root, write_table
+from curbwatch.storage import Folder, RollingTable, ScratchFolder, materialize, scratch_scope, shared_root, write_table
 
 
 def session_stub(master: str, **settings: str):
@@ -42,6 +42,23 @@ def test_a_scratch_folder_discards_only_itself(spark):
     assert not first.exists() and second.exists()
 
 
+def test_a_scope_removes_the_scratch_folders_made_in_it_even_after_an_error(spark):
+    before = ScratchFolder(spark, "before")
+    with pytest.raises(KeyError), scratch_scope():
+        inside = ScratchFolder(spark, "inside")
+        raise KeyError
+    after = ScratchFolder(spark, "after")
+    assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
+
+
+def test_a_rolling_table_keeps_one_version(spark):
+    stored, numbers = RollingTable("counting-up"), spark.range(1)
+    for _ in range(3):
+        numbers = stored.replace(numbers.selectExpr("id + 1 AS id"))
+    assert numbers.first().id == 3
+    assert sum(name.startswith("counting-up") for name in Folder(spark, shared_root(spark)).children()) == 1
+
+
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         write_table(spark.range(1), str(tmp_path))
