@@ -36,6 +36,11 @@ def fails(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
 
+def once(costly: Column) -> Column:
+    """The same value behind a generator. Spark would otherwise compute it again in every filter that uses it."""
+    return F.explode(F.array(costly))
+
+
 def step_rank(status: str) -> Column:
     """A status's place among `TRIP_STEPS`; all other statuses come after them."""
     cases = " ".join(f"WHEN '{step}' THEN {rank}" for rank, step in enumerate(TRIP_STEPS))

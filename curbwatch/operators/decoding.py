@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbwatch.functions.payloads import starts_with_object
 from curbwatch.functions.times import parse_instant
+from curbwatch.functions.values import once
 from curbwatch.schemas import GEO_EVENT, LIFECYCLE_EVENT, PAYMENT_EVENT, leaves
 
 # The order in which a stream delivers messages; no two messages of a topic tie in it.
@@ -31,15 +32,14 @@ def decode(messages: DataFrame, schema: T.StructType, fields: Sequence[str] | No
         T.StructType([*wanted, T.StructField(_REJECTED, T.StringType())]),
         {"columnNameOfCorruptRecord": _REJECTED},
     )
-    # The parser keeps the leading fields of some cut-off payloads, so rejected ones get a second look.
-    whole = F.when(F.isnull(f"_parsed.{_REJECTED}") | starts_with_object("msg_value"), F.col("_parsed"))
-    return (
-        messages.withColumn("_parsed", parsed)
-        # Behind a generator the payload is parsed once; otherwise each later filter would parse it again.
-        .select(*messages.columns, F.inline(F.array(whole)))
-        .withColumn("had_errors", F.isnotnull(_REJECTED))
-        .drop(_REJECTED)
-    )
+
+    def if_whole(record: Column) -> Column:
+        # The parser keeps the leading fields of some cut-off payloads, so rejected ones get a second look.
+        return F.when(record[_REJECTED].isNull() | starts_with_object("msg_value"), record)
+
+    # Behind a generator the payload is parsed once; otherwise each later filter would parse it again.
+    expanded = messages.select(*messages.columns, F.inline(F.transform(F.array(parsed), if_whole)))
+    return expanded.withColumn("had_errors", F.isnotnull(_REJECTED)).drop(_REJECTED)
 
 
 def flatten(rows: DataFrame) -> DataFrame:
@@ -65,6 +65,4 @@ def payment_rows(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add `event_time`, read from `timestamp_utc`, and drop the rows where that is unreadable."""
-    # Behind a generator the text is parsed once, and not again for every filter on the result.
-    timed = rows.withColumn("event_time", F.explode(F.array(parse_instant("timestamp_utc"))))
-    return timed.where("event_time IS NOT NULL")
+    return rows.withColumn("event_time", once(parse_instant("timestamp_utc"))).where("event_time IS NOT NULL")

@@ -1,8 +1,9 @@
 """Joining positions to the zones around them, as an equi-join on grid cells.
 
-Each zone is cut into the cells of its bounding box, and each cell keeps only the edges that matter to a
-point in it. So a point is tested against a handful of edges, however detailed the outline. Large zones
-use coarser grids, which bounds the number of cells per zone.
+Each zone is cut into the cells of its bounding box. A cell that the outline doesn't come near is wholly inside or
+wholly outside, so most points need no geometry at all. The other cells keep only the edges that matter to a point
+in them, which are a handful however detailed the outline is. Large zones use coarser grids, which bounds the
+number of cells per zone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions.geo import METRES_PER_DEGREE, valid_position
 from curbwatch.functions.polygons import crosses_edge, encloses, is_usable_ring, ring_edges
+from curbwatch.functions.values import once
 from curbwatch.storage import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -18,7 +20,7 @@ _COARSEST_LEVEL = 4
 _MAX_CELLS_PER_ZONE = 4096
 _SALTS = 64
 # Cells per degree on a level. Powers of two keep the borders of cells exact in floating point.
-_SCALE = "(256D / shiftleft(1, 3 * _level))"
+_SCALE = "(512D / shiftleft(1, 3 * _level))"
 
 
 class ZoneIndex:
@@ -26,26 +28,30 @@ class ZoneIndex:
 
     The index is stored once, so a running stream neither builds it again nor sees the table change under it.
 
-    A candidate join adds `zone_id`, `hazard`, the nearby `edges` and `wrapped`. The last marks a copy of a
-    zone that was moved by 360 degrees, which measures distances across the 180th meridian and encloses nothing.
+    To measure distances across the 180th meridian, a zone near it also gets a copy that is moved by 360 degrees.
+    Such a `_wrapped` copy encloses nothing.
     """
 
     def __init__(self, zones: DataFrame, margin_m: float = 0, broadcast_limit: int = BROADCAST_LIMIT_BYTES):
         """`margin_m` is how far outside a zone a position may lie and still be paired with it."""
         self._cells = materialize(_zone_cells(_zone_boxes(zones, margin_m)), "zone-cells")
-        row_bytes = F.expr("96 + 48 * size(edges) + coalesce(octet_length(hazard), 0)")
+        row_bytes = F.expr("96 + 48 * (size(edges) + size(_ray_edges)) + coalesce(octet_length(hazard), 0)")
         levels, size = self._cells.agg(F.collect_set("_level"), F.sum(row_bytes)).first()
         self._levels = sorted(levels) or [0]
         self._fits_in_broadcast = (size or 0) <= broadcast_limit
 
     def containing(self, rows: DataFrame, position: str = "") -> DataFrame:
         """One row, with `zone_id` and `hazard`, per valid position and zone that it lies strictly inside."""
-        candidates = self.around(rows.where(valid_position(position)), position)
-        return candidates.where(~F.col("wrapped") & encloses("edges", position)).drop("edges", "wrapped")
+        candidates = self._candidates(rows.where(valid_position(position)), position)
+        return candidates.where(_is_inside(position)).select(*rows.columns, "zone_id", "hazard")
 
     def around(self, rows: DataFrame, position: str = "") -> DataFrame:
-        """Candidate join: pair each position with the zones that may contain it or lie within the margin."""
-        return self._join(_with_cell(self._on_each_level(rows), position)).drop("_level")
+        """Pair each position with at least the zones that contain it or lie within the margin.
+
+        This adds `zone_id`, `is_inside`, and `edges`, which include all of the zone's edges within the margin.
+        """
+        is_inside = _is_inside(position).alias("is_inside")
+        return self._candidates(rows, position).select(*rows.columns, "zone_id", is_inside, "edges")
 
     def crossed_by(self, rows: DataFrame, start: str, end: str) -> DataFrame:
         """One row, with `zone_id`, per distinct short segment and zone that it passes through.
@@ -71,9 +77,12 @@ class ZoneIndex:
     def _outside_own_zone(self, rows: DataFrame, position: str) -> DataFrame:
         """The rows whose position isn't strictly inside the zone that their `zone_id` and `_level` name."""
         probes = _with_cell(rows.withColumnRenamed("zone_id", "_own_zone"), position)
-        is_inside = F.expr("zone_id = _own_zone AND NOT wrapped") & encloses("edges", position)
+        is_inside = F.expr("zone_id = _own_zone") & _is_inside(position)
         return self._join(probes, "left_anti", is_inside).withColumnRenamed("_own_zone", "zone_id")
 
+    def _candidates(self, rows: DataFrame, position: str) -> DataFrame:
+        return self._join(_with_cell(self._on_each_level(rows), position))
+
     def _on_each_level(self, rows: DataFrame) -> DataFrame:
         if len(self._levels) == 1:
             return rows.withColumn("_level", F.lit(self._levels[0]))
@@ -92,6 +101,11 @@ class ZoneIndex:
         return joined.drop("_cell", "_indexed_cell", "_salt", "_copy")
 
 
+def _is_inside(position: str) -> Column:
+    """Whether a position is strictly inside the zone of the cell that it was joined to."""
+    return F.when(F.size("edges") == 0, True).otherwise(~F.col("_wrapped") & encloses("_ray_edges", position))
+
+
 def _with_cell(rows: DataFrame, position: str) -> DataFrame:
     cell = _cell_key(f"floor({position}lat * {_SCALE})", f"floor({position}lon * {_SCALE})")
     return rows.withColumn("_cell", F.expr(cell))
@@ -133,22 +147,31 @@ def _zone_boxes(zones: DataFrame, margin_m: float) -> DataFrame:
 
 
 def _zone_cells(boxes: DataFrame) -> DataFrame:
-    """One row per zone and cell, with the edges that come near the cell or pass to the east of it."""
+    """One row per zone and cell that is inside it or near its outline.
+
+    `edges` are those that come near the cell. If there are any, `_ray_edges` also has those to the east of it.
+    """
     in_row = (
         f"floor((least(e.y1, e.y2) - pad_y) * {_SCALE}) <= _y"
         f" AND floor((greatest(e.y1, e.y2) + pad_y) * {_SCALE}) >= _y"
     )
     not_to_the_west = f"floor((greatest(e.x1, e.x2) + pad_x) * {_SCALE}) >= _x"
+    not_to_the_east = f"floor((least(e.x1, e.x2) - pad_x) * {_SCALE}) <= _x"
+    centre = {"lat": F.expr(f"(_y + 0.5D) / {_SCALE}"), "lon": F.expr(f"(_x + 0.5D) / {_SCALE}")}
     return (
         boxes.withColumn("_y", F.expr(f"explode(sequence(floor(south * {_SCALE}), floor(north * {_SCALE})))"))
-        .withColumn("edges", F.expr(f"filter(edges, e -> {in_row})"))
+        .withColumn("in_row", once(F.expr(f"filter(edges, e -> {in_row})")))
         .withColumn("_x", F.expr(f"explode(sequence(floor(west * {_SCALE}), floor(east * {_SCALE})))"))
+        .withColumn("_ray_edges", once(F.expr(f"filter(in_row, e -> {not_to_the_west})")))
+        .withColumns({"edges": F.expr(f"filter(_ray_edges, e -> {not_to_the_east})"), **centre})
+        .where((F.size("edges") > 0) | ((F.col("shift") == 0) & encloses("_ray_edges")))
         .selectExpr(
             "_level",
             f"{_cell_key('_y', '_x')} AS _cell",
             "zone_id",
             "hazard",
-            "shift != 0 AS wrapped",
-            f"filter(edges, e -> {not_to_the_west}) AS edges",
+            "shift != 0 AS _wrapped",
+            "edges",
+            "if(size(edges) > 0, _ray_edges, edges) AS _ray_edges",
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.functions.geo import valid_position
-from curbwatch.functions.polygons import edge_distance_m, encloses
+from curbwatch.functions.polygons import edge_distance_m
 from curbwatch.operators.geofence import ZoneIndex
 from curbwatch.sources.tables import read_table
 
@@ -17,7 +17,6 @@ def find_near_misses(points: DataFrame, zones: DataFrame, within_m: float = 200)
     return (
         ZoneIndex(zones, margin_m=within_m + 1)
         .around(positions)
-        .withColumn("is_inside", ~F.col("wrapped") & encloses("edges"))
         .withColumn("edge", F.expr("explode_outer(if(is_inside, NULL, edges))"))
         .withColumn("gap_m", edge_distance_m("edge"))
         .groupBy("trip_id", "zone_id")
