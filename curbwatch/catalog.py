@@ -85,6 +85,7 @@ from curbwatch.streaming.enrichment import add_trip_enrichment, geo_trip_enrich_
 from curbwatch.streaming.fraud import add_zone_fraud_check, payment_zone_fraud_stream
 from curbwatch.streaming.gps_silence import add_gps_silences, gps_silence_stream
 from curbwatch.streaming.notifications import add_notifications, alert_notification_stream
+from curbwatch.streaming.odd_quotes import add_quote_checks, fare_outlier_stream
 from curbwatch.streaming.quarantine import add_geo_validation, geo_quarantine_stream
 from curbwatch.streaming.service import add_ride_streams, ride_streams_fan_out
 from curbwatch.streaming.settlement import add_settlements, payment_settlement_stream
@@ -117,6 +118,7 @@ STREAM_JOBS = (
     add_zone_fraud_check,
     add_gps_silences,
     add_notifications,
+    add_quote_checks,
     add_geo_validation,
     add_settlements,
     add_stalled_trips,
@@ -143,6 +145,7 @@ REPORTS = (
     payment_zone_fraud_stream,
     gps_silence_stream,
     alert_notification_stream,
+    fare_outlier_stream,
     geo_quarantine_stream,
     ride_streams_fan_out,
     payment_settlement_stream,

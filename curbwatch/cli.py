@@ -15,6 +15,7 @@ from curbwatch.catalog import REPORTS, STREAM_JOBS
 from curbwatch.session import build_session
 from curbwatch.settings import Settings
 from curbwatch.streaming.app import StreamApp
+from curbwatch.streaming.monitoring import progress_logged
 from curbwatch.streaming.service import build_app
 
 _LOG = logging.getLogger(__name__)
@@ -53,12 +54,13 @@ def run_streams(spark: SparkSession, settings: Settings, jobs: Sequence[str], un
     app = build_app(spark, settings)
     for name in jobs:
         _add_job(app, _STREAM_JOBS[name], settings)
-    if until == "stopped":
-        app.run(settings.trigger_interval)
-    elif until == "caught-up":
-        app.catch_up()
-    else:
-        app.drain()
+    with progress_logged(spark):
+        if until == "stopped":
+            app.run(settings.trigger_interval)
+        elif until == "caught-up":
+            app.catch_up()
+        else:
+            app.drain()
 
 
 def run_report(
@@ -96,7 +98,11 @@ def _utc_instant(text: str) -> datetime:
 
 
 def _add_job(app: StreamApp, job: Callable, settings: Settings) -> None:
-    offered = {"threshold": settings.risk_threshold, "exactly_once": settings.exactly_once}
+    offered = {
+        "threshold": settings.risk_threshold,
+        "exactly_once": settings.exactly_once,
+        "fare_model_path": settings.fare_model_path,
+    }
     accepted = inspect.signature(job).parameters
     job(app, **{name: value for name, value in offered.items() if name in accepted})
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from curbwatch.functions.geo import valid_position
 from curbwatch.functions.values import finite
 from curbwatch.models.requests import DISTANCE_INPUTS, describe_requests
-from curbwatch.models.training import DEFAULT_TRAIN_UNTIL, fit_robust_regression, train_and_score, traits
+from curbwatch.models.training import DEFAULT_TRAIN_UNTIL, fit_robust_regression, score, train, train_and_score, traits
 from curbwatch.operators.trips import trip_events
 from curbwatch.sources.tables import read_table
+from curbwatch.storage import materialize
 
-_QUOTE = ("trip_id", "requested_at", "currency", "estimated_price")
+QUOTE = ("trip_id", "requested_at", "currency", "estimated_price")
 
 
 def fare_examples(lifecycle: DataFrame, train_until: datetime) -> DataFrame:
@@ -20,19 +21,36 @@ def fare_examples(lifecycle: DataFrame, train_until: datetime) -> DataFrame:
 
     The label is the logarithm of the price, so that currency, ride type and rush hour act as factors.
     """
+    return (
+        _describe_quotes(lifecycle, train_until)
+        .groupBy(*QUOTE, "is_training")
+        .agg(F.min(F.struct("traits", *DISTANCE_INPUTS)).alias("inputs"))
+        .select(*QUOTE, "is_training", "inputs.*", F.log("estimated_price").alias("label"))
+    )
+
+
+def _describe_quotes(lifecycle: DataFrame, train_until: datetime = DEFAULT_TRAIN_UNTIL) -> DataFrame:
     quotes = (
         lifecycle.where("status = 'REQUESTED' AND currency IS NOT NULL")
         .where(valid_position("origin_") & valid_position("destination_"))
         .where(finite("estimated_price") > 0)
     )
-    described = describe_requests(trip_events(quotes), train_until).withColumn(
+    return describe_requests(trip_events(quotes), train_until).withColumn(
         "traits", traits("currency", "kind", "city", "hour", "weekend", "has_route")
     )
-    return (
-        described.groupBy(*_QUOTE, "is_training")
-        .agg(F.min(F.struct("traits", *DISTANCE_INPUTS)).alias("inputs"))
-        .select(*_QUOTE, "is_training", "inputs.*", F.log("estimated_price").alias("label"))
-    )
+
+
+def train_fare_model(
+    lifecycle: DataFrame, train_until: datetime = DEFAULT_TRAIN_UNTIL, model_path: str | None = None
+) -> str:
+    """Learn from the quotes before `train_until`, and return where the model is saved."""
+    examples = materialize(fare_examples(lifecycle, train_until).where("is_training"), "examples")
+    return train(examples, DISTANCE_INPUTS, fit_robust_regression, model_path, untrained=0.0)
+
+
+def with_predicted_price(lifecycle: DataFrame, model_path: str) -> DataFrame:
+    """The usable quotes of a table or a stream, each with the `predicted_price` of a saved model."""
+    return score(_describe_quotes(lifecycle), model_path).withColumn("predicted_price", F.exp("prediction"))
 
 
 def predict_fares(
@@ -41,7 +59,7 @@ def predict_fares(
     """Learn from the quotes before `train_until`, and give each later one a `predicted_price` in its currency."""
     examples = fare_examples(lifecycle, train_until)
     scored = train_and_score(examples, DISTANCE_INPUTS, fit_robust_regression, model_path, untrained=0.0)
-    return scored.select(*_QUOTE, F.exp("prediction").alias("predicted_price"))
+    return scored.select(*QUOTE, F.exp("prediction").alias("predicted_price"))
 
 
 def fare_estimate_model(

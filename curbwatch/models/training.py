@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,31 +50,43 @@ def fit_probability(examples: DataFrame) -> Transformer:
     return GeneralizedLinearRegression(family="binomial", regParam=0.1, maxIter=8, tol=1e-2).fit(examples)
 
 
-def train_and_score(
+def train(
     examples: DataFrame,
     numbers: Sequence[str],
     fit: Callable[[DataFrame], Transformer],
     model_path: str | None,
     untrained: float,
-) -> DataFrame:
-    """Fit on the labelled training examples, save the model, and add its `prediction` to all later examples.
+) -> str:
+    """Fit on the labelled training examples, which are read several times, and return where the model is saved.
 
-    `model_path` must not exist yet. If there is nothing to learn from, every prediction is `untrained`.
+    `model_path` must not exist yet. If there is nothing to learn from, the model always predicts `untrained`.
     """
-    examples = materialize(examples, "examples")
-    training, later = examples.where("is_training AND label IS NOT NULL"), examples.where("NOT is_training")
+    training = examples.where("is_training AND label IS NOT NULL")
     if training.isEmpty():
-        _LOG.warning("There are no training examples, so no model is saved and %s is predicted", untrained)
-        return later.withColumn("prediction", F.lit(untrained))
-
-    vocabulary = CountVectorizer(
-        inputCol="traits", outputCol="trait_vector", vocabSize=_MAX_TRAITS, minDF=_MIN_EXAMPLES_PER_TRAIT
-    )
-    assembler = VectorAssembler(inputCols=["trait_vector", *numbers], outputCol="features")
-    encoding = Pipeline(stages=[vocabulary, assembler]).fit(training)
+        _LOG.warning("There are no training examples, so the model will always predict %s", untrained)
+        stages = [SQLTransformer(statement=f"SELECT *, double({untrained!r}) AS prediction FROM __THIS__")]
+    else:
+        vocabulary = CountVectorizer(
+            inputCol="traits", outputCol="trait_vector", vocabSize=_MAX_TRAITS, minDF=_MIN_EXAMPLES_PER_TRAIT
+        )
+        assembler = VectorAssembler(inputCols=["trait_vector", *numbers], outputCol="features")
+        encoding = Pipeline(stages=[vocabulary, assembler]).fit(training)
+        stages = [*encoding.stages, fit(encoding.transform(training))]
     model_path = model_path or scratch_path(examples.sparkSession, "model")
-    PipelineModel([*encoding.stages, fit(encoding.transform(training))]).save(model_path)
-    return score(later, model_path)
+    PipelineModel(stages).save(model_path)
+    return model_path
+
+
+def train_and_score(
+    examples: DataFrame,
+    numbers: Sequence[str],
+    fit: Callable[[DataFrame], Transformer],
+    model_path: str | None,
+    untrained: float,
+) -> DataFrame:
+    """`train` a model, and add the `prediction` of its saved copy to all examples that it has not seen."""
+    examples = materialize(examples, "examples")
+    return score(examples.where("NOT is_training"), train(examples, numbers, fit, model_path, untrained))
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:

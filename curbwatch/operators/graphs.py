@@ -94,23 +94,34 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, steps: int, dampin
         "rank-neighbours",
     )
 
-    seed_count = nodes.where("is_seed").count()
-    base = F.when(F.col("is_seed"), 1 / max(seed_count, 1)).otherwise(0.0)
-    scores = nodes.select("node", "is_seed", "blocks", base.alias("score"))
-    restart = scores.withColumn("score", F.col("score") * (1 - damping))
-    stored = RollingTable("rank-scores")
+    seed_count, has_hubs = nodes.agg(F.count_if("is_seed"), F.bool_or(F.col("blocks") > 1)).first()
+    start = F.when(F.col("is_seed"), 1 / max(seed_count, 1)).otherwise(0.0)
+    mass = nodes.select("node", "is_seed", "blocks", F.lit(0.0).alias("settled"), start.alias("moving"))
+    stored = RollingTable("rank-mass")
     for step in range(1, steps + 1):
-        passed_on = (
-            scores.selectExpr("node", "score", "explode(sequence(0L, blocks - 1)) AS block")
-            .hint("shuffle_hash")
-            .join(neighbours, ["node", "block"])
-            .selectExpr("explode(neighbours) AS node", f"double({damping!r}) * score / degree AS score")
-        )
-        scores = (
-            restart.unionByName(passed_on, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("is_seed").alias("is_seed"), F.max("blocks").alias("blocks"), F.sum("score").alias("score"))
-        )
+        mass = _pass_mass_on(mass, neighbours, damping, has_hubs)
         if step % _STEPS_PER_SAVE == 0 and step < steps:
-            scores = stored.replace(scores)
-    return scores.drop("blocks")
+            mass = stored.replace(mass)
+    return mass.selectExpr("node", "is_seed", "settled + moving AS score")
+
+
+def _pass_mass_on(mass: DataFrame, neighbours: DataFrame, damping: float, has_hubs: bool) -> DataFrame:
+    """One step: of each node's `moving` mass the damped share goes on to its neighbours, and the rest has `settled`.
+
+    That sums to the usual iteration, but nodes without moving mass send nothing. In a graph of two sides, such as
+    riders and drivers, these are half of all nodes. Without hubs the join reuses the last step's partitioning.
+    """
+    if has_hubs:
+        mass = mass.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+    return (
+        mass.hint("shuffle_hash")
+        .join(neighbours, ["node", "block"] if has_hubs else ["node"])
+        .selectExpr("*", "posexplode(array_prepend(if(moving > 0, neighbours, array()), node)) AS (place, target)")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.expr("bool_or(is_seed) FILTER (WHERE place = 0) AS is_seed"),
+            F.expr("max(blocks) FILTER (WHERE place = 0) AS blocks"),
+            F.expr(f"max(settled + double({1 - damping!r}) * moving) FILTER (WHERE place = 0) AS settled"),
+            F.expr(f"sum(if(place > 0, double({damping!r}) * moving / degree, 0)) AS moving"),
+        )
+    )

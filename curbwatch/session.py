@@ -11,6 +11,10 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches repeat the same plans, and together they hold more than the default 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams share the executors evenly, so a large batch of one can't hold up the alerts of another.
+    "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
 }
 
@@ -42,3 +46,15 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Put the jobs and streams that start in a `with` block into a fair-scheduling pool."""
+    context = spark.sparkContext
+    before = context.getLocalProperty("spark.scheduler.pool")
+    context.setLocalProperty("spark.scheduler.pool", name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.scheduler.pool", before)

@@ -49,6 +49,8 @@ class Settings:
     """A data folder whose stored topics are read in place of Kafka. Alerts then go to folders in `output_dir`."""
     zones_path: str = ""
     """The Parquet table of danger zones; by default that of `data_dir`."""
+    fare_model_path: str = ""
+    """A saved fare model, for the job that checks quotes."""
     trip_memory_days: float = 30.0
     """How long a job remembers a trip that has gone quiet."""
 

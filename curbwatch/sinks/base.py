@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbwatch.storage import cached
+from curbwatch.storage import cached, scratch_scope
 
+# What a handler puts in scratch storage is removed after its micro-batch.
 type BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -48,7 +49,7 @@ class EachBatch(BatchSink):
         self._handle = handle
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
+        with scratch_scope(), cached(rows):
             # Counting runs every partition, which a stateful stream needs in order to commit its state.
             if rows.count():
                 self._handle(rows, batch_id)
@@ -66,7 +67,7 @@ class Branches(BatchSink):
         self.rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
+        with scratch_scope(), cached(rows):
             for number in sorted(rows.agg(F.collect_set("_branch")).first()[0]):
                 stream, handle = self._branches[number]
                 handle(rows.where(F.col("_branch") == number).select(*stream.columns), batch_id)

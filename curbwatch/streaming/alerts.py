@@ -58,9 +58,10 @@ def _publish(app: StreamApp, role: str, messages: DataFrame) -> Sink:
     return topic
 
 
-def alert_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed JSON messages that the random alert stream publishes for a tenth of the GPS topic."""
-    return replay(spark, data_dir, [Feed.GEO], add_random_alerts, keeps_state=False).read()
+def alert_stream_publish(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The keyed JSON messages that the random alert stream publishes, by default for a tenth of the GPS topic."""
+    job = partial(add_random_alerts, threshold=threshold)
+    return replay(spark, data_dir, [Feed.GEO], job, keeps_state=False).read()
 
 
 def geofence_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbwatch.operators.geofence import ZoneIndex
 from curbwatch.schemas import Feed
-from curbwatch.session import session_options
+from curbwatch.session import scheduler_pool, session_options
 from curbwatch.sinks.base import Sink
 from curbwatch.sinks.databases import Database, FolderDatabase
 from curbwatch.sinks.tables import StreamTable
@@ -25,8 +24,6 @@ from curbwatch.sinks.topics import FolderTopic
 from curbwatch.sources.topics import TopicSource
 from curbwatch.storage import Folder
 
-_LOG = logging.getLogger(__name__)
-
 _END_OF_TIME = "timestamp'9000-01-01 00:00:00Z'"
 _END_NOTE = "end.txt"
 _POLL_S = 0.1
@@ -186,10 +183,8 @@ class StreamApp:
             writer = writer.trigger(processingTime=stream.trigger_interval or trigger_interval)
         else:
             writer = writer.trigger(availableNow=True)
-        with session_options(self.spark, self._session_options(stream)):
-            query = stream.sink.attach(writer.option("checkpointLocation", (self.checkpoints / name).path)).start()
-        _LOG.info("Started stream %s with id %s", name, query.id)
-        return query
+        with session_options(self.spark, self._session_options(stream)), scheduler_pool(self.spark, name):
+            return stream.sink.attach(writer.option("checkpointLocation", (self.checkpoints / name).path)).start()
 
     def _session_options(self, stream: _Stream) -> dict[str, str]:
         """The settings that a stream starts under. What the session has set itself is respected."""

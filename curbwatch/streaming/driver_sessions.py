@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.functions.times import MINUTE_US, period_number
+from curbwatch.operators.skew import join_group_facts
 from curbwatch.operators.spans import Span
 from curbwatch.schemas import Feed
 from curbwatch.sinks.base import Branches
 from curbwatch.sinks.tables import BatchTable, LookbackTable
+from curbwatch.storage import materialize
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
 from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, UNHURRIED_INTERVAL, timely_events
 
 # A pause of this length or more ends a session.
 _BREAK_US = 30 * MINUTE_US
+_SLOT = ["driver_id", "slot"]
 _SESSION = "driver_id string, session_start timestamp, session_end timestamp, points bigint, trips bigint"
 
 
@@ -51,12 +54,13 @@ def count_session_members(sessions: DataFrame, points: DataFrame) -> DataFrame:
     """Add each session's numbers of distinct event and trip ids.
 
     Two sessions of a driver never share a time slot as long as the break. So an equi-join on that slot finds
-    each point's session, and spreads a long session over many tasks.
+    each point's session. A long session is spread over many tasks, and a flood within one slot isn't shuffled.
     """
+    members = points.withColumn("slot", period_number("event_time", _BREAK_US))
     slots = F.sequence(period_number("session_start", _BREAK_US), period_number("session_end", _BREAK_US))
+    sized = sessions.withColumn("slot", F.explode(slots)).join(members.groupBy(*_SLOT).count(), _SLOT)
     return (
-        points.withColumn("slot", period_number("event_time", _BREAK_US))
-        .join(sessions.withColumn("slot", F.explode(slots)), ["driver_id", "slot"])
+        join_group_facts(members, materialize(sized, "session-slots"), _SLOT, "count")
         .groupBy(*sessions.columns)
         .agg(F.count_distinct("event_id").alias("points"), F.count_distinct("trip_id").alias("trips"))
     )

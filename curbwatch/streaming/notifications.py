@@ -15,7 +15,7 @@ from curbwatch.schemas import GEO_EVENT, Feed
 from curbwatch.sinks.base import EachBatch
 from curbwatch.sinks.tables import BatchTable
 from curbwatch.sinks.upsert import UpsertTable
-from curbwatch.storage import cached, scratch_scope
+from curbwatch.storage import cached
 from curbwatch.streaming.alerts import add_repeatable_alerts
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
@@ -58,7 +58,7 @@ def add_notifications(
         if waits.has_batch(batch, batch_id):
             return
         timelines = waits.look_up(batch.select("user_id").distinct()).unionByName(batch.drop("first"))
-        with scratch_scope(), cached(space_out(timelines, ["user_id"], pause)) as chosen:
+        with cached(space_out(timelines, ["user_id"], pause)) as chosen:
             outbox.write_batch(_notifications(chosen, batch), batch_id)
             waits.write_batch(chosen, batch_id)
 

@@ -20,6 +20,9 @@ from curbwatch.streaming.alerts import add_random_alerts
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.archiving import add_geo_archive, add_lifecycle_archive
 
+# Unless limited, every task of a large cluster would open a connection of its own.
+_JDBC_LIMITS = {"numPartitions": "16", "batchsize": "5000"}
+
 
 class RideOutputs(NamedTuple):
     alerts: Sink
@@ -74,7 +77,7 @@ def _kafka_sink(settings: Settings, role: str) -> KafkaSink:
 
 def _database(spark: SparkSession, settings: Settings) -> JdbcDatabase:
     login = {"user": settings.jdbc_user, "password": settings.jdbc_password, "driver": settings.jdbc_driver}
-    return JdbcDatabase(spark, settings.jdbc_url, {**login, **settings.jdbc_options})
+    return JdbcDatabase(spark, settings.jdbc_url, {**login, **_JDBC_LIMITS, **settings.jdbc_options})
 
 
 def count_rows_per_trip(outputs: RideOutputs) -> DataFrame:

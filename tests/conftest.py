@@ -22,8 +22,11 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         # The tests run many tiny jobs, for which the optimizing compiler and a parallel collector don't pay off.
         "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Dderby.system.home={scratch}"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xmn256m -XX:MetaspaceSize=400m"
+            f" -Dderby.system.home={scratch}"
         ),
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     with build_session("curbwatch-tests", "local[*]", options) as session:
         session.sparkContext.setLogLevel("FATAL")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from curbwatch.models.cancellation import predict_cancellations, trip_cancellation_model
 from curbwatch.models.demand import city_demand_forecast, forecast_demand
 from curbwatch.models.duration import trip_duration_model
-from curbwatch.models.fare import fare_estimate_model, fare_examples, predict_fares
+from curbwatch.models.fare import fare_estimate_model, fare_examples, predict_fares, train_fare_model
 from curbwatch.models.payment_fraud import payment_fraud_model
 from curbwatch.models.training import score
+from curbwatch.schemas import Feed
 from curbwatch.sql import with_relations
+from curbwatch.streaming.odd_quotes import fare_outlier_stream
 from tests.builders import DAY, HOUR, at, lifecycle_table, step
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
@@ -94,6 +96,27 @@ def test_the_saved_fare_model_ignores_outliers_and_later_prices(spark, tmp_path)
     assert_same_rows(again.select("trip_id", F.exp("prediction").alias("predicted_price")), predicted)
 
 
+def test_live_quotes_are_checked_against_the_saved_model(spark, topics):
+    route = {"origin_lat": 1.0, "origin_lon": 1.0, "destination_lon": 1.0, "currency": "AAA"}
+    past = [step(n, "REQUESTED", destination_lat=1 + n / 100, estimated_price=10.0 * n, **route) for n in range(1, 20)]
+    model_path = train_fare_model(lifecycle_table(spark, past), TOMORROW)
+
+    def quote(trip, length, price):
+        places = {"origin": {"lat": 1, "lon": 1}, "destination": {"lat": 1 + length / 100, "lon": 1}}
+        return DAY, step(DAY, "REQUESTED", trip, estimated_price=price, currency="AAA", **places)
+
+    quotes = [quote("long", 18, 180), quote("dear", 2, 180), quote("cheap", 18, 20), quote("unpriced", 2, "NaN")]
+    topics.send(Feed.LIFECYCLE, *quotes, (DAY, None))
+    odd = fare_outlier_stream(spark, topics.data_dir, model_path)
+    assert rows_of(odd.select("trip_id")) == [("cheap",), ("dear",)]
+
+
+def test_few_live_quotes_of_the_sample_data_are_odd(spark, medium_data):
+    statement = "-- uses: decoded_messages\nSELECT count(*) FROM decoded_messages WHERE status = 'REQUESTED'"
+    [(requests,)] = rows_of(run_sql(with_relations(statement), medium_data))
+    assert 0 < fare_outlier_stream(spark, medium_data).count() < 0.05 * requests
+
+
 @pytest.mark.parametrize("past_trips", [0, 1, 5])
 def test_too_little_history_still_gives_probabilities(spark, past_trips):
     times = [*range(past_trips), DAY]

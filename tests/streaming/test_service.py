@@ -3,6 +3,7 @@
 import json
 import shutil
 from datetime import UTC, datetime
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,14 +11,17 @@ from pyspark.errors import StreamingQueryException
 from curbwatch.cli import main, read_parameters, run_report, run_streams
 from curbwatch.schemas import ALERT_EVENT, GEO_ARCHIVE, LIFECYCLE_ARCHIVE, Feed
 from curbwatch.settings import Settings
+from curbwatch.sinks.base import EachBatch
 from curbwatch.sinks.databases import JdbcTable
 from curbwatch.sinks.tables import BatchTable
 from curbwatch.sinks.topics import FolderTopic
 from curbwatch.sql import sql_for, with_relations
 from curbwatch.streaming.alerts import add_repeatable_alerts, alert_stream_publish
 from curbwatch.streaming.archiving import add_geo_archive, add_lifecycle_archive, lifecycle_archive_stream
+from curbwatch.streaming.monitoring import progress_logged
 from curbwatch.streaming.service import add_ride_streams, ride_streams_fan_out
-from tests.builders import crash_after_write, point, step
+from curbwatch.streaming.windows import add_alert_rate
+from tests.builders import DAY, crash_after_write, point, step
 from tests.comparison import assert_same_rows, records, rows_of, run_sql
 
 
@@ -172,3 +176,28 @@ def test_a_replayed_batch_publishes_identical_alerts(topics):
         app.catch_up()
     app.catch_up()
     assert rows_of(topic.read().groupBy("key", "value").count().select("count")) == [(2,)] * 40
+
+
+def test_each_stream_has_a_scheduling_pool_of_its_own(spark, topics):
+    def current_pool():
+        return spark.sparkContext.getLocalProperty("spark.scheduler.pool")
+
+    topics.send(Feed.GEO, (0, point(0)))
+    app, pools = topics.app(), set()
+    for name in ("first", "second"):
+        app.add(name, app.messages(Feed.GEO), EachBatch(lambda *_: pools.add(current_pool())))
+    app.catch_up()
+    assert pools == {"first", "second"} and current_pool() is None
+
+
+def test_rows_of_a_partition_that_is_read_far_too_late_are_reported(spark, topics, caplog):
+    app = topics.app()
+    add_alert_rate(app)
+    with progress_logged(spark):
+        for time in (DAY, 0):
+            topics.send(Feed.GEO, (time, point(time)))
+            app.catch_up()
+        deadline = monotonic() + 30
+        while "dropped" not in caplog.text and monotonic() < deadline:
+            sleep(0.1)
+    assert "Stream alert_rate dropped 4 rows" in caplog.text
