@@ -4,8 +4,8 @@ import argparse
 import inspect
 import logging
 import signal
-import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, date, datetime
 from typing import get_args, get_type_hints
 
@@ -40,8 +40,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     with build_session(settings.app_name, settings.spark_master) as spark:
-        # Leaving by an exception lets the streams and the session be stopped in order.
-        signal.signal(signal.SIGTERM, lambda *_: sys.exit(0))
         if arguments.command == "stream":
             run_streams(spark, settings, arguments.jobs or ["ride_streams"], arguments.until)
         else:
@@ -54,7 +52,7 @@ def run_streams(spark: SparkSession, settings: Settings, jobs: Sequence[str], un
     app = build_app(spark, settings)
     for name in jobs:
         _add_job(app, _STREAM_JOBS[name], settings)
-    with progress_logged(spark):
+    with progress_logged(spark), _stopped_by_signals(app):
         if until == "stopped":
             app.run(settings.trigger_interval)
         elif until == "caught-up":
@@ -97,6 +95,15 @@ def _utc_instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+@contextmanager
+def _stopped_by_signals(app: StreamApp) -> Iterator[None]:
+    """Turn SIGTERM and Ctrl-C into a request to stop. An exception would break the call to Spark that it lands in."""
+    with ExitStack() as restoring:
+        for number in (signal.SIGTERM, signal.SIGINT):
+            restoring.callback(signal.signal, number, signal.signal(number, lambda *_: app.request_stop()))
+        yield
+
+
 def _add_job(app: StreamApp, job: Callable, settings: Settings) -> None:
     offered = {
         "threshold": settings.risk_threshold,

@@ -7,7 +7,6 @@ from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import cached_property
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +77,7 @@ class StreamApp:
     """Over how many partitions state is spread. Fixed by the first start; the session's setting if None."""
     _streams: dict[str, _Stream] = field(default_factory=dict, init=False, repr=False)
     _inputs: dict[Feed, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _is_stopping: bool = field(default=False, init=False, repr=False)
 
     def messages(self, feed: Feed) -> DataFrame:
         """The stream of an input topic. All uses of it within one stream get the same messages in each batch."""
@@ -126,15 +126,19 @@ class StreamApp:
         return watermarked.where(f"{column} < {_END_OF_TIME}")
 
     def run(self, trigger_interval: str) -> None:
-        """Run all streams side by side until one ends or the caller is interrupted, then stop them all.
+        """Run all streams side by side until one ends or a stop is requested, then stop them all.
 
         If a stream failed, its error is raised.
         """
         with self.running(trigger_interval) as queries:
-            for query in cycle(queries):
-                if query.awaitTermination(_POLL_S):
+            while not self._is_stopping:
+                if any(query.awaitTermination(_POLL_S) for query in queries):
                     return
 
+    def request_stop(self) -> None:
+        """Make `run`, `catch_up` or `drain` stop their streams and return. Safe to call from a signal handler."""
+        self._is_stopping = True
+
     def running(self, trigger_interval: str) -> AbstractContextManager[list[StreamingQuery]]:
         """Keep all streams running for the length of a `with` block, which is given their queries."""
         return self._started(trigger_interval)
@@ -142,7 +146,7 @@ class StreamApp:
     def catch_up(self) -> None:
         """Process what the topics hold now, then stop. A later run resumes from the checkpoints."""
         with self._started(trigger_interval=None) as queries:
-            while queries:
+            while queries and not self._is_stopping:
                 queries = [query for query in queries if not query.awaitTermination(_POLL_S)]
 
     def end_input(self) -> None:
@@ -156,8 +160,9 @@ class StreamApp:
     def drain(self) -> None:
         """Process what the topics hold now, emit all open windows and finish for good."""
         self.catch_up()
-        self.end_input()
-        self.catch_up()
+        if not self._is_stopping:
+            self.end_input()
+            self.catch_up()
 
     def _signals(self) -> Folder:
         return self.checkpoints / "signals"
@@ -169,6 +174,8 @@ class StreamApp:
     @contextmanager
     def _started(self, trigger_interval: str | None) -> Iterator[list[StreamingQuery]]:
         """Start the streams, and stop each of them on the way out, even if stopping another one fails."""
+        if not self._streams:
+            raise ValueError("No stream has been declared")
         with ExitStack() as stopping:
             queries = []
             for name in self._streams:

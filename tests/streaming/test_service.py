@@ -1,7 +1,9 @@
 """The three core streams: running together, stopping together, and recovering."""
 
 import json
+import os
 import shutil
+import signal
 from datetime import UTC, datetime
 from time import monotonic, sleep
 
@@ -108,6 +110,16 @@ def test_one_failing_stream_stops_the_others(spark, topics):
     assert spark.streams.active == []
 
 
+@pytest.mark.parametrize("until", ["stopped", "drained"])
+def test_a_termination_signal_stops_the_streams_and_leaves_them_resumable(spark, topics, monkeypatch, until):
+    topics.send(Feed.GEO, (0, point(0)))
+    monkeypatch.setattr(BatchTable, "write_batch", lambda *_: os.kill(os.getpid(), signal.SIGTERM))
+    folders = {"data_dir": topics.data_dir, "checkpoint_dir": str(topics.root / "checkpoints")}
+    run_streams(spark, Settings(starting_offsets="earliest", jdbc_url="", **folders), ["geo_archive"], until)
+    assert spark.streams.active == []
+    assert not (topics.root / "checkpoints" / "signals").exists()
+
+
 def test_two_streams_cannot_share_a_checkpoint(topics):
     app = topics.app()
     add_geo_archive(app)
