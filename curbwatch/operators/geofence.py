@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions.geo import METRES_PER_DEGREE, valid_position
 from curbwatch.functions.polygons import crosses_edge, encloses, is_usable_ring, ring_edges
 from curbwatch.functions.values import once
+from curbwatch.operators.skew import task_shard
 from curbwatch.storage import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -94,8 +95,8 @@ class ZoneIndex:
         conditions = [F.expr("_cell = _indexed_cell"), *([] if condition is None else [condition])]
         if self._fits_in_broadcast:
             return probes.join(F.broadcast(cells), conditions, how).drop("_cell", "_indexed_cell")
-        # Traffic crowds into a few cells, so each cell's positions are spread over several tasks.
-        salted = probes.withColumn("_salt", F.pmod(F.hash(*probes.columns), F.lit(_SALTS)))
+        # Traffic crowds into a few cells, so each cell's positions are spread over several tasks, copies too.
+        salted = probes.withColumn("_salt", F.pmod(F.hash(task_shard(), *probes.columns), F.lit(_SALTS)))
         copies = cells.withColumn("_copy", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
         joined = salted.join(copies.hint("merge"), [*conditions, F.expr("_salt = _copy")], how)
         return joined.drop("_cell", "_indexed_cell", "_salt", "_copy")

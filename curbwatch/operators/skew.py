@@ -17,7 +17,7 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 
 def task_shard() -> Column:
-    """An extra grouping column that lets sketches be merged in two steps, so that no one task merges them all."""
+    """A salt that splits even identical rows, by the task that holds them. A retried task gives the same salt."""
     return F.pmod(F.spark_partition_id(), F.lit(_SHARDS))
 
 

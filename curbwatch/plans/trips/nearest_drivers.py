@@ -16,9 +16,10 @@ from curbwatch.storage import materialize
 _SLOT_US = 60 * SECOND_US
 _BOX = ["slot", "box_x", "box_y", "box_z"]
 # A first search may compare this many pairs for each request or position that it reads.
-_PAIRS_PER_ROW = 8
+_MAX_PAIRS_PER_ROW = 8
 _WIDENING = 4
-_NARROWEST_M = 5
+# About the resolution of GPS coordinates.
+_NARROWEST_M = 0.2
 
 
 def find_nearest_drivers(
@@ -60,7 +61,7 @@ def _positions_by_slot(points: DataFrame, max_age_s: int) -> DataFrame:
 
 def _in_boxes(rows: DataFrame, position: str, radius_m: float, with_surroundings: bool) -> DataFrame:
     """Add the cube of space that holds each position, or all of the up to eight that its radius reaches."""
-    side_m = 2 * radius_m + 1
+    side_m = 2.001 * radius_m
     for axis, metres in cartesian_m(position).items():
         sides = metres / side_m
         reached = F.explode(F.sequence(F.floor(sides - 0.5), F.floor(sides + 0.5)))
@@ -69,21 +70,28 @@ def _in_boxes(rows: DataFrame, position: str, radius_m: float, with_surroundings
 
 
 def _narrow_radii(requests: DataFrame, positions: DataFrame, radius_m: float) -> list[float]:
-    """The radii to try before the full one, narrowest first; none if a full search is cheap."""
+    """The radii to try before the full one, narrowest first; none if a full search is cheap.
+
+    The cost of each is measured, since it doesn't fall with the radius until that is smaller than a crowd.
+    """
+    radii = []
+    while radius_m > _NARROWEST_M and _pairs_per_row(requests, positions, radius_m) > _MAX_PAIRS_PER_ROW:
+        radius_m /= _WIDENING
+        radii.insert(0, radius_m)
+    return radii
+
+
+def _pairs_per_row(requests: DataFrame, positions: DataFrame, radius_m: float) -> float:
+    """How many pairs a search of this radius would compare for each row that it reads, without forming any."""
     asking = _in_boxes(requests, "origin_", radius_m, with_surroundings=True).selectExpr(*_BOX, "true AS asks")
     offering = _in_boxes(positions, "driver_", radius_m, with_surroundings=False).selectExpr(*_BOX, "false")
-    pairs, rows = (
+    return (
         asking.union(offering)
         .groupBy(*_BOX)
         .agg(F.expr("double(count_if(asks)) * count_if(NOT asks) AS pairs"), F.expr("count(*) AS n"))
-        .agg(F.sum("pairs"), F.sum("n"))
-        .first()
+        .agg(F.expr("coalesce(sum(pairs) / sum(n), 0)"))
+        .first()[0]
     )
-    radii = []
-    while rows and pairs > _PAIRS_PER_ROW * rows and radius_m / _WIDENING >= _NARROWEST_M:
-        radius_m, pairs = radius_m / _WIDENING, pairs / _WIDENING**2
-        radii.insert(0, radius_m)
-    return radii
 
 
 def _nearest_within(requests: DataFrame, positions: DataFrame, radius_m: float, count: int) -> DataFrame:

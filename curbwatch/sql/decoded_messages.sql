@@ -8,12 +8,12 @@ SELECT *,
     coalesce(abs(origin_lat) <= 90 AND abs(origin_lon) <= 180 AND (origin_lat != 0 OR origin_lon != 0), false) AS origin_located
 FROM (
     SELECT payload_objects.*, fields.* EXCLUDE (feed, msg_partition, msg_offset),
-        try_cast(replace((origin -> 'lat')::VARCHAR, '"NaN"', 'NaN') AS DOUBLE) AS origin_lat,
-        try_cast(replace((origin -> 'lon')::VARCHAR, '"NaN"', 'NaN') AS DOUBLE) AS origin_lon,
+        try_cast(regexp_replace((origin -> 'lat')::VARCHAR, '"(NaN|-?Infinity)"', '\1') AS DOUBLE) AS origin_lat,
+        try_cast(regexp_replace((origin -> 'lon')::VARCHAR, '"(NaN|-?Infinity)"', '\1') AS DOUBLE) AS origin_lon,
         origin ->> 'city' AS origin_city,
         origin ->> 'country' AS origin_country,
-        try_cast(replace((destination -> 'lat')::VARCHAR, '"NaN"', 'NaN') AS DOUBLE) AS destination_lat,
-        try_cast(replace((destination -> 'lon')::VARCHAR, '"NaN"', 'NaN') AS DOUBLE) AS destination_lon,
+        try_cast(regexp_replace((destination -> 'lat')::VARCHAR, '"(NaN|-?Infinity)"', '\1') AS DOUBLE) AS destination_lat,
+        try_cast(regexp_replace((destination -> 'lon')::VARCHAR, '"(NaN|-?Infinity)"', '\1') AS DOUBLE) AS destination_lon,
         destination ->> 'city' AS destination_city,
         destination ->> 'country' AS destination_country
     FROM payload_objects

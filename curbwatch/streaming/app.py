@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field
@@ -26,6 +27,8 @@ from curbwatch.storage import Folder
 _END_OF_TIME = "timestamp'9000-01-01 00:00:00Z'"
 _END_NOTE = "end.txt"
 _POLL_S = 0.1
+# A stream copies the session's settings as it starts, so only one may start at a time.
+_STARTING = threading.Lock()
 
 # State lives on local disk instead of the heap, and only its changes are uploaded with each batch.
 _LARGE_STATE = {
@@ -75,6 +78,8 @@ class StreamApp:
     """How long a job remembers a trip that has gone quiet; for ever if None."""
     state_partitions: int | None = None
     """Over how many partitions state is spread. Fixed by the first start; the session's setting if None."""
+    name_suffix: str = ""
+    """Sets the names of these streams apart from those of the same jobs elsewhere in the session."""
     _streams: dict[str, _Stream] = field(default_factory=dict, init=False, repr=False)
     _inputs: dict[Feed, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _is_stopping: bool = field(default=False, init=False, repr=False)
@@ -185,12 +190,12 @@ class StreamApp:
 
     def _start(self, name: str, trigger_interval: str | None) -> StreamingQuery:
         stream = self._streams[name]
-        writer = stream.rows.writeStream.queryName(name).outputMode(stream.output_mode)
+        writer = stream.rows.writeStream.queryName(name + self.name_suffix).outputMode(stream.output_mode)
         if trigger_interval:
             writer = writer.trigger(processingTime=stream.trigger_interval or trigger_interval)
         else:
             writer = writer.trigger(availableNow=True)
-        with session_options(self.spark, self._session_options(stream)), scheduler_pool(self.spark, name):
+        with _STARTING, session_options(self.spark, self._session_options(stream)), scheduler_pool(self.spark, name):
             return stream.sink.attach(writer.option("checkpointLocation", (self.checkpoints / name).path)).start()
 
     def _session_options(self, stream: _Stream) -> dict[str, str]:

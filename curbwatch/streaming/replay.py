@@ -1,6 +1,7 @@
 """Running a streaming job over stored topics, from their first message to their last."""
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -59,6 +60,7 @@ def replay[Output](
         outputs=work / "outputs",
         danger_zones=partial(read_table, spark, data_dir, "danger_zones"),
         state_partitions=partitions,
+        name_suffix=f"-replay-{uuid.uuid4().hex[:8]}",
     )
     output = add_job(app)
 

@@ -10,6 +10,10 @@ from curbwatch.sinks.databases import JdbcDatabase
 from tests.builders import Topics
 
 
+def pytest_addoption(parser):
+    parser.addoption("--awkward-seed", type=int, help="compare the jobs with their SQL on random edge cases instead")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")

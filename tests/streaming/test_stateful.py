@@ -70,6 +70,7 @@ def test_each_message_gets_the_first_fault_that_applies(spark):
 
 
 def test_a_crash_between_the_two_validation_outputs_loses_and_repeats_nothing(topics):
+    # The second payload is corrupted on purpose and made up for the test.
     topics.send(Feed.GEO, (0, point(0)), (1, b"\xff"))
     app = topics.app()
     clean, quarantine = add_geo_validation(app)
