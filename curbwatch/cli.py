@@ -25,6 +25,7 @@ _REPORTS = {report.__name__: report for report in REPORTS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in `argv`, by default that of this process."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

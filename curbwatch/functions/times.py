@@ -37,6 +37,7 @@ def utc_hour(instant: str) -> Column:
 
 
 def utc_date(instant: str) -> Column:
+    """The day that holds `instant`."""
     return F.date_from_unix_date(period_number(instant, DAY_US).cast("int"))
 
 

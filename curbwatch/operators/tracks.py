@@ -59,6 +59,12 @@ def with_leg(rows: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def plausible_legs(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Like `with_leg`, but only the legs that take time, span no loss of signal and aren't impossibly fast."""
+    legs = with_leg(rows, start, end)
+    return legs.where(f"leg_s > 0 AND leg_s <= {MAX_REPORT_GAP_S} AND leg_m <= {MAX_SPEED_MPS} * leg_s")
+
+
 def is_still(start: str, end: str) -> Column:
     """Whether a vehicle kept reporting between two track points but hardly moved. Never null."""
     seconds = seconds_between(f"{start}event_time", f"{end}event_time")

@@ -56,7 +56,9 @@ def _signatures(tiles: DataFrame) -> DataFrame:
         tiles.selectExpr("trip_id", "tile", "explode(cells) AS place")
         .withColumn("cell", F.xxhash64("tile", "place"))
         .groupBy("trip_id")
-        .agg(F.count("*").alias("size"), F.expr(f"array({minhashes}) AS hashes"), F.bit_xor("cell").alias("fingerprint"))
+        .agg(
+            F.count("*").alias("size"), F.expr(f"array({minhashes}) AS hashes"), F.bit_xor("cell").alias("fingerprint")
+        )
         .where(F.col("size") >= _MIN_CELLS)
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions.geo import grid_cell
 from curbwatch.functions.times import solar_hour_number
 from curbwatch.operators.ordered import following
-from curbwatch.operators.tracks import MAX_REPORT_GAP_S, MAX_SPEED_MPS, POINT, tracks, with_leg
+from curbwatch.operators.tracks import POINT, plausible_legs, tracks
 from curbwatch.sources.tables import read_table
 
 
@@ -16,16 +16,12 @@ def profile_speeds(points: DataFrame, cells_per_degree: int = 100, min_tracked_s
     A cell's `free_flow_mps` is the speed of its fastest hour with at least `min_tracked_s` of driving; it is null
     if there is none. `congestion` is the share of that speed which an hour loses.
     """
-    legs = with_leg(tracks(points).scan(after=following(*POINT)).rows, "", "after.")
+    legs = plausible_legs(tracks(points).scan(after=following(*POINT)).rows, "", "after.")
     local_hour = F.pmod(solar_hour_number("event_time", F.col("lon")), F.lit(24)).cast("int")
-    hours = (
-        legs.where(f"leg_s > 0 AND leg_s <= {MAX_REPORT_GAP_S} AND leg_m <= {MAX_SPEED_MPS} * leg_s")
-        .groupBy(*grid_cell(cells_per_degree), local_hour.alias("local_hour"))
-        .agg(
-            F.expr("count(*) AS legs"),
-            F.expr("round(sum(leg_s), 6) AS tracked_s"),
-            F.expr("sum(leg_m) / sum(leg_s) AS mean_speed_mps"),
-        )
+    hours = legs.groupBy(*grid_cell(cells_per_degree), local_hour.alias("local_hour")).agg(
+        F.expr("count(*) AS legs"),
+        F.expr("round(sum(leg_s), 6) AS tracked_s"),
+        F.expr("sum(leg_m) / sum(leg_s) AS mean_speed_mps"),
     )
     trusted_speed = F.when(F.col("tracked_s") >= min_tracked_s, F.col("mean_speed_mps"))
     compared = hours.withColumn("free_flow_mps", F.max(trusted_speed).over(Window.partitionBy("cell_y", "cell_x")))

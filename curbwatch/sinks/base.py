@@ -16,6 +16,8 @@ type BatchHandler = Callable[[DataFrame, int], None]
 
 
 class Sink(Protocol):
+    """Anything that a stream can write to."""
+
     def attach(self, writer: DataStreamWriter) -> DataStreamWriter:
         """Point a stream's writer at this sink."""
 

@@ -20,6 +20,8 @@ type ArchiveTable = BatchTable | JdbcTable
 
 
 class Database(Protocol):
+    """A set of named tables that streams append to."""
+
     def table(self, name: str, schema: StructType) -> ArchiveTable:
         """The table of this name. It is created by the first write."""
 

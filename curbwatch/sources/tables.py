@@ -10,10 +10,12 @@ from curbwatch.schemas import TABLES, Feed
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The file or folder that holds a table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its known schema, so that no job is run to infer it."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -19,6 +19,8 @@ _START_NOTE = "start.json"
 
 
 class TopicSource(Protocol):
+    """Anything that delivers a topic's messages as a stream."""
+
     def stream(self, spark: SparkSession, notes: Folder) -> DataFrame:
         """The topic's messages. `notes` is a folder, kept with the checkpoints, that the source may write to."""
 

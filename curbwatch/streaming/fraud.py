@@ -33,10 +33,11 @@ def add_zone_fraud_check(app: StreamApp) -> BatchTable:
     """
     payments = _in_zones(app, Feed.PAYMENT, *MESSAGE_ID, *_CHARGE).withColumn("paid_us", F.unix_micros("event_time"))
     points = _in_zones(app, Feed.GEO).withColumn("seen_us", F.unix_micros("event_time"))
+    window = F.window("event_time", f"{2 * _LOOKBACK_MINUTES} minutes", f"{_LOOKBACK_MINUTES} minutes")
     in_second_half = F.expr(f"event_time >= window.start + {_LOOKBACK}")
     windows = (
         payments.unionByName(points, allowMissingColumns=True)
-        .withColumn("window", F.window("event_time", f"{2 * _LOOKBACK_MINUTES} minutes", f"{_LOOKBACK_MINUTES} minutes"))
+        .withColumn("window", window)
         .where(F.isnull("paid_us") | in_second_half)
         .groupBy(*_MEETING, *MESSAGE_ID, *_CHARGE, "paid_us")
         .agg(

@@ -15,6 +15,8 @@ from curbwatch.streaming.replay import replay
 
 
 class ValidationOutputs(NamedTuple):
+    """The two tables between which the GPS topic is divided."""
+
     clean: BatchTable
     quarantine: BatchTable
 

@@ -25,6 +25,8 @@ _JDBC_LIMITS = {"numPartitions": "16", "batchsize": "5000"}
 
 
 class RideOutputs(NamedTuple):
+    """Where the three core streams write."""
+
     alerts: Sink
     geo_events: ArchiveTable
     lifecycle_events: ArchiveTable

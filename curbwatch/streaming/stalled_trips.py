@@ -34,7 +34,7 @@ def add_stalled_trips(app: StreamApp) -> BatchTable:
     milestones = UpsertTable(app.outputs / "trip_milestones", news.schema, _merge_milestones, expiry=expiry)
     stalled = BatchTable(app.outputs / "stalled_trips", _STALLED_TRIP)
 
-    def judge(periods: DataFrame, batch_id: int) -> None:
+    def flag_due(periods: DataFrame, batch_id: int) -> None:
         is_due = Span.of(periods, "since", "until").covers("request_heard_at")
         stored = milestones.read_unmerged()
         due = milestones.look_up(stored.where(is_due).select("trip_id")).where(is_due)
@@ -42,7 +42,7 @@ def add_stalled_trips(app: StreamApp) -> BatchTable:
 
     timer = elapsed_periods(app, [Feed.LIFECYCLE], TIME_ALLOWED + EVENT_TIME_DELAY)
     # Timers fire on what earlier batches brought. They go first, so that no trip expires before it is judged.
-    branches = Branches((timer, judge), (news, milestones.write_batch))
+    branches = Branches((timer, flag_due), (news, milestones.write_batch))
     app.add("stalled_trips", branches.rows, branches, trigger_interval=UNHURRIED_INTERVAL)
     return stalled
 

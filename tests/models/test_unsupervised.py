@@ -8,7 +8,17 @@ from curbwatch.models.waiting_spots import cluster_pickups, pickup_clusters
 from curbwatch.models.zone_discovery import propose_zones
 from curbwatch.operators.geofence import ZoneIndex
 from curbwatch.schemas import PAYMENT_REVIEW
-from tests.builders import lifecycle_table, payment, payments_table, point, points_table, square, step, table, zones_table
+from tests.builders import (
+    lifecycle_table,
+    payment,
+    payments_table,
+    point,
+    points_table,
+    square,
+    step,
+    table,
+    zones_table,
+)
 from tests.comparison import great_circle_m, rows_of
 
 
@@ -18,7 +28,7 @@ def assert_good_clusters(pickups):
         assert centres.cluster_no.is_unique and centres.cluster_no.between(0, 7).all()
         lat, lon = city.origin_lat.to_numpy(), city.origin_lon.to_numpy()
         own = great_circle_m(lat, lon, city.centre_lat.to_numpy(), city.centre_lon.to_numpy())
-        to_all = great_circle_m(lat[:, None], lon[:, None], centres.centre_lat.to_numpy(), centres.centre_lon.to_numpy())
+        to_all = great_circle_m(lat[:, None], lon[:, None], centres.centre_lat.values, centres.centre_lon.values)
         assert np.allclose(own, to_all.min(axis=1), atol=0.01)
         if len(city) >= 100:
             best_single = (great_circle_m(lat[:, None], lon[:, None], lat, lon) ** 2).sum(axis=0).min()

@@ -28,7 +28,10 @@ def test_active_users_on_the_sample_data(spark, large_data):
 
 def test_active_users_with_many_ids_an_empty_id_and_only_nulls(spark):
     points = spark.range(200_000).selectExpr(
-        "timestamp'2025-03-03 23:00:00Z' AS kafka_ts", "string(id) AS user_id", "'' AS driver_id", "string(NULL) trip_id"
+        "timestamp'2025-03-03 23:00:00Z' AS kafka_ts",
+        "string(id) AS user_id",
+        "'' AS driver_id",
+        "string(NULL) AS trip_id",
     )
     expected = (date(2025, 3, 3), 1, 200_000, pytest.approx(200_000, rel=0.05), 1, 0)
     assert rows_of(estimate_active_users(points, [1])) == [expected]

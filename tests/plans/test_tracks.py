@@ -54,7 +54,9 @@ def test_lines_that_are_simplified_together_each_keep_their_shape(lines):
 
 
 def test_simplifying_in_sections_keeps_the_shape_with_few_extra_points(spark, medium_data):
-    statement = with_relations("-- uses: track_points\nSELECT trip_id, point_no, event_time, lat, lon FROM track_points")
+    statement = with_relations(
+        "-- uses: track_points\nSELECT trip_id, point_no, event_time, lat, lon FROM track_points"
+    )
     everything = rows_of(run_sql(statement, medium_data))
     kept = rows_of(simplify_tracks(read_table(spark, medium_data, "geo_history"), TOLERANCE, section_legs=32))
     assert set(kept) <= set(everything)
