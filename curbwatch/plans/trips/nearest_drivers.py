@@ -10,6 +10,7 @@ from curbwatch.functions.times import SECOND_US
 from curbwatch.operators.ordered import following, order_groups
 from curbwatch.operators.tracks import driver_positions
 from curbwatch.operators.trips import trip_events
+from curbwatch.session import parallelism
 from curbwatch.sources.tables import read_table
 from curbwatch.storage import materialize
 
@@ -82,14 +83,17 @@ def _narrow_radii(requests: DataFrame, positions: DataFrame, radius_m: float) ->
 
 
 def _pairs_per_row(requests: DataFrame, positions: DataFrame, radius_m: float) -> float:
-    """How many pairs a search of this radius would compare for each row that it reads, without forming any."""
+    """How many pairs a search of this radius would compare for each row that it reads, without forming any.
+
+    A box is joined in one task, so the fullest box costs as much time as if every task had one like it.
+    """
     asking = _in_boxes(requests, "origin_", radius_m, with_surroundings=True).selectExpr(*_BOX, "true AS asks")
     offering = _in_boxes(positions, "driver_", radius_m, with_surroundings=False).selectExpr(*_BOX, "false")
     return (
         asking.union(offering)
         .groupBy(*_BOX)
         .agg(F.expr("double(count_if(asks)) * count_if(NOT asks) AS pairs"), F.expr("count(*) AS n"))
-        .agg(F.expr("coalesce(sum(pairs) / sum(n), 0)"))
+        .agg(F.expr(f"coalesce(greatest(sum(pairs), max(pairs) * {parallelism(requests.sparkSession)}) / sum(n), 0)"))
         .first()[0]
     )
 

@@ -30,7 +30,7 @@ def add_lifecycle_archive(app: StreamApp, exactly_once: bool = False) -> Archive
 def add_payment_archive(app: StreamApp) -> ArchiveTable:
     """Append the payment messages to table `payment_events`.
 
-    A charge must never be stored twice by a retried batch, so each row always has its partition and offset.
+    Each row has its partition and offset, so that a retried batch doesn't store a charge twice.
     """
     return _archive(app, "payment_events", payment_rows(app.messages(Feed.PAYMENT), keep=MESSAGE_ID))
 
