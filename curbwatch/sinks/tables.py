@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from curbwatch.functions.times import HOUR_US
 from curbwatch.operators.spans import Span
 from curbwatch.sinks.base import BatchSink, batch_name
-from curbwatch.storage import Folder
+from curbwatch.storage import Folder, OwnFolder
 
 
 class StoredTable:
@@ -56,13 +56,20 @@ class LookbackTable(StoredTable, BatchSink):
     def __init__(self, folder: Folder, schema: StructType, time_column: str):
         super().__init__(folder, schema)
         self._time_column = time_column
+        self._own_batches: dict[OwnFolder, Span] = {}
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if span := Span.of(rows, self._time_column, self._time_column):
             hour = self.folder / str(span.last_us // HOUR_US)
             name = f"{span.first_us}_{span.last_us}_{batch_name(rows, batch_id)}"
             if not (hour / name).exists():
-                hour.add_table(name, rows)
+                self._own_batches[hour.add_table(name, rows)] = span
+
+    def release_before(self, needed: Span) -> None:
+        """Remove the batches that end before a span begins, as far as this run wrote them."""
+        for batch in [batch for batch, span in self._own_batches.items() if span.last_us < needed.first_us]:
+            batch.discard()
+            del self._own_batches[batch]
 
     def during(self, span: Span) -> DataFrame:
         """The rows whose time lies in the span."""

@@ -42,8 +42,12 @@ def add_trip_enrichment(app: StreamApp) -> BatchTable:
 
     def enrich(periods: DataFrame, batch_id: int) -> None:
         due = Span.of(periods, "since", "until")
-        in_reach = filed_requests.during(due.widened(before=_LOOKBACK + EVENT_TIME_DELAY, after=EVENT_TIME_DELAY))
-        table.write_batch(attach_requests(filed_points.during(due).select(*_POINT), in_reach), batch_id)
+        reach = due.widened(before=_LOOKBACK + EVENT_TIME_DELAY, after=EVENT_TIME_DELAY)
+        enriched = attach_requests(filed_points.during(due).select(*_POINT), filed_requests.during(reach))
+        table.write_batch(enriched, batch_id)
+        # Periods come due in order, so neither a retry nor a later batch looks further back.
+        filed_points.release_before(due)
+        filed_requests.release_before(reach)
 
     timer = elapsed_periods(app, [Feed.GEO, Feed.LIFECYCLE], EVENT_TIME_DELAY)
     branches = Branches((points, filed_points.write_batch), (requests, filed_requests.write_batch), (timer, enrich))

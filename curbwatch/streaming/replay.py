@@ -48,8 +48,8 @@ def replay[Output](
     by_files = not keeps_state and needed_batches >= wanted_batches
     slice_count = 1 if by_files else max(needed_batches, wanted_batches)
 
-    work = ScratchFolder(spark, "replay")
-    topics = stored if slice_count == 1 else {feed: (work / "topics" / feed).create() for feed in feeds}
+    work, copies = ScratchFolder(spark, "replay"), ScratchFolder(spark, "replayed-topics")
+    topics = stored if slice_count == 1 else {feed: (copies / feed).create() for feed in feeds}
     app = StreamApp(
         spark,
         sources={
@@ -64,15 +64,16 @@ def replay[Output](
     )
     output = add_job(app)
 
-    slices = work / "slices"
+    slices = copies / "slices"
     if slice_count > 1:
         _write_slices({feed: read_messages(spark, data_dir, feed) for feed in feeds}, slices, slice_count, partitions)
     for number in range(slice_count):
         for feed in (slices / f"slice={number}").children():
-            (slices / f"slice={number}" / feed).move_to(topics[Feed(feed.removeprefix("feed="))] / str(number))
+            (slices / f"slice={number}" / feed).move_to(copies / feed.removeprefix("feed=") / str(number))
         if number == slice_count - 1:
             app.end_input()
         app.catch_up()
+    copies.discard()
     return output
 
 

@@ -139,6 +139,11 @@ def test_looking_back_reads_only_the_periods_asked_for(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in found.inputFiles()}) == 2
     assert Span.of(spans.limit(0), "since", "until") is None
 
+    LookbackTable(log.folder, log.schema, "event_time").release_before(Span.of(spans, "since", "until"))
+    assert log.read().count() == 8
+    log.release_before(Span.of(spans, "since", "until"))
+    assert rows_of(log.read())[0] == (at(DAY),)
+
 
 def test_keys_that_have_gone_quiet_expire_and_the_others_can_be_looked_up(spark, tmp_path):
     def keep_latest(rows):
