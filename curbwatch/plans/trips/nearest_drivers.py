@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from curbwatch.functions.geo import cartesian_m, distance_m, valid_position
 from curbwatch.functions.times import SECOND_US
 from curbwatch.operators.ordered import following, order_groups
+from curbwatch.operators.skew import with_group_totals
 from curbwatch.operators.tracks import driver_positions
 from curbwatch.operators.trips import trip_events
 from curbwatch.session import parallelism
 from curbwatch.sources.tables import read_table
 from curbwatch.storage import materialize
 
-_SLOT_US = 60 * SECOND_US
+# Dropping this many bits of a time in microseconds gives its slot, of about a minute, and its tick, of about a second.
+_SLOT_BITS, _TICK_BITS = 26, 20
 _BOX = ["slot", "box_x", "box_y", "box_z"]
+_SPOT = ["slot", "driver_lat", "driver_lon"]
+_MAX_POSITIONS_PER_SPOT = 64
 # A first search may compare this many pairs for each request or position that it reads.
 _MAX_PAIRS_PER_ROW = 8
 _WIDENING = 4
@@ -33,7 +37,7 @@ def find_nearest_drivers(
     still lack drivers. The result is the same as that of a full search.
     """
     requests = materialize(_requests(lifecycle), "requests")
-    positions = materialize(_positions_by_slot(points, max_age_s), "driver-positions")
+    positions = _without_outranked(materialize(_positions_by_slot(points, max_age_s), "driver-positions"), count)
     settled = []
     for narrow_m in _narrow_radii(requests, positions, radius_m):
         found = materialize(_nearest_within(requests, positions, narrow_m, count), "nearest-drivers")
@@ -48,7 +52,7 @@ def _requests(lifecycle: DataFrame) -> DataFrame:
         trip_events(lifecycle.where(F.expr("status = 'REQUESTED'") & valid_position("origin_")))
         .groupBy("trip_id")
         .agg(F.expr("min(struct(unix_micros(event_time) AS asked, origin_lat, origin_lon)) AS request"))
-        .selectExpr("trip_id", "request.*", f"request.asked div {_SLOT_US} AS slot")
+        .selectExpr("trip_id", "request.*", f"request.asked >> {_SLOT_BITS} AS slot")
     )
 
 
@@ -56,10 +60,37 @@ def _positions_by_slot(points: DataFrame, max_age_s: int) -> DataFrame:
     """Each position with the time until which it is the driver's latest, once per time slot in that span."""
     ordered = order_groups(driver_positions(points), ["driver_id"], ["seen_at"]).scan(after=following("seen_at"))
     valid_until = F.expr(f"least(unix_micros(after.seen_at) - 1, unix_micros(seen_at) + {max_age_s * SECOND_US})")
-    slots = F.expr(f"sequence(unix_micros(seen_at) div {_SLOT_US}, valid_until div {_SLOT_US})")
+    slots = F.expr(f"sequence(unix_micros(seen_at) >> {_SLOT_BITS}, valid_until >> {_SLOT_BITS})")
     return ordered.rows.withColumn("valid_until", valid_until).withColumn("slot", F.explode(slots)).drop("after")
 
 
+def _without_outranked(positions: DataFrame, count: int) -> DataFrame:
+    """Thin out crowds on one exact spot, as when many devices report a default position. No radius could split them.
+
+    All drivers there are equally far from any request, so the smallest ids win. A position can go if, in each of
+    its ticks, `count` drivers with smaller ids stay on the spot throughout.
+    """
+    is_crowded = F.col("crowd") > _MAX_POSITIONS_PER_SPOT
+    if positions.groupBy(*_SPOT).agg(F.count("*").alias("crowd")).where(is_crowded).isEmpty():
+        return positions
+
+    def leading(rows: DataFrame, *peers: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*_SPOT, *peers).orderBy("driver_id"))
+        return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    sized = materialize(with_group_totals(positions, _SPOT, crowd=F.count("*")), "driver-spots")
+    since = f"greatest(unix_micros(seen_at), slot << {_SLOT_BITS})"
+    until = f"least(valid_until, ((slot + 1) << {_SLOT_BITS}) - 1)"
+    ticks = leading(sized.where(is_crowded), "seen_at", "valid_until").withColumn(
+        "tick", F.expr(f"explode(sequence({since} >> {_TICK_BITS}, {until} >> {_TICK_BITS}))")
+    )
+    staying = ticks.where(f"{since} <= (tick << {_TICK_BITS}) AND {until} + 1 >= ((tick + 1) << {_TICK_BITS})")
+    bars = leading(staying, "tick").where(F.col("place") == count).selectExpr(*_SPOT, "tick", "driver_id AS bar")
+    contenders = ticks.join(bars, [*_SPOT, "tick"], "left").where("bar IS NULL OR driver_id <= bar")
+    kept = contenders.select(*positions.columns).distinct().union(sized.where(~is_crowded).select(*positions.columns))
+    return materialize(kept, "contending-positions")
+
+
 def _in_boxes(rows: DataFrame, position: str, radius_m: float, with_surroundings: bool) -> DataFrame:
     """Add the cube of space that holds each position, or all of the up to eight that its radius reaches."""
     side_m = 2.001 * radius_m

@@ -52,6 +52,22 @@ def test_nearest_drivers_in_a_crowd_across_the_180th_meridian(spark):
 
     seen = [(f"driver-{n}", time, *somewhere()) for n in range(150) for time in draw.sample(range(400), 2)]
     asked = [(f"trip-{n}", draw.randrange(330, 360), *somewhere()) for n in range(200)]
+    assert_nearest_as_by_full_search(spark, asked, seen)
+
+
+def test_nearest_drivers_when_most_of_them_report_one_spot(spark):
+    draw = random.Random(8)
+
+    def mostly_the_spot():
+        return (5.0, 5.0) if draw.random() < 0.8 else (draw.uniform(4.8, 5.2), draw.uniform(4.8, 5.2))
+
+    seen = [(f"driver-{n}", time / 8, *mostly_the_spot()) for n in range(200) for time in draw.sample(range(900), 3)]
+    seen += [(f"all-at-once-{n}", 500.5, 5.0, 5.0) for n in range(100)]
+    asked = [(f"trip-{n}", n / 2, *draw.choice([(5.0, 5.0), (5.01, 5.0)])) for n in range(-4, 1640)]
+    assert_nearest_as_by_full_search(spark, asked, seen)
+
+
+def assert_nearest_as_by_full_search(spark, asked, seen):
     found = find_nearest_drivers(
         lifecycle_table(spark, [step(t, "REQUESTED", trip, origin_lat=y, origin_lon=x) for trip, t, y, x in asked]),
         points_table(spark, [point(time, lat, lon, driver_id=driver) for driver, time, lat, lon in seen]),

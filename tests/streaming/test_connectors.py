@@ -50,6 +50,11 @@ def test_settings_reach_the_kafka_sink(spark):
     }
 
 
+def test_connections_to_the_database_are_limited_unless_the_settings_say_otherwise(spark):
+    assert build_app(spark, Settings()).database.properties["numPartitions"] == "16"
+    assert build_app(spark, Settings(jdbc_options={"numPartitions": "3"})).database.properties["numPartitions"] == "3"
+
+
 def test_kafka_records_become_messages(spark):
     columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     messages = from_kafka_records(table(spark, columns, [(b"k", b"v", "topic", 3, 7, START)]))
