@@ -22,7 +22,7 @@ _QUERIES_AT_ONCE = 256
 
 
 class CollisionIndex:
-    """Finds a vector at the distance of the last wanted neighbour with the chance `recall`, and nearer ones more surely."""
+    """Finds the last wanted neighbour with the chance `recall`, and nearer ones more surely."""
 
     def __init__(self, vectors: np.ndarray, recall: float):
         self._vectors = vectors

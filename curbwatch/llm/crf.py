@@ -21,7 +21,7 @@ _FEWEST_STEPS = 100
 
 
 class Chains(NamedTuple):
-    """Sequences of tokens: one row of feature numbers per template, and where each sequence begins and the last ends."""
+    """Sequences of tokens: one row of feature numbers per template, and the bounds of the sequences."""
 
     features: np.ndarray
     bounds: np.ndarray
@@ -35,7 +35,7 @@ class Chains(NamedTuple):
 
 @dataclass
 class ChainCrf:
-    """A tagging scores `bias` and its features' `weights` for each token with tag 1, and `transitions` for each pair."""
+    """A tagging scores `bias` and the features' `weights` per token with tag 1, and `transitions` per pair."""
 
     weights: np.ndarray
     bias: np.ndarray
@@ -43,7 +43,7 @@ class ChainCrf:
 
     @classmethod
     def fit(cls, batches: Sequence[tuple[Chains, np.ndarray]], n_features: int) -> ChainCrf:
-        """Maximize the conditional likelihood of each batch's tags with AdaGrad. The same batches give the same model."""
+        """Maximize the conditional likelihood of each batch's tags with AdaGrad, in a fixed order."""
         ones, tokens = sum(tags.sum() for _, tags in batches), sum(len(tags) for _, tags in batches)
         bias = np.log([(ones + 1) / (tokens - ones + 100)])
         model = cls(np.zeros(n_features, np.float32), bias, np.zeros((2, 2)))

@@ -54,7 +54,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_items: int = 100_000
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each class of `near_duplicate_classes`. Texts without words all stay."""
+    """Exactly one whole row of each class of `near_duplicate_classes`. Texts without words all stay."""
     texts = _classified_texts(docs, threshold, shingle_words, block_items)
     firsts = texts.where("digest = first.digest").select("digest", F.xxhash64("first.doc_id").alias("id_hash"))
     rows = docs.where(_has_words()).select(F.struct("*").alias("row"), *_text_key())

@@ -21,7 +21,7 @@ ENCODING_TOKENIZER = "word_bpe_49k.json"
 
 
 def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its findings of the telling kinds, counted and as a digest, and all findings as `kind:start:end`."""
+    """Per document: its findings of the telling kinds, counted and as a digest, and all as `kind:start:end`."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

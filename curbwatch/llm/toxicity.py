@@ -28,14 +28,15 @@ from curbwatch.llm.tables import on_all_cores, whole_text
 _VERDICT_TYPE = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
 
 # A token's features are its lower-cased word, and that word's beginnings of so many bytes.
-_PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
+_PREFIX_BYTES = (8, 7, 6, 5, 4, 3)
 _FEATURE_BITS = 22
 _TRAINING_BATCH_BYTES = 1 << 16
 
 # How many times more common in toxic documents a cue must be, and how many false cues per template are tolerable.
-_CUE_RATIO = 8
+_CUE_RATIO = 6
 _FALSE_CUES = 0.1
 _COPY_SHINGLE_WORDS = 5
+_FAINTEST_MARGINAL = 0.01
 _RIDGE = 0.1
 
 
@@ -109,15 +110,16 @@ class _Tokens(NamedTuple):
         return Chains((self.features >> (64 - _FEATURE_BITS)).astype(np.int32), self.words.bounds)
 
     def evidence(self, marginals: np.ndarray) -> np.ndarray:
-        """Per text: 1, the amount of toxic words, their density and the likeliest one's marginal.
+        """Per text: 1, the amount of toxic words, that of distinct ones, and their density.
 
-        Marginals are squared, so that the faint suspicions of a long text don't add up.
+        Marginals are squared and the faintest left out, so that the slight suspicions of a long text don't add up.
         """
-        texts, counts = self.texts, np.diff(self.words.bounds)
-        amount, likeliest = np.bincount(texts, marginals**2, len(counts)), np.zeros(len(counts))
-        np.maximum.at(likeliest, texts, marginals)
-        density = np.tanh(100 * amount / np.maximum(counts, 1))
-        return np.column_stack([np.ones(len(counts)), np.log1p(amount), density, likeliest])
+        suspects = np.flatnonzero(marginals >= _FAINTEST_MARGINAL)
+        texts, weights, counts = self.texts[suspects], marginals[suspects] ** 2, np.diff(self.words.bounds)
+        once = np.unique(self.features[0, suspects] ^ texts.astype(np.uint64), return_index=True)[1]
+        amount, variety = (np.bincount(texts[some], weights[some], len(counts)) for some in (slice(None), once))
+        density = np.tanh(100 * variety / np.maximum(counts, 1))
+        return np.column_stack([np.ones(len(counts)), np.tanh(amount / 2), np.log1p(variety), density])
 
     def spans(self, marginals: np.ndarray) -> pa.ListArray:
         toxic = np.flatnonzero(marginals >= 0.5)
@@ -152,11 +154,8 @@ class ToxicityModel:
         if not slices:
             return cls(ChainCrf.fit([], 1 << _FEATURE_BITS), np.array([-np.inf, 0, 0, 0]))
 
-        cues = np.concatenate([_cues(tokens, labels, template) for template in range(1 + len(_PREFIX_BYTES))])
-        tagged = [
-            (some.chains, np.isin(some.features, cues).any(axis=0) & is_toxic[some.texts])
-            for some, is_toxic in zip(tokens, labels)
-        ]
+        cued = _cued_tokens(tokens, labels)
+        tagged = [(some.chains, has_cue & label[some.texts]) for some, has_cue, label in zip(tokens, cued, labels)]
         tagger = ChainCrf.fit(tagged, 1 << _FEATURE_BITS)
         evidence = np.vstack([some.evidence(tagger.marginals(some.chains)) for some in tokens])
         return cls(tagger, _logistic_regression(evidence, np.concatenate(labels), toxic_share))
@@ -197,27 +196,55 @@ def _without_near_copies(sample: pa.Table) -> Iterator[pa.RecordBatch]:
         yield rows.take(pa.array(firsts, pa.int64()))
 
 
-def _cues(tokens: list[_Tokens], labels: list[np.ndarray], template: int) -> np.ndarray:
-    """The features of one template whose documents are toxic too often for chance, given how many were tested."""
-    features, is_toxic = [], []
-    for some, label in zip(tokens, labels):
-        values, texts = some.features[template], some.texts
-        once_per_text = np.unique(values ^ texts.astype(np.uint64), return_index=True)[1]
-        once_per_text = once_per_text[values[once_per_text] != 0]
-        features.append(values[once_per_text])
-        is_toxic.append(label[texts[once_per_text]])
-    is_toxic = np.concatenate(is_toxic)
-    features, which, docs = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
-    if is_toxic.all() or not is_toxic.any():
-        return features[:0]
-
-    chance, toxic = is_toxic.mean(), np.bincount(which, is_toxic)
-    clean = docs - toxic
-    # By Chernoff's bound, luck gives so many toxic documents with a probability under exp(-surprise).
-    surprise = sum(n * np.log(np.maximum(n, 1) / (docs * p)) for n, p in ((toxic, chance), (clean, 1 - chance)))
-    as_common = len(docs) - np.searchsorted(np.sort(docs), docs)
-    is_strong = toxic / chance >= _CUE_RATIO * clean / (1 - chance)
-    return features[is_strong & (surprise >= np.log(as_common / _FALSE_CUES))]
+def _cued_tokens(tokens: list[_Tokens], labels: list[np.ndarray]) -> list[np.ndarray]:
+    """Which tokens have a cue.
+
+    Whole words are tried first and then ever shorter beginnings. Each must be mostly toxic on the tokens that have no
+    cue yet, so harmless words aren't blamed for beginning like an insult.
+    """
+    texts = [some.texts for some in tokens]
+    cued = [np.zeros(len(some), bool) for some in texts]
+    for template in range(1 + len(_PREFIX_BYTES)):
+        features = [some.features[template] for some in tokens]
+        uncued = [np.where(has_cue, 0, values) for values, has_cue in zip(features, cued)]
+        cues = _Tally.of(features, texts, labels).beyond_chance()
+        cues = cues[np.isin(cues, _Tally.of(uncued, texts, labels).mostly_toxic())]
+        cued = [has_cue | np.isin(values, cues) for values, has_cue in zip(features, cued)]
+    return cued
+
+
+class _Tally(NamedTuple):
+    """In how many `toxic` and `clean` documents each feature occurs, and the toxic share that `chance` would give."""
+
+    features: np.ndarray
+    toxic: np.ndarray
+    clean: np.ndarray
+    chance: float
+
+    @classmethod
+    def of(cls, of_tokens: list[np.ndarray], texts_of_tokens: list[np.ndarray], labels: list[np.ndarray]) -> _Tally:
+        features, is_toxic = [], []
+        for values, texts, label in zip(of_tokens, texts_of_tokens, labels):
+            values, texts = values[values != 0], texts[values != 0]
+            once_per_text = np.unique(values ^ texts.astype(np.uint64), return_index=True)[1]
+            features.append(values[once_per_text])
+            is_toxic.append(label[texts[once_per_text]])
+        is_toxic = np.concatenate(is_toxic)
+        features, which, docs = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
+        toxic = np.bincount(which, is_toxic)
+        return cls(features, toxic, docs - toxic, (is_toxic.sum() + 0.5) / (len(is_toxic) + 1))
+
+    def mostly_toxic(self) -> np.ndarray:
+        return self.features[self.toxic / self.chance >= _CUE_RATIO * self.clean / (1 - self.chance)]
+
+    def beyond_chance(self) -> np.ndarray:
+        """The features whose documents luck doesn't explain, given how many are at least as common."""
+        docs = self.toxic + self.clean
+        sides = (self.toxic, self.chance), (self.clean, 1 - self.chance)
+        # By Chernoff's bound, luck gives such a split with a probability under exp(-surprise).
+        surprise = sum(count * np.log(np.maximum(count, 1) / (docs * share)) for count, share in sides)
+        as_common = len(docs) - np.searchsorted(np.sort(docs), docs)
+        return self.features[surprise >= np.log(as_common / _FALSE_CUES)]
 
 
 def _logistic_regression(evidence: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
