@@ -2,6 +2,10 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Left to itself, Spark's parser also takes strings in single quotes, which are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 
@@ -24,16 +28,14 @@ def without_values(payload: str, kept_field: str) -> Column:
 
 def starts_with_object(payload: str) -> Column:
     """Whether a payload begins with one complete JSON object, white space aside."""
-    return F.from_json(F.col(payload).cast("string"), "map<string, string>").isNotNull()
+    return F.from_json(F.col(payload).cast("string"), "map<string, string>", STRICT_JSON).isNotNull()
 
 
 def top_level_fields(payload: str) -> Column:
     """The `name`, `json_type` and `text` of each top-level field in order; null if there is no object.
 
     A repeated name is listed each time. `text` is the content of a string, and null for other types.
-    Spark reads both `1` and `"1"` as the text 1, so every string is first tagged with a leading `s`.
     """
-    tagged = F.regexp_replace(F.col(payload).cast("string"), _STRING_LITERAL, '"s$1"')
 
     def describe(entry: Column) -> Column:
         value = entry["value"]
@@ -52,4 +54,33 @@ def top_level_fields(payload: str) -> Column:
             F.when(is_string, F.substr(value, F.lit(2))).alias("text"),
         )
 
-    return F.transform(F.map_entries(F.from_json(tagged, "map<string, string>")), describe)
+    return F.transform(F.map_entries(F.from_json(_tagged(payload), "map<string, string>", STRICT_JSON)), describe)
+
+
+def with_strict_values(record: Column, payload: str, schema: T.StructType) -> Column:
+    """A record parsed from a complete object, without the values that Spark's parser is too lenient about.
+
+    Of a repeated field that parser keeps the last value that fits rather than the last one, and it reads more texts
+    as doubles than "NaN", "Infinity" and "-Infinity". This parses the payload again, so it is for doubtful ones only.
+    """
+
+    def checked(value: Column, text: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, T.DoubleType):
+            return F.when(text.rlike(r'^(-?\d|["s]?(NaN|-?Infinity)"?$)'), value)
+        if not isinstance(kind, T.StructType):
+            return value
+        names = [field.name for field in kind if not isinstance(field.dataType, T.StringType)]
+        as_texts = F.from_json(text, ", ".join(f"s{name} string" for name in names), STRICT_JSON)
+
+        def with_checked_fields(texts: Column) -> Column:
+            fields = {name: checked(value[name], texts[f"s{name}"], kind[name].dataType) for name in names}
+            return F.struct(*(fields.get(name, value[name]).alias(name) for name in kind.names))
+
+        return F.when(text.rlike(r"^\s*\{"), F.transform(F.array(as_texts), with_checked_fields)[0])
+
+    return checked(record, _tagged(payload), schema)
+
+
+def _tagged(payload: str) -> Column:
+    """A payload with an `s` at the start of every string. Spark reads both `1` and `"1"` as the text 1."""
+    return F.regexp_replace(F.col(payload).cast("string"), _STRING_LITERAL, '"s$1"')

@@ -1,12 +1,15 @@
 """Turning topic messages into typed rows. These steps work alike on tables and streams."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbwatch.functions.payloads import starts_with_object
+from curbwatch.functions.payloads import STRICT_JSON, starts_with_object, with_strict_values
 from curbwatch.functions.times import parse_instant
 from curbwatch.functions.values import once
 from curbwatch.schemas import GEO_EVENT, LIFECYCLE_EVENT, PAYMENT_EVENT, leaves
@@ -27,15 +30,18 @@ def decode(messages: DataFrame, schema: T.StructType, fields: Sequence[str] | No
     complete object was rejected.
     """
     wanted = [field for field in schema if fields is None or field.name in fields]
-    parsed = F.from_json(
-        F.col("msg_value").cast("string"),
-        T.StructType([*wanted, T.StructField(_REJECTED, T.StringType())]),
-        {"columnNameOfCorruptRecord": _REJECTED},
-    )
+    layout = T.StructType([*wanted, T.StructField(_REJECTED, T.StringType())])
+    options = {"columnNameOfCorruptRecord": _REJECTED, **STRICT_JSON}
+    parsed = F.from_json(F.col("msg_value").cast("string"), layout, options)
+    doubles = [path for path, kind in leaves(layout) if isinstance(kind, T.DoubleType)]
 
     def if_whole(record: Column) -> Column:
-        # The parser keeps the leading fields of some cut-off payloads, so rejected ones get a second look.
-        return F.when(record[_REJECTED].isNull() | starts_with_object("msg_value"), record)
+        # The parser keeps the leading fields of some cut-off payloads, and some doubles that it shouldn't. So a payload
+        # with a rejected or an infinite value gets a second look; a good one is parsed once.
+        are_finite = (~F.abs(reduce(getitem, path, record)).eqNullSafe(math.inf) for path in doubles)
+        rechecked = with_strict_values(record, "msg_value", layout) if doubles else record
+        is_sound = reduce(and_, are_finite, record[_REJECTED].isNull())
+        return F.when(is_sound, record).when(starts_with_object("msg_value"), rechecked)
 
     # Behind a generator the payload is parsed once; otherwise each later filter would parse it again.
     expanded = messages.select(*messages.columns, F.inline(F.transform(F.array(parsed), if_whole)))

@@ -17,7 +17,7 @@ def judge_geo_messages(messages: DataFrame) -> DataFrame:
         {
             "payload_bytes": F.octet_length("msg_value").cast("long"),
             "event_time": parse_instant("timestamp_utc"),
-            "suspect": F.expr("had_errors OR event_id IS NULL"),
+            "suspect": F.expr("had_errors OR lat IS NULL OR lon IS NULL"),
         }
     )
     # Only suspect payloads are parsed a second time, to tell broken syntax from a wrong type.

@@ -34,6 +34,12 @@ def test_bad_payloads_keep_their_row_and_lose_only_what_is_bad(spark):
         (b'{"event_id": 7, "status": {"code":2}}', {"event_id": "7", "status": '{"code":2}'}),
         (b'{"lat": "1.5", "lon": 3, "trip_id": ""}', {"lon": 3.0, "trip_id": ""}),
         (b'{"lat": "-Infinity", "lon": true}', {"lat": -math.inf}),
+        (b'{"lat": 1, "lat": "x", "lon": "x", "lon": 2}', {"lon": 2.0}),
+        (b'{"lat": 1, "lat": [2], "lon": 1, "lon": null}', {}),
+        (b'{"lat": "+INF", "lon": "Infinity"}', {"lon": math.inf}),
+        (b'\n{"lat": "-INF", "lon": "+Infinity", "trip_id": "a"}', {"trip_id": "a"}),
+        (b"{'event_id': 'a'}", {}),
+        (b'{"event_id": "a", "trip_id": \'b\'}', {}),
         (b'{"event_id": "a\xffb"}', {"event_id": "a�b"}),
     ]
     rows = records(geo_rows(messages_table(spark, [payload for payload, _ in cases])))
@@ -54,3 +60,14 @@ def test_a_payload_cut_off_anywhere_gives_only_nulls(spark):
     whole = json.dumps(step(0, "REQUESTED", origin=place, destination=place, schema_version={"major": 2})).encode()
     rows = records(lifecycle_rows(messages_table(spark, [whole[:length] for length in range(len(whole))])))
     assert [filled(row) for row in rows] == [{}] * len(whole)
+
+
+def test_the_last_of_a_repeated_place_or_coordinate_counts_even_if_it_is_bad(spark):
+    # These payloads are corrupted on purpose and made up for the test.
+    cases = [
+        (b'{"origin": {"lat": 1}, "origin": 5, "destination": 5, "destination": {"lat": 2}}', {"destination_lat": 2.0}),
+        (b'{"origin": {"lat": 1, "lat": "x", "lon": 3, "city": "c"}}', {"origin_lon": 3.0, "origin_city": "c"}),
+        (b'{"origin": {"lat": "+INF"}, "estimated_price": 4}', {"estimated_price": 4.0}),
+    ]
+    rows = records(lifecycle_rows(messages_table(spark, [payload for payload, _ in cases])))
+    assert [filled(row) for row in rows] == [fields for _, fields in cases]
