@@ -25,6 +25,7 @@ class Settings:
     topic_payment: str = "topic.payment"
     topic_alert: str = "topic.alert"
     topic_zone_alert: str = "topic.zone_alert"
+    topic_course_alert: str = "topic.course_alert"
     starting_offsets: str = "latest"
     trigger_interval: str = "10 seconds"
     risk_threshold: float = DEFAULT_THRESHOLD
@@ -51,8 +52,8 @@ class Settings:
     """The Parquet table of danger zones; by default that of `data_dir`."""
     fare_model_path: str = ""
     """A saved fare model, for the job that checks quotes."""
-    trip_memory_days: float = 30.0
-    """How long a job remembers a trip that has gone quiet."""
+    partition_lag_minutes: float = 15.0
+    """How far the reading of one topic partition may trail that of another without a window missing its rows."""
 
     app_name: str = "curbwatch"
     spark_master: str = ""
@@ -61,8 +62,8 @@ class Settings:
     def __post_init__(self):
         if math.isnan(self.risk_threshold):
             raise ValueError("RISK_THRESHOLD must be a number")
-        if not self.trip_memory_days >= 1:
-            raise ValueError("TRIP_MEMORY_DAYS must be at least 1, or trips would be forgotten while still open")
+        if not 0 < self.partition_lag_minutes < math.inf:
+            raise ValueError("PARTITION_LAG_MINUTES must be a positive number")
 
     @classmethod
     def from_env(cls, env: Mapping[str, str] = os.environ) -> Settings:

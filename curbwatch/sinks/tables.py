@@ -33,6 +33,10 @@ class StreamTable(StoredTable):
     def attach(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").option("path", self.folder.path)
 
+    def follow(self) -> DataFrame:
+        """The table's rows as a stream, each batch whole and in its turn."""
+        return self.folder.spark.readStream.schema(self.schema).parquet(self.folder.create().path)
+
 
 class BatchTable(StoredTable, BatchSink):
     """A table with one subfolder per micro-batch. Writing a batch again changes nothing."""
@@ -53,7 +57,7 @@ class LookbackTable(StoredTable, BatchSink):
     named after its span of time and filed under the hour in which that ends, so old hours are never listed.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, time_column: str):
+    def __init__(self, folder: Folder, schema: StructType | str, time_column: str):
         super().__init__(folder, schema)
         self._time_column = time_column
         self._own_batches: dict[OwnFolder, Span] = {}

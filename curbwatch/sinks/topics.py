@@ -25,6 +25,10 @@ class KafkaSink:
     def attach(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("kafka").options(**self.options())
 
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish from within a handler of micro-batches."""
+        rows.write.format("kafka").options(**self.options()).save()
+
 
 class FolderTopic(BatchSink):
     """A folder that stands in for a topic. As on Kafka, a retried batch is published a second time."""

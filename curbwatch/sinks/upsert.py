@@ -1,54 +1,24 @@
 """A Parquet table with one row per key, kept up to date from a stream."""
 
-import time
-from collections import deque
 from collections.abc import Callable
 from datetime import timedelta
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from curbwatch.functions.values import fails
-from curbwatch.sinks.base import BatchSink, batch_name
-from curbwatch.sinks.tables import StoredTable
-from curbwatch.storage import Folder, OwnFolder
+from curbwatch.sinks.versions import SNAPSHOT, VersionedTable, level_of
+from curbwatch.storage import Folder
 
-SMALL_TABLE_BYTES = 32 * 2**20
-READER_GRACE = timedelta(hours=1)
-
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MAX_PENDING_SHARE = 0.25
-_MAX_PENDING_BATCHES = 360
-
-
-class Expiry(NamedTuple):
-    """A snapshot leaves out the keys whose time in `column` trails the newest stored one by more than `age`.
-
-    The batch that is being added doesn't count as stored, so nothing expires on arrival, however long a backlog is.
-    """
-
-    column: str
-    age: timedelta
 
-    def keeps(self, stored: DataFrame) -> Column:
-        return fails(F.col(self.column) < stored.agg(F.max(self.column)).scalar() - F.lit(self.age))
 
-
-class UpsertTable(StoredTable, BatchSink):
-    """Inserts new keys and updates known ones, batch by batch.
+class UpsertTable(VersionedTable):
+    """Inserts new keys and updates known ones, batch by batch, at a cost that follows the batch and not the table.
 
     `merge` reduces any rows of the table's schema to one per key, and must not depend on their order or on
-    earlier merges. Each batch adds one numbered subfolder in a single step, so a crash leaves the table as
-    it was and readers are never disturbed.
-
-    While the table is small, each batch is merged into a new snapshot. Rewriting a large table that often
-    would cost far more than the batch itself, so there the changes are stored beside the snapshot and laid
-    over it on reading, until enough have gathered.
-
-    Subfolders before the latest snapshot are no longer read. Those that this run wrote are removed once readers
-    have had `reader_grace` to finish with them; those of earlier runs are left alone.
+    earlier merges. A batch is stored beside the snapshot and laid over it on reading. Every `fan_in` sets of changes
+    are merged into one of the next level, which keeps them few. The snapshot itself is rewritten only when the
+    changes have grown to a quarter of its size.
     """
 
     def __init__(
@@ -56,70 +26,32 @@ class UpsertTable(StoredTable, BatchSink):
         folder: Folder,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        small_table_bytes: int = SMALL_TABLE_BYTES,
-        expiry: Expiry | None = None,
-        reader_grace: timedelta = READER_GRACE,
+        fan_in: int = 32,
+        reader_grace: timedelta = timedelta(hours=1),
     ):
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, reader_grace)
         self._merge = merge
-        self._small_table_bytes = small_table_bytes
-        self._expiry = expiry
-        self._reader_grace = reader_grace
-        self._in_use: list[OwnFolder] = []
-        self._retired: deque[tuple[float, OwnFolder]] = deque()
+        self._fan_in = fan_in
+        self._sizes: dict[str, int] = {}
 
     def read(self) -> DataFrame:
         current = self._current()
         rows = self._read_versions(current)
         return self._merge(rows) if len(current) > 1 else rows
 
-    def read_unmerged(self) -> DataFrame:
-        """The snapshot and the changes since, in which a key may occur several times. This needs no shuffle."""
-        return self._read_versions(self._current())
-
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The rows of these keys. All others are dropped before merging."""
-        return self._merge(self.read_unmerged().join(keys, keys.columns, "left_semi"))
-
-    def has_batch(self, rows: DataFrame, batch_id: int) -> bool:
-        """Whether this batch is already in. Only a stream's last batch is ever retried."""
-        return any(name.endswith(batch_name(rows, batch_id)) for name in self._current())
-
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if self.has_batch(rows, batch_id):
             return
         current = self._current()
-        number = int(current[-1].split("-")[0]) + 1 if current else 0
-        if self._is_snapshot_due(current):
-            stored = self._read_versions(current)
-            merged = self._merge(rows.unionByName(stored))
-            kind, content = _SNAPSHOT, merged.where(self._expiry.keeps(stored)) if self._expiry else merged
-        else:
-            kind, content = _CHANGES, self._merge(rows)
-        written = self.folder.add_table(f"{number:012}-{kind}-{batch_name(rows, batch_id)}", content)
-        if kind == _SNAPSHOT:
-            self._retire_own_versions()
-        self._in_use.append(written)
-
-    def _retire_own_versions(self) -> None:
-        now = time.monotonic()
-        self._retired.extend((now + self._reader_grace.total_seconds(), version) for version in self._in_use)
-        self._in_use.clear()
-        while self._retired and self._retired[0][0] <= now:
-            _, version = self._retired.popleft()
-            version.discard()
-
-    def _current(self) -> list[str]:
-        """The latest snapshot, followed by the changes since."""
-        names = self.folder.children()
-        snapshots = [index for index, name in enumerate(names) if name.split("-")[1] == _SNAPSHOT]
-        return names[snapshots[-1] :] if snapshots else []
+        level, replaced = SNAPSHOT, current
+        if not self._is_snapshot_due(current):
+            level, replaced = 0, []
+            while len(peers := [name for name in current if level_of(name) == level]) + 1 >= self._fan_in:
+                level, replaced = level + 1, peers + replaced
+        self._add_version(current, level, self._merge(rows.unionByName(self._read_versions(replaced))), batch_id)
 
     def _is_snapshot_due(self, current: list[str]) -> bool:
-        if not current or len(current) > _MAX_PENDING_BATCHES:
-            return True
-        snapshot, *pending = ((self.folder / name).size_in_bytes() for name in current)
-        return snapshot <= self._small_table_bytes or sum(pending) >= _MAX_PENDING_SHARE * snapshot
-
-    def _read_versions(self, names: list[str]) -> DataFrame:
-        return self._read_folders(*(f"{self.folder.path}/{name}" for name in names))
+        # A version never changes, so it is measured once.
+        self._sizes = {name: self._sizes.get(name) or (self.folder / name).size_in_bytes() for name in current}
+        snapshot, *pending = self._sizes.values() or [0]
+        return sum(pending) >= _MAX_PENDING_SHARE * snapshot

@@ -6,8 +6,8 @@ Both give the columns of `curbwatch.schemas.MESSAGE`, so a job doesn't know whic
 import json
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import Protocol
+from dataclasses import dataclass, field, replace
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from curbwatch.schemas import MESSAGE
 from curbwatch.storage import Folder
 
 _START_NOTE = "start.json"
+# What a rate-limited source gives each task in one micro-batch.
+_MESSAGES_PER_TASK = 500_000
+_STORED_BYTES_PER_TASK = 64 * 2**20
 
 
 class TopicSource(Protocol):
@@ -24,6 +27,12 @@ class TopicSource(Protocol):
     def stream(self, spark: SparkSession, notes: Folder) -> DataFrame:
         """The topic's messages. `notes` is a folder, kept with the checkpoints, that the source may write to."""
 
+    def rate_limited(self, tasks: int) -> Self:
+        """This source with batches that suit so many tasks, unless it has a limit already.
+
+        A backlog then no longer arrives in order of time.
+        """
+
 
 @dataclass(frozen=True)
 class KafkaSource:
@@ -47,6 +56,10 @@ class KafkaSource:
     def stream(self, spark: SparkSession, notes: Folder) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.options()).load())
 
+    def rate_limited(self, tasks: int) -> Self:
+        limit = {"maxOffsetsPerTrigger": str(tasks * _MESSAGES_PER_TASK)}
+        return replace(self, extra_options={**limit, **self.extra_options})
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of a message."""
@@ -58,20 +71,21 @@ class FolderSource:
     """A Parquet file of messages, or a folder in which such files appear in order of broker time.
 
     It behaves like a topic: `latest` skips what is there at the very first start but not after a restart,
-    and files that expire before they are read are passed over. With `max_batch_bytes`, a backlog is read in
-    several micro-batches of whole files, the oldest file first.
+    and if its files `expire`, those that vanish before they are read are passed over. With `max_batch_bytes`, a
+    backlog is read in several micro-batches of whole files, the oldest file first.
     """
 
     path: str
     starting_offsets: str = "earliest"
     max_batch_bytes: int | None = None
+    expire: bool = True
 
     def __post_init__(self):
         if self.starting_offsets not in ("earliest", "latest"):
             raise ValueError(f"A folder starts at 'earliest' or 'latest', not at {self.starting_offsets!r}")
 
     def stream(self, spark: SparkSession, notes: Folder) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        reader = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, ignoreMissingFiles=self.expire)
         if self.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         messages = reader.parquet(_as_pattern(self.path))
@@ -81,6 +95,9 @@ class FolderSource:
         skipped = json.loads(notes.read_note(_START_NOTE))
         return messages.where(_comes_after(**skipped)) if skipped else messages
 
+    def rate_limited(self, tasks: int) -> Self:
+        return replace(self, max_batch_bytes=self.max_batch_bytes or tasks * _STORED_BYTES_PER_TASK)
+
     def _end_of_backlog(self, spark: SparkSession) -> dict | None:
         """The latest broker time present, and the last offset of each partition at that very instant."""
         if not Folder(spark, self.path).exists():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -26,6 +26,9 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def parent(self) -> Folder:
+        return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -51,10 +54,10 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"Cannot move {self.path} to {target.path}")
 
-    def add_table(self, name: str, rows: DataFrame) -> OwnFolder:
+    def add_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
         """Write `rows` as the new subfolder `name`, which readers see either whole or not at all."""
         draft, table = self / f"_draft-{uuid.uuid4().hex}", self / name
-        rows.write.parquet(draft.path)
+        rows.write.parquet(draft.path, partitionBy=list(partition_by))
         draft.move_to(table)
         return OwnFolder(self.spark, table.path)
 
@@ -82,6 +85,14 @@ class OwnFolder(Folder):
     def discard(self) -> None:
         self._files.delete(self._location, True)
 
+    def keep_only(self, names: Sequence[str]) -> bool:
+        """Remove the other subfolders, and this folder too if none is left. Returns whether it is still there."""
+        for name in set(self.children()).difference(names):
+            OwnFolder(self.spark, f"{self.path}/{name}").discard()
+        if not self.children():
+            self.discard()
+        return self.exists()
+
 
 class ScratchFolder(OwnFolder):
     """A new, uniquely named folder in shared storage. It lasts as long as its `scratch_scope`, or the application."""

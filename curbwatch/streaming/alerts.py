@@ -27,7 +27,7 @@ def add_random_alerts(app: StreamApp, threshold: float = DEFAULT_THRESHOLD) -> S
 
     Only the chosen messages are parsed, which is where nearly all the work lies.
     """
-    alerts = detect_alerts(app.messages(Feed.GEO), threshold, decode=partial(decode, schema=GEO_EVENT))
+    alerts = detect_alerts(app.messages_in_any_order(Feed.GEO), threshold, decode=partial(decode, schema=GEO_EVENT))
     return _publish(app, "alerts", encode_alerts(alerts))
 
 
@@ -37,7 +37,7 @@ def add_repeatable_alerts(app: StreamApp, threshold: float = DEFAULT_THRESHOLD,
     A batch that is replayed after a crash gives identical messages, which consumers can drop as repeats.
     Points without an id never alert, as their alerts couldn't be told apart.
     """
-    points = geo_rows(app.messages(Feed.GEO)).where("event_id IS NOT NULL")
+    points = geo_rows(app.messages_in_any_order(Feed.GEO)).where("event_id IS NOT NULL")
     return _publish(app, "alerts", encode_alerts(detect_repeatable_alerts(points, threshold, seed)))
 
 
@@ -46,7 +46,7 @@ def add_zone_alerts(app: StreamApp) -> Sink:
 
     The alert's id follows from the message and the zone, so a replayed batch gives identical messages.
     """
-    hits = app.zones.containing(geo_rows(app.messages(Feed.GEO), keep=MESSAGE_ID))
+    hits = app.zones.containing(geo_rows(app.messages_in_any_order(Feed.GEO), keep=MESSAGE_ID))
     alert_id = hashed_uuid(F.expr("concat_ws(':', 'zone', msg_partition, msg_offset, zone_id)"))
     alerts = as_alerts(hits, alert_id, "kafka_ts", F.col("hazard")).withColumn("risk_score", F.expr("double(NULL)"))
     return _publish(app, "zone_alerts", encode_alerts(alerts, ZONE_ALERT_EVENT))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbwatch.operators.geofence import ZoneIndex
 from curbwatch.schemas import Feed
-from curbwatch.session import scheduler_pool, session_options
+from curbwatch.session import parallelism, scheduler_pool, session_options
 from curbwatch.sinks.base import Sink
 from curbwatch.sinks.databases import Database, FolderDatabase
 from curbwatch.sinks.tables import StreamTable
@@ -24,6 +24,8 @@ from curbwatch.sinks.topics import FolderTopic
 from curbwatch.sources.topics import TopicSource
 from curbwatch.storage import Folder
 
+DEFAULT_PARTITION_LAG = timedelta(minutes=15)
+
 _END_OF_TIME = "timestamp'9000-01-01 00:00:00Z'"
 _END_NOTE = "end.txt"
 _POLL_S = 0.1
@@ -41,13 +43,11 @@ _LARGE_STATE = {
     # Sessions are merged before the shuffle, so a busy key sends a few rows instead of all its points.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# A mounted file system renames atomically and Hadoop checksums its files anyway. The defaults would start
-# several processes for every checkpoint file.
+# A mounted file system renames atomically. The default would start several processes for every checkpoint file.
 _MOUNTED_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 # A stream of updates emits nothing when its watermark moves, so clearing its state can wait for the next data.
 _UPDATES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -59,6 +59,7 @@ class _Stream:
     sink: Sink
     output_mode: str
     trigger_interval: str | None
+    is_follower: bool
 
 
 @dataclass
@@ -74,8 +75,8 @@ class StreamApp:
     topic_sink: Callable[[str], Sink] | None = None
     """Gives the sink for an output topic's role, such as `alerts`."""
     danger_zones: Callable[[], DataFrame] | None = None
-    trip_memory: timedelta | None = None
-    """How long a job remembers a trip that has gone quiet; for ever if None."""
+    partition_lag: timedelta = DEFAULT_PARTITION_LAG
+    """How far the reading of one topic partition may trail that of another. Every watermark waits this much longer."""
     state_partitions: int | None = None
     """Over how many partitions state is spread. Fixed by the first start; the session's setting if None."""
     name_suffix: str = ""
@@ -90,6 +91,11 @@ class StreamApp:
             self._inputs[feed] = self.sources[feed].stream(self.spark, self.checkpoints / "sources" / feed)
         return self._inputs[feed]
 
+    def messages_in_any_order(self, feed: Feed) -> DataFrame:
+        """The same for a job to which their order doesn't matter. It gets a backlog in batches of a bounded size."""
+        source = self.sources[feed].rate_limited(parallelism(self.spark))
+        return source.stream(self.spark, self.checkpoints / "sources" / feed)
+
     @cached_property
     def zones(self) -> ZoneIndex:
         if self.danger_zones is None:
@@ -105,21 +111,37 @@ class StreamApp:
         return self.topic_sink(role) if self.topic_sink else FolderTopic(self.outputs / role)
 
     def add(
-        self, name: str, rows: DataFrame, sink: Sink, output_mode: str = "append", trigger_interval: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        sink: Sink,
+        output_mode: str = "append",
+        trigger_interval: str | None = None,
+        is_follower: bool = False,
     ) -> None:
-        """Declare a stream. Without a `trigger_interval` of its own it runs at that of the application."""
+        """Declare a stream. Without a `trigger_interval` of its own it runs at that of the application.
+
+        A follower reads another stream's output, so it catches up after the others.
+        """
         if name in self._streams:
             raise ValueError(f"A stream named {name} has already been declared")
-        self._streams[name] = _Stream(rows, sink, output_mode, trigger_interval)
+        self._streams[name] = _Stream(rows, sink, output_mode, trigger_interval, is_follower)
 
-    def add_table(self, name: str, rows: DataFrame) -> StreamTable:
+    def add_table(
+        self, name: str, rows: DataFrame, trigger_interval: str | None = None, is_follower: bool = False
+    ) -> StreamTable:
         """Declare a stream that appends to a Parquet table of the same name."""
         table = StreamTable(self.outputs / name, rows.schema)
-        self.add(name, rows, table)
+        self.add(name, rows, table, trigger_interval=trigger_interval, is_follower=is_follower)
         return table
 
+    def with_end_signal(self, rows: DataFrame) -> DataFrame:
+        """The stream with the column `is_end`. That is true in one row of nulls, which `end_input` sends."""
+        signal = self._end_signal.select(F.lit(True).alias("is_end"))
+        return rows.withColumn("is_end", F.lit(False)).unionByName(signal, allowMissingColumns=True)
+
     def watermark(self, rows: DataFrame, column: str, delay: timedelta) -> DataFrame:
-        """Like `withWatermark`, except that `end_input` can move this watermark past all rows.
+        """Like `withWatermark`, but with the partition lag added, and `end_input` can move it past all rows.
 
         A watermark only advances with new data, so by itself a stream never emits its last windows. The end of
         the input reaches it as one signal from the far future, which is dropped again straight away.
@@ -127,8 +149,8 @@ class StreamApp:
         signal = self._end_signal.select(
             *(F.expr(_END_OF_TIME) if item.name == column else _filler(item.dataType) for item in rows.schema)
         )
-        watermarked = rows.union(signal).withWatermark(column, f"{delay.total_seconds():.0f} seconds")
-        return watermarked.where(f"{column} < {_END_OF_TIME}")
+        waiting = f"{(delay + self.partition_lag).total_seconds():.0f} seconds"
+        return rows.union(signal).withWatermark(column, waiting).where(f"{column} < {_END_OF_TIME}")
 
     def run(self, trigger_interval: str) -> None:
         """Run all streams side by side until one ends or a stop is requested, then stop them all.
@@ -146,13 +168,15 @@ class StreamApp:
 
     def running(self, trigger_interval: str) -> AbstractContextManager[list[StreamingQuery]]:
         """Keep all streams running for the length of a `with` block, which is given their queries."""
-        return self._started(trigger_interval)
+        return self._started(list(self._streams), trigger_interval)
 
     def catch_up(self) -> None:
         """Process what the topics hold now, then stop. A later run resumes from the checkpoints."""
-        with self._started(trigger_interval=None) as queries:
-            while queries and not self._is_stopping:
-                queries = [query for query in queries if not query.awaitTermination(_POLL_S)]
+        for followers in (False, True):
+            names = [name for name, stream in self._streams.items() if stream.is_follower == followers]
+            with self._started(names, trigger_interval=None) as queries:
+                while queries and not self._is_stopping:
+                    queries = [query for query in queries if not query.awaitTermination(_POLL_S)]
 
     def end_input(self) -> None:
         """Declare that nothing follows the next micro-batch, after which all open windows are emitted.
@@ -177,13 +201,13 @@ class StreamApp:
         return self.spark.readStream.text(self._signals().create().path)
 
     @contextmanager
-    def _started(self, trigger_interval: str | None) -> Iterator[list[StreamingQuery]]:
-        """Start the streams, and stop each of them on the way out, even if stopping another one fails."""
+    def _started(self, names: list[str], trigger_interval: str | None) -> Iterator[list[StreamingQuery]]:
+        """Start these streams, and stop each of them on the way out, even if stopping another one fails."""
         if not self._streams:
             raise ValueError("No stream has been declared")
         with ExitStack() as stopping:
             queries = []
-            for name in self._streams:
+            for name in names:
                 queries.append(self._start(name, trigger_interval))
                 stopping.callback(queries[-1].stop)
             yield queries
@@ -212,5 +236,5 @@ class StreamApp:
 
 
 def _filler(kind: T.DataType) -> Column:
-    """A value for a column of the end signal. Keys must not be null, or a join would filter the signal out."""
-    return F.lit(0 if isinstance(kind, (T.StringType, T.NumericType)) else None).cast(kind)
+    """A value for a column of the end signal that passes for a key or a coordinate, so that no filter drops it."""
+    return F.lit(1 if isinstance(kind, (T.StringType, T.NumericType)) else None).cast(kind)

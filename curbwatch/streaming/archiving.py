@@ -15,7 +15,8 @@ def add_geo_archive(app: StreamApp, exactly_once: bool = False) -> ArchiveTable:
 
     `exactly_once` also stores each message's partition and offset, by which a database recognizes a retried batch.
     """
-    return _archive(app, "geo_events", geo_rows(app.messages(Feed.GEO), keep=MESSAGE_ID if exactly_once else ()))
+    rows = geo_rows(app.messages_in_any_order(Feed.GEO), keep=MESSAGE_ID if exactly_once else ())
+    return _archive(app, "geo_events", rows)
 
 
 def add_lifecycle_archive(app: StreamApp, exactly_once: bool = False) -> ArchiveTable:
@@ -23,7 +24,7 @@ def add_lifecycle_archive(app: StreamApp, exactly_once: bool = False) -> Archive
 
     `exactly_once` also stores each message's partition and offset, by which a database recognizes a retried batch.
     """
-    rows = lifecycle_rows(app.messages(Feed.LIFECYCLE), keep=MESSAGE_ID if exactly_once else ())
+    rows = lifecycle_rows(app.messages_in_any_order(Feed.LIFECYCLE), keep=MESSAGE_ID if exactly_once else ())
     return _archive(app, "lifecycle_events", rows)
 
 
@@ -32,7 +33,7 @@ def add_payment_archive(app: StreamApp) -> ArchiveTable:
 
     Each row has its partition and offset, so that a retried batch doesn't store a charge twice.
     """
-    return _archive(app, "payment_events", payment_rows(app.messages(Feed.PAYMENT), keep=MESSAGE_ID))
+    return _archive(app, "payment_events", payment_rows(app.messages_in_any_order(Feed.PAYMENT), keep=MESSAGE_ID))
 
 
 def _archive(app: StreamApp, name: str, rows: DataFrame) -> ArchiveTable:

@@ -1,15 +1,16 @@
 """Cutting each driver's GPS activity into working sessions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from curbwatch.functions.times import MINUTE_US, period_number
+from curbwatch.functions.times import DAY_US, HOUR_US, MINUTE_US, period_number
 from curbwatch.operators.skew import join_group_facts
 from curbwatch.operators.spans import Span
 from curbwatch.schemas import Feed
 from curbwatch.sinks.base import Branches
-from curbwatch.sinks.tables import BatchTable, LookbackTable
-from curbwatch.storage import materialize
+from curbwatch.sinks.tables import BatchTable, LookbackTable, StoredTable
+from curbwatch.storage import Folder, OwnFolder, materialize
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
 from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, UNHURRIED_INTERVAL, timely_events
@@ -17,7 +18,8 @@ from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, UNHURRIED_INTERVAL,
 # A pause of this length or more ends a session.
 _BREAK_US = 30 * MINUTE_US
 _SLOT = ["driver_id", "slot"]
-_SESSION = "driver_id string, session_start timestamp, session_end timestamp, points bigint, trips bigint"
+_SESSION = "driver_id string, session_start timestamp, session_end timestamp"
+_DRIVER_GROUPS = 256
 
 
 def add_driver_sessions(app: StreamApp) -> BatchTable:
@@ -38,18 +40,75 @@ def add_driver_sessions(app: StreamApp) -> BatchTable:
         .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"))
         .drop("session_window")
     )
-    activity = LookbackTable(app.outputs / "driver_activity", points.schema, "event_time")
-    table = BatchTable(app.outputs / "driver_sessions", _SESSION)
+    activity = DriverActivity(app.outputs / "driver_activity", points.schema)
+    table = BatchTable(app.outputs / "driver_sessions", f"{_SESSION}, points bigint, trips bigint")
 
     def count_and_store(sessions: DataFrame, batch_id: int) -> None:
-        members = activity.during(Span.of(sessions, "session_start", "session_end"))
-        table.write_batch(count_session_members(sessions, members), batch_id)
+        table.write_batch(count_session_members(sessions, activity.close(sessions, batch_id)), batch_id)
 
-    branches = Branches((points, activity.write_batch), (closed, count_and_store))
+    branches = Branches((points, activity.recent.write_batch), (closed, count_and_store))
     app.add("driver_sessions", branches.rows, branches, trigger_interval=UNHURRIED_INTERVAL)
     return table
 
 
+class DriverActivity(StoredTable):
+    """The points of the open sessions, filed so that reading them back costs no more as history grows.
+
+    The whole fleet's points stay `recent` for a day, which outlasts nearly every session. Then the few whose session
+    is still open are set aside, in folders by period and group of drivers, and the rest is released. So a session of
+    weeks reads only its own group's folders, and they go in turn once no session of that group reaches back to them.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType | str):
+        super().__init__(folder / "lasting", schema)
+        self.recent = LookbackTable(folder / "recent", schema, "event_time")
+        self._closed = LookbackTable(folder / "closed", _SESSION, "session_end")
+        self._own_periods: list[OwnFolder] = []
+
+    def close(self, sessions: DataFrame, batch_id: int) -> DataFrame:
+        """Note that these sessions, which end after all earlier ones, are over. Returns at least their points."""
+        first_end_us = Span.of(sessions, "session_end", "session_end").first_us
+        self._set_aside(until_us=(first_end_us - DAY_US) // HOUR_US * HOUR_US)
+        self._closed.write_batch(sessions, batch_id)
+        span, since_us = Span.of(sessions, "session_start", "session_end"), self._recent_since_us()
+        recent = self.recent.during(Span(max(span.first_us, since_us), span.last_us))
+        periods = [self.folder / until for until in self.folder.children() if int(until) > span.first_us]
+        if not periods:
+            return recent
+        lasting = sessions.where(F.unix_micros("session_start") < since_us)
+        groups = {f"group={group}" for group in lasting.agg(F.collect_set(_driver_group())).first()[0]}
+        folders = [f"{period.path}/{group}" for period in periods for group in groups.intersection(period.children())]
+        return recent.union(self._read_folders(*folders))
+
+    def _recent_since_us(self) -> int:
+        """A period's folder is named after its end. No timely event lies a day before the broker's clock begins."""
+        return max(map(int, self.folder.children()), default=-DAY_US)
+
+    def _set_aside(self, until_us: int) -> None:
+        period = Span(self._recent_since_us(), until_us - 1)
+        aged = self.recent.during(period)
+        if period.first_us >= until_us or not aged.inputFiles():
+            return
+        over = _with_slots(self._closed.during(Span(period.first_us, until_us + 2 * DAY_US)))
+        lasting = aged.withColumn("slot", period_number("event_time", _BREAK_US)).join(over, _SLOT, "left_anti")
+        lasting = lasting.select(*self.schema.names, _driver_group().alias("group")).hint("rebalance", "group")
+        newest = self.folder.add_table(str(until_us), lasting, partition_by=["group"])
+        # A period is longer than a break, so every session that is still open has points in the newest one.
+        self._own_periods = [older for older in self._own_periods if older.keep_only(newest.children())] + [newest]
+        for table in (self.recent, self._closed):
+            table.release_before(Span(until_us, until_us))
+
+
+def _driver_group() -> Column:
+    return F.pmod(F.hash("driver_id"), F.lit(_DRIVER_GROUPS))
+
+
+def _with_slots(sessions: DataFrame) -> DataFrame:
+    """Each session once per time slot that it touches."""
+    slots = F.sequence(period_number("session_start", _BREAK_US), period_number("session_end", _BREAK_US))
+    return sessions.withColumn("slot", F.explode(slots))
+
+
 def count_session_members(sessions: DataFrame, points: DataFrame) -> DataFrame:
     """Add each session's numbers of distinct event and trip ids.
 
@@ -57,8 +116,7 @@ def count_session_members(sessions: DataFrame, points: DataFrame) -> DataFrame:
     each point's session. A long session is spread over many tasks, and a flood within one slot isn't shuffled.
     """
     members = points.withColumn("slot", period_number("event_time", _BREAK_US))
-    slots = F.sequence(period_number("session_start", _BREAK_US), period_number("session_end", _BREAK_US))
-    sized = sessions.withColumn("slot", F.explode(slots)).join(members.groupBy(*_SLOT).count(), _SLOT)
+    sized = _with_slots(sessions).join(members.groupBy(*_SLOT).count(), _SLOT)
     return (
         join_group_facts(members, materialize(sized, "session-slots"), _SLOT, "count")
         .groupBy(*sessions.columns)

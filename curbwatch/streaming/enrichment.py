@@ -49,7 +49,8 @@ def add_trip_enrichment(app: StreamApp) -> BatchTable:
         filed_points.release_before(due)
         filed_requests.release_before(reach)
 
-    timer = elapsed_periods(app, [Feed.GEO, Feed.LIFECYCLE], EVENT_TIME_DELAY)
+    topics = [app.messages(Feed.GEO), app.messages(Feed.LIFECYCLE)]
+    timer = elapsed_periods(app, topics, "msg_timestamp", EVENT_TIME_DELAY)
     branches = Branches((points, filed_points.write_batch), (requests, filed_requests.write_batch), (timer, enrich))
     app.add("geo_enriched", branches.rows, branches, trigger_interval=UNHURRIED_INTERVAL)
     return table

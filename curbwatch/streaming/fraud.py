@@ -55,9 +55,11 @@ def add_zone_fraud_check(app: StreamApp) -> BatchTable:
 
 
 def _in_zones(app: StreamApp, feed: Feed, *columns: str) -> DataFrame:
-    events = timely_events(app, feed, ["driver_id", "lat", "lon", *columns]).where("driver_id IS NOT NULL")
-    hits = app.zones.containing(events).select("event_time", "driver_id", "zone_id", *columns)
-    return app.watermark(hits, "event_time", EVENT_TIME_DELAY)
+    fields = ["driver_id", "lat", "lon", *columns]
+    events = timely_events(app, feed, fields).where("driver_id IS NOT NULL").select("event_time", *fields)
+    # The watermark sees the events outside the zones too, or it would stand still while no payment falls in one.
+    events = app.watermark(events, "event_time", EVENT_TIME_DELAY)
+    return app.zones.containing(events).select("event_time", "driver_id", "zone_id", *columns)
 
 
 def _payments_without_sighting(windows: DataFrame) -> DataFrame:

@@ -1,67 +1,65 @@
 """Detecting when a trip's GPS signal was lost."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from curbwatch.functions.geo import valid_position
-from curbwatch.functions.times import seconds_between
 from curbwatch.operators.tracks import MAX_REPORT_GAP_S, POINT
 from curbwatch.schemas import Feed
-from curbwatch.sinks.base import EachBatch
-from curbwatch.sinks.tables import BatchTable
-from curbwatch.sinks.upsert import Expiry, UpsertTable
+from curbwatch.sinks.tables import StreamTable
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
 from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, UNHURRIED_INTERVAL, timely_events
 
+_STRETCH = ("began_us", "last_us", "last_lat", "last_lon")
+_STRETCH_SCHEMA = "began_us long, last_us long, last_lat double, last_lon double"
+_GAP_SCHEMA = f"trip_id string, {_STRETCH_SCHEMA}, resumed_us long"
+
 
-def add_gps_silences(app: StreamApp) -> BatchTable:
+def add_gps_silences(app: StreamApp) -> StreamTable:
     """Append each gap of over two minutes between a trip's points to table `gps_silences`.
 
-    Session windows merge the points into stretches of unbroken signal, in whatever order they arrive. The gaps
-    lie between those. Table `last_signals` holds each trip's latest stretch, however long ago that ended.
+    Session windows merge the points, in whatever order they arrive, into stretches of unbroken signal. However busy
+    a trip is, it has at most one per two minutes. A second stream follows these and finds the gaps between them. It
+    keeps each trip's latest stretch in Spark's state store, however long ago that ended.
     """
     points = timely_events(app, Feed.GEO, ["trip_id", "lat", "lon"]).where(F.isnotnull("trip_id") & valid_position())
     stretches = (
         app.watermark(points.select("trip_id", *POINT), "event_time", EVENT_TIME_DELAY)
         .groupBy("trip_id", F.session_window("event_time", f"{MAX_REPORT_GAP_S} seconds"))
         .agg(F.min("event_time").alias("began_at"), F.max(F.struct(*POINT)).alias("last"))
-        .drop("session_window")
+        .select("trip_id", F.unix_micros("began_at"), F.unix_micros("last.event_time"), "last.lat", "last.lon")
+        .toDF("trip_id", *_STRETCH)
     )
-    silences = BatchTable(app.outputs / "gps_silences", gaps_between(stretches).schema)
-    expiry = Expiry("last.event_time", app.trip_memory) if app.trip_memory else None
-    latest = UpsertTable(app.outputs / "last_signals", stretches.schema, _latest_stretches, expiry=expiry)
-
-    def report_gaps(closed: DataFrame, batch_id: int) -> None:
-        # The latest stretches are written last, so a retried batch is either complete or sees them as before.
-        if not latest.has_batch(closed, batch_id):
-            earlier = latest.look_up(closed.select("trip_id"))
-            silences.write_batch(gaps_between(earlier.unionByName(closed)), batch_id)
-            latest.write_batch(closed, batch_id)
-
-    app.add("gps_silences", stretches, EachBatch(report_gaps), trigger_interval=UNHURRIED_INTERVAL)
-    return silences
-
-
-def gaps_between(stretches: DataFrame) -> DataFrame:
-    """Pair each stretch with the one before. However busy a trip is, it has at most one per two minutes."""
-    before = F.lag("last").over(Window.partitionBy("trip_id").orderBy("began_at"))
-    return (
-        stretches.withColumn("before", before)
-        .where("before IS NOT NULL")
-        .select(
+    silences = (
+        app.add_table("signal_stretches", stretches, trigger_interval=UNHURRIED_INTERVAL)
+        .follow()
+        .groupBy("trip_id")
+        .applyInPandasWithState(_gaps_of_trip, _GAP_SCHEMA, _STRETCH_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .selectExpr(
             "trip_id",
-            F.col("before.event_time").alias("silent_from"),
-            F.col("began_at").alias("silent_until"),
-            seconds_between("before.event_time", "began_at").alias("silent_s"),
-            F.col("before.lat").alias("last_lat"),
-            F.col("before.lon").alias("last_lon"),
+            "timestamp_micros(last_us) AS silent_from",
+            "timestamp_micros(resumed_us) AS silent_until",
+            "(resumed_us - last_us) / 1e6 AS silent_s",
+            "last_lat",
+            "last_lon",
         )
     )
+    return app.add_table("gps_silences", silences, is_follower=True)
 
 
-def _latest_stretches(stretches: DataFrame) -> DataFrame:
-    return stretches.groupBy("trip_id").agg(F.max("began_at").alias("began_at"), F.max("last").alias("last"))
+def _gaps_of_trip(key: tuple[str], frames: Iterator[pd.DataFrame], latest: GroupState) -> Iterator[pd.DataFrame]:
+    """Each stretch that another has followed, with the beginning of that one."""
+    stretches = [stretch for frame in frames for stretch in zip(*(frame[name].tolist() for name in _STRETCH))]
+    stretches = sorted([*stretches, latest.get] if latest.exists else stretches)
+    latest.update(stretches[-1])
+    if gaps := [(*key, *stretch, following[0]) for stretch, following in pairwise(stretches)]:
+        yield pd.DataFrame(gaps, columns=["trip_id", *_STRETCH, "resumed_us"])
 
 
 def gps_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:

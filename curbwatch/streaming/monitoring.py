@@ -14,8 +14,8 @@ _LOG = logging.getLogger(__name__)
 class ProgressLog(StreamingQueryListener):
     """Logs a line per micro-batch, and an error if a watermark dropped rows.
 
-    The watermarks wait for every timely message. They only drop rows when one topic partition is read long after
-    the others, and the stream's output then has to be made again by a replay.
+    The watermarks wait for every timely message. They only drop rows when one topic partition trails the others by
+    more than the application allows, and the stream's output then has to be made again by a replay.
     """
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:

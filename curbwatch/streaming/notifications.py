@@ -4,89 +4,97 @@ Sending them is left to whoever reads the outbox.
 """
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbwatch.operators.alerts import DEFAULT_THRESHOLD, raises_alert
-from curbwatch.operators.decoding import DELIVERY_ORDER, MESSAGE_ID, decode
+from curbwatch.operators.decoding import MESSAGE_ID, decode
 from curbwatch.operators.spacing import space_out
 from curbwatch.schemas import GEO_EVENT, Feed
 from curbwatch.sinks.base import EachBatch
 from curbwatch.sinks.tables import BatchTable
-from curbwatch.sinks.upsert import UpsertTable
+from curbwatch.sinks.versions import HandoverTable
 from curbwatch.storage import cached
 from curbwatch.streaming.alerts import add_repeatable_alerts
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
-from curbwatch.streaming.timeliness import BROKER_TIME_DELAY
 
-_POINT = ("event_id", "trip_id", "lat", "lon")
-# A rider's last notification, and the number of alerts from that one on.
-_WAIT = "user_id string, at timestamp, weight long"
-_NOTIFICATION = (
-    "user_id string, notified_at timestamp, source_event_id string, trip_id string, lat double, lon double,"
-    " suppressed_before long"
-)
+_KEY = ["user_id", "notified_at"]
+_KEY_SCHEMA = "user_id string, notified_at timestamp"
+_POINT = ("source_event_id", "trip_id", "lat", "lon")
+_NOTIFICATION = f"{_KEY_SCHEMA}, source_event_id string, trip_id string, lat double, lon double"
+
+
+class Notifications(NamedTuple):
+    """The outbox, and per batch and notification the number of alerts that its pause held back."""
+
+    outbox: BatchTable
+    suppressed: BatchTable
+
+    def read(self) -> DataFrame:
+        """The outbox with `suppressed_before`: the rider's alerts held back since the notification before."""
+        totals = self.suppressed.read().groupBy(*_KEY).agg(F.sum("alerts").alias("alerts"))
+        # However many alerts a rider has, this window holds one row per pause.
+        before = F.lag("alerts").over(Window.partitionBy("user_id").orderBy("notified_at"))
+        joined = self.outbox.read().join(totals, _KEY, "left")
+        return joined.select(*_KEY, *_POINT, F.zeroifnull(before).alias("suppressed_before"))
 
 
 def add_notifications(
     app: StreamApp, threshold: float = DEFAULT_THRESHOLD, pause: timedelta = timedelta(minutes=10)
-) -> BatchTable:
+) -> Notifications:
     """Publish every repeatable alert, and append at most one per rider and pause to `notification_outbox`.
 
-    Alerts wait briefly for the other partitions, so that they are judged in order of broker time. Table
-    `notification_waits` holds each rider's last notification, so the pause spans batches and restarts.
+    Alerts are judged in order of broker time, in the batch that brings them. None is dropped as late: one that is read
+    after a later notification of its rider counts as held back by that. Only the pauses that may still be running are
+    handed from batch to batch, so they span restarts.
     """
     add_repeatable_alerts(app, threshold)
     alerts = (
-        decode(app.messages(Feed.GEO), GEO_EVENT, ["user_id", *_POINT])
+        decode(app.messages(Feed.GEO), GEO_EVENT, ["user_id", "event_id", *_POINT])
         .where(F.isnotnull("user_id") & raises_alert(threshold))
-        .select("user_id", *DELIVERY_ORDER, *_POINT)
+        .withColumnRenamed("event_id", "source_event_id")
+        .select("user_id", F.col("msg_timestamp").alias("at"), F.struct(*MESSAGE_ID, *_POINT).alias("point"))
     )
-    instants = (
-        app.watermark(alerts, "msg_timestamp", BROKER_TIME_DELAY)
-        .groupBy("user_id", "msg_timestamp")
-        .agg(F.count("*").alias("weight"), F.min(F.struct(*MESSAGE_ID, *_POINT)).alias("first"))
-        .withColumnRenamed("msg_timestamp", "at")
+    outputs = Notifications(
+        BatchTable(app.outputs / "notification_outbox", _NOTIFICATION),
+        BatchTable(app.outputs / "suppressed_alerts", f"{_KEY_SCHEMA}, alerts long"),
     )
-    outbox = BatchTable(app.outputs / "notification_outbox", _NOTIFICATION)
-    waits = UpsertTable(app.outputs / "notification_waits", _WAIT, _latest_waits)
+    pauses = HandoverTable(app.outputs / "notification_pauses", _KEY_SCHEMA)
 
     def notify(batch: DataFrame, batch_id: int) -> None:
-        # The waits are written last, so a retried batch is either complete or sees them as they were before.
-        if waits.has_batch(batch, batch_id):
+        if pauses.has_batch(batch, batch_id):
             return
-        timelines = waits.look_up(batch.select("user_id").distinct()).unionByName(batch.drop("first"))
-        with cached(space_out(timelines, ["user_id"], pause)) as chosen:
-            outbox.write_batch(_notifications(chosen, batch), batch_id)
-            waits.write_batch(chosen, batch_id)
-
-    app.add("notifications", instants, EachBatch(notify))
-    return outbox
-
-
-def _notifications(chosen: DataFrame, batch: DataFrame) -> DataFrame:
-    """The chosen instants that are new in this batch. However many alerts a rider has, one per pause is chosen."""
-    suppressed = F.lag("weight", default=1).over(Window.partitionBy("user_id").orderBy("at")) - 1
+        with cached(_instants(batch, pauses.read())) as instants, cached(_chosen(instants, pause)) as chosen:
+            news = chosen.where("is_new").select(*_KEY, *(f"point.{name}" for name in _POINT))
+            outputs.outbox.write_batch(news, batch_id)
+            held_back = chosen.selectExpr(*_KEY, "weight - int(is_new) AS alerts").where("alerts > 0")
+            outputs.suppressed.write_batch(held_back, batch_id)
+            horizon = batch.agg(F.max("at")).scalar() - F.lit(pause + app.partition_lag)
+            latest = chosen.groupBy("user_id").agg(F.max("notified_at").alias("notified_at"))
+            pauses.write_batch(latest.where(F.col("notified_at") > horizon), batch_id)
+
+    app.add("notifications", alerts, EachBatch(notify))
+    return outputs
+
+
+def _instants(alerts: DataFrame, pauses: DataFrame) -> DataFrame:
+    """Each rider's last notification and the instants since, each with its number of alerts and its first `point`."""
+    news = alerts.join(pauses, "user_id", "left").selectExpr(
+        "user_id", "greatest(at, notified_at) AS at", "1L AS weight", "true AS is_new", "point"
+    )
     return (
-        chosen.select("user_id", "at", suppressed.alias("suppressed_before"))
-        .join(batch, ["user_id", "at"])
-        .selectExpr(
-            "user_id",
-            "at AS notified_at",
-            "first.event_id AS source_event_id",
-            "first.trip_id",
-            "first.lat",
-            "first.lon",
-            "suppressed_before",
-        )
+        news.union(pauses.selectExpr(*_KEY, "0L", "false", "NULL"))
+        .groupBy("user_id", "at")
+        .agg(F.sum("weight").alias("weight"), F.bool_and("is_new").alias("is_new"), F.min("point").alias("point"))
     )
 
 
-def _latest_waits(waits: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("at", "weight"))
-    return waits.groupBy("user_id").agg(latest.alias("latest")).select("user_id", "latest.*")
+def _chosen(instants: DataFrame, pause: timedelta) -> DataFrame:
+    chosen = space_out(instants, ["user_id"], pause).join(instants.drop("weight"), ["user_id", "at"])
+    return chosen.withColumnRenamed("at", "notified_at")
 
 
 def alert_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:

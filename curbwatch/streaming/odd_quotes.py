@@ -21,7 +21,8 @@ def add_quote_checks(app: StreamApp, fare_model_path: str, max_factor: float = 3
     """
     if not fare_model_path:
         raise ValueError("This job needs a saved fare model")
-    quotes = with_predicted_price(lifecycle_rows(app.messages(Feed.LIFECYCLE), keep=MESSAGE_ID), fare_model_path)
+    steps = lifecycle_rows(app.messages_in_any_order(Feed.LIFECYCLE), keep=MESSAGE_ID)
+    quotes = with_predicted_price(steps, fare_model_path)
     ratio = F.col("estimated_price") / F.col("predicted_price")
     odd = quotes.where(~ratio.between(1 / max_factor, max_factor))
     return app.add_table("odd_quotes", odd.select(*MESSAGE_ID, *QUOTE, "predicted_price"))

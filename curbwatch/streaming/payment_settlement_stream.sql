@@ -1,19 +1,13 @@
 -- uses: decoded_messages
-SELECT trip_id, min(event_time) AS opened_at, min(event_time) FILTER (feed = 'lifecycle') AS completed_at,
-    min(event_time) FILTER (feed = 'payment') AS first_paid_at,
+SELECT trip_id,
+    min(coalesce(event_time, msg_timestamp)) FILTER (feed = 'lifecycle') AS completed_at,
+    min(coalesce(event_time, msg_timestamp)) FILTER (feed = 'payment') AS first_paid_at,
     CASE
         WHEN first_paid_at IS NULL THEN 'unpaid'
         WHEN completed_at IS NULL THEN 'not_completed'
         WHEN count(DISTINCT payment_id) FILTER (feed = 'payment') > 1 THEN 'multiple'
         ELSE 'ok'
     END AS verdict
-FROM (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY trip_id ORDER BY event_time) AS settlement_no
-    FROM (
-        SELECT *, event_time > lag(event_time) OVER (PARTITION BY trip_id ORDER BY event_time) + INTERVAL 30 MINUTES AS opens
-        FROM decoded_messages
-        WHERE timely AND trip_id IS NOT NULL
-            AND (feed = 'lifecycle' AND status = 'COMPLETED' OR feed = 'payment' AND payment_id IS NOT NULL)
-    )
-)
-GROUP BY trip_id, settlement_no
+FROM decoded_messages
+WHERE trip_id IS NOT NULL AND (feed = 'lifecycle' AND status = 'COMPLETED' OR feed = 'payment' AND payment_id IS NOT NULL)
+GROUP BY trip_id

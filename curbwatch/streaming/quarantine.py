@@ -26,7 +26,7 @@ def add_geo_validation(app: StreamApp) -> ValidationOutputs:
 
     Both ignore a batch that they already have, so a crash between the two writes loses and repeats nothing.
     """
-    judged = judge_geo_messages(app.messages(Feed.GEO))
+    judged = judge_geo_messages(app.messages_in_any_order(Feed.GEO))
     outputs = ValidationOutputs(
         BatchTable(app.outputs / "geo_clean", clean_points(judged).schema),
         BatchTable(app.outputs / "geo_quarantine", rejected_messages(judged).schema),

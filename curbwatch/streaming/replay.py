@@ -5,10 +5,10 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.operators.decoding import DELIVERY_ORDER
 from curbwatch.schemas import Feed
 from curbwatch.session import parallelism
 from curbwatch.sources.tables import read_messages, read_table, table_path
@@ -36,7 +36,7 @@ def replay[Output](
 
     A job that keeps state gets large topics in consecutive slices of broker time, restarting from its
     checkpoint for each, so that its watermark keeps the state small. Otherwise they are read where they lie,
-    in micro-batches of bounded size.
+    in micro-batches of bounded size. If a stored file vanishes meanwhile, the replay fails.
     """
     stored = {feed: Folder(spark, table_path(data_dir, f"{feed}_messages")) for feed in feeds}
     size = sum(folder.size_in_bytes() for folder in stored.values())
@@ -53,7 +53,7 @@ def replay[Output](
     app = StreamApp(
         spark,
         sources={
-            feed: FolderSource(folder.path, max_batch_bytes=batch_bytes if by_files else None)
+            feed: FolderSource(folder.path, max_batch_bytes=batch_bytes if by_files else None, expire=False)
             for feed, folder in topics.items()
         },
         checkpoints=work / "checkpoints",
@@ -78,8 +78,11 @@ def replay[Output](
 
 
 def _write_slices(topics: dict[Feed, DataFrame], folder: Folder, count: int, files_per_slice: int) -> None:
-    """Cut the topics at the same instants into `count` slices with about equally many messages."""
+    """Cut the topics into up to `count` slices, at quantiles of broker time. Within a slice they stay unsorted."""
     messages = reduce(DataFrame.union, (rows.withColumn("feed", F.lit(feed.value)) for feed, rows in topics.items()))
-    in_order = messages.repartitionByRange(count * files_per_slice, *DELIVERY_ORDER)
-    sliced = in_order.withColumn("slice", F.floor(F.spark_partition_id() / files_per_slice))
-    sliced.write.partitionBy("slice", "feed").parquet(folder.path)
+    timed = messages.withColumn("broker_us", F.unix_micros("msg_timestamp").cast("double"))
+    cuts = timed.approxQuantile("broker_us", [number / count for number in range(1, count)], 0.1 / count) or [0.0]
+    cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="broker_us", outputCol="number")
+    sliced = cutter.transform(timed).selectExpr("*", "int(number) AS slice", f"msg_offset % {files_per_slice} AS file")
+    gathered = sliced.hint("rebalance", "slice", "file").select(*messages.columns, "slice")
+    gathered.write.partitionBy("slice", "feed").parquet(folder.path)

@@ -53,7 +53,7 @@ def build_app(spark: SparkSession, settings: Settings) -> StreamApp:
         database=_database(spark, settings) if settings.jdbc_url else None,
         topic_sink=None if settings.data_dir else partial(_kafka_sink, settings),
         danger_zones=partial(spark.read.schema(DANGER_ZONE).parquet, zones_path) if zones_path else None,
-        trip_memory=timedelta(days=settings.trip_memory_days),
+        partition_lag=timedelta(minutes=settings.partition_lag_minutes),
     )
 
 
@@ -72,7 +72,11 @@ def _sources(spark: SparkSession, settings: Settings) -> dict[Feed, TopicSource]
 
 
 def _kafka_sink(settings: Settings, role: str) -> KafkaSink:
-    topic = {"alerts": settings.topic_alert, "zone_alerts": settings.topic_zone_alert}[role]
+    topic = {
+        "alerts": settings.topic_alert,
+        "zone_alerts": settings.topic_zone_alert,
+        "course_alerts": settings.topic_course_alert,
+    }[role]
     client_options = {key: value for key, value in settings.kafka_options.items() if key.startswith("kafka.")}
     return KafkaSink(settings.kafka_brokers, topic, client_options)
 

@@ -1,57 +1,55 @@
 """Matching completed trips with their payments as both happen."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.schemas import Feed
-from curbwatch.sinks.tables import StreamTable
+from curbwatch.functions.times import parse_instant
+from curbwatch.operators.decoding import decode
+from curbwatch.schemas import PAYLOADS, Feed
+from curbwatch.sinks.upsert import UpsertTable
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
-from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, timely_events
 
 _VERDICT = """
     CASE
         WHEN first_paid_at IS NULL THEN 'unpaid'
         WHEN completed_at IS NULL THEN 'not_completed'
-        WHEN has_several_payments THEN 'multiple'
+        WHEN lowest_payment_id != highest_payment_id THEN 'multiple'
         ELSE 'ok'
     END AS verdict
 """
 
 
-def add_settlements(app: StreamApp, patience: timedelta = timedelta(minutes=30)) -> StreamTable:
-    """Append to table `settlements` whether each trip was paid once, several times, not at all, or without ending.
+def add_settlements(app: StreamApp) -> UpsertTable:
+    """Keep table `settlements`: whether each trip was paid once, several times, not at all, or without ending.
 
-    A trip's completions and payments form one settlement while each follows the last within `patience`. The streams
-    meet in a session window instead of a join, so the state is one row per trip and repeats can't multiply.
+    A trip has one row, and its verdict is revised whenever a completion or a payment arrives, however late. A
+    retried payment keeps its id and counts once. Where a message's own time is unreadable, the broker's stands in.
     """
-    completions = (
-        timely_events(app, Feed.LIFECYCLE, ["trip_id", "status"])
-        .where("status = 'COMPLETED' AND trip_id IS NOT NULL")
-        .selectExpr("trip_id", "event_time", "true AS completes", "string(NULL) AS payment_id")
-    )
-    charges = (
-        timely_events(app, Feed.PAYMENT, ["trip_id", "payment_id"])
-        .dropna(subset=["trip_id", "payment_id"])
-        .selectExpr("trip_id", "event_time", "false AS completes", "payment_id")
-    )
-    completions, charges = (app.watermark(rows, "event_time", EVENT_TIME_DELAY) for rows in (completions, charges))
-    settlements = (
-        completions.union(charges)
-        .groupBy("trip_id", F.session_window("event_time", f"{patience.total_seconds():.0f} seconds"))
-        .agg(
-            F.expr("min(event_time) AS opened_at"),
-            F.expr("min(if(completes, event_time, NULL)) AS completed_at"),
-            F.expr("min(if(completes, NULL, event_time)) AS first_paid_at"),
-            F.expr("min(payment_id) != max(payment_id) AS has_several_payments"),
-        )
-        .selectExpr("trip_id", "opened_at", "completed_at", "first_paid_at", _VERDICT)
+
+    def events(feed: Feed, field: str) -> DataFrame:
+        decoded = decode(app.messages_in_any_order(feed), PAYLOADS[feed], ["timestamp_utc", "trip_id", field])
+        at = F.coalesce(parse_instant("timestamp_utc"), "msg_timestamp")
+        return decoded.dropna(subset=["trip_id", field]).withColumn("at", at)
+
+    completions = events(Feed.LIFECYCLE, "status").where("status = 'COMPLETED'")
+    charges = events(Feed.PAYMENT, "payment_id").selectExpr(
+        "trip_id", "at AS first_paid_at", "payment_id AS lowest_payment_id", "payment_id AS highest_payment_id"
     )
-    return app.add_table("settlements", settlements)
+    news = completions.selectExpr("trip_id", "at AS completed_at").unionByName(charges, allowMissingColumns=True)
+    news = news.selectExpr("*", _VERDICT)
+    table = UpsertTable(app.outputs / "settlements", news.schema, _merge_settlements)
+    app.add("settlements", news, table)
+    return table
+
+
+def _merge_settlements(rows: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("completed_at", "first_paid_at", "lowest_payment_id"))
+    merged = rows.groupBy("trip_id").agg(*firsts, F.max("highest_payment_id").alias("highest_payment_id"))
+    return merged.selectExpr("*", _VERDICT)
 
 
 def payment_settlement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each trip was paid exactly once within half an hour of its completion, from both live streams."""
-    return replay(spark, data_dir, [Feed.LIFECYCLE, Feed.PAYMENT], add_settlements).read()
+    """One verdict per trip on whether it was completed and paid exactly once, from both live streams."""
+    table = replay(spark, data_dir, [Feed.LIFECYCLE, Feed.PAYMENT], add_settlements, keeps_state=False)
+    return table.read().select("trip_id", "completed_at", "first_paid_at", "verdict")

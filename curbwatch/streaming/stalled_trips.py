@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from curbwatch.functions.times import parse_instant
 from curbwatch.functions.values import fails
 from curbwatch.operators.decoding import decode
-from curbwatch.operators.spans import Span
 from curbwatch.schemas import LIFECYCLE_EVENT, Feed
-from curbwatch.sinks.base import Branches
+from curbwatch.sinks.base import EachBatch
 from curbwatch.sinks.tables import BatchTable
-from curbwatch.sinks.upsert import Expiry, UpsertTable
+from curbwatch.sinks.versions import HandoverTable
+from curbwatch.storage import cached
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
-from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, UNHURRIED_INTERVAL, elapsed_periods, is_timely
+from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, UNHURRIED_INTERVAL, is_timely
 
 TIME_ALLOWED = timedelta(hours=2)
 
@@ -26,24 +26,30 @@ _STALLED_TRIP = "trip_id string, requested_at timestamp, deadline timestamp, was
 def add_stalled_trips(app: StreamApp) -> BatchTable:
     """Append each trip that missed its deadline to table `stalled_trips`, even if nothing more is heard of it.
 
-    Table `trip_milestones` holds the first time of each trip's steps. A trip is judged once, when the broker's
-    clock is so far past its first request that no timely ending can still arrive.
+    Spark's state store holds the first time of each trip's steps, and each batch touches only its own trips. A trip
+    waits from its first request until the broker's clock is so far past it that no timely ending can still arrive.
+    Then it is judged, once.
     """
-    news = _milestones_of(app.messages(Feed.LIFECYCLE))
-    expiry = Expiry("heard_at", app.trip_memory) if app.trip_memory else None
-    milestones = UpsertTable(app.outputs / "trip_milestones", news.schema, _merge_milestones, expiry=expiry)
+    news = app.with_end_signal(_milestones_of(app.messages(Feed.LIFECYCLE))).withColumn("batch", F.current_timestamp())
+    is_first_request = F.min(F.when(F.isnotnull("requested_at"), F.col("batch"))).eqNullSafe(F.max("batch"))
+    updates = _merged(news, is_waiting=is_first_request)
+    waiting = HandoverTable(app.outputs / "waiting_trips", updates.schema)
     stalled = BatchTable(app.outputs / "stalled_trips", _STALLED_TRIP)
-
-    def flag_due(periods: DataFrame, batch_id: int) -> None:
-        is_due = Span.of(periods, "since", "until").covers("request_heard_at")
-        stored = milestones.read_unmerged()
-        due = milestones.look_up(stored.where(is_due).select("trip_id")).where(is_due)
-        stalled.write_batch(_overdue(due, now=stored.agg(F.max("heard_at")).scalar()), batch_id)
-
-    timer = elapsed_periods(app, [Feed.LIFECYCLE], TIME_ALLOWED + EVENT_TIME_DELAY)
-    # Timers fire on what earlier batches brought. They go first, so that no trip expires before it is judged.
-    branches = Branches((timer, flag_due), (news, milestones.write_batch))
-    app.add("stalled_trips", branches.rows, branches, trigger_interval=UNHURRIED_INTERVAL)
+    patience = F.lit(TIME_ALLOWED + EVENT_TIME_DELAY + app.partition_lag)
+
+    def flag_due(batch: DataFrame, batch_id: int) -> None:
+        if waiting.has_batch(batch, batch_id):
+            return
+        with cached(_merged(batch.unionByName(waiting.read()), F.bool_or("is_waiting"))) as trips:
+            now_us, has_ended = trips.agg(F.unix_micros(F.max("heard_at")), F.bool_or("is_end")).first()
+            now = F.timestamp_micros(F.lit(now_us))
+            still_waits = F.col("is_waiting") & (F.col("request_heard_at") + patience >= now) & F.lit(not has_ended)
+            stalled.write_batch(_overdue(trips.where(F.col("is_waiting") & ~still_waits), now), batch_id)
+            # Whatever was heard last is handed on too, since it carries the clock.
+            kept = trips.withColumn("is_waiting", still_waits).where(F.col("is_waiting") | (F.col("heard_at") == now))
+            waiting.write_batch(kept, batch_id)
+
+    app.add("stalled_trips", updates, EachBatch(flag_due), "update", UNHURRIED_INTERVAL)
     return stalled
 
 
@@ -59,9 +65,13 @@ def _milestones_of(messages: DataFrame) -> DataFrame:
     )
 
 
-def _merge_milestones(rows: DataFrame) -> DataFrame:
-    firsts = (F.min(name).alias(name) for name in ("request_heard_at", *_STEPS))
-    return rows.groupBy("trip_id").agg(F.max("heard_at").alias("heard_at"), *firsts)
+def _merged(milestones: DataFrame, is_waiting: Column) -> DataFrame:
+    return milestones.groupBy("trip_id").agg(
+        F.max("heard_at").alias("heard_at"),
+        *(F.min(name).alias(name) for name in ("request_heard_at", *_STEPS)),
+        F.bool_or("is_end").alias("is_end"),
+        is_waiting.alias("is_waiting"),
+    )
 
 
 def _overdue(trips: DataFrame, now: Column) -> DataFrame:

@@ -14,11 +14,9 @@ from curbwatch.streaming.app import StreamApp
 
 # An event time further than this from the broker's clock is too late, or comes from a wrong device clock.
 CLOCK_TOLERANCE = timedelta(hours=1)
-# How far the reading of one topic partition may lag behind that of another.
-BROKER_TIME_DELAY = timedelta(minutes=1)
 # The newest event seen may be a full tolerance early and the next one a full tolerance late. Waiting for both
 # means that the watermark never drops a timely message, so results don't depend on how batches are cut.
-EVENT_TIME_DELAY = 2 * CLOCK_TOLERANCE + BROKER_TIME_DELAY
+EVENT_TIME_DELAY = 2 * CLOCK_TOLERANCE
 # The trigger of streams that wait for hours anyway, and read back stored rows with every batch.
 UNHURRIED_INTERVAL = "15 minutes"
 
@@ -37,15 +35,14 @@ def timely_events(app: StreamApp, feed: Feed, fields: Sequence[str]) -> DataFram
     return with_event_time(decoded).where(is_timely())
 
 
-def elapsed_periods(app: StreamApp, feeds: Sequence[Feed], delay: timedelta) -> DataFrame:
-    """A timer for all messages at once: periods of broker time, emitted when every topic is `delay` past them.
+def elapsed_periods(app: StreamApp, streams: Sequence[DataFrame], clock: str, delay: timedelta) -> DataFrame:
+    """A timer for all rows at once: periods of the time in `clock`, emitted when every stream is `delay` past them.
 
-    Each message lies in exactly one period, from `since` to `until`. No payload is read.
+    Each row lies in exactly one period, from `since` to `until`.
     """
-    clocks = (app.watermark(app.messages(feed).select("msg_timestamp"), "msg_timestamp", delay) for feed in feeds)
     return (
-        reduce(DataFrame.union, clocks)
-        .groupBy(F.window("msg_timestamp", "5 minutes"))
-        .agg(F.min("msg_timestamp").alias("since"), F.max("msg_timestamp").alias("until"))
+        reduce(DataFrame.union, (app.watermark(rows.select(clock), clock, delay) for rows in streams))
+        .groupBy(F.window(clock, "5 minutes"))
+        .agg(F.min(clock).alias("since"), F.max(clock).alias("until"))
         .drop("window")
     )

@@ -21,7 +21,8 @@ _POSITION_VALUES = ("trip_id", "lat", "lon", "status")
 
 def add_trip_states(app: StreamApp) -> UpsertTable:
     """Keep table `trip_states`: per trip the latest status, driver and price, and when it was first and last seen."""
-    decoded = decode(app.messages(Feed.LIFECYCLE), LIFECYCLE_EVENT, ["timestamp_utc", "trip_id", *_TRIP_VALUES])
+    messages = app.messages_in_any_order(Feed.LIFECYCLE)
+    decoded = decode(messages, LIFECYCLE_EVENT, ["timestamp_utc", "trip_id", *_TRIP_VALUES])
     updates = with_event_time(decoded.dropna(subset=["trip_id", "status"])).select(
         "trip_id",
         F.col("event_time").alias("updated_at"),

@@ -1,4 +1,4 @@
-"""Live counts over windows of time. Each window is appended to its table once, when it is complete."""
+"""Live counts over windows of time. A window of event time is appended to its table once, when it is complete."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.functions.geo import grid_cell, valid_position
+from curbwatch.functions.times import MINUTE_US, period_number
 from curbwatch.operators.alerts import DEFAULT_THRESHOLD, raises_alert
 from curbwatch.schemas import Feed
 from curbwatch.sinks.tables import StreamTable
+from curbwatch.sinks.upsert import UpsertTable
 from curbwatch.sources.tables import across_feeds
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
-from curbwatch.streaming.timeliness import BROKER_TIME_DELAY, EVENT_TIME_DELAY, timely_events
+from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, timely_events
 
 
 def add_alert_rate(app: StreamApp, threshold: float = DEFAULT_THRESHOLD) -> StreamTable:
@@ -28,28 +30,25 @@ def add_alert_rate(app: StreamApp, threshold: float = DEFAULT_THRESHOLD) -> Stre
     return app.add_table("alert_rate", windows.selectExpr(*columns))
 
 
-def add_topic_throughput(app: StreamApp) -> StreamTable:
-    """Table `topic_throughput`: messages and bytes per topic partition and five minutes of broker time."""
+def add_topic_throughput(app: StreamApp) -> UpsertTable:
+    """Table `topic_throughput`: messages and bytes per topic partition and five minutes of broker time.
 
-    def sizes(feed: Feed) -> DataFrame:
-        rows = app.messages(feed).selectExpr(
-            "msg_partition", "msg_offset", "msg_timestamp", "bigint(coalesce(octet_length(msg_value), 0)) AS bytes"
-        )
-        return app.watermark(rows, "msg_timestamp", BROKER_TIME_DELAY)
+    Each batch is added to its windows straight away, so there is no watermark for which a message could be too late.
+    """
+    figures = {"messages": F.sum, "payload_bytes": F.sum, "max_payload_bytes": F.max, "last_offset": F.max}
+    keys = ["feed", "msg_partition", "window_start"]
 
-    figures = {
-        "messages": F.count("*"),
-        "payload_bytes": F.sum("bytes"),
-        "max_payload_bytes": F.max("bytes"),
-        "last_offset": F.max("msg_offset"),
-    }
-    windows = (
-        across_feeds(sizes)
-        .groupBy("feed", "msg_partition", F.window("msg_timestamp", "5 minutes"))
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-    )
-    columns = ["feed", "msg_partition", "window.start AS window_start", *figures]
-    return app.add_table("topic_throughput", windows.selectExpr(*columns))
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in figures.items()))
+
+    window_start = F.timestamp_micros(period_number("msg_timestamp", 5 * MINUTE_US) * (5 * MINUTE_US))
+    size = F.expr("bigint(coalesce(octet_length(msg_value), 0))")
+    messages = across_feeds(app.messages_in_any_order)
+    rows = messages.select("feed", "msg_partition", window_start, F.expr("1L"), size, size, "msg_offset")
+    rows = rows.toDF(*keys, *figures)
+    table = UpsertTable(app.outputs / "topic_throughput", rows.schema, merge)
+    app.add("topic_throughput", rows, table)
+    return table
 
 
 def add_zone_occupancy(app: StreamApp) -> StreamTable:
@@ -106,7 +105,7 @@ def alert_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load on every topic partition in five-minute windows."""
-    return replay(spark, data_dir, list(Feed), add_topic_throughput).read()
+    return replay(spark, data_dir, list(Feed), add_topic_throughput, keeps_state=False).read()
 
 
 def zone_occupancy_stream(spark: SparkSession, data_dir: str) -> DataFrame:

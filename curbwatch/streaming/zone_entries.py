@@ -1,39 +1,91 @@
 """One warning when a trip enters a danger zone, instead of an alert for each of its points there."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbwatch.functions.geo import valid_position
+from curbwatch.functions.values import fails
 from curbwatch.operators.decoding import DELIVERY_ORDER
+from curbwatch.operators.ordered import following, order_groups, position
+from curbwatch.operators.spacing import space_out
 from curbwatch.schemas import Feed
+from curbwatch.sinks.base import EachBatch
 from curbwatch.sinks.tables import BatchTable
+from curbwatch.sinks.versions import HandoverTable
+from curbwatch.storage import materialize
 from curbwatch.streaming.app import StreamApp
-from curbwatch.streaming.deduplication import first_deliveries
 from curbwatch.streaming.replay import replay
-from curbwatch.streaming.timeliness import BROKER_TIME_DELAY, timely_events
+from curbwatch.streaming.timeliness import timely_events
 
+_VISIT = ["trip_id", "zone_id"]
 _POINT = ("event_id", "user_id", "driver_id", "lat", "lon")
+_WARNING = (
+    "trip_id string, zone_id long, warned_at timestamp, hazard string, source_event_id string, user_id string,"
+    " driver_id string, lat double, lon double"
+)
+# Either a trip's latest point, if that lies in the zone, or its latest warning about the zone.
+_MEMORY = "trip_id string, zone_id long, at timestamp, is_warning boolean"
 
 
-def add_zone_entries(app: StreamApp, repeat_after: str = "1 hour") -> BatchTable:
-    """Append a trip's first timely point inside each zone to table `zone_entries`, in the batch that brings it.
+def add_zone_entries(
+    app: StreamApp, pause: timedelta = timedelta(hours=1), absence: timedelta = timedelta(hours=6)
+) -> BatchTable:
+    """Append a warning to table `zone_entries` when a trip comes into a danger zone, in the batch that shows it.
 
-    A trip that stays or returns is reported again once in each later period of broker time, which also bounds
-    the state.
+    Timely, valid points are taken in the order of their delivery. One inside a zone is an entry unless the point
+    before it was inside too; after an `absence` of any report, a trip may have been anywhere and enters anew. An entry
+    is warned of if the last warning about that zone is at least a `pause` ago, so GPS scatter at the border is quiet.
     """
-    points = timely_events(app, Feed.GEO, ["trip_id", *_POINT]).where("trip_id IS NOT NULL")
-    content = ["hazard", *_POINT]
-    hits = app.zones.containing(points).select("trip_id", "zone_id", *DELIVERY_ORDER, *content)
-    keys = [F.window("msg_timestamp", repeat_after), "trip_id", "zone_id"]
-    entries = (
-        first_deliveries(app.watermark(hits, "msg_timestamp", BROKER_TIME_DELAY), keys, content)
-        .selectExpr("trip_id", "zone_id", "msg_timestamp AS warned_at", *content)
-        .withColumnRenamed("event_id", "source_event_id")
-    )
-    table = BatchTable(app.outputs / "zone_entries", entries.schema)
-    app.add("zone_entries", entries, table, output_mode="update")
+    points = timely_events(app, Feed.GEO, ["trip_id", *_POINT]).where(F.isnotnull("trip_id") & valid_position())
+    zones = app.zones
+    table = BatchTable(app.outputs / "zone_entries", _WARNING)
+    memory = HandoverTable(app.outputs / "zone_stays", _MEMORY)
+
+    def warn(batch: DataFrame, batch_id: int) -> None:
+        if memory.has_batch(batch, batch_id):
+            return
+        stays, warned = (memory.read().where(kind).drop("is_warning") for kind in ("NOT is_warning", "is_warning"))
+        track = order_groups(batch, ["trip_id"], DELIVERY_ORDER).scan(point_no=position(), after=following("lat"))
+        numbered = track.rows.selectExpr("trip_id", "point_no", "msg_timestamp AS at", "after IS NULL AS last", *_POINT)
+        hits = materialize(zones.containing(numbered), "zone-hits")
+        warnings = materialize(_after_pauses(_entries(hits, stays, absence), warned, pause), "zone-warnings")
+        table.write_batch(warnings.toDF(*table.schema.names), batch_id)
+
+        stays = stays.join(batch.select("trip_id").distinct(), "trip_id", "left_anti")
+        age = batch.agg(F.max("msg_timestamp")).scalar() - F.col("at") - F.lit(app.partition_lag)
+        remembered = (
+            stays.union(hits.where("last").select(*stays.columns))
+            .selectExpr("*", "false AS is_warning")
+            .union(warned.union(warnings.select(*warned.columns)).groupBy(*_VISIT).agg(F.max("at"), F.lit(True)))
+        )
+        memory.write_batch(remembered.where(age <= F.when(F.col("is_warning"), pause).otherwise(absence)), batch_id)
+
+    app.add("zone_entries", points.select("trip_id", *DELIVERY_ORDER, *_POINT), EachBatch(warn))
     return table
 
 
+def _entries(hits: DataFrame, stays: DataFrame, absence: timedelta) -> DataFrame:
+    """The hits that don't continue a stay. One from an earlier batch is continued by the trip's first point."""
+    continuations = hits.selectExpr(*_VISIT, "point_no + 1 AS point_no", "at AS inside_at")
+    continuations = continuations.union(stays.selectExpr(*_VISIT, "1L", "at"))
+    joined = hits.join(continuations, [*_VISIT, "point_no"], "left")
+    return joined.where(fails(F.col("at") <= F.col("inside_at") + F.lit(absence)))
+
+
+def _after_pauses(entries: DataFrame, warned: DataFrame, pause: timedelta) -> DataFrame:
+    """The entries that come at least a pause after the warning before them."""
+    instants = materialize(
+        entries.groupBy(*_VISIT, "at")
+        .agg(F.min_by(F.struct("hazard", *_POINT), "point_no").alias("first"), F.count("*").alias("weight"))
+        .join(warned.withColumnRenamed("at", "warned_at"), _VISIT, "left")
+        .where(fails(F.col("at") < F.col("warned_at") + F.lit(pause))),
+        "zone-entries",
+    )
+    return space_out(instants, _VISIT, pause).join(instants, [*_VISIT, "at"]).select(*_VISIT, "at", "first.*")
+
+
 def zone_entry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A warning for each trip that enters a danger zone, at most one per trip, zone and clock hour."""
+    """A warning each time a trip comes into a danger zone, at least an hour after the last one about that zone."""
     return replay(spark, data_dir, [Feed.GEO], add_zone_entries).read()

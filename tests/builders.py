@@ -1,5 +1,6 @@
 """Small made-up inputs. Times are given as seconds after `START`."""
 
+import hashlib
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -36,6 +37,12 @@ def iso(seconds: float) -> str:
     return f"{at(seconds).isoformat()}Z"
 
 
+def event_ids(alerting: bool) -> list[str]:
+    """Ids whose repeatable score lies below a tenth, or doesn't."""
+    scores = {f"id-{n}": int(hashlib.md5(f"42:id-{n}".encode()).hexdigest()[:13], 16) / 2**52 for n in range(100, 400)}
+    return [event_id for event_id, score in scores.items() if (score < 0.1) == alerting]
+
+
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | tuple]) -> DataFrame:
     """Rows as tuples, or as dictionaries whose missing fields are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
             f" -Dderby.system.home={scratch}"
         ),
         "spark.buffer.pageSize": "1m",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
     }
     with build_session("curbwatch-tests", "local[*]", options) as session:
@@ -40,6 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at its three sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

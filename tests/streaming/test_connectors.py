@@ -5,19 +5,22 @@ from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.operators.spans import Span
 from curbwatch.schemas import MESSAGE, Feed
 from curbwatch.settings import Settings
-from curbwatch.sinks.base import SkipEmpty
+from curbwatch.sinks.base import BatchSink, SkipEmpty
 from curbwatch.sinks.databases import JdbcDatabase
 from curbwatch.sinks.tables import BatchTable, LookbackTable
-from curbwatch.sinks.upsert import SMALL_TABLE_BYTES, Expiry, UpsertTable
+from curbwatch.sinks.upsert import UpsertTable
+from curbwatch.sinks.versions import HandoverTable
 from curbwatch.sources.topics import FolderSource, from_kafka_records
 from curbwatch.storage import Folder
 from curbwatch.streaming.archiving import add_geo_archive
+from curbwatch.streaming.replay import replay
 from curbwatch.streaming.service import build_app
 from tests.builders import DAY, HOUR, START, at, point, table
 from tests.comparison import rows_of
@@ -96,32 +99,66 @@ def test_only_values_that_a_database_refuses_are_replaced(spark, url, stored):
     assert rows_of(JdbcDatabase(spark, url).storable(rows)) == [stored, ("plain", 1.5)]
 
 
-@pytest.mark.parametrize("small_table_bytes", [SMALL_TABLE_BYTES, 0])
-def test_upserts_with_and_without_pending_changes(spark, tmp_path, small_table_bytes):
-    def keep_largest(rows):
-        return rows.groupBy("key").agg(F.max("value").alias("value"))
+def keep_largest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key").agg(F.max("value").alias("value"))
 
+
+def test_upserts_with_and_without_pending_changes(spark, tmp_path):
     batches = [table(spark, "key string, value int", rows) for rows in ([("a", 1), ("b", 5)], [("b", 2), ("c", 3)])]
     folder = Folder(spark, str(tmp_path))
-    target = UpsertTable(folder, batches[0].schema, keep_largest, small_table_bytes)
+    target = UpsertTable(folder, batches[0].schema, keep_largest)
     assert target.read().isEmpty()
     for batch_id in (0, 1, 1):
         target.write_batch(batches[batch_id], batch_id)
     assert rows_of(target.read()) == [("a", 1), ("b", 5), ("c", 3)]
-    assert ["changes" in name for name in folder.children()] == [False, small_table_bytes == 0]
 
     target.write_batch(batches[0].withColumn("value", F.lit(4)), 2)
     assert rows_of(target.read()) == [("a", 4), ("b", 5), ("c", 3)]
+    assert ["changes" in name for name in folder.children()] == [False, True, False]
+
+
+def test_small_batches_never_rewrite_a_large_table_and_their_changes_stay_few(spark, tmp_path):
+    history = spark.range(100_000).selectExpr("id AS key", "-abs(xxhash64(id)) AS value")
+    target = UpsertTable(Folder(spark, str(tmp_path)), history.schema, keep_largest, fan_in=3)
+    target.write_batch(history, 0)
+    for batch_id in range(1, 11):
+        target.write_batch(table(spark, history.schema, [(batch_id % 4, batch_id)]), batch_id)
+    written = [spark.read.parquet(str(version)).count() for version in sorted(tmp_path.glob("0*"))]
+    assert written == [100_000, 1, 1, 3, 1, 1, 3, 1, 1, 4, 1]
+    assert len({path.rpartition("/")[0] for path in target.read().inputFiles()}) == 3
+    assert rows_of(target.read().where("value > 0")) == [(0, 8), (1, 9), (2, 10), (3, 7)]
 
 
 def test_an_upsert_table_removes_old_versions_only_if_it_wrote_them_itself(spark, tmp_path):
     folder, rows = Folder(spark, str(tmp_path)), spark.range(1)
     UpsertTable(folder, rows.schema, DataFrame.distinct).write_batch(rows, 0)
     restarted = UpsertTable(folder, rows.schema, DataFrame.distinct, reader_grace=timedelta(0))
-    for batch_id in (1, 2, 3):
+    for batch_id in (1, 2, 3, 4):
         restarted.write_batch(spark.range(batch_id, batch_id + 1), batch_id)
-    assert [int(name.split("-")[0]) for name in folder.children()] == [0, 3]
-    assert restarted.read().count() == 4
+    assert [int(name.split("-")[0]) for name in folder.children()] == [0, 4]
+    assert restarted.read().count() == 5
+
+
+def test_only_jobs_that_need_no_order_get_a_default_rate_limit(spark):
+    unlimited, limited = (
+        build_app(spark, Settings(kafka_options=options)).sources[Feed.GEO]
+        for options in ({}, {"maxOffsetsPerTrigger": "9"})
+    )
+    assert "maxOffsetsPerTrigger" not in unlimited.options()
+    assert unlimited.rate_limited(tasks=2).options()["maxOffsetsPerTrigger"] == "1000000"
+    assert limited.rate_limited(tasks=2).options()["maxOffsetsPerTrigger"] == "9"
+
+
+def test_a_replay_fails_if_a_stored_file_vanishes(spark, topics):
+    stored = [topics.send(Feed.GEO, (time, point(time))) for time in range(2)]
+
+    class Vanishing(BatchSink):
+        def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+            stored[0].unlink()
+            rows.count()
+
+    with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+        replay(spark, topics.data_dir, [Feed.GEO], lambda app: app.add("copy", app.messages(Feed.GEO), Vanishing()))
 
 
 def test_a_backlog_is_read_in_batches_of_bounded_size(topics):
@@ -150,15 +187,10 @@ def test_looking_back_reads_only_the_periods_asked_for(spark, tmp_path):
     assert rows_of(log.read())[0] == (at(DAY),)
 
 
-def test_keys_that_have_gone_quiet_expire_and_the_others_can_be_looked_up(spark, tmp_path):
-    def keep_latest(rows):
-        return rows.groupBy("key").agg(F.max("seen").alias("seen"))
-
-    schema = "key string, seen timestamp"
-    target = UpsertTable(Folder(spark, str(tmp_path)), schema, keep_latest, expiry=Expiry("seen", timedelta(days=2)))
-    target.write_batch(table(spark, schema, [("quiet", at(0)), ("back", at(0)), ("recent", at(DAY))]), 0)
-    target.write_batch(table(spark, schema, [("new", at(3 * DAY))]), 1)
-    assert target.read().count() == 4
-    target.write_batch(table(spark, schema, [("back", at(3 * DAY))]), 2)
-    assert rows_of(target.read()) == [("back", at(3 * DAY)), ("new", at(3 * DAY)), ("recent", at(DAY))]
-    assert rows_of(target.look_up(table(spark, "key string", [("quiet",), ("recent",)]))) == [("recent", at(DAY))]
+def test_a_handover_holds_only_the_latest_batch_and_ignores_a_retry(spark, tmp_path):
+    handover = HandoverTable(Folder(spark, str(tmp_path)), "id long")
+    assert handover.read().isEmpty()
+    for batch_id in (0, 1, 1):
+        handover.write_batch(handover.read().where("id > 0").union(spark.range(2)), batch_id)
+    assert rows_of(handover.read()) == [(0,), (1,), (1,)]
+    assert len(handover.folder.children()) == 1

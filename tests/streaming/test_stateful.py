@@ -1,27 +1,30 @@
 """Stateful streams at their limits. Each is restarted from its checkpoint between deliveries."""
 
-from datetime import timedelta
-
 import pytest
 
+from curbwatch.operators.alerts import decode_alerts
 from curbwatch.operators.screening import judge_geo_messages
-from curbwatch.schemas import Feed
+from curbwatch.schemas import ZONE_ALERT_EVENT, Feed
 from curbwatch.session import session_options
 from curbwatch.sinks.tables import BatchTable
 from curbwatch.sinks.upsert import UpsertTable
+from curbwatch.sinks.versions import HandoverTable
 from curbwatch.sql import sql_for
+from curbwatch.storage import Folder
+from curbwatch.streaming.alerts import add_zone_alerts
 from curbwatch.streaming.deduplication import add_geo_deduplication
-from curbwatch.streaming.driver_sessions import add_driver_sessions
+from curbwatch.streaming.driver_sessions import DriverActivity, add_driver_sessions, count_session_members
 from curbwatch.streaming.enrichment import add_trip_enrichment
 from curbwatch.streaming.fraud import add_zone_fraud_check
 from curbwatch.streaming.gps_silence import add_gps_silences
 from curbwatch.streaming.notifications import add_notifications
+from curbwatch.streaming.off_course import add_course_alerts, decode_course_alerts
 from curbwatch.streaming.quarantine import add_geo_validation
 from curbwatch.streaming.replay import MIN_BATCHES_SETTING
 from curbwatch.streaming.settlement import add_settlements
 from curbwatch.streaming.stalled_trips import add_stalled_trips
-from curbwatch.streaming.upserts import add_trip_states
-from curbwatch.streaming.windows import supply_demand_stream
+from curbwatch.streaming.upserts import add_driver_positions, add_trip_states
+from curbwatch.streaming.windows import add_alert_rate, add_topic_throughput, add_zone_occupancy, supply_demand_stream
 from curbwatch.streaming.zone_entries import add_zone_entries
 from tests.builders import (
     DAY,
@@ -30,11 +33,13 @@ from tests.builders import (
     TICK,
     at,
     crash_after_write,
+    event_ids,
     messages_table,
     payment,
     point,
     square,
     step,
+    table,
     zones_table,
 )
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -54,7 +59,10 @@ def test_each_message_gets_the_first_fault_that_applies(spark):
         (b"  ", "malformed"),
         (b'{"event_id": "a", "status": {"code":', "malformed"),
         (b"[]", "malformed"),
+        (str(point(0)).encode(), "malformed"),
         ({"lat": "1.5"}, "wrong_type"),
+        (point(0, lat="+INF"), "wrong_type"),
+        (b'{"lat": 1, "lat": "x"}', "wrong_type"),
         (point(0, lon=[1]), "wrong_type"),
         (point(0, lon=""), "wrong_type"),
         ({}, "missing_id"),
@@ -119,9 +127,8 @@ def test_a_late_point_joins_two_sessions_and_exactly_half_an_hour_splits_them(to
     assert rows_of(sessions.read()) == [*closed, ("driver", at(DAY), at(DAY), 0, 1)]
 
 
-@pytest.mark.parametrize("memory", [None, timedelta(days=30)])
-def test_silences_span_batches_and_a_late_point_fills_one(topics, memory):
-    app = topics.app(trip_memory=memory)
+def test_silences_span_batches_and_a_late_point_fills_one(topics):
+    app = topics.app()
     silences = add_gps_silences(app)
     topics.send(Feed.GEO, (0, point(0)), (240, point(240, lat=11)), (240, point(240)), (400, point(360 + TICK)))
     app.catch_up()
@@ -134,9 +141,8 @@ def test_silences_span_batches_and_a_late_point_fills_one(topics, memory):
     assert found == [(at(240), at(360 + TICK), 11.0), (at(360 + TICK), at(2 * DAY), 10.0)]
 
 
-@pytest.mark.parametrize("memory", [None, timedelta(days=30)])
-def test_stalled_trips_are_flagged_once_by_the_clock_alone(topics, memory):
-    app = topics.app(trip_memory=memory)
+def test_stalled_trips_are_flagged_once_by_the_clock_alone(topics):
+    app = topics.app()
     stalled = add_stalled_trips(app)
     requests = [(0, step(0, "REQUESTED", trip)) for trip in ("silent", "just-in-time", "just-too-late")]
     topics.send(Feed.LIFECYCLE, *requests, (3 * HOUR, step(2 * HOUR, "STARTED", "just-too-late")))
@@ -184,7 +190,7 @@ def test_payments_wait_for_a_gps_stream_that_is_behind(spark, topics):
     assert flagged == ["elsewhere", "last", "too-early", "too-late", "unknown"]
 
 
-@pytest.mark.parametrize("crashing", [BatchTable, UpsertTable])
+@pytest.mark.parametrize("crashing", [BatchTable, HandoverTable])
 def test_the_pause_between_notifications_survives_batches_and_crashes(topics, crashing):
     app = topics.app()
     outbox = add_notifications(app, threshold=1.0)
@@ -202,32 +208,144 @@ def test_the_pause_between_notifications_survives_batches_and_crashes(topics, cr
     ]
 
 
-def test_a_zone_entry_is_reported_at_once_and_again_only_in_a_later_hour(spark, topics):
+def test_payments_are_judged_while_none_falls_in_a_zone(spark, topics):
     app = topics.app(danger_zones=lambda: zones_table(spark, [square(1, 9.99, 19.99, 0.02)]))
-    entries = add_zone_entries(app)
-    topics.send(Feed.GEO, (0, point(0, lat=50)), (1, point(1)), (2, point(2)), (3, point(3, trip_id=None)))
+    suspects = add_zone_fraud_check(app)
+    topics.send(Feed.PAYMENT, (0, payment(0)), (DAY, payment(DAY, lat=50)))
+    topics.send(Feed.GEO, (DAY, point(DAY, lat=50)))
+    app.catch_up()
+    assert rows_of(suspects.read().select("payment_id")) == [("payment-0",)]
+
+
+def test_entering_a_zone_warns_once_and_a_return_warns_only_after_the_pause(spark, topics):
+    def restarted():
+        app = topics.app(danger_zones=lambda: zones_table(spark, [square(1, 9.99, 19.99, 0.02)]))
+        return app, add_zone_entries(app)
+
+    def drive(trip: str, **minutes: list[float]) -> list[tuple]:
+        places = [(minute * MINUTE, 10 if side == "inside" else 50) for side in minutes for minute in minutes[side]]
+        return [(time, point(time, lat, trip_id=trip)) for time, lat in places]
+
+    app, entries = restarted()
+    topics.send(Feed.GEO, *drive("stays", inside=[50, 59]), *drive("returns", inside=[50, 55], outside=[49, 52, 58]))
     with crash_after_write(BatchTable):
         app.catch_up()
-    assert rows_of(entries.read().select("source_event_id")) == [("point-1",)]
-    topics.send(Feed.GEO, (HOUR - TICK, point(50)), (HOUR, point(60)), (HOUR, point(70, trip_id="other")))
+    assert entries.read().count() == 2
+    app, entries = restarted()
+    topics.send(Feed.GEO, *drive("stays", inside=[61, 200, 561]), *drive("returns", inside=[109, 110], outside=[109.5]))
     app.catch_up()
-    assert rows_of(entries.read().select("source_event_id")) == [("point-1",), ("point-60",), ("point-70",)]
+    expected = [("returns", 50), ("returns", 110), ("stays", 50), ("stays", 561)]
+    assert rows_of(entries.read().select("trip_id", "warned_at")) == [(trip, at(n * MINUTE)) for trip, n in expected]
 
 
-def test_settlements_wait_for_a_payment_stream_that_is_behind(topics):
+def test_a_trip_has_one_settlement_which_later_messages_revise(topics):
     app = topics.app()
     settlements = add_settlements(app)
-    completions = [(0, step(0, "COMPLETED", trip)) for trip in ("retried", "twice", "late", "never")]
-    topics.send(Feed.LIFECYCLE, *completions, (DAY, step(DAY, "COMPLETED", "last")))
+    topics.send(Feed.LIFECYCLE, *((0, step(0, "COMPLETED", trip)) for trip in ("retried", "twice", "late", "never")))
+    topics.send(Feed.PAYMENT, *((1, payment(1, trip_id=trip)) for trip in ("retried", "twice", "prepaid", "unknown")))
+    with crash_after_write(UpsertTable):
+        app.catch_up()
+    assert rows_of(settlements.read().where("verdict = 'ok'").select("trip_id")) == [("retried",), ("twice",)]
+
+    topics.send(Feed.LIFECYCLE, (DAY, step(DAY, "COMPLETED", "prepaid")), (DAY, step(DAY, "STARTED", "open")))
+    charges = [("twice", DAY), ("retried", 1), ("late", 3 * DAY)]
+    topics.send(Feed.PAYMENT, *((3 * DAY, payment(time, trip_id=trip)) for trip, time in charges))
     app.catch_up()
-    charges = [("twice", 1), ("twice", 2), *[("retried", 30 * MINUTE)] * 2, ("late", 30 * MINUTE + TICK)]
-    topics.send(Feed.PAYMENT, *((time, payment(time, trip_id=trip)) for trip, time in charges))
-    app.drain()
     assert rows_of(settlements.read().select("trip_id", "verdict")) == [
-        ("last", "unpaid"),
-        ("late", "not_completed"),
-        ("late", "unpaid"),
+        ("late", "ok"),
         ("never", "unpaid"),
+        ("prepaid", "ok"),
         ("retried", "ok"),
         ("twice", "multiple"),
+        ("unknown", "not_completed"),
     ]
+
+
+def test_a_partition_that_is_ten_minutes_behind_loses_no_row(spark, topics):
+    app = topics.app(danger_zones=lambda: zones_table(spark, [square(1, 9.99, 19.99, 0.02)]))
+    jobs = add_topic_throughput, add_notifications, add_zone_entries, add_zone_occupancy, add_alert_rate
+    throughput, outbox, entries, occupancy, rates = (job(app) for job in jobs)
+    ahead, behind, overtaken = event_ids(alerting=True)[:3]
+    topics.send(Feed.GEO, (600, point(600 + HOUR, event_id=ahead, trip_id="ahead", user_id="first")), (600, None))
+    app.catch_up()
+    laggards = [point(-HOUR, event_id=behind), point(-HOUR, event_id=overtaken, user_id="first", driver_id=None)]
+    topics.send(Feed.GEO, *((0, payload) for payload in laggards * 2), (600, b"abc"))
+    app.end_input()
+    app.catch_up()
+    assert rows_of(throughput.read().select("window_start", "messages")) == [(at(0), 4), (at(600), 3)]
+    assert rows_of(outbox.read().select("source_event_id")) == [(ahead,), (behind,)]
+    assert rows_of(outbox.suppressed.read()) == [("first", at(600), 2), ("rider", at(0), 1)]
+    assert rows_of(entries.read().select("trip_id")) == [("ahead",), ("trip",)]
+    assert rows_of(occupancy.read()) == [(1, at(-HOUR), 2, 1, 1), (1, at(HOUR), 1, 1, 1)]
+    assert rows_of(rates.read().drop("window_start")) == [(1, 1, 1.0)] * 4 + [(4, 4, 1.0)] * 4
+
+
+def test_zone_alerts_and_driver_positions_resume_after_a_restart(spark, topics):
+    def restart():
+        app = topics.app(danger_zones=lambda: zones_table(spark, [square(1, 9, 19, 2), square(2, 9.5, 19.5, 1)]))
+        outputs = add_zone_alerts(app), add_driver_positions(app)
+        app.catch_up()
+        return outputs
+
+    topics.send(Feed.GEO, (60, point(60)), (60, point(0, lat=9, driver_id="on-the-edge")))
+    restart()
+    late, tie, wrong_clock = point(30, lat=10.75), point(60, lat=50, trip_id=None), point(DAY, lat=51)
+    topics.send(Feed.GEO, (70, tie), (80, late), (80, wrong_clock), (90, point(90, 0, 0)))
+    alerts, positions = restart()
+    published = decode_alerts(alerts.read(), ZONE_ALERT_EVENT).select("source_event_id", "zone_id", "reason")
+    assert rows_of(published) == [("point-30", 1, "flooding"), ("point-60", 1, "flooding"), ("point-60", 2, "flooding")]
+    latest = positions.read().select("driver_id", "seen_at", "trip_id", "lat")
+    assert rows_of(latest) == [("driver", at(60), None, 50), ("on-the-edge", at(0), "trip", 9)]
+
+
+def test_a_session_of_a_week_reads_its_own_points_and_the_rest_is_released(spark, tmp_path):
+    schema = "driver_id string, event_time timestamp, event_id string, trip_id string"
+    activity = DriverActivity(Folder(spark, str(tmp_path)), schema)
+
+    def close(batch_id: int, *sessions: tuple):
+        closing = table(spark, "driver_id string, session_start timestamp, session_end timestamp", sessions)
+        return closing, activity.close(closing, batch_id)
+
+    for day in range(0, 8, 2):
+        shifts = [(f"driver-{n}", at(day * DAY), at(day * DAY)) for n in range(1000)]
+        tireless = [("tireless", at(day * DAY + 20 * MINUTE * n), f"{day}-{n}", "trip") for n in range(144)]
+        activity.recent.write_batch(table(spark, schema, tireless + [shift[:2] for shift in shifts]), day)
+        assert close(day, *shifts)[1].count() == 1001
+    assert activity.recent.read().count() <= 2 * 1144
+
+    week, members = close(8, ("tireless", at(0), tireless[-1][1]))
+    assert members.count() <= 4 * 144 + 1000
+    assert rows_of(count_session_members(week, members).select("points", "trips")) == [(4 * 144, 1)]
+    close(9, ("driver-0", at(12 * DAY), at(12 * DAY)))
+    assert activity.read().isEmpty() and activity.recent.read().isEmpty()
+
+
+def test_a_ride_is_off_course_once_whichever_stream_runs_ahead(topics):
+    def start(time: float, trip: str) -> tuple:
+        return time, step(time, "STARTED", trip, destination={"lat": 10, "lon": 20})
+
+    def drive(trip: str, time: float, *degrees_off: float) -> list[tuple]:
+        return [(time, point(time + n, 10 + off, trip_id=trip)) for n, off in enumerate(degrees_off)]
+
+    def restart(has_ended: bool):
+        app = topics.app()
+        alerts = add_course_alerts(app)
+        if has_ended:
+            app.end_input()
+        app.catch_up()
+        return rows_of(decode_course_alerts(alerts.read()).drop("lat", "lon"))
+
+    straying = (0.002, 0.001, 0.02, 0.03)
+    early = drive("early", 0.5, *straying) + drive("spike", 0, 0.02, 0.0, 0.02, 0.02, 0.05, 0.02)
+    topics.send(Feed.GEO, *early, *drive("ended", 0, *straying), *drive("long", 0, *straying[:3]), (DAY, point(DAY)))
+    assert restart(has_ended=False) == []
+    starts = [start(0, trip) for trip in ("early", "spike", "ended", "long")]
+    topics.send(Feed.LIFECYCLE, *starts, (HOUR, step(3, "CANCELLED", "ended")), (DAY, step(DAY, "REQUESTED")))
+    topics.send(Feed.GEO, (DAY, point(DAY)))
+    distances = pytest.approx(3335.85, abs=0.01), pytest.approx(222.39, abs=0.01)
+    assert restart(has_ended=False) == [("early", at(3.5), *distances)]
+
+    topics.send(Feed.LIFECYCLE, start(2 * DAY, "early"), start(2 * DAY, "ended"))
+    again = drive("early", 2 * DAY, *straying) + drive("ended", 2 * DAY, *straying)
+    topics.send(Feed.GEO, *again, *drive("long", 2 * DAY, 0.03))
+    assert restart(has_ended=True) == [("early", at(3.5), *distances), ("long", at(2 * DAY), *distances)]

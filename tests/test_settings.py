@@ -43,7 +43,13 @@ def test_numbers_flags_and_options_are_parsed():
 
 @pytest.mark.parametrize(
     ("variable", "value"),
-    [("RISK_THRESHOLD", "high"), ("RISK_THRESHOLD", "nan"), ("EXACTLY_ONCE", "2"), ("JDBC_OPTIONS", "[]")],
+    [
+        ("RISK_THRESHOLD", "high"),
+        ("RISK_THRESHOLD", "nan"),
+        ("EXACTLY_ONCE", "2"),
+        ("JDBC_OPTIONS", "[]"),
+        ("PARTITION_LAG_MINUTES", "-1"),
+    ],
 )
 def test_a_bad_value_is_reported_with_its_variable(variable, value):
     with pytest.raises(ValueError, match=variable):
