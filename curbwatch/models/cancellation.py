@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.models.requests import describe_requests, requested_trips
-from curbwatch.models.training import DEFAULT_TRAIN_UNTIL, band, fit_probability, train_and_score, traits
+from curbwatch.models.training import DEFAULT_TRAIN_UNTIL, Recipe, band, fit_probability, train_and_score, traits
 from curbwatch.sources.tables import read_table
 
 # The last local hour of the night, the morning rush, the day and the evening rush. Cancellations are too few
 # for a weight per hour.
 _DAY_PARTS = (6, 9, 16, 19)
+_RECIPE = Recipe(fit_probability, ["log_km"], untrained=0.5, categories={"kind": 50})
 
 
 def cancellation_examples(lifecycle: DataFrame, train_until: datetime) -> DataFrame:
@@ -23,7 +24,8 @@ def cancellation_examples(lifecycle: DataFrame, train_until: datetime) -> DataFr
         "requested_at",
         F.isnull("completed_at").alias("cancelled"),
         "is_training",
-        traits("kind", "day_part", "weekend").alias("traits"),
+        traits("day_part", "weekend").alias("traits"),
+        "kind",
         "log_km",
         F.isnull("completed_at").cast("double").alias("label"),
     )
@@ -34,7 +36,7 @@ def predict_cancellations(
 ) -> DataFrame:
     """Learn from the trips requested before `train_until`, and give each later one its `cancel_probability`."""
     examples = cancellation_examples(lifecycle, train_until)
-    scored = train_and_score(examples, ["log_km"], fit_probability, model_path, untrained=0.5)
+    scored = train_and_score(examples, _RECIPE, model_path)
     return scored.selectExpr("trip_id", "requested_at", "cancelled", "prediction AS cancel_probability")
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.functions.times import seconds_between
-from curbwatch.models.requests import DISTANCE_INPUTS, describe_requests, requested_trips
-from curbwatch.models.training import DEFAULT_TRAIN_UNTIL, fit_robust_regression, train_and_score, traits
+from curbwatch.models.requests import DISTANCE_INPUTS, describe_requests, requested_trips, route_weight
+from curbwatch.models.training import DEFAULT_TRAIN_UNTIL, Recipe, fit_robust_regression, train_and_score, traits
 from curbwatch.sources.tables import read_table
 
 _LONGEST_RIDE_S = 3 * 3600
 _TYPICAL_RIDE_S = 600
+_RECIPE = Recipe(fit_robust_regression, DISTANCE_INPUTS, math.log(_TYPICAL_RIDE_S), categories={"kind": 20, "city": 10})
 
 
 def duration_examples(lifecycle: DataFrame, train_until: datetime) -> DataFrame:
@@ -27,7 +28,9 @@ def duration_examples(lifecycle: DataFrame, train_until: datetime) -> DataFrame:
         "requested_at",
         "ride_s",
         "is_training",
-        traits("kind", "city", "hour", "weekend", "has_route").alias("traits"),
+        traits("hour", "weekend", "has_route").alias("traits"),
+        *_RECIPE.categories,
+        route_weight(),
         *DISTANCE_INPUTS,
         F.log("ride_s").alias("label"),
     )
@@ -38,8 +41,10 @@ def predict_durations(
 ) -> DataFrame:
     """Learn from the rides requested before `train_until`, and give each later one its `predicted_s`."""
     examples = duration_examples(lifecycle, train_until)
-    scored = train_and_score(examples, DISTANCE_INPUTS, fit_robust_regression, model_path, math.log(_TYPICAL_RIDE_S))
-    return scored.select("trip_id", "requested_at", "ride_s", F.exp("prediction").alias("predicted_s"))
+    scored = train_and_score(examples, _RECIPE, model_path)
+    # The examples are rides of up to three hours by definition, so a longer prediction could only be further off.
+    predicted_s = F.least(F.exp("prediction"), F.lit(float(_LONGEST_RIDE_S)))
+    return scored.select("trip_id", "requested_at", "ride_s", predicted_s.alias("predicted_s"))
 
 
 def trip_duration_model(

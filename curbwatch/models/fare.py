@@ -7,14 +7,24 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions.geo import valid_position
 from curbwatch.functions.values import finite
-from curbwatch.models.requests import DISTANCE_INPUTS, describe_requests
-from curbwatch.models.training import DEFAULT_TRAIN_UNTIL, fit_robust_regression, score, train, train_and_score, traits
+from curbwatch.models.requests import DISTANCE_INPUTS, describe_requests, route_weight
+from curbwatch.models.training import (
+    DEFAULT_TRAIN_UNTIL,
+    Recipe,
+    fit_robust_regression,
+    score,
+    train,
+    train_and_score,
+    traits,
+)
 from curbwatch.operators.trips import trip_events
 from curbwatch.sources.tables import read_table
 from curbwatch.storage import materialize
 
 QUOTE = ("trip_id", "requested_at", "currency", "estimated_price")
 
+_RECIPE = Recipe(fit_robust_regression, DISTANCE_INPUTS, untrained=0, categories={"kind": 3, "currency": 0, "city": 10})
+
 
 def fare_examples(lifecycle: DataFrame, train_until: datetime) -> DataFrame:
     """One example per distinct quote with a valid route and a positive price.
@@ -24,8 +34,9 @@ def fare_examples(lifecycle: DataFrame, train_until: datetime) -> DataFrame:
     return (
         _describe_quotes(lifecycle, train_until)
         .groupBy(*QUOTE, "is_training")
-        .agg(F.min(F.struct("traits", *DISTANCE_INPUTS)).alias("inputs"))
+        .agg(F.min(F.struct("traits", "kind", "city", *DISTANCE_INPUTS)).alias("inputs"))
         .select(*QUOTE, "is_training", "inputs.*", F.log("estimated_price").alias("label"))
+        .select("*", route_weight())
     )
 
 
@@ -35,9 +46,7 @@ def _describe_quotes(lifecycle: DataFrame, train_until: datetime = DEFAULT_TRAIN
         .where(valid_position("origin_") & valid_position("destination_"))
         .where(finite("estimated_price") > 0)
     )
-    return describe_requests(trip_events(quotes), train_until).withColumn(
-        "traits", traits("currency", "kind", "city", "hour", "weekend", "has_route")
-    )
+    return describe_requests(trip_events(quotes), train_until).withColumn("traits", traits("hour", "weekend"))
 
 
 def train_fare_model(
@@ -45,7 +54,7 @@ def train_fare_model(
 ) -> str:
     """Learn from the quotes before `train_until`, and return where the model is saved."""
     examples = materialize(fare_examples(lifecycle, train_until).where("is_training"), "examples")
-    return train(examples, DISTANCE_INPUTS, fit_robust_regression, model_path, untrained=0.0)
+    return train(examples, _RECIPE, model_path)
 
 
 def with_predicted_price(lifecycle: DataFrame, model_path: str) -> DataFrame:
@@ -58,7 +67,7 @@ def predict_fares(
 ) -> DataFrame:
     """Learn from the quotes before `train_until`, and give each later one a `predicted_price` in its currency."""
     examples = fare_examples(lifecycle, train_until)
-    scored = train_and_score(examples, DISTANCE_INPUTS, fit_robust_regression, model_path, untrained=0.0)
+    scored = train_and_score(examples, _RECIPE, model_path)
     return scored.select(*QUOTE, F.exp("prediction").alias("predicted_price"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions.geo import distance_m, valid_position
 from curbwatch.functions.times import seconds_between
 from curbwatch.functions.values import finite
-from curbwatch.models.training import DEFAULT_TRAIN_UNTIL, band, fit_probability, train_and_score, traits
+from curbwatch.models.training import DEFAULT_TRAIN_UNTIL, Recipe, band, fit_probability, train_and_score, traits
 from curbwatch.operators.asof import asof_join
 from curbwatch.operators.decoding import with_event_time
 from curbwatch.operators.payments import latest_verdicts
@@ -103,7 +103,7 @@ def score_payments(
 ) -> DataFrame:
     """Learn from the reviewed payments before `train_until`, and give every later payment a `fraud_score`."""
     examples = fraud_examples(payments, reviews, lifecycle, points, train_until)
-    scored = train_and_score(examples, ["log_km"], fit_probability, model_path, untrained=0.5)
+    scored = train_and_score(examples, Recipe(fit_probability, ["log_km"], untrained=0.5), model_path)
     return scored.selectExpr("payment_id", "paid_at", "is_fraud", "prediction AS fraud_score")
 
 

@@ -13,7 +13,7 @@ from curbwatch.operators.trips import first_time_of, trip_events
 DISTANCE_INPUTS = ("log_km", "log_km_with_overhead")
 
 _TYPICAL_KM = 3
-_LONGEST_KM = 200
+_HALF_WEIGHT_KM = 50
 _REQUEST = (
     "event_time",
     "ride_type",
@@ -43,10 +43,10 @@ def requested_trips(lifecycle: DataFrame) -> DataFrame:
 def describe_requests(requests: DataFrame, train_until: datetime) -> DataFrame:
     """Add `requested_at`, `is_training`, the distance inputs, and `has_route`, `kind`, `city`, `hour`, `weekend`.
 
-    A route that is missing or implausibly long gets a typical length, so the inputs are always finite.
+    A route that is missing gets a typical length, so the inputs are always finite.
     """
     km = distance_m("origin_", "destination_") / 1000
-    has_route = (valid_position("origin_") & valid_position("destination_") & (km <= _LONGEST_KM)).eqNullSafe(True)
+    has_route = (valid_position("origin_") & valid_position("destination_")).eqNullSafe(True)
     local_hour = solar_hour_number("event_time", F.when(valid_position("origin_"), F.col("origin_lon")))
     usable_km = F.when(has_route, km).otherwise(_TYPICAL_KM)
     return requests.withColumns(
@@ -64,5 +64,10 @@ def describe_requests(requests: DataFrame, train_until: datetime) -> DataFrame:
     )
 
 
+def route_weight() -> Column:
+    """An example's `weight` in training. A very long route is often a wrong position, and would bend the curve most."""
+    return (1 / (1 + (F.exp("log_km") / _HALF_WEIGHT_KM) ** 2)).alias("weight")
+
+
 def _normalized(text: str) -> Column:
     return F.upper(F.trim(text))

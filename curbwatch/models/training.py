@@ -1,11 +1,20 @@
-"""Fitting, saving and applying the linear models that the supervised jobs share.
+"""Fitting, saving and applying the additive models that the supervised jobs share.
 
-An example has the columns `traits`, an array of `name=value` texts, `is_training` and `label`, and any numeric
-inputs. Each common trait gets a weight. Rare and unseen ones count for nothing, so every row can be scored.
+An example has the columns `is_training` and `label`, and three kinds of inputs:
+
+- numbers;
+- `traits`, an array of `name=value` texts from a small fixed set, such as the hours of the day;
+- categories: text columns with any number of values, such as the city.
+
+Numbers and traits get the weights of a linear model. Each value of a category gets an offset, which is learned by a
+grouped aggregate, saved as a table beside the weights and joined when scoring. So there is no limit to the number of
+values. One with few examples is shrunk towards 0, and an unseen one is 0, so every row can be scored.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -14,17 +23,29 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbwatch.storage import materialize, scratch_path
+from curbwatch.storage import Folder, materialize, scratch_path, write_table
 
 _LOG = logging.getLogger(__name__)
 
 # By default models learn from what happened before this instant, and score what happened from then on.
 DEFAULT_TRAIN_UNTIL = datetime(2025, 3, 1, tzinfo=UTC)
 
-# Bounds the model, and with it the normal equations that each pass over the data adds up.
-_MAX_TRAITS = 1000
-_MIN_EXAMPLES_PER_TRAIT = 3
 _USUAL_LOG_ERROR = 0.25
+_MAX_PASSES = 25
+_WEIGHTS, _OFFSETS = "weights", "offsets"
+_OFFSET_SCHEMA = "_value string, _shift double"
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """How one kind of model is made."""
+
+    fit: Callable[[DataFrame, Mapping[str, float], str], Transformer]
+    numbers: Sequence[str]
+    untrained: float
+    """What is predicted if there is nothing to learn from."""
+    categories: Mapping[str, float] = field(default_factory=dict)
+    """For each, the number of examples at which a value gets half of its offset; 0 if it sets the label's scale."""
 
 
 def traits(*columns: str) -> Column:
@@ -37,58 +58,88 @@ def band(value: str, *limits: float) -> Column:
     return F.expr(" + ".join(f"int({value} > {limit})" for limit in limits))
 
 
-def fit_robust_regression(examples: DataFrame) -> Transformer:
-    """Least squares on a logarithmic label, fitted a second time with the gross outliers weighted down."""
-    estimator = GeneralizedLinearRegression(family="gaussian", regParam=1e-3)
-    error = (F.col("label") - F.col("prediction")) / _USUAL_LOG_ERROR
-    weighted = estimator.fit(examples).transform(examples).withColumn("weight", 1 / (1 + error * error))
-    return estimator.setWeightCol("weight").fit(weighted.drop("prediction"))
+def fit_robust_regression(examples: DataFrame, categories: Mapping[str, float], offsets_path: str) -> Transformer:
+    """Least squares on a logarithmic label with a `weight`, fitted a second time with gross outliers weighted down.
 
+    Offsets are medians. Those that set the scale are estimated before the first fit, and all of them between the two.
+    """
+    estimator = GeneralizedLinearRegression(family="gaussian", regParam=1e-3, weightCol="weight", offsetCol="offset")
+    tables: dict[str, DataFrame] = {}
 
-def fit_probability(examples: DataFrame) -> Transformer:
-    """Logistic regression by reweighted least squares, which needs only a few passes over the data."""
-    return GeneralizedLinearRegression(family="binomial", regParam=0.1, maxIter=8, tol=1e-2).fit(examples)
+    def refit(name: str, rows: DataFrame, path: str | None = None) -> None:
+        others = _with_offsets(rows, {other: table for other, table in tables.items() if other != name})
+        shift = F.expr(f"percentile_approx(label - curve - offset, 0.5) * count(*) / (count(*) + {categories[name]})")
+        tables[name] = _offset_table(others, name, shift, path)
+
+    for name in [name for name, half_trust in categories.items() if not half_trust]:
+        refit(name, examples.withColumn("curve", examples.agg(F.percentile_approx("label", 0.5)).scalar()))
+    rough = _with_offsets(examples, tables)
+    curved = estimator.fit(rough).transform(rough).selectExpr(*examples.columns, "prediction - offset AS curve")
+    for name in categories:
+        refit(name, curved, f"{offsets_path}/{name}")
+    weight = F.expr(f"weight / (1 + pow((label - curve - offset) / {_USUAL_LOG_ERROR}, 2))")
+    return estimator.fit(_with_offsets(curved, tables).withColumn("weight", weight))
 
 
-def train(
-    examples: DataFrame,
-    numbers: Sequence[str],
-    fit: Callable[[DataFrame], Transformer],
-    model_path: str | None,
-    untrained: float,
-) -> str:
+def fit_probability(examples: DataFrame, categories: Mapping[str, float], offsets_path: str) -> Transformer:
+    """Logistic regression by reweighted least squares, which needs only a few passes over the data."""
+    tables = {}
+    for name, half_trust in categories.items():
+        usual = examples.agg((F.sum("label") + 0.5) / (F.count("*") + 1)).first()[0]
+        share = (F.sum("label") + half_trust * usual) / (F.count("*") + half_trust)
+        shift = F.log(share / (1 - share)) - math.log(usual / (1 - usual))
+        tables[name] = _offset_table(examples, name, shift, f"{offsets_path}/{name}")
+    estimator = GeneralizedLinearRegression(
+        family="binomial", regParam=0.1, maxIter=_MAX_PASSES, tol=1e-2, offsetCol="offset"
+    )
+    model = estimator.fit(_with_offsets(examples, tables))
+    if model.summary.numIterations >= _MAX_PASSES:
+        _LOG.warning("The logistic regression has not converged after %d passes", _MAX_PASSES)
+    return model
+
+
+def _offset_table(examples: DataFrame, category: str, shift: Column, path: str | None) -> DataFrame:
+    return write_table(examples.groupBy(F.col(category).alias("_value")).agg(shift.alias("_shift")), path)
+
+
+def _with_offsets(examples: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `offset`, the sum over these categories. Spark broadcasts a stored table only if it is small."""
+    examples = examples.withColumn("offset", F.lit(0.0))
+    for name, table in tables.items():
+        joined = examples.join(table, F.col(name).eqNullSafe(F.col("_value")), "left")
+        examples = joined.withColumn("offset", F.expr("offset + coalesce(_shift, 0)")).drop(*table.columns)
+    return examples
+
+
+def train(examples: DataFrame, recipe: Recipe, model_path: str | None) -> str:
     """Fit on the labelled training examples, which are read several times, and return where the model is saved.
 
-    `model_path` must not exist yet. If there is nothing to learn from, the model always predicts `untrained`.
+    `model_path` must not hold a model yet.
     """
     training = examples.where("is_training AND label IS NOT NULL")
+    model_path = model_path or scratch_path(examples.sparkSession, "model")
     if training.isEmpty():
-        _LOG.warning("There are no training examples, so the model will always predict %s", untrained)
-        stages = [SQLTransformer(statement=f"SELECT *, double({untrained!r}) AS prediction FROM __THIS__")]
+        _LOG.warning("There are no training examples, so the model will always predict %s", recipe.untrained)
+        stages = [SQLTransformer(statement=f"SELECT *, double({recipe.untrained!r}) AS prediction FROM __THIS__")]
     else:
-        vocabulary = CountVectorizer(
-            inputCol="traits", outputCol="trait_vector", vocabSize=_MAX_TRAITS, minDF=_MIN_EXAMPLES_PER_TRAIT
-        )
-        assembler = VectorAssembler(inputCols=["trait_vector", *numbers], outputCol="features")
+        vocabulary = CountVectorizer(inputCol="traits", outputCol="trait_vector")
+        assembler = VectorAssembler(inputCols=["trait_vector", *recipe.numbers], outputCol="features")
         encoding = Pipeline(stages=[vocabulary, assembler]).fit(training)
-        stages = [*encoding.stages, fit(encoding.transform(training))]
-    model_path = model_path or scratch_path(examples.sparkSession, "model")
-    PipelineModel(stages).save(model_path)
+        linear = recipe.fit(encoding.transform(training), recipe.categories, f"{model_path}/{_OFFSETS}")
+        stages = [*encoding.stages, linear]
+    PipelineModel(stages).save(f"{model_path}/{_WEIGHTS}")
     return model_path
 
 
-def train_and_score(
-    examples: DataFrame,
-    numbers: Sequence[str],
-    fit: Callable[[DataFrame], Transformer],
-    model_path: str | None,
-    untrained: float,
-) -> DataFrame:
+def train_and_score(examples: DataFrame, recipe: Recipe, model_path: str | None) -> DataFrame:
     """`train` a model, and add the `prediction` of its saved copy to all examples that it has not seen."""
     examples = materialize(examples, "examples")
-    return score(examples.where("NOT is_training"), train(examples, numbers, fit, model_path, untrained))
+    return score(examples.where("NOT is_training"), train(examples, recipe, model_path))
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:
-    """Add the `prediction` of a saved model."""
-    return PipelineModel.load(model_path).transform(examples).drop("trait_vector", "features")
+    """Add the `prediction` of a saved model to a table or a stream."""
+    spark, offsets = examples.sparkSession, f"{model_path}/{_OFFSETS}"
+    names = Folder(spark, offsets).children()
+    shifted = _with_offsets(examples, {n: spark.read.schema(_OFFSET_SCHEMA).parquet(f"{offsets}/{n}") for n in names})
+    return PipelineModel.load(f"{model_path}/{_WEIGHTS}").transform(shifted).drop("trait_vector", "features", "offset")

@@ -18,7 +18,6 @@ _CENTRE = (
 _AXES = ["x", "y", "z"]
 _CELLS_PER_DEVIATION = 16
 _RESTARTS = 4
-_MAX_PASSES = 50
 
 
 def cluster_pickups(lifecycle: DataFrame, spots: int = 8, centres_path: str | None = None) -> DataFrame:
@@ -86,12 +85,12 @@ def weighted_kmeans(points: np.ndarray, weights: np.ndarray, count: int) -> tupl
         while len(centres) < count and appeal.any():
             centres = np.vstack([centres, random.choice(points, p=appeal / appeal.sum())])
             appeal = weights * squared_gaps(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
+        # Every pass lowers the cost, and there are finitely many ways to share out the points, so this ends.
+        cost = np.inf
+        while (lower := weights @ squared_gaps(centres).min(axis=1)) < cost:
             nearest = squared_gaps(centres).argmin(axis=1)
             members = (nearest == np.unique(nearest)[:, None]) * weights
-            before, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-            if np.array_equal(before, centres):
-                break
+            cost, centres = lower, members @ points / members.sum(axis=1, keepdims=True)
         return centres, members.sum(axis=1)
 
     return min((one_run() for _ in range(_RESTARTS)), key=lambda run: weights @ squared_gaps(run[0]).min(axis=1))

@@ -1,12 +1,14 @@
 """Accuracy on held-out days of the sample data, and behaviour on odd rows."""
 
 import math
+import random
 from datetime import UTC, date
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from curbwatch.models import training
 from curbwatch.models.cancellation import predict_cancellations, trip_cancellation_model
 from curbwatch.models.demand import city_demand_forecast, forecast_demand
 from curbwatch.models.duration import trip_duration_model
@@ -81,11 +83,30 @@ def test_fraud_is_ranked_and_unreviewed_payments_are_scored_too(spark, large_dat
     assert payments.fraud_score.between(0, 1).all()
 
 
-def test_the_saved_fare_model_ignores_outliers_and_later_prices(spark, tmp_path):
-    def quote(time, km, price, **fields):
-        route = {"origin_lat": 1.0, "origin_lon": 1.0, "destination_lat": 1 + km / 111.2, "destination_lon": 1.0}
-        return step(time, "REQUESTED", f"trip-{time}", estimated_price=price, **{"currency": "AAA", **route, **fields})
+def quote(time, km, price, **fields):
+    route = {"origin_lat": 1.0, "origin_lon": 1.0, "destination_lat": 1 + km / 111.2, "destination_lon": 1.0}
+    return step(time, "REQUESTED", f"trip-{time}", estimated_price=price, **{"currency": "AAA", **route, **fields})
+
+
+def test_many_cities_crowd_out_no_currency_and_long_rides_keep_their_length(spark):
+    past = [quote(n / 2, km := 1 + n % 23, 2.0 * (3 + km), origin_city=f"city-{n % 1100}") for n in range(5500)]
+    past += [quote(0.1 + km, km, 2000.0 * (3 + km), currency="BBB") for km in (1, 20)]
+    past += [quote(0.2, 12, 15.0, currency="CCC"), quote(0.3, 9000, 12.0)]
+    later = [quote(DAY + n, 5, 1.0, currency=currency) for n, currency in enumerate(["AAA", "BBB", "CCC"])]
+    later += [quote(DAY + km, km, 1.0) for km in (199, 201)]
+    predicted = predict_fares(lifecycle_table(spark, past + later), TOMORROW).select("trip_id", "predicted_price")
+    assert [price for _, price in rows_of(predicted)] == pytest.approx([16, 16_000, 8, 404, 408], rel=0.15)
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(training, "_MAX_PASSES", 1)
+    endings = ["COMPLETED", "CANCELLED", "COMPLETED"]
+    steps = [step(n, status, f"trip-{n}") for n, ending in enumerate(endings) for status in ("REQUESTED", ending)]
+    predict_cancellations(lifecycle_table(spark, steps), TOMORROW)
+    assert "not converged" in caplog.text
 
+
+def test_the_saved_fare_model_ignores_outliers_and_later_prices(spark, tmp_path):
     past = [quote(n, 1 + n % 9, 10.0 * (4 + n % 9) * (100 if n < 3 else 1)) for n in range(90)]
     later = [quote(DAY, 5, 9999.0), quote(DAY + 1, 5, 0.01, currency="NEW", origin_city="Unseen")]
     lifecycle, path = lifecycle_table(spark, past + later), str(tmp_path / "model")
@@ -101,11 +122,11 @@ def test_live_quotes_are_checked_against_the_saved_model(spark, topics):
     past = [step(n, "REQUESTED", destination_lat=1 + n / 100, estimated_price=10.0 * n, **route) for n in range(1, 20)]
     model_path = train_fare_model(lifecycle_table(spark, past), TOMORROW)
 
-    def quote(trip, length, price):
+    def live(trip, length, price):
         places = {"origin": {"lat": 1, "lon": 1}, "destination": {"lat": 1 + length / 100, "lon": 1}}
         return DAY, step(DAY, "REQUESTED", trip, estimated_price=price, currency="AAA", **places)
 
-    quotes = [quote("long", 18, 180), quote("dear", 2, 180), quote("cheap", 18, 20), quote("unpriced", 2, "NaN")]
+    quotes = [live("long", 18, 180), live("dear", 2, 180), live("cheap", 18, 20), live("unpriced", 2, "NaN")]
     topics.send(Feed.LIFECYCLE, *quotes, (DAY, None))
     odd = fare_outlier_stream(spark, topics.data_dir, model_path)
     assert rows_of(odd.select("trip_id")) == [("cheap",), ("dear",)]
@@ -158,3 +179,17 @@ def test_the_forecast_covers_every_hour_of_every_known_city(spark, large_data):
     hours = scored_rows(city_demand_forecast(spark, large_data), statement, large_data)
     assert hours.forecast.between(0, math.inf, inclusive="left").all()
     assert hours.forecast.sum() == pytest.approx(hours.actual.sum(), rel=0.15)
+
+
+def test_with_thousands_of_requests_the_forecast_beats_each_citys_mean(spark):
+    draw, steps = random.Random(0), []
+    for day, city in ((day, city) for day in range(7) for city in range(8)):
+        peaks, lon = (13, 21) if day >= 5 else (8, 18), 15.0 * city + 1
+        place = {"origin_country": "Land", "origin_city": f"city-{city}", "origin_lat": 5.0, "origin_lon": lon}
+        for n in range(60 * (1 + city)):
+            local_hour = draw.gauss(draw.choice(peaks), 2) if draw.random() < 0.75 else draw.uniform(0, 24)
+            steps.append(step(day * DAY + int((local_hour - city) % 24 * HOUR), "REQUESTED", f"trip-{n}", **place))
+    hours = forecast_demand(lifecycle_table(spark, steps), date(2025, 3, 9)).toArrow().to_pandas()
+    city_mean = hours.groupby("origin_city").actual.transform("mean")
+    assert hours.actual.sum() >= 2000
+    assert (hours.forecast - hours.actual).abs().mean() <= 0.8 * (city_mean - hours.actual).abs().mean()
