@@ -8,7 +8,16 @@ from curbwatch.models.requests import requested_trips
 from curbwatch.models.training import band
 from curbwatch.operators.ordered import following
 from curbwatch.operators.skew import join_group_facts
-from curbwatch.operators.tracks import MAX_REPORT_GAP_S, MAX_SPEED_MPS, POINT, is_still, loses_signal, tracks, with_leg
+from curbwatch.operators.tracks import (
+    MAX_REPORT_GAP_S,
+    MAX_SPEED_MPS,
+    POINT,
+    is_still,
+    loses_signal,
+    tracks,
+    with_leg,
+    without_wrong_clocks,
+)
 from curbwatch.sources.tables import read_table
 from curbwatch.storage import materialize, write_table
 
@@ -56,7 +65,7 @@ def score_routes(points: DataFrame, lifecycle: DataFrame, norms_path: str | None
 
 def describe_driving(points: DataFrame, lifecycle: DataFrame) -> DataFrame:
     """The measures of each trip's ride, and its peer group. The drive to the pickup is no part of the ride."""
-    track = tracks(points.where("NOT status <=> 'PICKUP'")).scan(after=following(*POINT)).rows
+    track = tracks(without_wrong_clocks(points.where("NOT status <=> 'PICKUP'"))).scan(after=following(*POINT)).rows
     legs = with_leg(track, "", "after.").withColumns(
         {"is_still": is_still("", "after."), "is_driven": F.expr(f"leg_m <= {MAX_SPEED_MPS} * leg_s")}
     )

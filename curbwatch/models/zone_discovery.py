@@ -1,5 +1,7 @@
 """Proposing new danger zones where trouble concentrates outside the known ones."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,20 +23,22 @@ def propose_zones(
     reviews: DataFrame,
     zones: DataFrame,
     min_trips: int = 3,
-    min_evidence: float = 3.0,
+    max_by_chance: float = 0.1,
 ) -> DataFrame:
     """Outlines, as a `ring` like those of the zone table, around cells with more incidents than traffic explains.
 
     An incident is a loss of signal, a long stop or a confirmed fraud outside all known zones. Every block of two by
     two cells is tested, so trouble on the border of cells is found too. A trip counts once per block, so one broken
-    device proposes nothing. `evidence` is that of a proposal's strongest block, against the overall rate per passing
-    trip. `by_chance` is about how many findings this strong mere luck could give; only under 1 is that unlikely.
+    device proposes nothing. `evidence` is that of a proposal's strongest block, against the rate per passing trip
+    outside the known zones. `by_chance` is about how many findings this strong mere luck could give on the whole map.
+    It must not exceed `max_by_chance`, so where trouble is spread evenly nothing is proposed, however large the map.
     """
-    incidents = materialize(find_incidents(points, payments, reviews), "incidents")
-    unexplained = incidents.subtract(ZoneIndex(zones).containing(incidents).select(*incidents.columns))
+    known = ZoneIndex(zones)
+    unexplained = materialize(known.outside(find_incidents(points, payments, reviews)), "incidents")
     cell = grid_cell(_CELLS_PER_DEGREE)
-    cells = materialize(count_troubled_trips(with_traffic(unexplained, points), *cell), "incident-cells")
+    cells = materialize(count_troubled_trips(with_traffic(unexplained, known.outside(points)), *cell), "incident-cells")
     overall_rate, tested = cells.agg(F.try_divide(F.sum("incidents"), F.sum("trips")), F.count("*")).first()
+    min_evidence = math.log(max(tested, 1) / max_by_chance)
 
     troubled_blocks = (
         _in_blocks(unexplained.select(*cell, "trip_id"))

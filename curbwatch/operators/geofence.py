@@ -46,6 +46,14 @@ class ZoneIndex:
         candidates = self._candidates(rows.where(valid_position(position)), position)
         return candidates.where(_is_inside(position)).select(*rows.columns, "zone_id", "hazard")
 
+    def outside(self, rows: DataFrame, position: str = "") -> DataFrame:
+        """The rows with a valid position that lies strictly inside no zone."""
+        remaining = rows.where(valid_position(position))
+        for level in self._levels:
+            probes = _with_cell(remaining.withColumn("_level", F.lit(level)), position)
+            remaining = self._join(probes, "left_anti", _is_inside(position))
+        return remaining.select(*rows.columns)
+
     def around(self, rows: DataFrame, position: str = "") -> DataFrame:
         """Pair each position with at least the zones that contain it or lie within the margin.
 

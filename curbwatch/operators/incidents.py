@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions.geo import valid_position
 from curbwatch.operators.payments import latest_verdicts
-from curbwatch.operators.tracks import loses_signal, stops_of, tracks_with_neighbours
+from curbwatch.operators.tracks import loses_signal, stops_of, tracks_with_neighbours, without_wrong_clocks
 
 INCIDENT_KINDS = ("signal_losses", "long_stops", "frauds")
 
 
 def find_incidents(points: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """The `trip_id`, position and `kind` of every loss of signal, long stop and confirmed fraud."""
-    track = tracks_with_neighbours(points)
+    track = tracks_with_neighbours(without_wrong_clocks(points))
     charges = payments.where(valid_position()).select("payment_id", "trip_id", "lat", "lon").distinct()
     sources = (
         track.rows.where(loses_signal("", "after.")),

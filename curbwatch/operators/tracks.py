@@ -19,7 +19,8 @@ MIN_STOP_S = 120
 
 _GPS_SCATTER_M = 15
 _CREEPING_MPS = 1
-_LONGEST_SILENCE_S = 86_400
+# A message may come days late, but a device that is further than this from the broker's clock has a wrong one.
+_WRONG_CLOCK_S = 30 * 86_400
 
 
 def located_events(rows: DataFrame, owner: str) -> DataFrame:
@@ -73,9 +74,14 @@ def is_still(start: str, end: str) -> Column:
 
 
 def loses_signal(start: str, end: str) -> Column:
-    """Whether reports failed to come between two track points. A gap of over a day is a wrong clock instead."""
-    seconds = seconds_between(f"{start}event_time", f"{end}event_time")
-    return (seconds > MAX_REPORT_GAP_S) & (seconds <= _LONGEST_SILENCE_S)
+    """Whether reports failed to come between two track points, for however long."""
+    return seconds_between(f"{start}event_time", f"{end}event_time") > MAX_REPORT_GAP_S
+
+
+def without_wrong_clocks(points: DataFrame) -> DataFrame:
+    """The archived points whose time the broker's bears out. The others would seem to begin or end a silence."""
+    timed = with_event_time(points)
+    return timed.where(F.abs(seconds_between("event_time", "kafka_ts")) <= _WRONG_CLOCK_S).drop("event_time")
 
 
 def stops_of(track: OrderedGroups, min_duration_s: float = MIN_STOP_S) -> DataFrame:

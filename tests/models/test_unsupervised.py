@@ -103,3 +103,12 @@ def test_trouble_around_a_corner_of_the_grid_is_found(spark):
     nothing = payments_table(spark, []), table(spark, PAYMENT_REVIEW, []), zones_table(spark, [])
     proposals = propose_zones(points_table(spark, silent + calm), *nothing)
     assert rows_of(proposals.selectExpr("cells", "signal_losses", "by_chance < 0.01")) == [(4, 4, True)]
+
+
+def test_trouble_that_is_spread_evenly_proposes_nothing_even_beside_a_busy_known_zone(spark):
+    draw = random.Random(0)
+    stays = [(n, 10.002 + 0.004 * draw.randrange(300), 600 if draw.random() < 0.1 else 30) for n in range(6000)]
+    stays += [(n, 50.002, 30) for n in range(6000, 36_000)]
+    points = [point(time, lat, trip_id=f"trip-{n}") for n, lat, gap in stays for time in (0, gap)]
+    nothing = payments_table(spark, []), table(spark, PAYMENT_REVIEW, [])
+    assert propose_zones(points_table(spark, points), *nothing, zones_table(spark, [square(1, 50, 19, 2)])).isEmpty()
