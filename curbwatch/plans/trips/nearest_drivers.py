@@ -1,17 +1,17 @@
 """The drivers who were closest to the pickup when a ride was requested."""
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions.geo import cartesian_m, distance_m, valid_position
 from curbwatch.functions.times import SECOND_US
 from curbwatch.operators.ordered import following, order_groups
-from curbwatch.operators.skew import with_group_totals
+from curbwatch.operators.skew import hot_group_rows, join_group_facts, with_group_totals
 from curbwatch.operators.tracks import driver_positions
 from curbwatch.operators.trips import trip_events
-from curbwatch.session import parallelism
 from curbwatch.sources.tables import read_table
 from curbwatch.storage import materialize
 
@@ -20,31 +20,59 @@ _SLOT_BITS, _TICK_BITS = 26, 20
 _BOX = ["slot", "box_x", "box_y", "box_z"]
 _SPOT = ["slot", "driver_lat", "driver_lon"]
 _MAX_POSITIONS_PER_SPOT = 64
-# A first search may compare this many pairs for each request or position that it reads.
-_MAX_PAIRS_PER_ROW = 8
-_WIDENING = 4
-# About the resolution of GPS coordinates.
-_NARROWEST_M = 0.2
+_AXES = ("x", "y", "z")
+_REQUEST = ["trip_id", "asked", "origin_lat", "origin_lon"]
+_POSITION = ["driver_id", "seen_at", "valid_until", "driver_lat", "driver_lon"]
+# A box with so few positions is never split, and one with more than the most always is.
+_FEW_POSITIONS, _MOST_POSITIONS = 4, 4096
+_PARTS_PER_SIDE = 4
+_ROUNDING_M = 0.001
+# The part of its slot for which a position is the driver's latest.
+_SINCE = f"greatest(unix_micros(seen_at), slot << {_SLOT_BITS})"
+_UNTIL = f"least(valid_until, ((slot + 1) << {_SLOT_BITS}) - 1)"
 
 
 def find_nearest_drivers(
     lifecycle: DataFrame, points: DataFrame, count: int = 3, radius_m: float = 3000, max_age_s: int = 300
 ) -> DataFrame:
-    """For each trip's first request, the `count` nearest drivers within the radius, by their latest position.
+    """For each trip's first request, the `count` nearest drivers within the radius, by their latest position."""
+    place = F.row_number().over(Window.partitionBy("trip_id").orderBy("distance_m", "driver_id"))
+    return (
+        reduce(DataFrame.union, candidate_pairs(lifecycle, points, count, radius_m, max_age_s))
+        .where("asked >= unix_micros(seen_at) AND asked <= valid_until")
+        .withColumn("distance_m", distance_m("origin_", "driver_"))
+        .where(F.col("distance_m") <= radius_m)
+        .select("trip_id", place.alias("place"), "driver_id", "seen_at", "distance_m")
+        .where(F.col("place") <= count)
+    )
 
-    Requests meet positions in boxes of space and time. Where traffic is dense the full radius would pair each
-    request with a whole city's drivers, so the search starts narrow and widens only for the requests that
-    still lack drivers. The result is the same as that of a full search.
+
+def candidate_pairs(
+    lifecycle: DataFrame, points: DataFrame, count: int = 3, radius_m: float = 3000, max_age_s: int = 300
+) -> Iterator[DataFrame]:
+    """Pairs of a request and a position, level by level, among which are all that a full search would choose.
+
+    Requests meet positions in boxes of space and time. A box in which they would form too many pairs is split, and
+    each request follows only the parts that can hold one of its nearest drivers. So a crowd is compared with the near
+    edge of another crowd and not with all of it, and it leaves the rest of the map as it is.
     """
-    requests = materialize(_requests(lifecycle), "requests")
+    side_m = 2.001 * radius_m
+    asking = _in_boxes(materialize(_requests(lifecycle), "requests"), "origin_", side_m, with_surroundings=True)
+    asking = asking.withColumn("reach_m", F.lit(float(radius_m)))
     positions = _without_outranked(materialize(_positions_by_slot(points, max_age_s), "driver-positions"), count)
-    settled = []
-    for narrow_m in _narrow_radii(requests, positions, radius_m):
-        found = materialize(_nearest_within(requests, positions, narrow_m, count), "nearest-drivers")
-        complete = found.where(F.col("place") == count).select("trip_id")
-        settled.append(found.join(complete, "trip_id", "left_semi"))
-        requests = requests.join(complete, "trip_id", "left_anti")
-    return reduce(DataFrame.union, settled, _nearest_within(requests, positions, radius_m, count))
+    while True:
+        positions = _in_boxes(positions.select("slot", *_POSITION), "driver_", side_m)
+        boxes = materialize(_census(asking, positions, side_m), "boxes")
+        calm = positions.join(boxes.where("NOT is_crowded"), _BOX).groupBy(*_BOX, "askers")
+        offers = calm.agg(F.collect_list(F.struct(*_POSITION)).alias("offers"))
+        yield join_group_facts(asking, offers, _BOX, "askers").select(*_REQUEST, F.inline("offers"))
+
+        if boxes.where("is_crowded").isEmpty():
+            return
+        side_m /= _PARTS_PER_SIDE
+        positions = materialize(join_group_facts(positions, boxes.where("is_crowded"), _BOX, "offered"), "crowds")
+        choices = join_group_facts(asking, _parts(positions, side_m, count), _BOX, "askers")
+        asking = materialize(_promising_parts(choices, count), "requests")
 
 
 def _requests(lifecycle: DataFrame) -> DataFrame:
@@ -65,7 +93,7 @@ def _positions_by_slot(points: DataFrame, max_age_s: int) -> DataFrame:
 
 
 def _without_outranked(positions: DataFrame, count: int) -> DataFrame:
-    """Thin out crowds on one exact spot, as when many devices report a default position. No radius could split them.
+    """Thin out crowds on one exact spot, as when many devices report a default position. No box could split them.
 
     All drivers there are equally far from any request, so the smallest ids win. A position can go if, in each of
     its ticks, `count` drivers with smaller ids stay on the spot throughout.
@@ -79,21 +107,18 @@ def _without_outranked(positions: DataFrame, count: int) -> DataFrame:
         return rows.withColumn("place", place).where(F.col("place") <= count)
 
     sized = materialize(with_group_totals(positions, _SPOT, crowd=F.count("*")), "driver-spots")
-    since = f"greatest(unix_micros(seen_at), slot << {_SLOT_BITS})"
-    until = f"least(valid_until, ((slot + 1) << {_SLOT_BITS}) - 1)"
     ticks = leading(sized.where(is_crowded), "seen_at", "valid_until").withColumn(
-        "tick", F.expr(f"explode(sequence({since} >> {_TICK_BITS}, {until} >> {_TICK_BITS}))")
+        "tick", F.expr(f"explode(sequence({_SINCE} >> {_TICK_BITS}, {_UNTIL} >> {_TICK_BITS}))")
     )
-    staying = ticks.where(f"{since} <= (tick << {_TICK_BITS}) AND {until} + 1 >= ((tick + 1) << {_TICK_BITS})")
+    staying = ticks.where(f"{_SINCE} <= (tick << {_TICK_BITS}) AND {_UNTIL} + 1 >= ((tick + 1) << {_TICK_BITS})")
     bars = leading(staying, "tick").where(F.col("place") == count).selectExpr(*_SPOT, "tick", "driver_id AS bar")
     contenders = ticks.join(bars, [*_SPOT, "tick"], "left").where("bar IS NULL OR driver_id <= bar")
     kept = contenders.select(*positions.columns).distinct().union(sized.where(~is_crowded).select(*positions.columns))
     return materialize(kept, "contending-positions")
 
 
-def _in_boxes(rows: DataFrame, position: str, radius_m: float, with_surroundings: bool) -> DataFrame:
-    """Add the cube of space that holds each position, or all of the up to eight that its radius reaches."""
-    side_m = 2.001 * radius_m
+def _in_boxes(rows: DataFrame, position: str, side_m: float, with_surroundings: bool = False) -> DataFrame:
+    """Add the cube of space that holds each position, or all of the up to eight within half a side of it."""
     for axis, metres in cartesian_m(position).items():
         sides = metres / side_m
         reached = F.explode(F.sequence(F.floor(sides - 0.5), F.floor(sides + 0.5)))
@@ -101,44 +126,62 @@ def _in_boxes(rows: DataFrame, position: str, radius_m: float, with_surroundings
     return rows
 
 
-def _narrow_radii(requests: DataFrame, positions: DataFrame, radius_m: float) -> list[float]:
-    """The radii to try before the full one, narrowest first; none if a full search is cheap.
-
-    The cost of each is measured, since it doesn't fall with the radius until that is smaller than a crowd.
-    """
-    radii = []
-    while radius_m > _NARROWEST_M and _pairs_per_row(requests, positions, radius_m) > _MAX_PAIRS_PER_ROW:
-        radius_m /= _WIDENING
-        radii.insert(0, radius_m)
-    return radii
+def _census(asking: DataFrame, positions: DataFrame, side_m: float) -> DataFrame:
+    """The boxes that have both `askers` and positions `offered`, and whether each `is_crowded` and can be split."""
+    pairs_per_task = hot_group_rows(asking.sparkSession)
+    is_large = f"offered > {_MOST_POSITIONS} OR offered > {_FEW_POSITIONS} AND askers * offered > {pairs_per_task}"
+    return (
+        positions.select(*_BOX, "driver_lat", "driver_lon")
+        .unionByName(asking.select(*_BOX), allowMissingColumns=True)
+        .groupBy(*_BOX)
+        .agg(
+            F.expr("count_if(driver_lat IS NULL) AS askers"),
+            F.expr("count(driver_lat) AS offered"),
+            F.expr("min(driver_lat) < max(driver_lat) OR min(driver_lon) < max(driver_lon) AS is_spread"),
+        )
+        .where("askers > 0 AND offered > 0")
+        .withColumn("is_crowded", F.expr(f"is_spread AND ({is_large})") & F.lit(side_m > _ROUNDING_M))
+        .drop("is_spread")
+    )
 
 
-def _pairs_per_row(requests: DataFrame, positions: DataFrame, radius_m: float) -> float:
-    """How many pairs a search of this radius would compare for each row that it reads, without forming any.
+def _parts(positions: DataFrame, side_m: float, count: int) -> DataFrame:
+    """Each box with its occupied `parts`: the extent of their positions, and the ticks in which they are `manned`.
 
-    A box is joined in one task, so the fullest box costs as much time as if every task had one like it.
+    Drivers are dealt into `count` teams. A bit of a team's number says that one of them stays throughout that tick.
     """
-    asking = _in_boxes(requests, "origin_", radius_m, with_surroundings=True).selectExpr(*_BOX, "true AS asks")
-    offering = _in_boxes(positions, "driver_", radius_m, with_surroundings=False).selectExpr(*_BOX, "false")
-    return (
-        asking.union(offering)
-        .groupBy(*_BOX)
-        .agg(F.expr("double(count_if(asks)) * count_if(NOT asks) AS pairs"), F.expr("count(*) AS n"))
-        .agg(F.expr(f"coalesce(greatest(sum(pairs), max(pairs) * {parallelism(requests.sparkSession)}) / sum(n), 0)"))
-        .first()[0]
+    ticks = 2 ** (_SLOT_BITS - _TICK_BITS)
+    first = f"int((({_SINCE} - 1) >> {_TICK_BITS}) + 1 - slot * {ticks})"
+    stop = f"int((({_UNTIL} + 1) >> {_TICK_BITS}) - slot * {ticks})"
+    stays = f"if({first} < {stop}, shiftleft(shiftrightunsigned(-1L, 64 - ({stop} - {first})), {first}), 0)"
+    manned = (F.expr(f"bit_or(if(pmod(hash(driver_id), {count}) = {team}, {stays}, 0))") for team in range(count))
+    metres = cartesian_m("driver_")
+    parts = positions.groupBy(*_BOX, "askers", *(F.floor(metres[a] / side_m).alias(f"part_{a}") for a in _AXES)).agg(
+        *(F.min(metres[axis]).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(metres[axis]).alias(f"high_{axis}") for axis in _AXES),
+        F.array(*manned).alias("manned"),
     )
+    part = F.struct(*parts.drop(*_BOX, "askers").columns)
+    return parts.groupBy(*_BOX, "askers").agg(F.collect_list(part).alias("parts"))
 
 
-def _nearest_within(requests: DataFrame, positions: DataFrame, radius_m: float, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("trip_id").orderBy("distance_m", "driver_id"))
+def _promising_parts(choices: DataFrame, count: int) -> DataFrame:
+    """Each request in the parts that come within its `reach_m`, which shrinks to what surely holds all the teams."""
+    metres = cartesian_m("origin_")
+    gaps = [(F.col(f"low_{axis}") - metres[axis], metres[axis] - F.col(f"high_{axis}")) for axis in _AXES]
+    nearest_m = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in gaps))
+    farthest_m = F.sqrt(sum(F.least(below, above) ** 2 for below, above in gaps))
+
+    def reach_of(team: int) -> Column:
+        is_there = F.expr(f"getbit(manned[{team}], int(pmod(asked, {2**_SLOT_BITS}) >> {_TICK_BITS})) = 1")
+        return F.min(F.when(is_there, farthest_m).otherwise(F.col("reach_m"))).over(Window.partitionBy("trip_id"))
+
     return (
-        _in_boxes(requests, "origin_", radius_m, with_surroundings=True)
-        .join(_in_boxes(positions, "driver_", radius_m, with_surroundings=False), _BOX)
-        .where("asked >= unix_micros(seen_at) AND asked <= valid_until")
-        .withColumn("distance_m", distance_m("origin_", "driver_"))
-        .where(F.col("distance_m") <= radius_m)
-        .select("trip_id", place.alias("place"), "driver_id", "seen_at", "distance_m")
-        .where(F.col("place") <= count)
+        choices.select(*_REQUEST, "reach_m", "slot", F.inline("parts"))
+        .where(nearest_m <= F.col("reach_m") + _ROUNDING_M)
+        .withColumn("reach_m", F.least("reach_m", F.array_max(F.array(*map(reach_of, range(count))))))
+        .where(nearest_m <= F.col("reach_m") + _ROUNDING_M)
+        .selectExpr(*_REQUEST, "reach_m", "slot", *(f"part_{axis} AS box_{axis}" for axis in _AXES))
     )
 
 

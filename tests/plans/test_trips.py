@@ -6,7 +6,7 @@ import pytest
 
 from curbwatch.plans.payments.reconciliation import reconcile_payments
 from curbwatch.plans.trips.concurrency import find_peak_rides
-from curbwatch.plans.trips.nearest_drivers import find_nearest_drivers
+from curbwatch.plans.trips.nearest_drivers import candidate_pairs, find_nearest_drivers
 from curbwatch.plans.trips.overlaps import find_overlapping_rides
 from curbwatch.plans.trips.status_periods import build_status_periods
 from tests.builders import HOUR, at, lifecycle_table, payment, payments_table, point, points_table, step
@@ -43,7 +43,7 @@ def test_rides_count_in_every_hour_they_cover_but_not_at_their_end(spark):
     assert rows_of(peaks) == [(at(0), 3, 2, at(20)), (at(HOUR), 1, 1, at(HOUR)), (at(2 * HOUR), 1, 1, at(2 * HOUR))]
 
 
-def test_nearest_drivers_in_a_crowd_across_the_180th_meridian(spark):
+def test_nearest_drivers_in_a_crowd_across_the_180th_meridian(spark, small_groups_are_hot):
     draw = random.Random(7)
 
     def somewhere():
@@ -67,12 +67,31 @@ def test_nearest_drivers_when_most_of_them_report_one_spot(spark):
     assert_nearest_as_by_full_search(spark, asked, seen)
 
 
-def assert_nearest_as_by_full_search(spark, asked, seen):
-    found = find_nearest_drivers(
+def venue(size: int) -> tuple[list[tuple], list[tuple]]:
+    """Requests from a crowd, and as many drivers who wait 1.1 km away."""
+    draw = random.Random(9)
+    asked = [(f"trip-{n}", 60 + n % 5, draw.gauss(5, 0.0003), draw.gauss(5, 0.0003)) for n in range(size)]
+    return asked, [(f"driver-{n}", n % 50, draw.gauss(5.01, 0.0005), draw.gauss(5, 0.0005)) for n in range(size)]
+
+
+def test_nearest_drivers_of_a_crowd_at_a_venue(spark):
+    assert_nearest_as_by_full_search(spark, *venue(400))
+
+
+def test_a_crowd_of_four_times_the_size_forms_far_fewer_than_sixteen_times_the_pairs(spark):
+    few, many = (sum(level.count() for level in candidate_pairs(*as_tables(spark, *venue(n)))) for n in (1000, 4000))
+    assert many < 6 * few and many < 4000**2 / 50
+
+
+def as_tables(spark, asked, seen):
+    return (
         lifecycle_table(spark, [step(t, "REQUESTED", trip, origin_lat=y, origin_lon=x) for trip, t, y, x in asked]),
         points_table(spark, [point(time, lat, lon, driver_id=driver) for driver, time, lat, lon in seen]),
     )
 
+
+def assert_nearest_as_by_full_search(spark, asked, seen):
+    found = find_nearest_drivers(*as_tables(spark, asked, seen))
     expected = []
     for trip, now, *origin in asked:
         latest = {driver: position for driver, time, *position in sorted(seen) if now - 300 <= time <= now}
