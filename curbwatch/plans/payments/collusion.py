@@ -16,11 +16,13 @@ _TOTALS = {
 }
 
 
-def find_regular_pairs(payments: DataFrame, min_trips: int = 2) -> DataFrame:
-    """The riders and drivers with at least `min_trips` paid trips together, and more than `expected`.
+def find_regular_pairs(payments: DataFrame, min_trips: int = 2, max_by_chance: float = 0.1) -> DataFrame:
+    """The riders and drivers with at least `min_trips` paid trips together, and too many more than `expected`.
 
     The expectation deals each rider's trips to the drivers of the same currency, in proportion to how much they
-    drive. Sort by `evidence` to review the least likely pairs first. Only pairs that really met are ever formed.
+    drive. Among all pairs that could have met, mere luck gives at most `by_chance` findings with as much `evidence`,
+    and only those up to `max_by_chance` are returned. So false findings don't grow with the fleet, and an honest
+    fleet gives no rows. Only pairs that really met are ever formed.
     """
     pairs = materialize(
         payments.where("trip_id != '' AND user_id != '' AND driver_id != '' AND currency != ''")
@@ -33,14 +35,16 @@ def find_regular_pairs(payments: DataFrame, min_trips: int = 2) -> DataFrame:
     for name, keys in _TOTALS.items():
         totals = pairs.groupBy(*keys).agg(F.sum("trips").alias(name), F.count_if(is_regular).alias("regulars"))
         regulars = join_group_facts(regulars, totals.where("regulars > 0"), keys, "regulars").drop("regulars")
+    markets = pairs.groupBy("currency").agg(F.expr("double(count(DISTINCT user_id)) * count(DISTINCT driver_id) AS n"))
     return (
         regulars.withColumn("expected", F.expr("rider_trips * (driver_trips / market_trips)"))
-        .where("double(trips) * market_trips > double(rider_trips) * driver_trips")
         .withColumn("evidence", excess_evidence("trips", "expected"))
-        .select(*_PAIR, "trips", "rider_trips", "driver_trips", "expected", "evidence")
+        .withColumn("by_chance", markets.agg(F.sum("n")).scalar() * F.exp(-F.col("evidence")))
+        .where(F.col("by_chance") <= max_by_chance)
+        .select(*_PAIR, "trips", "rider_trips", "driver_trips", "expected", "evidence", "by_chance")
     )
 
 
 def rider_driver_collusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The riders who keep paying the same driver, with how unlikely that is by chance."""
+    """The riders who pay the same driver far more often than chance allows."""
     return find_regular_pairs(read_table(spark, data_dir, "payment_history"))

@@ -1,35 +1,43 @@
 """How long each driver has been working, hour by hour: for utilization, and to spot drivers who need a rest."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbwatch.functions.times import MINUTE_US, period_number
+from curbwatch.functions.times import MINUTE_US, period_number, seconds_between
 from curbwatch.plans.trips.facts import summarize_trips
 from curbwatch.sources.tables import read_table
 
-# A longer job has lost its ending or has a wrong clock.
-_LONGEST_JOB = "INTERVAL 12 HOURS"
-
 
-def count_working_minutes(lifecycle: DataFrame) -> DataFrame:
+def count_working_minutes(lifecycle: DataFrame, longest_possible: timedelta = timedelta(days=30)) -> DataFrame:
     """Per driver and UTC hour of work: the minutes on a job, those with a rider, and those of the last 24 hours.
 
     A job lasts from a trip's acceptance, or else its start, to its first ending. Every clock minute that it touches
     counts, but only once however many jobs overlap in it. The minutes of an hour are the bits of one number, so
     overlaps merge in a plain aggregate and a driver's jobs are never sorted.
+
+    A job that ends before it begins, or after more than `longest_possible`, was stamped by a wrong clock. Its minutes
+    are unknown. It is reported in `unclear_jobs`, in the hours of both its ends, since either may be the right one.
     """
     jobs = (
         summarize_trips(lifecycle)
         .withColumns(
             {"began_at": F.least("accepted_at", "started_at"), "ended_at": F.least("completed_at", "cancelled_at")}
         )
-        .where(f"driver_id IS NOT NULL AND ended_at >= began_at AND ended_at <= began_at + {_LONGEST_JOB}")
+        .dropna(subset=["driver_id", "began_at", "ended_at"])
+        .withColumn("is_possible", seconds_between("began_at", "ended_at").between(0, longest_possible.total_seconds()))
         .withColumns({step: period_number(f"{step}_at", MINUTE_US) for step in ("began", "started", "ended")})
     )
+    ends = "floor(began / 60), floor(ended / 60)"
     hours = (
-        jobs.withColumn("hour", F.expr("explode(sequence(floor(began / 60), floor(ended / 60)))"))
+        jobs.withColumn("hour", F.expr(f"explode(if(is_possible, sequence({ends}), array_distinct(array({ends}))))"))
         .groupBy("driver_id", "hour")
-        .agg(_minutes("began", "ended").alias("working_minutes"), _minutes("started", "ended").alias("riding_minutes"))
+        .agg(
+            _minutes("began", "ended").alias("working_minutes"),
+            _minutes("started", "ended").alias("riding_minutes"),
+            F.expr("count_if(NOT is_possible) AS unclear_jobs"),
+        )
     )
     # However busy a driver is, this window holds one row per hour.
     last_day = Window.partitionBy("driver_id").orderBy("hour").rangeBetween(-23, 0)
@@ -39,6 +47,7 @@ def count_working_minutes(lifecycle: DataFrame) -> DataFrame:
         "working_minutes",
         "riding_minutes",
         F.sum("working_minutes").over(last_day).alias("working_minutes_24h"),
+        "unclear_jobs",
     )
 
 
@@ -46,7 +55,7 @@ def _minutes(first: str, last: str) -> Column:
     """Aggregate: how many minutes of `hour` lie in any of the ranges from minute `first` to minute `last`."""
     low, high = f"int(greatest({first} - 60 * hour, 0))", f"int(least({last} - 60 * hour, 59))"
     bits = f"if({first} <= least({last}, 60 * hour + 59), shiftleft(2L, {high}) - shiftleft(1L, {low}), 0)"
-    return F.expr(f"bit_count(bit_or({bits}))")
+    return F.expr(f"bit_count(bit_or(if(is_possible, {bits}, 0)))")
 
 
 def driver_working_hours(spark: SparkSession, data_dir: str) -> DataFrame:

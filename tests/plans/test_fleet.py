@@ -1,5 +1,7 @@
 """Reports on drivers, demand, traffic and suspicious payments, on rows whose answer is known."""
 
+import random
+
 import pytest
 
 from curbwatch.plans.payments.card_travel import find_impossible_travel
@@ -24,12 +26,22 @@ def test_overlapping_jobs_count_each_minute_once(spark):
         *job("wrong-clock", accepted=300, ended=90_000),
     ]
     assert rows_of(count_working_minutes(lifecycle_table(spark, steps * 2)).drop("driver_id")) == [
-        (at(0), 10, 0, 10),
-        (at(HOUR), 15, 13, 25),
-        (at(DAY), 5, 0, 20),
+        (at(0), 10, 0, 10, 0),
+        (at(HOUR), 15, 13, 25, 0),
+        (at(5 * HOUR), 0, 0, 25, 1),
+        (at(DAY), 5, 0, 20, 0),
+        (at(1500 * HOUR), 0, 0, 0, 1),
     ]
 
 
+def test_a_job_of_thirteen_hours_counts_and_one_that_ends_before_it_begins_is_reported(spark):
+    jobs = {"long": (0, 13 * HOUR - 1), "backwards": (20, 10)}
+    steps = [step(begins, "STARTED", trip, driver_id=trip) for trip, (begins, _) in jobs.items()]
+    steps += [step(ends, "COMPLETED", trip) for trip, (_, ends) in jobs.items()]
+    totals = count_working_minutes(lifecycle_table(spark, steps)).groupBy("driver_id")
+    assert rows_of(totals.max("working_minutes_24h", "unclear_jobs")) == [("backwards", 0, 1), ("long", 780, 0)]
+
+
 def test_a_crowd_is_a_surge_but_steady_growth_is_not(spark):
     def requests(lat, per_slot):
         return [
@@ -65,4 +77,11 @@ def test_a_loyal_pair_stands_out_but_a_busy_driver_does_not(spark, small_groups_
     rides = [(f"rider-{n % 40}", "busy") for n in range(160)] + [("friend", "accomplice")] * 6
     charges = [payment(n, trip_id=f"trip-{n}", user_id=pair[0], driver_id=pair[1]) for n, pair in enumerate(rides)]
     pairs = find_regular_pairs(payments_table(spark, charges * 2 + [payment(0, driver_id=None)]))
-    assert rows_of(pairs.where("evidence > 1").select("user_id", "driver_id", "trips")) == [("friend", "accomplice", 6)]
+    assert rows_of(pairs.select("user_id", "driver_id", "trips")) == [("friend", "accomplice", 6)]
+
+
+def test_rides_that_are_dealt_at_random_show_no_collusion(spark):
+    draw = random.Random(0)
+    pairs = [{"user_id": str(draw.randrange(500)), "driver_id": str(draw.randrange(60))} for _ in range(9000)]
+    charges = [payment(n, trip_id=f"trip-{n}", **pair) for n, pair in enumerate(pairs)]
+    assert find_regular_pairs(payments_table(spark, charges)).isEmpty()
