@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbwatch.operators.decoding import DELIVERY_ORDER, geo_rows
 from curbwatch.schemas import GEO_ARCHIVE, Feed
 from curbwatch.sources.tables import read_messages, read_table
-from curbwatch.storage import scratch_path
+from curbwatch.storage import Folder, scratch_path
 
 
 def missing_events(archive: DataFrame, messages: DataFrame) -> DataFrame:
@@ -31,8 +31,21 @@ def merge_messages(target: str, messages: DataFrame) -> DataFrame:
     return reader.parquet(target)
 
 
+def start_archive(target: Folder, rows: DataFrame) -> None:
+    """Write `rows` as the first content of an archive, whole or not at all, unless it has content already.
+
+    The remains of an unfinished write are refused: they may lack rows, and the next write would adopt their files.
+    """
+    if (target / "_temporary").exists():
+        raise FileExistsError(f"A write to {target.path} is under way or has crashed; choose another folder")
+    if not target.exists():
+        target.parent().add_table(target.path.rpartition("/")[2], rows)
+    elif not target.children():
+        rows.write.mode("append").parquet(target.path)
+
+
 def geo_archive_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A copy of the GPS archive, completed with the topic's events. An existing `output` is merged into."""
     target = output or scratch_path(spark, "geo_events")
-    read_table(spark, data_dir, "geo_history").write.mode("ignore").parquet(target)
+    start_archive(Folder(spark, target), read_table(spark, data_dir, "geo_history"))
     return merge_messages(target, read_messages(spark, data_dir, Feed.GEO))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.functions.times import seconds_between
+from curbwatch.functions.values import fails
 from curbwatch.operators.trips import first_time_of, trip_events
 from curbwatch.sources.tables import read_table
 
@@ -16,7 +17,8 @@ def repair_milestones(lifecycle: DataFrame, points: DataFrame) -> DataFrame:
     """The trips that GPS shows under way, but whose start or ending the lifecycle archive lacks.
 
     A missing start is the ride's first point. A missing ending is its last, provided that the archive has gone on
-    for half an hour without it; otherwise the ride may still be under way. Each source is `lifecycle`, `gps` or null.
+    for half an hour without it; otherwise the ride may still be under way. A GPS time that would make the ride end
+    before it starts is refused. Each source is `lifecycle`, `gps` or null.
     """
     riding = trip_events(points.where("status = 'PROGRESS'"))
     tracked = (
@@ -33,7 +35,8 @@ def repair_milestones(lifecycle: DataFrame, points: DataFrame) -> DataFrame:
     return (
         tracked.join(recorded, "trip_id", "left")
         .where("start IS NULL OR ending IS NULL")
-        .withColumn("last_seen", F.when(has_gone_quiet, F.col("last_seen")))
+        .withColumn("first_seen", F.when(fails(F.expr("first_seen > ending")), F.col("first_seen")))
+        .withColumn("last_seen", F.when(has_gone_quiet & fails(F.expr("last_seen < start")), F.col("last_seen")))
         .select(
             "trip_id",
             F.coalesce("start", "first_seen").alias("started_at"),

@@ -1,7 +1,8 @@
 -- uses: geo_rows, trip_summaries
-SELECT trip_id, coalesce(start, first_seen) AS started_at, if(start IS NULL, 'gps', 'lifecycle') AS start_source,
-    coalesce(ending, if(is_quiet, last_seen, NULL)) AS ended_at,
-    CASE WHEN ending IS NOT NULL THEN 'lifecycle' WHEN is_quiet THEN 'gps' END AS end_source
+SELECT trip_id, coalesce(start, if(first_seen > ending, NULL, first_seen)) AS started_at,
+    CASE WHEN start IS NOT NULL THEN 'lifecycle' WHEN started_at IS NOT NULL THEN 'gps' END AS start_source,
+    coalesce(ending, if(last_seen < start OR NOT is_quiet, NULL, last_seen)) AS ended_at,
+    CASE WHEN ending IS NOT NULL THEN 'lifecycle' WHEN ended_at IS NOT NULL THEN 'gps' END AS end_source
 FROM (
     SELECT trip_id, min(event_time) AS first_seen, max(event_time) AS last_seen,
         max(event_time) + INTERVAL 30 MINUTES <= (SELECT max(kafka_ts) FROM geo_rows) AS is_quiet

@@ -6,10 +6,11 @@ import pytest
 from curbwatch.plans.archives.backfill import backfill_lifecycle
 from curbwatch.plans.archives.compaction import RowCountMismatch, check_copies, compact_archive
 from curbwatch.plans.archives.id_conflicts import find_id_conflicts
-from curbwatch.plans.archives.merge import merge_messages
+from curbwatch.plans.archives.merge import merge_messages, start_archive
 from curbwatch.plans.archives.reconciliation import reconcile_archive
 from curbwatch.plans.archives.validation import validate_lifecycle
 from curbwatch.schemas import MESSAGE
+from curbwatch.storage import Folder
 from tests.builders import DAY, TICK, at, lifecycle_table, message, messages_table, point, points_table, step, table
 from tests.comparison import rows_of
 
@@ -35,6 +36,17 @@ def test_merging_inserts_first_deliveries_once(spark, tmp_path):
         assert rows_of(merge_messages(target, messages).select("event_id", "lat")) == expected
 
 
+def test_an_archive_is_started_once_and_a_half_written_one_is_refused(spark, tmp_path):
+    (tmp_path / "empty").mkdir()
+    for name in ("new", "empty"):
+        for rows in (spark.range(3), spark.range(9)):
+            start_archive(Folder(spark, str(tmp_path / name)), rows)
+        assert spark.read.parquet(str(tmp_path / name)).count() == 3
+    (tmp_path / "crashed" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="crashed"):
+        start_archive(Folder(spark, str(tmp_path / "crashed")), spark.range(3))
+
+
 def test_rerunning_one_day_leaves_the_others_untouched(spark, tmp_path):
     times = [DAY - TICK, DAY, 2 * DAY - TICK, 2 * DAY]
     sent = [message({"origin": {"city": "Tavuloa"}}, time, offset) for offset, time in enumerate(times)]

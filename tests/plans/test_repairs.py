@@ -93,6 +93,15 @@ def test_a_lost_ending_is_filled_in_only_once_the_track_has_gone_quiet(spark):
     ]
 
 
+def test_a_gps_time_that_contradicts_the_recorded_milestone_is_refused(spark):
+    points = [point(time, trip_id=trip, kafka_ts=at(HOUR)) for trip in ("early-end", "late-start") for time in (10, 90)]
+    steps = [step(5, "CANCELLED", "early-end"), step(99, "STARTED", "late-start")]
+    assert rows_of(repair_milestones(lifecycle_table(spark, steps), points_table(spark, points))) == [
+        ("early-end", None, None, at(5), "lifecycle"),
+        ("late-start", at(99), "lifecycle", None, None),
+    ]
+
+
 def test_a_small_area_lies_in_few_files_and_a_crowded_spot_is_split(spark, tmp_path):
     draw = random.Random(2)
     scattered = [point(n, draw.uniform(-80, 80), draw.uniform(-180, 180)) for n in range(2000)]
