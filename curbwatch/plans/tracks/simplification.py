@@ -6,25 +6,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.operators.ordered import position
+from curbwatch.operators.ordered import following, order_groups, position
+from curbwatch.operators.skew import with_group_totals
 from curbwatch.operators.tracks import POINT, tracks
 from curbwatch.sources.tables import read_table
+from curbwatch.storage import materialize
 
 
-def simplify_tracks(points: DataFrame, tolerance_degrees: float = 0.0003, section_legs: int = 2048) -> DataFrame:
+def simplify_tracks(points: DataFrame, tolerance_degrees: float = 0.0003, section_legs: int = 16_384) -> DataFrame:
     """The points to keep, such that every dropped one lies within the tolerance of the line that replaces it.
 
-    Tracks are cut into sections that share their end points, and each is simplified by itself. That costs
-    about one more point per section, and no task ever holds a long track whole.
+    Tracks are cut into sections that share their end points, and each is simplified by itself, so no task ever holds
+    a long track whole. A second pass then drops the borders between sections wherever the tolerance holds without
+    them, measured on the original points.
     """
     # A point on the border of two sections ends the one and begins the other.
-    sections_of_point = f"sequence(greatest(point_no - 2, 0) div {section_legs}, (point_no - 1) div {section_legs})"
+    is_border = F.expr(f"point_no > 1 AND (point_no - 1) % {section_legs} = 0 AND after IS NOT NULL")
+    first_section = F.expr(f"greatest(point_no - 2, 0) div {section_legs}")
     sections = (
         tracks(points)
-        .scan(point_no=position())
-        .rows.withColumn("section", F.expr(f"explode({sections_of_point})"))
+        .scan(point_no=position(), after=following("event_time"))
+        .rows.withColumn("is_border", is_border)
+        .withColumn("section", F.explode(F.sequence(first_section, first_section + F.expr("int(is_border)"))))
         .groupBy("trip_id", "section")
-        .agg(F.sort_array(F.collect_list(F.struct("point_no", *POINT))).alias("points"))
+        .agg(F.sort_array(F.collect_list(F.struct("point_no", *POINT, "is_border"))).alias("points"))
     )
 
     @F.arrow_udf("array<boolean>")
@@ -33,8 +38,39 @@ def simplify_tracks(points: DataFrame, tolerance_degrees: float = 0.0003, sectio
         positions = lons.flatten().to_numpy() + 1j * lats.flatten().to_numpy()
         return pa.ListArray.from_arrays(bounds, douglas_peucker(positions, bounds, tolerance_degrees))
 
-    judged = sections.withColumn("keep", worth_keeping("points.lat", "points.lon"))
-    return judged.selectExpr("trip_id", "inline(filter(points, (point, i) -> keep[i] AND (i > 0 OR section = 0)))")
+    judged = sections.withColumn("keep", worth_keeping("points.lat", "points.lon")).selectExpr(
+        "trip_id",
+        "section",
+        "filter(points, (point, i) -> keep[i] AND NOT point.is_border) AS corners",
+        "if(exists(points, point -> point.is_border), points, NULL) AS points",
+    )
+    judged = materialize(judged, "track-sections")
+    borders = _needed_borders(judged.where("points IS NOT NULL"), tolerance_degrees)
+    return judged.selectExpr("trip_id", "inline(corners)").union(borders).drop("is_border")
+
+
+def _needed_borders(sections: DataFrame, tolerance: float) -> DataFrame:
+    """The borders that lie between two consecutive corners whose direct line would stray from the track."""
+    cornered = sections.where("size(corners) > 0")
+    cornered = cornered.selectExpr("trip_id", "section", "corners[0] AS first", "element_at(corners, -1) AS a")
+    # Every section that such a line passes is tested by itself.
+    lines = (
+        order_groups(cornered, ["trip_id"], ["section"])
+        .scan(next=following("section", "first"))
+        .rows.where("next IS NOT NULL")
+        .selectExpr("trip_id", "a", "next.first AS b", "explode(sequence(section, next.section)) AS section")
+    )
+    run, rise, east, north = "(b.lon - a.lon)", "(b.lat - a.lat)", "(p.lon - a.lon)", "(p.lat - a.lat)"
+    along = f"least(greatest(try_divide({east} * {run} + {north} * {rise}, {run} * {run} + {rise} * {rise}), 0), 1)"
+    is_off = f"hypot({east} - {along} * {run}, {north} - {along} * {rise}) > {tolerance!r}D"
+    tested = lines.join(sections, ["trip_id", "section"]).selectExpr(
+        "trip_id",
+        "a.point_no AS line",
+        "points[0] AS border",
+        f"exists(points, p -> p.point_no > a.point_no AND p.point_no < b.point_no AND {is_off}) AS strays",
+    )
+    tested = with_group_totals(materialize(tested, "track-borders"), ["trip_id", "line"], is_needed=F.bool_or("strays"))
+    return tested.where("is_needed AND border.is_border AND border.point_no > line").select("trip_id", "border.*")
 
 
 def douglas_peucker(positions: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:

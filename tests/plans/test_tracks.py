@@ -70,6 +70,16 @@ def test_simplifying_in_sections_keeps_the_shape_with_few_extra_points(spark, me
     assert len(kept) <= 1.1 * sum(textbook_count(line, TOLERANCE) for line in lines.values())
 
 
+@pytest.mark.parametrize("section_legs", [2048, 3333])
+def test_a_stuck_device_keeps_two_points_and_a_slow_curve_keeps_its_shape(spark, section_legs):
+    stuck = [point(n, 10 + 1e-5 * (n % 7), trip_id="stuck") for n in range(10_000)]
+    curve = [(10 + 1e-6 * n, 20 + 2e-11 * n * n) for n in range(10_000)]
+    points = points_table(spark, stuck + [point(n, *spot, trip_id="curve") for n, spot in enumerate(curve)])
+    kept = rows_of(simplify_tracks(points, TOLERANCE, section_legs).select("trip_id", "point_no"))
+    assert kept[-2:] == [("stuck", 1), ("stuck", 10_000)]
+    assert_keeps_shape(curve, [point_no - 1 for _, point_no in kept[:-2]], TOLERANCE)
+
+
 def test_resampling_crosses_the_180th_meridian_and_leaves_long_gaps_empty(spark):
     points = [point(0, 1, 179), point(0, 5, 179), point(120, 5, -177), point(241, 6, -177), point(270, 7, -177)]
     assert rows_of(resample_tracks(points_table(spark, points)).drop("trip_id")) == [
