@@ -19,6 +19,7 @@ from curbwatch.plans.archives.backfill import lifecycle_backfill_by_day
 from curbwatch.plans.archives.by_place import geo_archive_by_place
 from curbwatch.plans.archives.compaction import geo_archive_compaction
 from curbwatch.plans.archives.correlation import trip_correlation_audit
+from curbwatch.plans.archives.erasure import dormant_rider_erasure
 from curbwatch.plans.archives.id_conflicts import event_id_conflicts
 from curbwatch.plans.archives.merge import geo_archive_merge
 from curbwatch.plans.archives.orphans import geo_orphan_attribution
@@ -53,6 +54,7 @@ from curbwatch.plans.trips.flows import origin_destination_flows
 from curbwatch.plans.trips.funnel import city_trip_funnel
 from curbwatch.plans.trips.milestone_repair import trip_milestone_repair
 from curbwatch.plans.trips.nearest_drivers import nearest_drivers_at_request
+from curbwatch.plans.trips.open_data import trip_open_data_export
 from curbwatch.plans.trips.overlaps import driver_overlapping_trips
 from curbwatch.plans.trips.status_periods import trip_status_periods
 from curbwatch.plans.trips.surges import demand_surge_detection
@@ -64,6 +66,7 @@ from curbwatch.plans.zones.exposure import zone_pickup_dropoff_exposure
 from curbwatch.plans.zones.hotspots import gps_hotspot_regions
 from curbwatch.plans.zones.incident_rates import zone_incident_rates
 from curbwatch.plans.zones.near_misses import zone_near_misses
+from curbwatch.plans.zones.safe_routes import zone_avoiding_routes
 from curbwatch.plans.zones.visits import zone_visits
 from curbwatch.streaming.alerts import (
     add_random_alerts,
@@ -87,6 +90,7 @@ from curbwatch.streaming.fraud import add_zone_fraud_check, payment_zone_fraud_s
 from curbwatch.streaming.gps_silence import add_gps_silences, gps_silence_stream
 from curbwatch.streaming.notifications import add_notifications, alert_notification_stream
 from curbwatch.streaming.odd_quotes import add_quote_checks, fare_outlier_stream
+from curbwatch.streaming.off_course import add_course_alerts, off_course_alert_stream
 from curbwatch.streaming.quarantine import add_geo_validation, geo_quarantine_stream
 from curbwatch.streaming.service import add_ride_streams, ride_streams_fan_out
 from curbwatch.streaming.settlement import add_settlements, payment_settlement_stream
@@ -130,6 +134,7 @@ STREAM_JOBS = (
     add_zone_occupancy,
     add_supply_and_demand,
     add_zone_entries,
+    add_course_alerts,
 )
 
 # Functions of a session and a data folder that run to their end and return a DataFrame.
@@ -158,6 +163,7 @@ REPORTS = (
     zone_occupancy_stream,
     supply_demand_stream,
     zone_entry_stream,
+    off_course_alert_stream,
     # Alerts
     detect_alerts_batch,
     detect_alerts_repeatable,
@@ -178,6 +184,7 @@ REPORTS = (
     geo_archive_reconciliation,
     geo_quarantine_repair,
     lifecycle_validation,
+    dormant_rider_erasure,
     # Topics
     geo_out_of_order_report,
     hot_keys_approx,
@@ -199,6 +206,7 @@ REPORTS = (
     demand_surge_detection,
     lifecycle_transition_counts,
     driver_working_hours,
+    trip_open_data_export,
     # Tracks
     gps_jump_detection,
     trip_track_metrics,
@@ -215,6 +223,7 @@ REPORTS = (
     zone_incident_rates,
     zone_near_misses,
     zone_visits,
+    zone_avoiding_routes,
     # Payments
     shared_card_rings,
     card_impossible_travel,
