@@ -5,6 +5,8 @@ text is full of them. But a usable credential has several parts, which are writt
 is reported only if an interval join finds a complementary part near it, in the same paragraph.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +16,13 @@ from curbwatch.llm.tables import DOC_KEY, doc_key, on_all_cores, store, whole_te
 
 
 class Rule(NamedTuple):
-    """A kind of match. Its pattern runs only on the texts that hold one of the `needs`, if it has any."""
+    """A kind of match. Its pattern runs only on the texts that hold one of the `needs`."""
 
     kind: str
     role: str
     is_weak: bool
     pattern: str
-    needs: tuple[str, ...] = ()
+    needs: tuple[str, ...] = ("",)
 
 
 _SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
@@ -56,7 +58,7 @@ RULES = (
 )
 BASE_KINDS = tuple(rule.kind for rule in RULES if not rule.is_weak)
 
-_SCOPE_END = Rule("paragraph", "scope", True, r"\n[\x20\t\r]*+\n", ("\n",))
+_SCOPE_END = Rule("paragraph", "scope", True, r"\n[\x20\t\r]*+\n")
 _SPANS_TYPE = "array<struct<kind: string, start: long, end: long, is_linked: boolean>>"
 _PAGE_CHARS = 1024
 
@@ -72,7 +74,8 @@ def scan_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     A null or empty text has no spans. Repeated rows each get their own, null ids are carried along, other columns
     are ignored, and no rows give no rows. Time grows in proportion to a text's length and number of matches.
     """
-    keyed = docs.select("doc_id", *doc_key()).join(_spans_by_document(docs, reach), DOC_KEY, "left")
+    suspects = on_all_cores(docs.select("doc_id", "text")).where(_may_have_findings())
+    keyed = docs.select("doc_id", *doc_key()).join(_spans_by_document(suspects, reach), DOC_KEY, "left")
     return keyed.select("doc_id", F.coalesce("spans", F.array().cast(_SPANS_TYPE)).alias("spans"))
 
 
@@ -82,20 +85,36 @@ def redact_credentials(
     """The same rows and columns, with `placeholder` in `text` for each stretch that `scan_credentials` reports.
 
     A redacted text's new length goes to `length_column`, if one is named. Rows without a finding, such as those with
-    a null text, stay exactly as they are.
+    a null text, stay exactly as they are, and nearly all of them are never shuffled.
     """
-    keyed = docs.select(F.struct("*").alias("row"), *doc_key())
-    joined = keyed.join(_spans_by_document(docs, reach).hint("shuffle_hash"), DOC_KEY, "left")
+    suspects = store(docs.where(_may_have_findings()), "credential-suspects")
+    keyed = suspects.select(F.struct("*").alias("row"), *doc_key())
+    joined = keyed.join(_spans_by_document(suspects, reach), DOC_KEY, "left")
     redacted = F.when(F.isnotnull("spans"), _redacted(F.make_valid_utf8("row.text"), F.col("spans"), placeholder))
     changed = F.col("row").withField("text", F.col("redacted"))
     if length_column:
         changed = changed.withField(length_column, F.length("redacted").cast(docs.schema[length_column].dataType))
     row = F.when(F.isnull("redacted"), F.col("row")).otherwise(changed)
-    return joined.select("row", redacted.alias("redacted")).select(F.inline(F.array(row)))
+    cleaned = joined.select("row", redacted.alias("redacted")).select(F.inline(F.array(row)))
+    return docs.where(~_may_have_findings()).union(cleaned)
+
+
+def _may_have_findings() -> Column:
+    """Whether a text matches a telling rule, or weak ones that complement each other. Never null."""
+    text = F.coalesce("text", F.lit(""))
+
+    def matches_any(rules: list[Rule]) -> Column:
+        return reduce(or_, (reduce(or_, map(text.contains, rule.needs)) & text.rlike(rule.pattern) for rule in rules))
+
+    secrets = [rule for rule in RULES if rule.is_weak and rule.role == "secret"]
+    others = [rule for rule in RULES if rule.is_weak and rule.role != "secret"]
+    return matches_any([rule for rule in RULES if not rule.is_weak]) | matches_any(others) & matches_any(secrets)
 
 
 def _spans_by_document(docs: DataFrame, reach: int) -> DataFrame:
     """The sorted findings of the documents that have any."""
+    if reach < 1:
+        raise ValueError("The reach must be positive")
     parts = _with_links(store(_parts(docs), "credential-parts"), reach).where("is_linked OR NOT is_weak")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", "kind", "end", "is_linked")))
     fields = ("kind", "start", "end", "is_linked")
@@ -104,15 +123,10 @@ def _spans_by_document(docs: DataFrame, reach: int) -> DataFrame:
 
 
 def _parts(docs: DataFrame) -> DataFrame:
-    """One row per match, with its place and the number of its paragraph. The texts themselves are never shuffled."""
+    """One row per match, with its place and the number of its paragraph."""
     rules = (*RULES, _SCOPE_END)
-    texts = on_all_cores(docs.select("doc_id", "text")).select(*doc_key(), whole_text())
-    # A generator keeps Catalyst from running the patterns again in the filter.
-    found = texts.select("*", F.explode(F.array(F.array(*map(_matches, RULES)))).alias("found"))
-    found = found.where(F.exists("found", lambda matches: F.size(matches) > 0))
-    by_rule = found.select(
-        *DOC_KEY, "text", F.posexplode(F.array_append("found", _matches(_SCOPE_END))).alias("rule", "matches")
-    ).where("size(matches) > 0")
+    matches = F.array(*(F.regexp_extract_all("text", F.lit(rule.pattern), 0) for rule in rules))
+    by_rule = docs.select(*doc_key(), whole_text()).select("*", F.posexplode(matches).alias("rule", "matches"))
 
     def of_rule(field: str) -> Column:
         return F.array(*(F.lit(getattr(rule, field)) for rule in rules))[F.col("rule")].alias(field)
@@ -124,7 +138,7 @@ def _parts(docs: DataFrame) -> DataFrame:
 
     # Spark has no function for the places of all matches. They follow from the lengths of the matches and the gaps.
     steps = F.zip_with("matches", F.split("text", of_rule("pattern")), measured)
-    steps = by_rule.select(*DOC_KEY, "rule", F.posexplode(steps).alias("number", "step"))
+    steps = by_rule.where("size(matches) > 0").select(*DOC_KEY, "rule", F.posexplode(steps).alias("number", "step"))
     steps = steps.select(*DOC_KEY, "rule", "number", "step.*").where("length IS NOT NULL").distinct()
     end = F.sum(F.expr("gap + length")).over(Window.partitionBy(*DOC_KEY, "rule").orderBy("number"))
     placed = (
@@ -137,18 +151,8 @@ def _parts(docs: DataFrame) -> DataFrame:
     return placed.withColumn("scope", scope).where(F.col("role") != _SCOPE_END.role)
 
 
-def _matches(rule: Rule) -> Column:
-    matches = F.regexp_extract_all("text", F.lit(rule.pattern), 0)
-    if not rule.needs:
-        return matches
-    is_possible = F.exists(F.lit(list(rule.needs)), lambda need: F.contains("text", need))
-    return F.when(is_possible, matches).otherwise(F.array())
-
-
 def _with_links(parts: DataFrame, reach: int) -> DataFrame:
     """Add `is_linked`. Parts meet by an equi-join on cells of the text, each of which holds only a few of them."""
-    if reach < 1:
-        raise ValueError("The reach must be positive")
 
     def cells(margin: int) -> Column:
         return F.expr(f"explode(sequence(greatest(start - {margin}, 0) div {reach}, (end + {margin}) div {reach}))")
