@@ -17,13 +17,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.llm.arrays import GOLDEN, as_lists, run_bounds, window_hashes
 from curbwatch.llm.blocks import CharacterClasses, TextBlock, Units, in_slices, text_blocks
 from curbwatch.llm.crf import ChainCrf, Chains
-from curbwatch.llm.tables import on_all_cores, whole_text
+from curbwatch.llm.tables import on_all_cores, store, whole_text
 
 _VERDICT_TYPE = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
 
@@ -67,22 +67,20 @@ def train_toxicity_model(
     """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     verdicts = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
-    totals = dict(verdicts.groupBy("toxic").count().collect())
-
-    def first_per_label(rows: DataFrame, *draw: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64(*draw)))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= max_docs_per_label)
-
-    # The draw leaves about twice the wanted number, so that no label is ranked whole in one task.
-    share = F.lit([2.0 * max_docs_per_label / totals.get(label, 1) for label in (0, 1)])[F.col("toxic").cast("int")]
-    chosen = first_per_label(verdicts.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share), "doc_id").drop("rank")
-    texts = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
+    toxic_share = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
+    clean, toxic = (
+        verdicts.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_docs_per_label)
+        for label in (0, 1)
+    )
+    texts = docs.select("doc_id", whole_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
     texts = texts.where(F.octet_length("text") <= max_bytes_per_label // 4).select("text", "toxic").distinct()
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("rank"))
-    sample = first_per_label(texts, "text").withColumn("bytes", bytes_so_far)
-    sample = sample.where(F.col("bytes") <= max_bytes_per_label).select("text", "toxic", F.md5("text").alias("order"))
-    toxic_share = totals.get(1, 0) / max(sum(totals.values()), 1)
-    return ToxicityModel.fit(sample.toArrow().sort_by([("order", "ascending"), ("toxic", "ascending")]), toxic_share)
+    texts = store(texts.withColumn("draw", F.xxhash64("text", "toxic")), "toxicity-sample")
+
+    sizes = texts.selectExpr("draw", "toxic", "octet_length(text) AS bytes").orderBy("draw")
+    sizes = sizes.limit(2 * max_docs_per_label).toArrow().to_pandas()
+    fitting = sizes.draw[sizes.groupby("toxic").bytes.cumsum() <= max_bytes_per_label]
+    sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(pa.table({"draw": fitting}))), "draw")
+    return ToxicityModel.fit(sample.toArrow().sort_by("draw"), toxic_share)
 
 
 class _Tokens(NamedTuple):
