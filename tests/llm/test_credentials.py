@@ -5,6 +5,7 @@ import re
 
 from curbwatch.llm.credentials import BASE_KINDS, RULES, redact_credentials, scan_credentials
 from tests.comparison import physical_plan
+from tests.llm.brute_force import base_spans
 from tests.llm.corpora import ODD_ROWS, as_bag, documents, prose
 
 ACCESS_ID = "AKIA" + "MADEUP0123456789"
@@ -12,16 +13,6 @@ OPAQUE = "Zx9madeUpQ7" * 3
 HEX = "0123456789abcdef" * 2
 
 
-def base_spans(text: str) -> list[tuple[str, int, int]]:
-    """The telling kinds by their plain definition: match greedily, then drop what is too short."""
-    assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    return [
-        *(("assign", *m.span()) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6),
-        *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
-        *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
-    ]
-
-
 def expected_spans(text: str, reach: int) -> list[tuple]:
     rules = {rule.kind: rule for rule in RULES}
     weak = [(rule.kind, *m.span()) for rule in RULES if rule.is_weak for m in re.finditer(rule.pattern, text, re.A)]

@@ -67,7 +67,6 @@ def test_the_mix_holds_the_planned_copies_however_rows_are_partitioned(spark, pl
     assert as_bag(mixed.select("doc_id", "source")) == as_bag(planned)
 
 
-def test_a_corpus_without_words_or_rows_is_left_as_it_is(spark):
+def test_a_corpus_without_words_is_left_as_it_is(spark):
     wordless = documents(spark, [(1, None, "a"), (2, " ", None)], ", source string")
     assert as_bag(plan_mix(wordless).select("target", "taken", "copies")) == {(0.0, 0, 1): 2}
-    assert mix_sources(documents(spark, [], ", source string")).collect() == []

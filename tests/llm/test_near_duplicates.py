@@ -9,7 +9,8 @@ from curbwatch.llm.arrays import scramble
 from curbwatch.llm.bag_minhash import Bags, signatures
 from curbwatch.llm.linking import link_similar_sets
 from curbwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from tests.llm.corpora import ODD_ROWS, WORD, as_bag, documents, edited, prose, reachable_sets
+from tests.llm.brute_force import reachable_sets
+from tests.llm.corpora import ODD_ROWS, WORD, as_bag, documents, edited, prose
 
 
 def shingles(text: str | None) -> Counter:
@@ -56,7 +57,7 @@ def test_one_row_of_each_class_stays(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert drop_near_duplicates(documents(spark, [])).collect() == []
+    assert near_duplicate_classes(documents(spark, [])).collect() == []
 
 
 def test_a_crowd_is_connected_by_a_linear_number_of_links(spark):

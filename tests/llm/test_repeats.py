@@ -1,9 +1,7 @@
 """Both ways of removing repeated passages, against a count of every window."""
 
 import random
-from collections import Counter
-from collections.abc import Sequence
-from itertools import groupby, pairwise
+from itertools import pairwise
 from os.path import commonprefix
 
 import pytest
@@ -14,24 +12,10 @@ from curbwatch.llm import suffix_runs
 from curbwatch.llm.suffix_dedup import remove_repeated_bytes
 from curbwatch.llm.suffix_runs import front_code, merge_runs, read_run
 from curbwatch.llm.window_dedup import doubling_lengths, remove_repeated_words
+from tests.llm.brute_force import covered_by_repeats, spans_of
 from tests.llm.corpora import ODD_ROWS, WORD, as_bag, documents, edited, prose
 
 
-def covered_by_repeats(sequences: list[Sequence], window: int) -> list[list[bool]]:
-    counts = Counter(units[i : i + window] for units in sequences for i in range(len(units) - window + 1))
-    covered = [[False] * len(units) for units in sequences]
-    for units, flags in zip(sequences, covered):
-        for i in range(len(units) - window + 1):
-            if counts[units[i : i + window]] > 1:
-                flags[i : i + window] = [True] * window
-    return covered
-
-
-def spans_of(flags: list[bool]) -> list[tuple[int, int]]:
-    runs = [list(places) for flag, places in groupby(range(len(flags)), flags.__getitem__) if flag]
-    return [(places[0], places[-1] + 1) for places in runs]
-
-
 def realistic_rows() -> list[tuple]:
     """Copies, near copies, a passage quoted at lengths around both windows, self-repeats and a very long text."""
     base, passage = prose(1, 400), prose(2, 80)

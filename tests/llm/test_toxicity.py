@@ -1,6 +1,5 @@
 """The "insults" in this file are nonsense words, made up for the tests."""
 
-import random
 from itertools import pairwise, product
 
 import numpy as np
@@ -8,17 +7,7 @@ import pytest
 
 from curbwatch.llm.crf import ChainCrf, Chains
 from curbwatch.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
-from tests.llm.corpora import ODD_ROWS, as_bag, documents, prose
-
-INSULTS = ["grumblewort", "snarfle", *(f"zörk{ending}" for ending in ("ab", "ec", "id", "of", "ug", "yl"))]
-
-
-def labelled_text(doc_id: int) -> tuple[int, str, int]:
-    draw, is_toxic = random.Random(doc_id), doc_id % 4 == 0
-    words = prose(doc_id, draw.randrange(20, 200)).split()
-    for _ in range(draw.randrange(2, 5) * is_toxic):
-        words.insert(draw.randrange(len(words)), draw.choice(INSULTS))
-    return doc_id, " ".join(words), int(is_toxic)
+from tests.llm.corpora import ODD_ROWS, as_bag, documents, labelled_text, prose
 
 
 def labels_of(spark, rows):

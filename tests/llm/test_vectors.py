@@ -10,7 +10,8 @@ from curbwatch.llm.embedding_dedup import embedding_duplicates
 from curbwatch.llm.hnsw import HnswGraph
 from curbwatch.llm.neighbours import measured_recall, nearest_neighbours
 from curbwatch.llm.vectors import unit_rows
-from tests.llm.corpora import as_bag, embeddings, reachable_sets
+from tests.llm.brute_force import reachable_sets
+from tests.llm.corpora import as_bag, embeddings
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
 
