@@ -48,7 +48,7 @@ class ChainCrf:
         bias = np.log([(ones + 1) / (tokens - ones + 100)])
         model = cls(np.zeros(n_features, np.float32), bias, np.zeros((2, 2)))
         squares = cls(np.ones(n_features, np.float32), np.ones(1), np.ones((2, 2)))
-        by_feature = np.zeros(n_features)
+        by_feature = np.zeros(n_features, np.float32)
 
         def climb(name: str, where: np.ndarray | slice, gradient: np.ndarray) -> None:
             getattr(squares, name)[where] += gradient**2
@@ -57,7 +57,7 @@ class ChainCrf:
         for chains, tags in islice(cycle(batches), max(_EPOCHS * len(batches), _FEWEST_STEPS)):
             by_token, by_transition = model.gradient(chains, tags)
             features = chains.features.ravel()
-            np.add.at(by_feature, features, np.tile(by_token, len(chains.features)))
+            np.add.at(by_feature, features, np.tile(by_token.astype(np.float32), len(chains.features)))
             climb("weights", features, by_feature[features])
             climb("bias", slice(None), by_token.sum())
             climb("transitions", slice(None), by_transition)

@@ -28,7 +28,7 @@ from curbwatch.llm.tables import on_all_cores, store, whole_text
 _VERDICT_TYPE = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
 
 # A token's features are its lower-cased word, and that word's beginnings of so many bytes.
-_PREFIX_BYTES = (8, 7, 6, 5, 4, 3)
+_TEMPLATES = (None, 8, 7, 6, 5, 4, 3)
 _FEATURE_BITS = 22
 _TRAINING_BATCH_BYTES = 1 << 16
 
@@ -84,20 +84,25 @@ def train_toxicity_model(
 
 
 class _Tokens(NamedTuple):
-    """The words of some texts, and one row of 64-bit features per template, with 0 where a word is too short."""
+    """The lower-cased words of some texts, with their hashes and their first eight bytes."""
 
     block: TextBlock
     words: Units
-    features: np.ndarray
+    hashes: np.ndarray
+    heads: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, letters: CharacterClasses) -> _Tokens:
         # Arrow lowers the case character by character, so positions in code points stay as they are.
         block = TextBlock(pc.utf8_lower(texts))
         words = block.runs(letters.of(block).view(bool))
-        lengths, heads = words.ends - words.starts, block.octets[words.starts]
-        prefixes = [(heads & np.uint64(256**size - 1)) * GOLDEN * (lengths > size) for size in _PREFIX_BYTES]
-        return cls(block, words, np.stack([block.hashes(words.starts, words.ends), *prefixes]))
+        return cls(block, words, block.hashes(words.starts, words.ends), block.octets[words.starts])
+
+    def features(self, template: int | None) -> np.ndarray:
+        """Each word's 64-bit feature of one template, or 0 if the word is too short for it."""
+        if template is None:
+            return self.hashes
+        return (self.heads & np.uint64(256**template - 1)) * GOLDEN * (self.words.ends - self.words.starts > template)
 
     @property
     def texts(self) -> np.ndarray:
@@ -105,7 +110,8 @@ class _Tokens(NamedTuple):
 
     @property
     def chains(self) -> Chains:
-        return Chains((self.features >> (64 - _FEATURE_BITS)).astype(np.int32), self.words.bounds)
+        numbers = [(self.features(template) >> (64 - _FEATURE_BITS)).astype(np.int32) for template in _TEMPLATES]
+        return Chains(np.stack(numbers), self.words.bounds)
 
     def evidence(self, marginals: np.ndarray) -> np.ndarray:
         """Per text: 1, the amount of toxic words, that of distinct ones, and their density.
@@ -114,7 +120,7 @@ class _Tokens(NamedTuple):
         """
         suspects = np.flatnonzero(marginals >= _FAINTEST_MARGINAL)
         texts, weights, counts = self.texts[suspects], marginals[suspects] ** 2, np.diff(self.words.bounds)
-        once = np.unique(self.features[0, suspects] ^ texts.astype(np.uint64), return_index=True)[1]
+        once = np.unique(self.hashes[suspects] ^ texts.astype(np.uint64), return_index=True)[1]
         amount, variety = (np.bincount(texts[some], weights[some], len(counts)) for some in (slice(None), once))
         density = np.tanh(100 * variety / np.maximum(counts, 1))
         return np.column_stack([np.ones(len(counts)), np.tanh(amount / 2), np.log1p(variety), density])
@@ -202,8 +208,8 @@ def _cued_tokens(tokens: list[_Tokens], labels: list[np.ndarray]) -> list[np.nda
     """
     texts = [some.texts for some in tokens]
     cued = [np.zeros(len(some), bool) for some in texts]
-    for template in range(1 + len(_PREFIX_BYTES)):
-        features = [some.features[template] for some in tokens]
+    for template in _TEMPLATES:
+        features = [some.features(template) for some in tokens]
         uncued = [np.where(has_cue, 0, values) for values, has_cue in zip(features, cued)]
         cues = _Tally.of(features, texts, labels).beyond_chance()
         cues = cues[np.isin(cues, _Tally.of(uncued, texts, labels).mostly_toxic())]
