@@ -1,6 +1,6 @@
 """Whole texts as one array of UTF-8 bytes, a block at a time, so that tasks work on them without a loop per word."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -28,8 +28,8 @@ class Units(NamedTuple):
 class TextBlock:
     """Texts without nulls, laid end to end in `data`. Text i reaches from `bounds[i]` to `bounds[i + 1]`."""
 
-    def __init__(self, texts: pa.Array):
-        values = texts.cast(pa.large_binary()).to_pylist()
+    def __init__(self, texts: pa.Array | Sequence[bytes]):
+        values = as_bytes(texts) if isinstance(texts, pa.Array) else texts
         self.bounds = bounds_of(np.fromiter(map(len, values), np.int64, len(values)))
         self.raw = b"".join([*values, bytes(8)])
         self.data = np.frombuffer(self.raw, np.uint8, self.bounds[-1])
@@ -69,6 +69,11 @@ class TextBlock:
             hashes[longer] += np.add.reduceat(parts, bounds_of(more)[:-1])
         return hashes
 
+    def cut_at(self, cuts: np.ndarray) -> pa.Array:
+        """The pieces between consecutive positions, without copying them."""
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self.raw)]
+        return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         raw = self.raw
         return [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
@@ -91,6 +96,11 @@ class CharacterClasses:
         return classes
 
 
+def as_bytes(values: pa.Array) -> list[bytes]:
+    """The values of a string or binary column. NumPy converts them many times faster than `to_pylist`."""
+    return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in slices that hold about `size` bytes of a column. A longer value is never cut."""
     for batch in batches:

@@ -9,16 +9,16 @@ and never shuffled. A false alarm only sends a chunk the longer way.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbwatch.llm.arrays import GOLDEN, as_lists, owners_of
-from curbwatch.llm.blocks import TextBlock, text_blocks
+from curbwatch.llm.arrays import as_lists, owners_of
+from curbwatch.llm.blocks import TextBlock, as_bytes, in_slices
 from curbwatch.llm.bpe import Codec
 from curbwatch.llm.tables import DOC_KEY, doc_key, on_all_cores, store, whole_text
 from curbwatch.llm.tokenizer_files import read_tokenizer
@@ -30,6 +30,8 @@ _SHORTEST_CHUNK_BYTES = 64
 # This bounds the broadcast of the most used chunks. Longer ones are encoded along with the text around them.
 _LONGEST_CHUNK_BYTES = 16 * _MEAN_CHUNK_BYTES
 _FILTER_BITS = 1 << 26
+_ROLLING_BASE = 0x9E35
+_SLICE_BYTES = 2 << 20
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
@@ -42,7 +44,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
     columns are ignored, and no rows give no rows.
     """
     context = docs.sparkSession.sparkContext
-    definition = context.broadcast(read_tokenizer(tokenizer_file))
+    tokenizer = context.broadcast({"definition": read_tokenizer(tokenizer_file)})
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text()))
     shared = context.broadcast(_filter_of_shared_chunks(texts))
     schema = "doc_id long, ids array<int>" + ", decoded string" * with_decoded
@@ -53,19 +55,17 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
         return pa.record_batch({"doc_id": doc_ids, "ids": ids} | decoded)
 
     def encode_loners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(definition.value)
-        for rows, block in text_blocks(batches, "text"):
-            rows = rows.filter(_shared_chunks(block, shared.value).value_lengths().to_numpy() == 0)
-            yield result(codec, rows["doc_id"], [codec.encode(text) for text in rows["text"].to_pylist()])
+        codec = _codec_of_worker(tokenizer)
+        for rows in in_slices(batches, "text", _SLICE_BYTES):
+            rows = rows.filter(_shared_chunks(rows["text"], shared.value).value_lengths().to_numpy() == 0)
+            yield result(codec, rows["doc_id"], codec.encode(rows["text"]))
 
     def encode_sharers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(definition.value)
-        for rows, block in text_blocks(batches, "text"):
-            bodies = block.slices(block.bounds[:-1], block.bounds[1:])
-            pieces = (_pieces(codec, body, chunks) for body, chunks in zip(bodies, rows["chunks"].to_pylist()))
-            yield result(codec, rows["doc_id"], list(map(codec.stitch, pieces)))
+        codec = _codec_of_worker(tokenizer)
+        for rows in in_slices(batches, "text", _SLICE_BYTES):
+            yield result(codec, rows["doc_id"], _assembled(codec, TextBlock(rows["text"]), rows["chunks"]))
 
-    sharers = _with_encoded_chunks(_sharing_documents(texts, shared), definition)
+    sharers = _with_encoded_chunks(_sharing_documents(texts, shared), tokenizer)
     return texts.mapInArrow(encode_loners, schema).unionByName(sharers.mapInArrow(encode_sharers, schema))
 
 
@@ -84,40 +84,52 @@ def decode_ids(ids: Column | str, tokenizer_file: str) -> Column:
     return decode(F.coalesce(F.filter(ids, lambda token: token.between(0, size - 1)), F.array()))
 
 
+def _codec_of_worker(tokenizer: Broadcast) -> Codec:
+    """A Python worker keeps its copy of a broadcast from task to task, and so the codec with the words it has seen."""
+    if "codec" not in tokenizer.value:
+        tokenizer.value["codec"] = Codec(tokenizer.value["definition"])
+    return tokenizer.value["codec"]
+
+
 def content_chunks(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and filter bit of the chunks that are worth sharing. They depend on their own text alone."""
-    rolling = block.octets[:-8] * GOLDEN
-    rolling += block.octets[8:]
-    rolling *= GOLDEN
-    cuts = np.flatnonzero(rolling < np.uint64(2**64 // _MEAN_CHUNK_BYTES))
+    """Start, end and hash of the chunks that are worth sharing. They depend on their own text alone."""
+    rolling, covered = block.data.astype(np.uint16), 1
+    while covered < _ROLLING_BYTES:
+        shifted = rolling[:-covered] * np.uint16(pow(_ROLLING_BASE, covered, 2**16))
+        rolling, covered = shifted + rolling[covered:], 2 * covered
+    cuts = np.flatnonzero(rolling < 2**16 // _MEAN_CHUNK_BYTES)
     is_within_text = cuts + _ROLLING_BYTES <= block.bounds[owners_of(cuts, block.bounds) + 1]
     cuts = np.union1d(cuts[is_within_text & (block.data[cuts] & 0xC0 != 0x80)], block.bounds)
     cuts = np.union1d(cuts[1:][np.diff(cuts) >= _SHORTEST_CHUNK_BYTES], block.bounds)
 
+    chunks = block.slices(cuts[:-1], cuts[1:])
     # A chunk without a blank would be encoded anew from end to end when its joins are repaired.
-    has_blank = np.fromiter((block.raw.find(b" ", a, b) >= 0 for a, b in pairwise(cuts.tolist())), bool)
+    has_blank = np.fromiter((b" " in chunk for chunk in chunks), bool)
     useful = has_blank & (np.diff(cuts) >= _SHORTEST_CHUNK_BYTES) & (np.diff(cuts) <= _LONGEST_CHUNK_BYTES)
-    starts, ends = cuts[:-1][useful], cuts[1:][useful]
-    return starts, ends, (block.hashes(starts, ends) % _FILTER_BITS).astype(np.int32)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64).view(np.int64)
+    return cuts[:-1][useful], cuts[1:][useful], hashes[useful]
 
 
 def _filter_of_shared_chunks(texts: DataFrame) -> np.ndarray:
-    """The filter as 64-bit words. A bit is set if at least two chunks of the corpus hash to it."""
+    """The filter as 64-bit words, with a bit set for each chunk that occurs at least twice."""
 
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"bit": content_chunks(block)[2]}) for _, block in text_blocks(batches, "text"))
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_slices(batches, "text", _SLICE_BYTES):
+            yield pa.record_batch({"hash": content_chunks(TextBlock(rows["text"]))[2]})
 
-    repeated = texts.select("text").mapInArrow(bits, "bit int").groupBy("bit").count().where("count > 1")
-    words = repeated.groupBy(F.expr("bit div 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits"))
-    words, bloom = words.toArrow(), np.zeros(_FILTER_BITS // 64, np.int64)
+    repeated = texts.select("text").mapInArrow(hashes, "hash long").groupBy("hash").count().where("count > 1")
+    bits = repeated.selectExpr(f"int(pmod(hash, {_FILTER_BITS})) AS bit")
+    words = bits.groupBy(F.expr("bit div 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits")).toArrow()
+    bloom = np.zeros(_FILTER_BITS // 64, np.int64)
     bloom[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bloom
 
 
-def _shared_chunks(block: TextBlock, bloom: np.ndarray) -> pa.ListArray:
+def _shared_chunks(texts: pa.Array, bloom: np.ndarray) -> pa.ListArray:
     """For each text, the `start` and `end` in bytes of its chunks that the filter holds."""
-    starts, ends, bits = content_chunks(block)
-    is_shared = (bloom[bits >> 6] >> (bits & 63) & 1).astype(bool)
+    block = TextBlock(texts)
+    starts, ends, hashes = content_chunks(block)
+    is_shared = (bloom[hashes % _FILTER_BITS >> 6] >> (hashes & 63) & 1).astype(bool)
     starts, ends = starts[is_shared], ends[is_shared]
     begins = block.bounds[owners_of(starts, block.bounds)]
     spans = pa.StructArray.from_arrays([np.int32(starts - begins), np.int32(ends - begins)], ["start", "end"])
@@ -128,22 +140,20 @@ def _sharing_documents(texts: DataFrame, shared: Broadcast) -> DataFrame:
     """The documents that have shared chunks, with their `spans`."""
 
     def keep_sharers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in text_blocks(batches, "text"):
-            spans = _shared_chunks(block, shared.value)
+        for rows in in_slices(batches, "text", _SLICE_BYTES):
+            spans = _shared_chunks(rows["text"], shared.value)
             yield rows.append_column("spans", spans).filter(spans.value_lengths().to_numpy() > 0)
 
     sharers = texts.mapInArrow(keep_sharers, "doc_id long, text string, spans array<struct<start: int, end: int>>")
     return store(sharers.select("*", *doc_key()), "chunk-sharers")
 
 
-def _with_encoded_chunks(sharers: DataFrame, definition: Broadcast) -> DataFrame:
+def _with_encoded_chunks(sharers: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """`doc_id`, `text` and the sorted `chunks`, each with its `start`, `end` and `ids`."""
 
     @F.arrow_udf("binary")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(definition.value)
-        for chunks in columns:
-            yield pa.array([codec.encode(chunk.decode()) for chunk in chunks.to_pylist()], pa.binary())
+    def encode(chunks: pa.Array) -> pa.Array:
+        return pa.array(_codec_of_worker(tokenizer).encode(chunks), pa.binary())
 
     chunks = "transform(spans, s -> struct(s.start, s.end, substr(body, s.start + 1, s.end - s.start) AS chunk))"
     uses = sharers.select(*DOC_KEY, F.expr(f"inline(transform(array(binary(text)), body -> {chunks})[0])"))
@@ -159,11 +169,12 @@ def _with_encoded_chunks(sharers: DataFrame, definition: Broadcast) -> DataFrame
     return sharers.join(by_document, DOC_KEY).select("doc_id", "text", "chunks")
 
 
-def _pieces(codec: Codec, body: bytes, chunks: list[dict]) -> list[tuple[str, bytes]]:
-    """A text's shared chunks and the stretches around them, each with its ids."""
-    pieces, done = [], 0
-    for chunk in [*chunks, {"start": len(body), "end": len(body), "ids": b""}]:
-        own = body[done : chunk["start"]].decode()
-        pieces += (own, codec.encode(own)), (body[chunk["start"] : chunk["end"]].decode(), chunk["ids"])
-        done = chunk["end"]
-    return pieces
+def _assembled(codec: Codec, block: TextBlock, chunks: pa.ListArray) -> list[bytearray]:
+    """The ids of texts, from those of their shared chunks and of the stretches around them, which are encoded here."""
+    begins, chunks = np.repeat(block.bounds[:-1], chunks.value_lengths()), chunks.flatten()
+    starts, ends = (begins + chunks.field(name).to_numpy() for name in ("start", "end"))
+    cuts = np.unique(np.concatenate([block.bounds, starts, ends]))
+    is_shared = np.isin(cuts[:-1], starts)
+    own = iter(codec.encode(block.slices(cuts[:-1][~is_shared], cuts[1:][~is_shared])))
+    shared = iter(as_bytes(chunks.field("ids")))
+    return codec.stitch(block, cuts, [next(shared if flag else own) for flag in is_shared.tolist()])

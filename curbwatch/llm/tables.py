@@ -29,7 +29,6 @@ _SCRATCH_OPTIONS = {
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,9 +65,11 @@ def store(rows: DataFrame, table: RollingTable | str) -> DataFrame:
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for Spark to split among the cores. A larger one stays where it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores) if size < cores * smallest_split else rows
 
 
 def total_bytes(rows: DataFrame, column: str) -> int:

@@ -96,8 +96,7 @@ class _PreTokenizer:
         """For each distinct pair of a text and one of its pre-tokens: the two, and how often the pre-token occurs."""
         block = TextBlock(texts)
         cuts = np.flatnonzero(self._cuts(block))
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(block.raw)]
-        coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        coded = block.cut_at(cuts).dictionary_encode()
         owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, block.bounds)))
         pairs, counts = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
         pre_tokens = pa.DictionaryArray.from_arrays(pairs.astype(np.int32), coded.dictionary.cast(pa.binary()))

@@ -1,8 +1,8 @@
 """Token counts and encodings, against the tokenizers library on whole texts."""
 
 import random
-from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -15,8 +15,8 @@ from curbwatch.llm.token_counts import count_tokens
 from curbwatch.llm.tokenizer_files import read_tokenizer, tokenizer_path
 from tests.llm.corpora import ODD_ROWS, as_bag, documents, edited, prose
 
-SCRAPS = [*"'''stdm   \n\t.,7²Ⅷ<|", "re", "ve", "ll", "The", "  ", " ", "　", "\x85", "\x1c", "\0", "東京", "🚕"]
-SCRAPS += ["é", "́", "İ", "Σ", "­", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\U00031350"]
+SCRAPS = [*"'''stdm   \n\n\t.,!7²Ⅷ<|", "re", "ve", "ll", "The", "  ", *"\xa0　\x85\x1c\0", "東京", "🚕"]
+SCRAPS += [*"éÉßǅİΣ́\xad\U00031350", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
 
 
 def jumble(seed: int, scraps: int) -> str:
@@ -27,7 +27,7 @@ def jumble(seed: int, scraps: int) -> str:
 def tricky_rows() -> list[tuple]:
     shared, garbled = prose(1, 2000), jumble(0, 4000)
     texts = [jumble(n, n % 25) for n in range(1500)] + [shared, shared, edited(shared, 1, 5), prose(2, 30_000) + shared]
-    texts += [garbled, f"a{garbled[7:]}", "x" * 3000, shared.replace(" ", ""), shared.replace(" ", ""), "<|endof", "text|>"]
+    texts += [garbled, f"a{garbled[7:]}", "x" * 3000, *[shared.replace(" ", "")] * 2, "<|endof", "text|>"]
     return [*enumerate(texts), *ODD_ROWS, *[(None, prose(3, 500))] * 2]
 
 
@@ -67,11 +67,12 @@ def test_unknown_and_null_ids_are_skipped(spark):
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, ENCODING_TOKENIZER])
 def test_joins_are_repaired_wherever_a_text_is_cut(name):
     codec, library = Codec(read_tokenizer(tokenizer_path(name))), Tokenizer.from_file(tokenizer_path(name))
-    for seed in range(500):
-        text = jumble(seed, 80)
-        cuts = [0, *sorted(random.Random(seed).choices(range(len(text)), k=6)), len(text)]
-        stitched = codec.stitch([(text[a:b], codec.encode(text[a:b])) for a, b in pairwise(cuts)])
-        assert codec.as_column([stitched]).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    texts = [jumble(seed, seed % 90) for seed in range(3000)]
+    block = TextBlock(pa.array(texts))
+    cuts = np.union1d(np.random.default_rng(0).choice(np.flatnonzero(block.data & 0xC0 != 0x80), 20_000), block.bounds)
+    stitched = codec.stitch(block, cuts, codec.encode(block.cut_at(cuts)))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert codec.as_column(stitched).to_pylist() == expected
 
 
 def test_chunks_follow_the_content_and_not_its_position():
