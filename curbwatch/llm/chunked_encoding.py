@@ -1,7 +1,7 @@
 """BPE encoding that encodes what documents share only once, and decoding.
 
 Texts are cut where a rolling hash is small, so copies, near copies and quoted passages fall into the same chunks
-wherever they stand. Each chunk that occurs more than once is encoded once and joined to its documents. A cut can fall
+wherever they stand. Each chunk that several documents have is encoded once and joined to them. A cut can fall
 inside a token, so every join is then repaired by re-encoding (`Codec.stitch`).
 
 A Bloom filter of fixed size tells tasks which chunks are shared, so a document without any is encoded where it is read
@@ -111,13 +111,19 @@ def content_chunks(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _filter_of_shared_chunks(texts: DataFrame) -> np.ndarray:
-    """The filter as 64-bit words, with a bit set for each chunk that occurs at least twice."""
+    """The filter as 64-bit words, with a bit set for each chunk that occurs under more than one id.
+
+    The repeats of a document, such as mixing makes, lie side by side. They are cheaper to encode than to shuffle.
+    """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches, "text", _SLICE_BYTES):
-            yield pa.record_batch({"hash": content_chunks(TextBlock(rows["text"]))[2]})
+            block = TextBlock(rows["text"])
+            starts, _, found = content_chunks(block)
+            yield pa.record_batch({"hash": found, "doc_id": rows["doc_id"].take(owners_of(starts, block.bounds))})
 
-    repeated = texts.select("text").mapInArrow(hashes, "hash long").groupBy("hash").count().where("count > 1")
+    uses = texts.mapInArrow(hashes, "hash long, doc_id long")
+    repeated = uses.groupBy("hash").agg(F.expr("min(doc_id) < max(doc_id) AS is_shared")).where("is_shared")
     bits = repeated.selectExpr(f"int(pmod(hash, {_FILTER_BITS})) AS bit")
     words = bits.groupBy(F.expr("bit div 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits")).toArrow()
     bloom = np.zeros(_FILTER_BITS // 64, np.int64)
