@@ -60,7 +60,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = 300_000
     frequencies = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         join_common, "doc_id long, text_hash long, n_bytes long, pre_token binary, frequency long"
     )
-    route = F.coalesce("pre_token", F.col("doc_id").cast("string").cast("binary"))
+    route = F.when(F.isnull("pre_token"), F.xxhash64(*_DOCUMENT)).otherwise(F.xxhash64("pre_token"))
     counted = _with_pieces(frequencies.repartition(parallelism(spark), route), definition)
     sums = counted.groupBy(*_DOCUMENT).agg(
         F.max("n_bytes").alias("n_bytes"),
