@@ -13,11 +13,10 @@ from curbwatch.llm.credentials import redact_credentials
 from curbwatch.llm.mixing import mix_sources
 from curbwatch.llm.near_duplicates import drop_near_duplicates
 from curbwatch.llm.queries import ENCODING_TOKENIZER, toxicity_model
-from curbwatch.llm.tables import store
 from curbwatch.llm.tokenizer_files import tokenizer_path
 from curbwatch.llm.toxicity import drop_toxic
 from curbwatch.sources.tables import table_path
-from curbwatch.storage import RollingTable
+from curbwatch.storage import ScratchFolder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the data folder's documents. Each result is written as Parquet and read by the next."""
-    docs, results = spark.read.parquet(table_path(sf_dir, "documents")), RollingTable("corpus")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), results)
+    """Apply the stages to the data folder's documents.
+
+    Each result is written as Parquet and read by the next stage. A stage's input and working tables then go.
+    """
+    docs, results = spark.read.parquet(table_path(sf_dir, "documents")), []
+    for name, stage in STAGES:
+        results.append(ScratchFolder(spark, name))
+        with scratch_scope():
+            docs = results[-1].hold(stage(spark, docs, sf_dir))
+        if len(results) > 1:
+            results.pop(0).discard()
     return docs
