@@ -1,8 +1,8 @@
 """Cheapest routes over a map of touching grid cells, for many origins at once.
 
-A route's cost is its number of tolls, and then its length. The map is cut into square tiles. In each round, every tile
+A route's cost is its number of tolls, and then its length. The map is cut into square tiles. In each pass, every tile
 that a search has newly reached is solved by itself, and the search moves on to the cells just beyond its edge. Only the
-costs at these crossings and at the destinations are kept, so the rounds follow the number of tiles on a route, and no
+costs at these crossings and at the destinations are kept, so the passes follow the number of tiles on a route, and no
 task holds more than one tile.
 """
 

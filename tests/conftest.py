@@ -11,7 +11,7 @@ from tests.builders import Topics
 
 
 def pytest_addoption(parser):
-    parser.addoption("--awkward-seed", type=int, help="compare the jobs with their SQL on random edge cases instead")
+    parser.addoption("--awkward-seed", type=int, help="compare all jobs with their SQL on random edge cases too")
 
 
 @pytest.fixture(scope="session")
