@@ -1,10 +1,14 @@
 """From raw documents to a tokenized training mix, in five stages.
 
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
+
 Each stage takes a session, all the documents that the stage before kept, and the data folder. All but the last return
 the columns that they were given. Nulls, empty and very long texts, repeated rows, other columns and empty tables are
 treated as the stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from curbwatch.llm.near_duplicates import drop_near_duplicates
 from curbwatch.llm.queries import ENCODING_TOKENIZER, toxicity_model
 from curbwatch.llm.tokenizer_files import tokenizer_path
 from curbwatch.llm.toxicity import drop_toxic
+from curbwatch.session import build_session
 from curbwatch.sources.tables import table_path
 from curbwatch.storage import ScratchFolder, scratch_scope
 
@@ -67,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if len(results) > 1:
             results.pop(0).discard()
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

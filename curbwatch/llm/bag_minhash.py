@@ -62,7 +62,7 @@ def signatures(bags: Bags, slots: int) -> np.ndarray:
     earliest = np.full((bags.count, slots), np.inf)
     clocks, drawn = np.zeros(len(seeds)), 0
     while len(seeds):
-        # Bags of few elements need many points from each, so later rounds draw several at once.
+        # Bags of few elements need many points from each, so later passes draw several at once.
         numbers = np.arange(drawn, drawn := drawn + 1 + drawn // 4, dtype=np.uint64)
         bits = scramble(seeds + GOLDEN * numbers[:, None])
         uniform = ((bits >> _SLOT_BITS).view(np.int64) + 0.5) * 2.0 ** (_SLOT_BITS - 64)

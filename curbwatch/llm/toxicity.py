@@ -27,7 +27,7 @@ from curbwatch.llm.tables import on_all_cores, store, whole_text
 
 _VERDICT_TYPE = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
 
-# A token's features are its lower-cased word, and that word's beginnings of so many bytes.
+# A token's features are its whole lower-cased word (None), and that word's beginnings of so many bytes.
 _TEMPLATES = (None, 8, 7, 6, 5, 4, 3)
 _FEATURE_BITS = 22
 _TRAINING_BATCH_BYTES = 1 << 16
@@ -62,8 +62,8 @@ def train_toxicity_model(
     """Learn from a sample of the documents whose `doc_id` has `toxic` = 0 or 1 in `labels`.
 
     The sample is drawn by hash and holds whole texts: of each label at most `max_docs_per_label`, and at most
-    `max_bytes_per_label` in all. Null labels are ignored, and a document with both labels is toxic. Without any
-    toxic example, the model finds nothing toxic.
+    `max_bytes_per_label` in all, of which no single text takes over a quarter. Null labels are ignored, and a document
+    with both labels is toxic. Without any toxic example, the model finds nothing toxic.
     """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     verdicts = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
