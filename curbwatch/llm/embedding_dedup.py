@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.llm.arrays import unite
-from curbwatch.llm.hnsw import HnswGraph
+from curbwatch.llm.hnsw import HnswGraph, Pairs
 from curbwatch.llm.linking import with_first_of_class
 from curbwatch.llm.tables import store
 from curbwatch.llm.vectors import as_matrix, is_usable, unit_rows
@@ -124,18 +124,24 @@ def _link_shards(asking: _Shard, indexed: _Shard, threshold: float, recall: floa
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
 
     width = _audited_width(asking.vectors, indexed, threshold, recall)
-    for a, b in _verified_pairs(asking.vectors, indexed, threshold, width):
-        if is_same:
-            a, b = a[a > b], b[a > b]
+    pairs = _verified_pairs(asking.vectors, indexed, threshold, width)
+    for a, b in _once_each(pairs, len(nodes)) if is_same else pairs:
         np.add.at(links, a, indexed.copies[b])
         np.add.at(links, offset + b, asking.copies[a])
         roots = unite(roots, a, offset + b)
     return pa.record_batch({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
-def _verified_pairs(
-    queries: np.ndarray, shard: _Shard, threshold: float, width: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _once_each(pairs: Pairs, size: int) -> Pairs:
+    """Of the pairs within one shard, those of two different nodes, from whichever side finds them first."""
+    is_counted = np.zeros(size * size, bool)
+    for a, b in pairs:
+        codes = np.unique((np.maximum(a, b) * size + np.minimum(a, b))[a != b])
+        yield np.divmod(codes[~is_counted[codes]], size)
+        is_counted[codes] = True
+
+
+def _verified_pairs(queries: np.ndarray, shard: _Shard, threshold: float, width: int) -> Pairs:
     """The pairs of a query and a vector that the graph offers and the exact cosine confirms."""
     if width >= len(shard.nodes):
         # A beam as wide as the shard holds all of it, whether or not links lead there.

@@ -14,6 +14,9 @@ import numpy as np
 
 from curbwatch.llm.arrays import bounds_of, ragged
 
+# Lots of pairs, each lot as its first and its second members.
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 # New nodes choose so many neighbours. A node keeps as many on the upper layers, and twice as many on the lowest.
 _DEGREE = 16
 _BUILD_WIDTH = 40
@@ -60,7 +63,7 @@ class HnswGraph:
                 start = stop
         return graph
 
-    def within(self, queries: np.ndarray, radius: float, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def within(self, queries: np.ndarray, radius: float, width: int) -> Pairs:
         """Pairs of a unit query and a node at most `radius` apart, each once, in lots of a bounded size.
 
         A beam of `width` finds the nearest nodes. From those in range, the search floods along the links for as long
@@ -154,9 +157,7 @@ class HnswGraph:
         sources, targets = np.divmod(arcs[np.diff(arcs, prepend=-1) > 0], size)
         return bounds_of(np.bincount(sources, minlength=size)), targets
 
-    def _flood(
-        self, queries: np.ndarray, asking: np.ndarray, nodes: np.ndarray, radius: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _flood(self, queries: np.ndarray, asking: np.ndarray, nodes: np.ndarray, radius: float) -> Pairs:
         (bounds, neighbours), size = self._both_ways, len(self.vectors)
         seen = np.zeros(len(queries) * size, bool)
         waiting = asking * size + nodes
