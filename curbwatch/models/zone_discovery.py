@@ -13,6 +13,7 @@ from curbwatch.operators.regions import label_regions
 from curbwatch.sources.tables import read_table
 from curbwatch.storage import materialize
 
+_ARCHIVES = ("geo_history", "payment_history", "payment_reviews")
 _BLOCK = ["block_y", "block_x"]
 _CELLS_PER_DEGREE = 250
 
@@ -92,7 +93,10 @@ def _outline() -> Column:
     return F.expr(f"array_distinct(array({', '.join(in_degrees)}))")
 
 
-def danger_zone_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed danger zones with the incidents behind them. `ring` holds the corners as JSON."""
-    names = ("geo_history", "payment_history", "payment_reviews", "danger_zones")
-    return propose_zones(*(read_table(spark, data_dir, name) for name in names)).withColumn("ring", F.to_json("ring"))
+def danger_zone_discovery(spark: SparkSession, data_dir: str, fleet: str | None = None) -> DataFrame:
+    """Proposed danger zones with the incidents behind them. `ring` holds the corners as JSON.
+
+    `fleet` names a further fleet whose archives are searched instead of the main ones.
+    """
+    archives = (read_table(spark, data_dir, name, fleet) for name in _ARCHIVES)
+    return propose_zones(*archives, read_table(spark, data_dir, "danger_zones")).withColumn("ring", F.to_json("ring"))

@@ -14,9 +14,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its known schema, so that no job is run to infer it."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, fleet: str | None = None) -> DataFrame:
+    """A table with its known schema, so that no job is run to infer it. A further fleet's is `<fleet>_<name>`."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, f"{fleet}_{name}" if fleet else name))
 
 
 def read_messages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

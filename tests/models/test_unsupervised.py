@@ -5,8 +5,9 @@ import numpy as np
 
 from curbwatch.models.route_anomalies import score_routes
 from curbwatch.models.waiting_spots import cluster_pickups, pickup_clusters
-from curbwatch.models.zone_discovery import propose_zones
+from curbwatch.models.zone_discovery import danger_zone_discovery, propose_zones
 from curbwatch.operators.geofence import ZoneIndex
+from curbwatch.operators.incidents import INCIDENT_KINDS
 from curbwatch.schemas import PAYMENT_REVIEW
 from tests.builders import (
     lifecycle_table,
@@ -112,3 +113,9 @@ def test_trouble_that_is_spread_evenly_proposes_nothing_even_beside_a_busy_known
     points = [point(time, lat, trip_id=f"trip-{n}") for n, lat, gap in stays for time in (0, gap)]
     nothing = payments_table(spark, []), table(spark, PAYMENT_REVIEW, [])
     assert propose_zones(points_table(spark, points), *nothing, zones_table(spark, [square(1, 50, 19, 2)])).isEmpty()
+
+
+def test_the_trouble_spots_of_the_suburbs_are_found_in_the_sample_data(spark, large_data):
+    proposals = danger_zone_discovery(spark, large_data, fleet="suburb").toArrow().to_pandas()
+    assert (proposals.incidents > 2 * proposals.expected).all()
+    assert set(proposals[list(INCIDENT_KINDS)].idxmax(axis=1)) == set(INCIDENT_KINDS)

@@ -24,7 +24,7 @@ def test_the_core_streams_need_neither_a_shuffle_nor_python(spark, small_data, j
 def test_filters_on_several_fields_share_one_parse(spark, small_data):
     points = with_event_time(geo_rows(read_messages(spark, small_data, Feed.GEO)))
     plan = physical_plan(points.where("lat > 1 AND trip_id = 'a' AND event_time > kafka_ts"))
-    assert plan.count("from_json(StructField(event_id") == plan.count("RLIKE") == 1
+    assert plan.count("from_json(StructField(event_id") == plan.count(r"\d{4}-\d\d-\d\dT") == 1
 
 
 def test_offset_gaps_never_read_payloads(spark, small_data):
