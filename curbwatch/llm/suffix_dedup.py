@@ -12,6 +12,7 @@
 from bisect import bisect
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 from math import ceil
 from zlib import crc32
@@ -22,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbwatch.llm.arrays import GOLDEN
+from curbwatch.llm.arrays import GOLDEN, combine
 from curbwatch.llm.blocks import TextBlock, text_blocks
 from curbwatch.llm.passages import (
     PASSAGE_KEY,
@@ -98,7 +99,9 @@ class _SuffixSort:
 
     def seed_marks(self, block: TextBlock) -> Marks:
         texts, places, firsts, stops = self._anchors(block)
-        seeds, begins = block.hashes(places, places + self.seed), block.bounds[texts]
+        # In a run of one byte every position is an anchor, so the seeds are hashed a slice at a time.
+        slices = (block.leading_bytes(places + skipped, self.seed - skipped) for skipped in range(0, self.seed, 8))
+        seeds, begins = reduce(combine, slices, np.ones(len(places), np.uint64)), block.bounds[texts]
         return Marks(texts, firsts - begins, stops - begins, seeds, seeds)
 
     def anchored(self, passages: Iterable[pa.RecordBatch]) -> Iterator[Suffix]:

@@ -19,7 +19,7 @@ from tests.llm.corpora import ODD_ROWS, WORD, as_bag, documents, edited, prose
 def realistic_rows() -> list[tuple]:
     """Copies, near copies, a passage quoted at lengths around both windows, self-repeats and a very long text."""
     base, passage = prose(1, 400), prose(2, 80)
-    texts = [base, base, edited(base, 1, 3), edited(base, 2, 12), "ab " * 300, "x" * 999, prose(3, 60_000) + base]
+    texts = [base, base, edited(base, 1, 3), edited(base, 2, 12), "ab " * 300, "x" * 120_000, prose(3, 60_000) + base]
     texts += [f"{prose(n, 30)}\n{passage[n % 7 : n]}\t{prose(-n - 1000, 30)}" for n in range(190, 330, 3)]
     texts += [" - ".join([prose(4, 50), prose(5, 20), prose(4, 50)]), prose(6, 45), prose(6, 45).replace(" ", "\n ")]
     # Put end to end, these two would repeat the third.
