@@ -17,10 +17,10 @@ from curbwatch.llm.credentials import redact_credentials
 from curbwatch.llm.mixing import mix_sources
 from curbwatch.llm.near_duplicates import drop_near_duplicates
 from curbwatch.llm.queries import ENCODING_TOKENIZER, toxicity_model
+from curbwatch.llm.tables import read_corpus_table
 from curbwatch.llm.tokenizer_files import tokenizer_path
 from curbwatch.llm.toxicity import drop_toxic
 from curbwatch.session import build_session
-from curbwatch.sources.tables import table_path
 from curbwatch.storage import ScratchFolder, scratch_scope
 
 
@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is written as Parquet and read by the next stage. A stage's input and working tables then go.
     """
-    docs, results = spark.read.parquet(table_path(sf_dir, "documents")), []
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
         results.append(ScratchFolder(spark, name))
         with scratch_scope():

@@ -9,11 +9,8 @@ from curbwatch.session import session_options
 from curbwatch.sources.tables import table_path
 from curbwatch.storage import RollingTable
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-}
+# Other writers choose other widths, and give a column of nothing but nulls no type at all.
+_COLUMN_TYPES = {"doc_id": "long", "text": "string", "source": "string", "toxic": "int", "vec_id": "long"}
 
 # Ids may be null or repeated, so results find their way back to a document by its id and its text together.
 DOC_KEY = ["id_hash", "text_hash"]
@@ -32,8 +29,10 @@ _SCRATCH_OPTIONS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in `SCHEMAS`, from a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A data folder's `documents`, `labels` or `embeddings`, with all their columns."""
+    rows = spark.read.parquet(table_path(data_dir, name))
+    known = _COLUMN_TYPES.keys() & rows.columns
+    return rows.withColumns({column: rows[column].cast(_COLUMN_TYPES[column]) for column in known})
 
 
 def whole_text() -> Column:
