@@ -45,7 +45,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span is a run of words that are each more likely toxic than not: `start` and exclusive `end` in code points, and
     their mean `probability`. Only the text is an input. A null or empty one scores like any text without a toxic
-    word. Repeated rows score alike, null ids are carried along, other columns are ignored, and no rows give no rows.
+    word, below 0.5. Repeated rows score alike, null ids are carried along, other columns are ignored, and no rows give
+    no rows.
     """
     verdict = model.verdict(docs.sparkSession).alias("verdict")
     return on_all_cores(docs.select("doc_id", "text")).select("doc_id", verdict).select("doc_id", "verdict.*")
@@ -162,7 +163,9 @@ class ToxicityModel:
         tagged = [(some.chains, has_cue & label[some.texts]) for some, has_cue, label in zip(tokens, cued, labels)]
         tagger = ChainCrf.fit(tagged, 1 << _FEATURE_BITS)
         evidence = np.vstack([some.evidence(tagger.marginals(some.chains)) for some in tokens])
-        return cls(tagger, _logistic_regression(evidence, np.concatenate(labels), toxic_share))
+        intercept, *slopes = _logistic_regression(evidence, np.concatenate(labels), toxic_share)
+        # However many of the labels are toxic, a text without a single suspect word is not rejected.
+        return cls(tagger, np.array([min(intercept, -0.1), *slopes]))
 
     def judge(self, texts: pa.Array, letters: CharacterClasses) -> pa.StructArray:
         """The `score` and the `spans` of each text."""

@@ -39,8 +39,8 @@ def test_spans_are_found_to_the_end_of_a_very_long_text(spark, model):
     assert len(scored) == 2 + len(ODD_ROWS)
 
 
-@pytest.mark.parametrize("labels", [[], [(9001, 0), (9004, 0)]], ids=["no labels", "no toxic label"])
-def test_nothing_is_toxic_without_an_example(spark, labels):
+@pytest.mark.parametrize("labels", [[], [(9001, 0), (9004, 0)], [(9001, 1)]], ids=["none", "clean", "toxic"])
+def test_nothing_is_toxic_if_the_labels_teach_no_word(spark, labels):
     docs = documents(spark, ODD_ROWS)
     assert as_bag(drop_toxic(docs, train_toxicity_model(docs, labels_of(spark, labels)))) == as_bag(docs)
 
