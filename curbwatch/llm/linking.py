@@ -40,52 +40,59 @@ def link_similar_sets(members: DataFrame, threshold: float, block_items: int) ->
     `block_items` items, and each tile returns no more than a spanning forest.
     """
     members = store(members, "group-members")
-    salts = F.least(F.ceil(F.col("n_members") / _MEMBERS_PER_SALT), F.lit(_MAX_SALTS))
-    leaders = members.where("node = leader").select(
-        "group", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), F.col("items").alias("leader_items")
+    leaders = members.where("node = leader").select("group", "n_members", F.col("items").alias("leader_items"))
+    compared = _with_group_facts(members, leaders).selectExpr(
+        "*", "size(items) AS size", "size(array_intersect(items, leader_items)) AS overlap"
     )
-    compared = members.withColumn("salt", F.pmod(F.xxhash64("node"), salts)).join(leaders, ["group", "salt"])
-    compared = compared.withColumn("overlap", F.size(F.array_intersect("items", "leader_items")))
-    is_stray = F.expr("overlap / (size(items) + size(leader_items) - overlap)") < threshold
-    judged = store(compared.select(*members.columns, is_stray.alias("is_stray")), "judged-members")
-
+    is_stray = F.expr("overlap / (size + size(leader_items) - overlap)") < threshold
+    judged = store(compared.select(*members.columns, "size", is_stray.alias("is_stray")), "judged-members")
     links = judged.where("NOT is_stray AND node != leader").selectExpr("node AS a", "leader AS b")
-    unsettled = judged.where("is_stray AND n_members > 2").select("group")
-    if unsettled.isEmpty():
+
+    most_stray_items = _unsettled_groups(judged).agg(F.max("stray_items")).first()[0]
+    if not most_stray_items:
         return links
-    rest = store(judged.join(unsettled.distinct(), "group", "left_semi"), "unsettled-members")
-    tiles = _tiles(_without_hopeless_strays(rest, threshold, block_items), block_items)
+    if most_stray_items > block_items:
+        large = _with_group_facts(judged, _unsettled_groups(judged).where(F.col("stray_items") > block_items))
+        judged = store(judged.join(_hopeless(large, threshold), ["group", "node"], "left_anti"), "hopeful-members")
+    tiles = _tiles(_with_group_facts(judged, _unsettled_groups(judged)), block_items)
     return links.unionByName(tiles.mapInArrow(lambda rows: _span_tiles(rows, threshold), "a long, b long"))
 
 
-def _without_hopeless_strays(members: DataFrame, threshold: float, block_items: int) -> DataFrame:
-    """Drop the strays of large groups that share too few items with all others together to be like any one of them.
+def _with_group_facts(members: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join one row per `group` and `n_members` to the members. The larger a group is, the more it is salted."""
+    salts = F.least(F.ceil(F.col("n_members") / _MEMBERS_PER_SALT), F.lit(_MAX_SALTS))
+    copies = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("n_members")
+    return members.withColumn("salt", F.pmod(F.xxhash64("node"), salts)).join(copies, ["group", "salt"])
+
+
+def _unsettled_groups(members: DataFrame) -> DataFrame:
+    """The groups in which a stray has yet to meet someone, with the sizes of their parts and their smallest set."""
+    sizes = members.groupBy("group", "n_members").agg(
+        F.expr("sum(if(is_stray, size, 0)) AS stray_items"),
+        F.expr("sum(if(is_stray, 0, size)) AS near_items"),
+        F.min("size").alias("fewest"),
+    )
+    return sizes.where("stray_items > 0 AND n_members > 2")
+
+
+def _hopeless(members: DataFrame, threshold: float) -> DataFrame:
+    """The members that share too few items with all others of their group together to be like any one of them.
 
-    That takes linear time, and empties the groups that only a common passage has brought together.
+    Finding them takes linear time, and empties the groups that only a common passage has brought together.
     """
-    groups = members.groupBy("group").agg(
-        F.sum(F.when(F.col("is_stray"), F.size("items"))).alias("stray_items"), F.min(F.size("items")).alias("fewest")
+    smallest_partner = F.greatest("fewest", threshold * F.col("size"))
+    slack = F.col("size") - F.floor(threshold / (1 + threshold) * (F.col("size") + smallest_partner))
+    items = members.select("group", "node", slack.alias("slack"), F.explode("items").alias("item"))
+    holders = items.groupBy("group", "item").agg(
+        F.count("*").alias("holders"), F.max("node").alias("node"), F.max("slack").alias("slack")
     )
-    large = groups.where(F.col("stray_items") > block_items)
-    if large.isEmpty():
-        return members
-    smallest_partner = F.greatest("fewest", threshold * F.size("items"))
-    may_differ = F.size("items") - F.floor(threshold / (1 + threshold) * (F.size("items") + smallest_partner))
-    items = members.join(large, "group").select("group", "node", may_differ.alias("slack"), F.explode("items"))
-    unshared = items.groupBy("group", "col").agg(F.count("*").alias("holders"), *map(F.max, ("node", "slack")))
-    unshared = unshared.where("holders = 1").toDF("group", "item", "holders", "node", "slack")
-    hopeless = unshared.groupBy("group", "node", "slack").count().where("count > slack")
-    return store(members.join(hopeless, ["group", "node"], "left_anti"), "hopeful-members")
+    return holders.where("holders = 1").groupBy("group", "node", "slack").count().where("count > slack")
 
 
 def _tiles(members: DataFrame, block_items: int) -> DataFrame:
     """One row of `members` for each pair of a block of strays (`is_left`) and a block from there on (`is_right`)."""
-    blocks = {
-        name: F.ceil(F.sum(F.when(F.expr(condition), F.size("items")).otherwise(0)) / block_items)
-        for name, condition in (("stray_blocks", "is_stray"), ("near_blocks", "NOT is_stray"))
-    }
-    blocked = with_group_totals(members, ["group"], **blocks).where("stray_blocks > 0")
-    paired = blocked.selectExpr(
+    blocks = {f"{part}_blocks": F.ceil(F.col(f"{part}_items") / block_items) for part in ("stray", "near")}
+    paired = members.withColumns(blocks).selectExpr(
         "*",
         "if(is_stray, pmod(hash(node), stray_blocks), stray_blocks + pmod(hash(node), near_blocks)) AS block",
         "explode(sequence(0, stray_blocks + if(is_stray, near_blocks, 0) - 1)) AS partner",
