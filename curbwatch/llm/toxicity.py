@@ -8,6 +8,7 @@ into the probability that the document is toxic. Scoring reads each text once an
 
 from __future__ import annotations
 
+import io
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -80,8 +81,16 @@ def train_toxicity_model(
     sizes = texts.selectExpr("draw", "toxic", "octet_length(text) AS bytes").orderBy("draw")
     sizes = sizes.limit(2 * max_docs_per_label).toArrow().to_pandas()
     fitting = sizes.draw[sizes.groupby("toxic").bytes.cumsum() <= max_bytes_per_label]
+    if fitting.empty:
+        return ToxicityModel(ChainCrf.fit([], 1 << _FEATURE_BITS), np.array([-np.inf, 0, 0, 0]))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = ToxicityModel.fit(pa.Table.from_batches(batches).sort_by("draw"), toxic_share)
+        yield pa.record_batch({"model": [model.to_bytes()]})
+
     sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(pa.table({"draw": fitting}))), "draw")
-    return ToxicityModel.fit(sample.toArrow().sort_by("draw"), toxic_share)
+    [(packed,)] = sample.coalesce(1).mapInArrow(fit, "model binary").collect()
+    return ToxicityModel.from_bytes(packed)
 
 
 class _Tokens(NamedTuple):
@@ -156,9 +165,6 @@ class ToxicityModel:
         slices = list(in_slices(_without_near_copies(sample), "text", _TRAINING_BATCH_BYTES))
         tokens = [_Tokens.of(rows["text"], letters) for rows in slices]
         labels = [rows["toxic"].to_numpy() == 1 for rows in slices]
-        if not slices:
-            return cls(ChainCrf.fit([], 1 << _FEATURE_BITS), np.array([-np.inf, 0, 0, 0]))
-
         cued = _cued_tokens(tokens, labels)
         tagged = [(some.chains, has_cue & label[some.texts]) for some, has_cue, label in zip(tokens, cued, labels)]
         tagger = ChainCrf.fit(tagged, 1 << _FEATURE_BITS)
@@ -167,6 +173,20 @@ class ToxicityModel:
         # However many of the labels are toxic, a text without a single suspect word is not rejected.
         return cls(tagger, np.array([min(intercept, -0.1), *slopes]))
 
+    def to_bytes(self) -> bytes:
+        """The model in a compact form, to store or to send."""
+        packed, tagger = io.BytesIO(), self.tagger
+        features = np.flatnonzero(tagger.weights).astype(np.int32)
+        np.savez(packed, features, tagger.weights[features], tagger.bias, tagger.transitions, self.coefficients)
+        return packed.getvalue()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> ToxicityModel:
+        features, values, bias, transitions, coefficients = np.load(io.BytesIO(packed)).values()
+        weights = np.zeros(1 << _FEATURE_BITS, np.float32)
+        weights[features] = values
+        return cls(ChainCrf(weights, bias, transitions), coefficients)
+
     def judge(self, texts: pa.Array, letters: CharacterClasses) -> pa.StructArray:
         """The `score` and the `spans` of each text."""
         tokens = _Tokens.of(texts, letters)
@@ -176,13 +196,11 @@ class ToxicityModel:
 
     def verdict(self, spark: SparkSession) -> Column:
         """`judge` as an expression over the column `text`."""
-        # Plain arrays are broadcast, since executors needn't have this package to unpickle a model with.
-        parameters = spark.sparkContext.broadcast((vars(self.tagger), self.coefficients))
+        packed = spark.sparkContext.broadcast(self.to_bytes())
 
         @F.arrow_udf(_VERDICT_TYPE)
         def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tagger, coefficients = parameters.value
-            model, letters = ToxicityModel(ChainCrf(**tagger), coefficients), _word_characters()
+            model, letters = ToxicityModel.from_bytes(packed.value), _word_characters()
             for rows in in_slices((pa.record_batch({"text": texts}) for texts in columns), "text"):
                 yield model.judge(rows["text"], letters)
 
