@@ -10,7 +10,11 @@ from curbwatch.sources.tables import table_path
 from curbwatch.storage import RollingTable
 
 # Other writers choose other widths, and give a column of nothing but nulls no type at all.
-_COLUMN_TYPES = {"doc_id": "long", "text": "string", "source": "string", "toxic": "int", "vec_id": "long"}
+_COLUMN_TYPES = {
+    "documents": {"doc_id": "long", "text": "string", "source": "string"},
+    "labels": {"doc_id": "long", "toxic": "int"},
+    "embeddings": {"vec_id": "long"},
+}
 
 # Ids may be null or repeated, so results find their way back to a document by its id and its text together.
 DOC_KEY = ["id_hash", "text_hash"]
@@ -30,9 +34,8 @@ _SCRATCH_OPTIONS = {
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A data folder's `documents`, `labels` or `embeddings`, with all their columns."""
-    rows = spark.read.parquet(table_path(data_dir, name))
-    known = _COLUMN_TYPES.keys() & rows.columns
-    return rows.withColumns({column: rows[column].cast(_COLUMN_TYPES[column]) for column in known})
+    rows, types = spark.read.parquet(table_path(data_dir, name)), _COLUMN_TYPES[name]
+    return rows.withColumns({column: rows[column].cast(types[column]) for column in types.keys() & rows.columns})
 
 
 def whole_text() -> Column:
