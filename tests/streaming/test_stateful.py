@@ -280,6 +280,20 @@ def test_a_partition_that_is_ten_minutes_behind_loses_no_row(spark, topics):
     assert rows_of(rates.read().drop("window_start")) == [(1, 1, 1.0)] * 4 + [(4, 4, 1.0)] * 4
 
 
+def test_what_batches_hand_on_does_not_grow_with_history(spark, topics):
+    app = topics.app(danger_zones=lambda: zones_table(spark, [square(1, 9.99, 19.99, 0.02)]))
+    add_notifications(app, threshold=1.0)
+    add_stalled_trips(app)
+    add_zone_entries(app)
+    days = [(day * DAY, f"id-{day}") for day in range(500)]
+    topics.send(Feed.GEO, *((time, point(time, trip_id=name, user_id=name)) for time, name in days))
+    topics.send(Feed.LIFECYCLE, *((time, step(time, "REQUESTED", name)) for time, name in days))
+    app.catch_up()
+    for name in ("notification_pauses", "waiting_trips", "zone_stays"):
+        handed_on = spark.read.parquet((app.outputs / name).path, recursiveFileLookup=True)
+        assert {row[0] for row in handed_on.collect()} == {"id-499"}
+
+
 def test_zone_alerts_and_driver_positions_resume_after_a_restart(spark, topics):
     def restart():
         app = topics.app(danger_zones=lambda: zones_table(spark, [square(1, 9, 19, 2), square(2, 9.5, 19.5, 1)]))
