@@ -3,6 +3,9 @@
 Copies of one text become one node. BagMinHash signatures are cut into bands, and nodes that share a band and agree in
 enough other slots form *families*. Only the texts in a family are shingled again, and there the overlap of the
 multisets decides. Neither step lists the pairs of a bucket or a family; see `linking`.
+
+Each bucket and family is led by its most *central* node, the one whose buckets hold the most nodes. Among many edits of
+one original that is the original, to which they are all similar even where they aren't to each other.
 """
 
 from collections.abc import Iterator
@@ -10,7 +13,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.llm.arrays import as_lists
@@ -76,8 +79,10 @@ def _classified_texts(docs: DataFrame, threshold: float, shingle_words: int, blo
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs a word")
     nodes = _sketched_texts(docs, shingle_words)
     agreement = max(threshold - _MARGIN * sqrt(threshold * (1 - threshold) / _SLOTS), 1 / _SLOTS)
-    likely = link_similar_sets(_band_members(nodes, threshold), agreement / (2 - agreement), block_items)
-    families = _family_members(docs, nodes, components(likely), shingle_words)
+    entries = _shared_bands(nodes, threshold)
+    likely = link_similar_sets(_bucket_members(nodes, entries), agreement / (2 - agreement), block_items)
+    relatives = components(likely).join(entries.select("node", "centrality").distinct(), "node")
+    families = _family_members(docs, nodes, relatives, shingle_words)
     ordered = nodes.selectExpr("node", "digest", "copies", "struct(isnull(doc_id) AS is_last, doc_id, digest) AS own")
     return store(with_first_of_class(ordered, link_similar_sets(families, threshold, block_items), "own"), "classes")
 
@@ -107,16 +112,29 @@ def band_rows(threshold: float) -> int:
     return max(sure, default=1)
 
 
-def _band_members(nodes: DataFrame, threshold: float) -> DataFrame:
-    """The buckets with more than one node, as groups of sketches. Of buckets with the same nodes, one is enough."""
+def _shared_bands(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each `node` of the buckets that hold several, with its `centrality`. Of equal buckets, one is enough."""
     rows = band_rows(threshold)
     bands = [F.xxhash64(F.slice("sketch", start + 1, rows)) for start in range(0, _SLOTS - rows + 1, rows)]
     entries = nodes.select("node", F.explode(F.array(*bands)).alias("group"))
     buckets = entries.groupBy("group").agg(
-        F.min("node").alias("leader"), F.count("*").alias("n_members"), F.bit_xor(F.xxhash64("node")).alias("nodes")
+        F.min("node").alias("lowest"), F.count("*").alias("n_members"), F.bit_xor(F.xxhash64("node")).alias("nodes")
     )
-    buckets = buckets.where("n_members > 1").groupBy("leader", "n_members", "nodes").agg(F.min("group").alias("group"))
-    members = join_group_facts(entries, store(buckets.drop("nodes"), "buckets"), ["group"], "n_members")
+    buckets = buckets.where("n_members > 1").groupBy("lowest", "n_members", "nodes")
+    buckets = buckets.agg(F.min("group").alias("group"), F.sum("n_members").alias("entries")).drop("lowest", "nodes")
+    shared = join_group_facts(entries, store(buckets, "buckets"), ["group"], "n_members")
+    centrality = F.sum("entries").over(Window.partitionBy("node"))
+    return store(shared.select("group", "node", "n_members", centrality.alias("centrality")), "shared-bands")
+
+
+def _most_central() -> Column:
+    """Aggregate: a group's leader."""
+    return F.max(F.struct("centrality", "node"))["node"]
+
+
+def _bucket_members(nodes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The buckets as groups of sketches."""
+    members = with_group_totals(entries, ["group"], leader=_most_central()).drop("centrality")
     return members.join(nodes.select("node", F.col("sketch").alias("items")), "node")
 
 
@@ -129,9 +147,10 @@ def _family_members(docs: DataFrame, nodes: DataFrame, families: DataFrame, shin
             yield rows.drop_columns("body").append_column("items", as_lists(items.view(np.int64), bounds))
 
     members = families.join(nodes.select("node", "digest", F.xxhash64("doc_id").alias("id_hash")), "node")
-    members = with_group_totals(store(members, "families"), ["component"], n_members=F.count("*"))
+    members = store(members, "families")
+    members = with_group_totals(members, ["component"], n_members=F.count("*"), leader=_most_central())
     # Each text is fetched from its first document alone, so its copies make no hot key.
     texts = docs.select(*_text_key(), F.expr("binary(text) AS body"))
     texts = texts.join(members.hint("shuffle_hash"), ["digest", "id_hash"])
-    texts = texts.selectExpr("component AS group", "node", "component AS leader", "n_members", "body").distinct()
+    texts = texts.selectExpr("component AS group", "node", "leader", "n_members", "body").distinct()
     return texts.mapInArrow(shingle, "group long, node long, leader long, n_members long, items array<long>")

@@ -5,9 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from curbwatch.llm import linking
 from curbwatch.llm.arrays import scramble
 from curbwatch.llm.bag_minhash import Bags, signatures
-from curbwatch.llm.linking import link_similar_sets
 from curbwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm.brute_force import reachable_sets
 from tests.llm.corpora import ODD_ROWS, WORD, as_bag, documents, edited, prose
@@ -64,11 +64,19 @@ def test_a_crowd_is_connected_by_a_linear_number_of_links(spark):
     # The leader is unlike all the others, so the whole crowd has to go through the tiles.
     members = [(7, node, 0, 601, [node, *range(1000, 1020)] if node else [-1]) for node in range(601)]
     members = spark.createDataFrame(members, "group long, node long, leader long, n_members long, items array<long>")
-    links = link_similar_sets(members, 0.8, block_items=4000).collect()
+    links = linking.link_similar_sets(members, 0.8, block_items=4000).collect()
     assert reachable_sets(601, links)[:2] == [{0}, set(range(1, 601))]
     assert len(links) < 5 * 600
 
 
+def test_edits_of_one_original_are_only_compared_with_it(spark, monkeypatch):
+    # Each edit is like the original and unlike nearly all other edits.
+    original = prose(1, 300)
+    rows = [*((n, edited(original, n, 5)) for n in range(400)), (400, original)]
+    monkeypatch.setattr(linking, "_tiles", lambda *_: pytest.fail("The edits were compared with each other"))
+    assert {row.class_id for row in near_duplicate_classes(documents(spark, rows)).collect()} == {0}
+
+
 @pytest.mark.parametrize("weights", [([1, 1, 1, 0], [0, 1, 1, 1]), ([3, 100, 7, 1], [5, 70, 0, 2]), ([1], [1000])])
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(weights):
     trials, agreements = 300, []
