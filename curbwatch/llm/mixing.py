@@ -53,12 +53,26 @@ def mix_sources(
 ) -> DataFrame:
     """The same columns, with each row as often as `plan_mix` says.
 
-    Of rows that agree in id, source and text, one stands for the copies of all.
+    A row's copies follow from its own text and two facts about its source, the tilt and the last turn that is rounded
+    up. So rows are repeated where they are read; only if sources are too many to broadcast are the small ones shuffled.
+    If only some of the rows that agree in id, source and text are rounded up, one of them stands for the extra copies.
     """
-    plan = _plan(docs, weights, budget, max_repeats).where("copies > 0")
-    copies = plan.groupBy(*_ROW_KEY).agg(F.sum("copies").alias("copies"))
-    rows = one_row_per_key(docs.select(F.struct("*").alias("row"), *_row_key()), _ROW_KEY, other_columns("row"))
-    return rows.join(copies, _ROW_KEY).select("row", F.explode(F.expr("sequence(1L, copies)"))).select("row.*")
+    sources = store(_last_turns(_plan(docs, weights, budget, max_repeats)), "mix-turns")
+    rows = docs.select(F.struct("*").alias("row"), _source_key(), *_row_key())
+    sized = join_group_facts(rows, sources, ["source_key"], "source_docs").withColumn("size", _words("row.text"))
+    is_rounded_up = F.expr("spare > 0 AND (turn < last.turn OR turn = last.turn AND last.raised = last.twins)")
+    copies = F.col("whole") + F.when(is_rounded_up, 1).otherwise(0)
+    mixed = _with_turns(sized, max_repeats).select("row", copies.alias("copies"))
+
+    divided = sources.where("last.raised < last.twins").selectExpr("last.turn.*", "last.raised AS copies")
+    if not divided.isEmpty():
+        twins = one_row_per_key(rows.join(divided, _ROW_KEY), _ROW_KEY, other_columns("row"))
+        mixed = mixed.union(twins.select("row", "copies"))
+    return mixed.select("row", F.explode(F.expr("array_repeat(true, int(copies))"))).select("row.*")
+
+
+def _words(text: str) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(f"[^{BLANKS}]+")).cast("long")
 
 
 def _row_key() -> list[Column]:
@@ -73,17 +87,15 @@ def _source_key() -> Column:
 def _plan(docs: DataFrame, weights: Sequence[float], budget: float, max_repeats: int) -> DataFrame:
     if not weights or min(weights) <= 0 or budget <= 0 or max_repeats < 1:
         raise ValueError("Weights, budget and repeats must be positive")
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"[^{BLANKS}]+")).cast("long")
-    sized = on_all_cores(docs.select("doc_id", "source", "text"))
-    sized = store(sized.select("doc_id", "source", _source_key(), *_row_key(), words.alias("size")), "mix-sizes")
+    sized = on_all_cores(docs.select("doc_id", "source", "text")).withColumn("size", _words("text"))
+    sized = store(sized.select("doc_id", "source", _source_key(), *_row_key(), "size"), "mix-sizes")
     # Documents of one source and size get one rate, so the solver works on their counts.
     histogram = store(sized.groupBy("source_key", "size").agg(F.count("*").alias("docs")), "mix-histogram")
     sources = histogram.groupBy("source_key").agg(
         F.sum("docs").alias("source_docs"), F.sum(F.expr("docs * size")).alias("source_size")
     )
     sources = _with_tilts(_with_targets(sources, weights, budget, max_repeats), histogram, max_repeats)
-    rated = join_group_facts(sized, sources, ["source_key"], "source_docs").withColumn("rate", _rate(max_repeats))
-    return _with_copies(rated, max_repeats)
+    return _with_copies(_with_turns(join_group_facts(sized, sources, ["source_key"], "source_docs"), max_repeats))
 
 
 def _with_targets(sources: DataFrame, weights: Sequence[float], budget: float, max_repeats: int) -> DataFrame:
@@ -143,32 +155,41 @@ def _with_tilts(sources: DataFrame, histogram: DataFrame, max_repeats: int) -> D
     return state.select(*sources.columns, "tilt")
 
 
-def _with_copies(rated: DataFrame, max_repeats: int) -> DataFrame:
-    """Round rates down, then round them up in order of priority until the source's target is met.
+def _with_turns(rows: DataFrame, max_repeats: int) -> DataFrame:
+    """Add the `rate`, its `whole` part, the `spare` words that rounding it up would add, and the row's `turn` at that.
 
-    The priorities are those of Pareto sampling (Rosén, 1997), drawn by hash, so a rate is rounded up with about the
-    chance of its fraction. The running sum of words is taken bin by bin, so a large source isn't sorted in one task.
+    Turns follow the priorities of Pareto sampling (Rosén, 1997), drawn by hash, so a rate is rounded up with about the
+    chance of its fraction.
     """
-    whole = F.floor("rate")
-    fraction = F.greatest(F.col("rate") - whole, F.lit(1e-12))
+    rated = rows.withColumn("rate", _rate(max_repeats)).withColumn("whole", F.floor("rate"))
+    fraction = F.greatest(F.expr("rate - whole"), F.lit(1e-12))
     draw = (F.shiftrightunsigned(F.xxhash64(*_ROW_KEY), 12) + 0.5) / 2.0**52
     priority = F.log(draw / (1 - draw) * (1 - fraction) / fraction)
-    ranked = rated.withColumns(
-        {
-            "priority": priority,
-            "bin": F.floor(priority * _BINS_PER_UNIT),
-            "spare": F.when(whole < max_repeats, F.col("size")).otherwise(0),
-        }
-    )
+    spare = F.when(F.col("whole") < max_repeats, F.col("size")).otherwise(0)
+    return rated.withColumns({"spare": spare, "turn": F.struct(priority.alias("priority"), *_ROW_KEY)})
 
-    bins = ranked.groupBy("source_key", "bin").agg(
-        F.sum(whole * F.col("size")).alias("sure"), F.sum("spare").alias("spare")
-    )
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Round rates down, then round them up in turn until the source's target is met.
+
+    The running sum of words is taken bin by bin, so a large source isn't sorted in one task.
+    """
+    ranked = rows.withColumn("bin", F.floor(F.col("turn.priority") * _BINS_PER_UNIT))
+    bins = ranked.groupBy("source_key", "bin").agg(F.expr("sum(whole * size) AS sure"), F.sum("spare").alias("spare"))
     source = Window.partitionBy("source_key")
     before_bin = F.sum("sure").over(source) + F.sum("spare").over(source.orderBy("bin")) - F.col("spare")
     placed = ranked.join(bins.select("source_key", "bin", before_bin.alias("before_bin")), ["source_key", "bin"])
 
-    in_bin = Window.partitionBy("source_key", "bin").orderBy("priority", *_ROW_KEY)
+    in_bin = Window.partitionBy("source_key", "bin").orderBy("turn")
     reached = F.col("before_bin") + F.sum("spare").over(in_bin.rowsBetween(Window.unboundedPreceding, 0))
     is_rounded_up = (F.col("spare") > 0) & (reached - F.col("spare") / 2 <= F.col("target"))
-    return placed.withColumn("copies", whole + is_rounded_up.cast("long"))
+    return placed.withColumn("copies", F.col("whole") + is_rounded_up.cast("long"))
+
+
+def _last_turns(plan: DataFrame) -> DataFrame:
+    """Per source, the `last` turn that is rounded up: how many `twins` share it, and how many of them are `raised`."""
+    source = ["source_key", "source_docs", "tilt"]
+    turns = plan.groupBy(*source, "bin", "turn").agg(
+        F.count("*").alias("twins"), F.expr("count_if(copies > whole) AS raised")
+    )
+    return turns.groupBy(*source).agg(F.expr("max(struct(turn, twins, raised)) FILTER (WHERE raised > 0) AS last"))

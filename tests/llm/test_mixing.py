@@ -67,6 +67,18 @@ def test_the_mix_holds_the_planned_copies_however_rows_are_partitioned(spark, pl
     assert as_bag(mixed.select("doc_id", "source")) == as_bag(planned)
 
 
+def test_repeated_rows_are_rounded_up_only_as_far_as_the_target_asks(spark):
+    twins = documents(spark, [(1, "three small words", "only")] * 10, ", source string")
+    assert as_bag(mix_sources(twins)) == as_bag(twins.take(1) * 15)
+
+
+def test_the_mix_shuffles_no_text(spark):
+    docs = documents(spark, [(n, "w " * (1 + n % 7), f"s{n % 3}") for n in range(300)], ", source string")
+    mixed = mix_sources(docs)
+    assert len(mixed.collect()) > 300
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_corpus_without_words_is_left_as_it_is(spark):
     wordless = documents(spark, [(1, None, "a"), (2, " ", None)], ", source string")
     assert as_bag(plan_mix(wordless).select("target", "taken", "copies")) == {(0.0, 0, 1): 2}
