@@ -5,7 +5,8 @@ count is the sum, over its distinct pre-tokens, of frequency times pieces, and B
 pre-token of the corpus.
 
 Pre-tokens are as skewed as keys get, so the join of frequencies and pieces has two halves. The pieces of a bounded
-number of common pre-tokens are broadcast. Only the rare ones are shuffled, to the task that counts their pieces.
+number of common pre-tokens are broadcast. Only the rare ones are shuffled, to the task that counts their pieces. Very
+long ones, such as ruled lines, are salted by their document and counted once per task.
 """
 
 import json
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer
 from tokenizers.normalizers import Replace
@@ -60,8 +61,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = 300_000
     frequencies = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         join_common, "doc_id long, text_hash long, n_bytes long, pre_token binary, frequency long"
     )
-    route = F.when(F.isnull("pre_token"), F.xxhash64(*_DOCUMENT)).otherwise(F.xxhash64("pre_token"))
-    counted = _with_pieces(frequencies.repartition(parallelism(spark), route), definition)
+    counted = _with_pieces(frequencies.repartition(parallelism(spark), _route()), definition)
     sums = counted.groupBy(*_DOCUMENT).agg(
         F.max("n_bytes").alias("n_bytes"),
         F.count("n_bytes").alias("repeats"),
@@ -71,6 +71,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = 300_000
     return repeated.selectExpr("doc_id", "n_bytes", "tokens div repeats AS n_tokens")
 
 
+def _route() -> Column:
+    """What chooses a row's task. A pre-token too long for the broadcast may be common, so it stays with its text."""
+    is_rare = F.octet_length("pre_token") <= _LONGEST_COMMON_BYTES
+    return F.when(is_rare, F.xxhash64("pre_token")).otherwise(F.xxhash64(*_DOCUMENT))
+
+
 def _checked(definition: str) -> str:
     parts = json.loads(definition)
     splitter = parts.get("pre_tokenizer") or {}
