@@ -107,6 +107,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_
         starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         for first, stop in pairwise(run_bounds(starts // size)):
             yield batch.slice(first, stop - first)
+        # Workers outlive their tasks, and Arrow's allocator would keep their largest need for good.
+        pa.default_memory_pool().release_unused()
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:

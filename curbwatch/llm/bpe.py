@@ -17,7 +17,8 @@ _CLASSES = dict.fromkeys(".,;:!?", _STOP) | dict.fromkeys(" \t\r\n", _SPACE)
 # No letter below this code point combines with another one.
 _END_OF_LATIN = 0x250
 _PROBE = "It's  a\ttest,\nof \n 12 345  BördeRs . Really?!\n\nYes.\n"
-_MAX_CACHED_WORDS = 1_000_000
+# About 25 MB in each Python worker.
+_MAX_CACHED_WORDS = 170_000
 _FIRST_REACH = 8
 
 
@@ -36,7 +37,9 @@ class _Words(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
+            # Common words turn up early, so the newest ones make room.
+            for _ in range(_MAX_CACHED_WORDS // 3):
+                self.popitem()
         if self._is_plain(text := word.decode()):
             ids = [token.id for token in self._tokenize(text.translate(self._spelling))]
         else:

@@ -5,8 +5,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from curbwatch.llm import bpe, token_counts
 from curbwatch.llm.blocks import TextBlock
 from curbwatch.llm.bpe import Codec
 from curbwatch.llm.chunked_encoding import content_chunks, decode_ids, encode_texts
@@ -39,6 +41,16 @@ def test_counts_equal_the_library(spark, max_common):
     assert as_bag(count_tokens(documents(spark, rows), path, max_common)) == as_bag(expected)
 
 
+def test_a_long_pre_token_in_every_text_is_spread_over_tasks(spark, monkeypatch):
+    path, ruler, counted = tokenizer_path(COUNTING_TOKENIZER), "=" * 200, []
+    count = token_counts._with_pieces
+    monkeypatch.setattr(token_counts, "_with_pieces", lambda rows, *rest: counted.append(rows) or count(rows, *rest))
+    counts = count_tokens(documents(spark, [(n, ruler) for n in range(400)]), path)
+    assert {row.n_tokens for row in counts.collect()} == {len(Tokenizer.from_file(path).encode(ruler))}
+    by_task = counted[-1].select("*", F.spark_partition_id().alias("task")).where("pre_token IS NOT NULL")
+    assert max(as_bag(by_task.select("task")).values()) < 100
+
+
 def test_counting_refuses_a_tokenizer_that_splits_otherwise(spark):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(documents(spark, []), tokenizer_path(ENCODING_TOKENIZER))
@@ -52,6 +64,16 @@ def test_encodings_equal_the_library(spark, small_groups_are_hot):
     assert as_bag(encode_texts(documents(spark, rows), path, with_decoded=True)) == as_bag(expected)
 
 
+def test_a_full_word_cache_stays_bounded_and_changes_no_id(monkeypatch):
+    monkeypatch.setattr(bpe, "_MAX_CACHED_WORDS", 30)
+    path, text = tokenizer_path(ENCODING_TOKENIZER), prose(1, 2000)
+    codec = Codec(read_tokenizer(path))
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    for _ in range(2):
+        assert codec.as_column(codec.encode([text.encode()])).to_pylist() == [expected]
+    assert len(codec._words) <= 30
+
+
 def test_byte_level_ids_decode_to_the_text(spark):
     path, rows = tokenizer_path(COUNTING_TOKENIZER), tricky_rows()
     decoded = encode_texts(documents(spark, rows), path).select("doc_id", decode_ids("ids", path))
