@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbwatch.storage import cached, scratch_scope
+from curbwatch.storage import cached, materialize, scratch_scope
 
 # What a handler puts in scratch storage is removed after its micro-batch.
 type BatchHandler = Callable[[DataFrame, int], None]
@@ -57,6 +57,20 @@ class EachBatch(BatchSink):
                 self._handle(rows, batch_id)
 
 
+class EachStoredBatch(EachBatch):
+    """The same for a stream with state, whose micro-batches are put in scratch storage instead.
+
+    A cached batch keeps its lineage, so every task that read it would send the driver metrics for all partitions of
+    the state. Writing runs each partition once, which commits the state, and leaves plain files to read.
+    """
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            stored = materialize(rows, "batch")
+            if not stored.isEmpty():
+                self._handle(stored, batch_id)
+
+
 class Branches(BatchSink):
     """Runs several streams as one, `rows`, so that they share their offsets, their watermark and their batches.
 

@@ -12,7 +12,7 @@ from curbwatch.operators.skew import join_group_facts
 from curbwatch.operators.spans import Span
 from curbwatch.operators.tracks import POINT
 from curbwatch.schemas import Feed
-from curbwatch.sinks.base import EachBatch, Sink
+from curbwatch.sinks.base import EachStoredBatch, Sink
 from curbwatch.sinks.tables import LookbackTable
 from curbwatch.sinks.versions import HandoverTable
 from curbwatch.storage import materialize
@@ -69,7 +69,7 @@ def add_course_alerts(app: StreamApp, leeway_m: float = 1000) -> Sink:
             filed.release_before(due)
 
     news = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (points, milestones, openings, timer))
-    app.add("course_alerts", news, EachBatch(follow_rides), trigger_interval=UNHURRIED_INTERVAL)
+    app.add("course_alerts", news, EachStoredBatch(follow_rides), trigger_interval=UNHURRIED_INTERVAL)
     return topic
 
 
@@ -85,7 +85,9 @@ def _updated(rides: DataFrame, news: DataFrame) -> DataFrame:
 
 def _advanced(rides: DataFrame, points: DataFrame, leeway_m: float) -> DataFrame:
     """The rides with their `progress` after these points, and as `alert` the first at which they are off course."""
-    tracked = rides.select("trip_id", "start", "ended_at").join(points.groupBy("trip_id").count(), "trip_id")
+    # Tables with a row per ride grow with the batch, so they are never broadcast, however small their files look.
+    counts = points.groupBy("trip_id").count().hint("merge")
+    tracked = rides.select("trip_id", "start", "ended_at").join(counts, "trip_id")
     measured = (
         join_group_facts(points.distinct(), tracked, ["trip_id"], "count")
         .where(F.expr("event_time >= start.at") & fails(F.expr("event_time >= ended_at")))
@@ -104,10 +106,10 @@ def _advanced(rides: DataFrame, points: DataFrame, leeway_m: float) -> DataFrame
         .groupBy("trip_id")
         .agg(
             F.min(F.when(F.isnotnull("before") & is_off_course, F.struct(*_PROGRESS))).alias("alert"),
-            F.max(F.struct(*_PROGRESS)).alias("latest"),
+            F.max(F.struct(*_PROGRESS)).alias("progress"),
         )
     )
-    return rides.drop("progress").join(outcomes.withColumnRenamed("latest", "progress"), "trip_id", "left")
+    return rides.drop("progress").join(outcomes.hint("merge"), "trip_id", "left")
 
 
 def _encoded(rides: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ MIN_BATCHES_SETTING = "spark.curbwatch.replay.minBatches"
 
 # How many bytes of stored messages one partition of a job's state is given per micro-batch.
 _MIN_BYTES_PER_PARTITION = 2 * 2**20
+_USUAL_BYTES_PER_PARTITION = 32 * 2**20
 _MAX_BYTES_PER_PARTITION = 64 * 2**20
 _MIN_PARTITIONS = 4
 
@@ -40,7 +41,7 @@ def replay[Output](
     """
     stored = {feed: Folder(spark, table_path(data_dir, f"{feed}_messages")) for feed in feeds}
     size = sum(folder.size_in_bytes() for folder in stored.values())
-    partitions = min(parallelism(spark), max(_MIN_PARTITIONS, size // _MIN_BYTES_PER_PARTITION))
+    partitions = _state_partitions(spark, size)
     batch_bytes = partitions * _MAX_BYTES_PER_PARTITION
     needed_batches = math.ceil(size / batch_bytes)
     wanted_batches = max(min_batches, int(spark.conf.get(MIN_BATCHES_SETTING, "1")))
@@ -77,6 +78,15 @@ def replay[Output](
     return output
 
 
+def _state_partitions(spark: SparkSession, size: int) -> int:
+    """Small partitions until every core has one, and more only as those fill up.
+
+    Each stateful task reports on all partitions, so what the driver receives grows with the square of their number.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_PARTITION)
+    return min(parallelism(spark), max(_MIN_PARTITIONS, busy_cores, size // _USUAL_BYTES_PER_PARTITION))
+
+
 def _write_slices(topics: dict[Feed, DataFrame], folder: Folder, count: int, files_per_slice: int) -> None:
     """Cut the topics into up to `count` slices, at quantiles of broker time. Within a slice they stay unsorted."""
     messages = reduce(DataFrame.union, (rows.withColumn("feed", F.lit(feed.value)) for feed, rows in topics.items()))

@@ -9,7 +9,7 @@ from curbwatch.functions.times import parse_instant
 from curbwatch.functions.values import fails
 from curbwatch.operators.decoding import decode
 from curbwatch.schemas import LIFECYCLE_EVENT, Feed
-from curbwatch.sinks.base import EachBatch
+from curbwatch.sinks.base import EachStoredBatch
 from curbwatch.sinks.tables import BatchTable
 from curbwatch.sinks.versions import HandoverTable
 from curbwatch.storage import cached
@@ -49,7 +49,7 @@ def add_stalled_trips(app: StreamApp) -> BatchTable:
             kept = trips.withColumn("is_waiting", still_waits).where(F.col("is_waiting") | (F.col("heard_at") == now))
             waiting.write_batch(kept, batch_id)
 
-    app.add("stalled_trips", updates, EachBatch(flag_due), "update", UNHURRIED_INTERVAL)
+    app.add("stalled_trips", updates, EachStoredBatch(flag_due), "update", UNHURRIED_INTERVAL)
     return stalled
 
 
