@@ -1,28 +1,38 @@
 """Cheapest routes over a map of touching grid cells, for many origins at once.
 
-A route's cost is its number of tolls, and then its length. The map is cut into square tiles. In each pass, every tile
-that a search has newly reached is solved by itself, and the search moves on to the cells just beyond its edge. Only the
-costs at these crossings and at the destinations are kept, so the passes follow the number of tiles on a route, and no
-task holds more than one tile.
+A route's cost is its number of tolls, and then its length. The map is cut into square tiles, and a route can leave its
+first tile only through a gate: a cell that touches another tile. So searches start from a tile's hubs, which are its
+gates or its origins, whichever are fewer. More trips then add no searches, and each route is the cheapest sum of a leg
+to a hub and a leg from it. Routes that stay inside a tile are found likewise, from lines that halve it again and again.
+
+In each pass, every tile that a search has newly reached is solved by itself, and the search moves on to the cells just
+beyond its edge. Only the costs at these crossings are kept, so the passes follow the number of tiles on a route, and no
+task holds more than two tiles.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from curbwatch.functions.geo import EARTH_RADIUS_M
+from curbwatch.operators.skew import join_group_facts
 from curbwatch.session import parallelism
 from curbwatch.storage import RollingTable, materialize
 
 SEARCH = ["origin_y", "origin_x", "pays_tolls"]
 
-_REACHED = (
-    "origin_y long, origin_x long, pays_tolls boolean, y long, x long, tolls long, length_m double, crossed boolean"
-)
-_TASK = ["tile_y", "tile_x", "lot"]
+_ROUTE = [*SEARCH, "y", "x"]
+_PRICED = "origin_y long, origin_x long, pays_tolls boolean, y long, x long, tolls long, length_m double"
+_TILE = ["tile_y", "tile_x"]
+_START = ["origin_tile_y", "origin_tile_x", "pays_tolls"]
+_TILE_PAIR = [*_START, *_TILE]
 # The searches of a busy tile are shared among so many tasks.
 _LOTS = 8
+_ROUTES_PER_TASK = 200_000
 _COSTS_AT_ONCE = 1_000_000
 _STEPS = np.array([(north, east) for north in (-1, 0, 1) for east in (-1, 0, 1) if north or east])
 
@@ -33,85 +43,202 @@ def cheapest_routes(cells: DataFrame, wanted: DataFrame, cells_per_degree: int,
     `cells` has `y`, `x` and whether the cell `has_toll`. `wanted` has the columns of `SEARCH` and the destination's `y`
     and `x`. A route runs between the centres of cells, and if it `pays_tolls`, it does so at its two ends too.
     """
-    wanted = materialize(wanted.select(*SEARCH, "y", "x").distinct(), "wanted-routes")
-    tile = [F.floor(F.col(axis) / tile_cells).alias(f"tile_{axis}") for axis in "yx"]
-    tiled = cells
+    cells = cells.select("y", "x", "has_toll")
+    wanted = materialize(wanted.select(*_ROUTE).distinct(), "wanted-routes")
+    crossings = _crossing_costs(cells, _hubs(cells, wanted, tile_cells), cells_per_degree, tile_cells)
+    tiles = [*_tile(tile_cells, "origin_"), *_tile(tile_cells)]
+    wanted, crossings = wanted.select("*", *tiles), crossings.select("*", *tiles)
+
+    linked = crossings.select(*_TILE_PAIR, F.lit(True).alias("is_linked")).distinct()
+    pairs = wanted.groupBy(*_TILE_PAIR).count().join(linked, _TILE_PAIR, "left")
+    pairs = pairs.where("is_linked OR (origin_tile_y = tile_y AND origin_tile_x = tile_x)").drop("is_linked")
+    pairs = materialize(pairs, "tile-pairs")
+    lots = F.ceil(F.col("count") / _ROUTES_PER_TASK)
+    tasks = pairs.select(*_TILE_PAIR, F.explode(F.sequence(F.lit(0), lots - 1)).alias("lot"))
+    routes = join_group_facts(wanted, pairs, _TILE_PAIR, "count").withColumn("lot", F.pmod(F.hash(*_ROUTE), lots))
+    places = crossings.join(tasks, _TILE_PAIR).unionByName(routes.drop("count"), allowMissingColumns=True)
+    both_tiles = F.array_distinct(F.array(F.array(*_START[:2]), F.array(*_TILE)))
+    ground = cells.withColumn("tile", F.array(*_tile(tile_cells)))
+    ground = tasks.withColumn("tile", F.explode(both_tiles)).join(ground, "tile").drop("tile")
+
+    def price(key: tuple, places: pd.DataFrame, ground: pd.DataFrame) -> pd.DataFrame:
+        if ground.empty:
+            return pd.DataFrame()
+        ground = ground.sort_values(["y", "x"])
+        positions, tolls = ground[["y", "x"]].to_numpy(), ground["has_toll"].to_numpy(float)
+        sides = ((positions // tile_cells == tile).all(axis=1) for tile in (key[:2], key[3:5]))
+        start, end = (_Patch(positions[side], tolls[side], cells_per_degree) for side in sides)
+        routes, entries = places[places.length_m.isna()], places[places.length_m.notna()]
+        origins, goals = start.number(routes[SEARCH[:2]].to_numpy()), end.number(routes[["y", "x"]].to_numpy())
+        on_map = (origins >= 0) & (goals >= 0)
+        costs = _through_hubs(start, end, entries, origins[on_map], goals[on_map], key[2])
+        if key[:2] == key[3:5]:
+            costs = np.minimum(costs, start.between(origins[on_map], goals[on_map], key[2]))
+        return _with_costs(routes.loc[on_map, _ROUTE], costs)
+
+    return _by_task(places, ground, [*_TILE_PAIR, "lot"]).applyInPandas(price, _PRICED)
+
+
+def _tile(side: int, end: str = "") -> list[Column]:
+    return [F.floor(F.col(end + axis) / side).alias(f"{end}tile_{axis}") for axis in "yx"]
+
+
+def _by_task(places: DataFrame, ground: DataFrame, keys: list[str]) -> PandasCogroupedOps:
+    """Few bytes mean much work here, so the partitions must not be merged by their size."""
+    tasks = parallelism(places.sparkSession)
+    places, ground = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (places, ground))
+    return places.cogroup(ground)
+
+
+def _in_touched_tiles(cells: DataFrame, side: int) -> DataFrame:
+    """Each cell once for its own tile, and once for every other tile that it borders."""
     for axis in "yx":
-        reach = f"sequence(floor(({axis} - 1) / {tile_cells}), floor(({axis} + 1) / {tile_cells}))"
-        tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.expr(reach)))
-    tiled = materialize(tiled, "map-tiles").withColumn("lot", F.explode(F.lit(list(range(_LOTS)))))
+        reach = f"sequence(floor(({axis} - 1) / {side}), floor(({axis} + 1) / {side}))"
+        cells = cells.withColumn(f"tile_{axis}", F.explode(F.expr(reach)))
+    return cells
 
-    def solve(key: tuple, places: pd.DataFrame, ground: pd.DataFrame) -> pd.DataFrame:
-        return _Tile(ground, *key[:2], tile_cells, cells_per_degree).spread(places)
 
-    origins = wanted.selectExpr(*SEARCH, "origin_y AS y", "origin_x AS x").distinct().join(cells, ["y", "x"])
+def _hubs(cells: DataFrame, wanted: DataFrame, side: int) -> DataFrame:
+    """The searches to run, in the columns of `SEARCH`. Every route passes one of these before it leaves its tile."""
+    rim = cells.where(f"pmod(y + 1, {side}) < 2 OR pmod(x + 1, {side}) < 2").select("y", "x")
+    steps = rim.toDF("origin_y", "origin_x")
+    for axis in "yx":
+        steps = steps.withColumn(axis, F.expr(f"explode(sequence(origin_{axis} - 1, origin_{axis} + 1))"))
+    steps = steps.select("*", *_tile(side, "origin_"), *_tile(side))
+    leaving = steps.where("origin_tile_y != tile_y OR origin_tile_x != tile_x").join(rim, ["y", "x"], "left_semi")
+    gates = leaving.selectExpr(*SEARCH[:2], "explode(array(true, false)) AS pays_tolls", "true AS is_gate")
+    choices = gates.union(wanted.select(*SEARCH, F.lit(False))).distinct().select("*", *_tile(side, "origin_"))
+    choices = materialize(choices, "route-hubs")
+    fewer = choices.groupBy(*_START).agg(F.expr("count_if(is_gate) < count_if(NOT is_gate) AS is_gate"))
+    return choices.join(fewer, fewer.columns, "left_semi").select(*SEARCH)
+
+
+def _crossing_costs(cells: DataFrame, searches: DataFrame, cells_per_degree: int, side: int) -> DataFrame:
+    """Each search's `tolls` and `length_m` at its own cell, and wherever it can step into a tile from another."""
+    task = [*_TILE, "lot"]
+    tiled = materialize(_in_touched_tiles(cells, side), "map-tiles")
+    tiled = tiled.withColumn("lot", F.explode(F.lit(list(range(_LOTS)))))
+
+    def cross(key: tuple, entries: pd.DataFrame, ground: pd.DataFrame) -> pd.DataFrame:
+        ground = ground.sort_values(["y", "x"])
+        positions = ground[["y", "x"]].to_numpy()
+        beyond = np.flatnonzero((positions // side != key[:2]).any(axis=1))
+        tile = _Patch(positions, ground["has_toll"].to_numpy(float), cells_per_degree, dead_ends=beyond)
+        exits = ground[["y", "x"]].iloc[beyond]
+        found = tile.resume(entries, _COSTS_AT_ONCE // tile.size + 1)
+        return pd.concat(_with_costs(some.merge(exits, "cross"), costs[:, beyond].ravel()) for some, costs in found)
+
+    origins = searches.selectExpr(*SEARCH, "origin_y AS y", "origin_x AS x").join(cells, ["y", "x"])
     cost = "struct(bigint(pays_tolls AND has_toll) AS tolls, 0D AS length_m) AS cost"
     versions = RollingTable("route-costs")
-    known = versions.replace(origins.selectExpr(*SEARCH, "y", "x", cost, "true AS is_fresh"))
+    known = versions.replace(origins.selectExpr(*_ROUTE, cost, "true AS is_fresh"))
     while not known.where("is_fresh").isEmpty():
-        entries = known.where("is_fresh").select(*SEARCH, "y", "x", *tile, "cost.*")
-        goals = wanted.select("*", *tile).join(entries, [*SEARCH, *_TASK[:2]], "left_semi")
-        places = entries.unionByName(goals, allowMissingColumns=True)
-        places = places.withColumn("lot", F.pmod(F.hash(*SEARCH), F.lit(_LOTS)))
-        sides = (places, tiled.join(places.select(*_TASK).distinct(), _TASK, "left_semi"))
-        places, ground = (side.repartition(parallelism(cells.sparkSession), *_TASK).groupBy(*_TASK) for side in sides)
-        reached = places.cogroup(ground).applyInPandas(solve, _REACHED)
+        entries = known.where("is_fresh").select(*_ROUTE, *_tile(side), "cost.*")
+        entries = entries.withColumn("lot", F.pmod(F.hash(*SEARCH), F.lit(_LOTS)))
+        ground = tiled.join(entries.select(*task).distinct(), task, "left_semi")
+        reached = _by_task(entries, ground, task).applyInPandas(cross, _PRICED)
         # At equal cost a known route comes first, so a search goes on only where it has found a better one.
-        offers = reached.selectExpr(*SEARCH, "y", "x", "struct(tolls, length_m) AS cost", "crossed AS is_fresh")
-        offers = offers.union(known.withColumn("is_fresh", F.lit(False))).groupBy(*SEARCH, "y", "x")
+        offers = reached.selectExpr(*_ROUTE, "struct(tolls, length_m) AS cost", "true AS is_fresh")
+        offers = offers.union(known.withColumn("is_fresh", F.lit(False))).groupBy(*_ROUTE)
         best = offers.agg(F.min(F.struct("cost", "is_fresh")).alias("best"))
-        known = versions.replace(best.select(*SEARCH, "y", "x", "best.*"))
-    return wanted.join(known, wanted.columns).select(*wanted.columns, "cost.*")
-
-
-class _Tile:
-    """The map cells of one tile and of the ring around it. Costs are complex numbers, which NumPy orders as needed."""
-
-    def __init__(self, cells: pd.DataFrame, tile_y: int, tile_x: int, side: int, cells_per_degree: int):
-        self._cells = cells[["y", "x"]].to_numpy()
-        self._corner = np.array([tile_y, tile_x]) * side - 2
-        self._numbers = np.full((side + 4, side + 4), -1)
-        self._numbers[*(self._cells - self._corner).T] = np.arange(len(cells))
-        self._is_beyond = (self._cells // side != (tile_y, tile_x)).any(axis=1)
-        self._neighbours = np.where(self._is_beyond[:, None], -1, self._number(self._cells[:, None] + _STEPS))
-        self._tolls = cells["has_toll"].to_numpy(float)
-
-        lat, lon = np.radians((self._cells + 0.5) / cells_per_degree).T
-        north, east = lat[self._neighbours] - lat[:, None], lon[self._neighbours] - lon[:, None]
-        narrowing = np.cos(lat)[:, None] * np.cos(lat)[self._neighbours]
-        haversine = np.sin(north / 2) ** 2 + narrowing * np.sin(east / 2) ** 2
-        self._lengths = 2j * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine.clip(0, 1)))
-
-    def _number(self, cells: np.ndarray) -> np.ndarray:
-        return self._numbers[cells[..., 0] - self._corner[0], cells[..., 1] - self._corner[1]]
-
-    def spread(self, places: pd.DataFrame) -> pd.DataFrame:
-        """From the places that have a cost: the costs of those that have none, and of the cells beyond the edge."""
-        places = places.assign(cell=self._number(places[["y", "x"]].to_numpy()), search=places.groupby(SEARCH).ngroup())
-        at_once = max(_COSTS_AT_ONCE // len(self._cells), 1)
-        lots = places[places.cell >= 0].groupby(places.search // at_once)
-        return pd.concat(self._spread_some(lot.assign(search=lot.search % at_once)) for _, lot in lots)
-
-    def _spread_some(self, places: pd.DataFrame) -> pd.DataFrame:
-        searches, size = places.groupby("search")[SEARCH].first(), len(self._cells)
-        entries, goals = places[places.length_m.notna()], places[places.length_m.isna()]
-        costs, pays = np.full(len(searches) * size, complex(np.inf)), searches.pays_tolls.to_numpy()
-        frontier = (entries.search * size + entries.cell).to_numpy()
-        costs[frontier] = entries.tolls.to_numpy(float) + 1j * entries.length_m.to_numpy()
+        known = versions.replace(best.select(*_ROUTE, "best.*"))
+    return known.select(*_ROUTE, "cost.*")
+
+
+class _Patch:
+    """Map cells that lie close together, by number. Costs are complex numbers, which NumPy orders as needed."""
+
+    def __init__(
+        self, cells: np.ndarray, tolls: np.ndarray, cells_per_degree: int, dead_ends: np.ndarray | None = None
+    ):
+        self.size = len(cells)
+        self._cells, self._tolls, self._cells_per_degree = cells, tolls, cells_per_degree
+        self._corner = cells.min(axis=0) - 1
+        self._numbers = np.full(cells.max(axis=0) + 2 - self._corner, -1)
+        self._numbers[*(cells - self._corner).T] = np.arange(self.size)
+        own, neighbours = np.arange(self.size), self.number(cells + _STEPS[:, None])
+        if dead_ends is not None:
+            neighbours[:, dead_ends] = -1
+        # A step that leads nowhere stays on its cell, which never lowers a cost.
+        neighbours = np.where(neighbours < 0, own, neighbours)
+        self._jumps = neighbours - own
+
+        lat, lon = np.radians((cells + 0.5) / cells_per_degree).T
+        north, east = lat[neighbours] - lat, lon[neighbours] - lon
+        haversine = np.sin(north / 2) ** 2 + np.cos(lat) * np.cos(lat)[neighbours] * np.sin(east / 2) ** 2
+        lengths = 2j * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine.clip(0, 1)))
+        self._prices = {False: lengths, True: lengths + tolls[neighbours]}
+
+    def number(self, cells: np.ndarray) -> np.ndarray:
+        """The numbers of these cells, and -1 for those that aren't here."""
+        offsets = (cells - self._corner).clip(0, np.array(self._numbers.shape) - 1)
+        return self._numbers[offsets[..., 0], offsets[..., 1]]
+
+    def resume(self, entries: pd.DataFrame, at_once: int) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+        """Some searches at a time, with their costs at every cell, given their costs where they enter."""
+        for (pays_tolls, _), some in entries.groupby(["pays_tolls", entries.groupby(SEARCH[:2]).ngroup() // at_once]):
+            search = some.groupby(SEARCH).ngroup()
+            searches = some.groupby(search)[SEARCH].first()
+            places = search.to_numpy() * self.size + self.number(some[["y", "x"]].to_numpy())
+            known = some.tolls.to_numpy(float) + 1j * some.length_m.to_numpy()
+            yield searches, self._spread(places, known, len(searches), pays_tolls)
+
+    def around(self, hubs: np.ndarray, pays_tolls: bool) -> np.ndarray:
+        """The costs from each hub to every cell, without the hub's own toll. The way back costs the same."""
+        return self._spread(np.arange(len(hubs)) * self.size + hubs, 0, len(hubs), pays_tolls)
+
+    def between(self, origins: np.ndarray, goals: np.ndarray, pays_tolls: bool) -> np.ndarray:
+        """The costs of routes within these cells. Each touches the middle line, or keeps to one side of it."""
+        along = self._cells[:, np.argmax(self._numbers.shape)]
+        sides = np.sign(along - (along.min() + along.max()) // 2)
+        line, starts = np.flatnonzero(sides == 0), np.unique(origins)
+        at_once = _COSTS_AT_ONCE // self.size + 1
+        has_few_starts = len(starts) <= max(len(line), at_once)
+        hubs = starts if has_few_starts else line
+
+        best = np.full(len(origins), complex(np.inf))
+        for first in range(0, len(hubs), at_once):
+            some = hubs[first : first + at_once]
+            for toll, costs in zip(pays_tolls * self._tolls[some], self.around(some, pays_tolls)):
+                np.minimum(best, costs[origins] + costs[goals] + toll, out=best)
+        for is_kept in () if has_few_starts else (sides < 0, sides > 0):
+            if (stays := is_kept[origins] & is_kept[goals]).any():
+                half = _Patch(self._cells[is_kept], self._tolls[is_kept], self._cells_per_degree)
+                ends = (half.number(self._cells[cells[stays]]) for cells in (origins, goals))
+                best[stays] = np.minimum(best[stays], half.between(*ends, pays_tolls))
+        return best
+
+    def _spread(self, frontier: np.ndarray, known: np.ndarray | int, searches: int, pays_tolls: bool) -> np.ndarray:
+        """A row of costs per search. The frontier holds places in those rows, laid end to end."""
+        costs, is_queued = np.full(searches * self.size, complex(np.inf)), np.zeros(searches * self.size, bool)
+        costs[frontier] = known
         while len(frontier):
-            search, cell = np.divmod(frontier, size)
-            which, step = np.nonzero(self._neighbours[cell] >= 0)
-            search, cell, further = search[which], cell[which], self._neighbours[cell[which], step]
-            offers = costs[frontier][which] + self._lengths[cell, step] + pays[search] * self._tolls[further]
-            targets = search * size + further
-            is_better = offers < costs[targets]
-            np.minimum.at(costs, targets[is_better], offers[is_better])
-            frontier = pd.unique(targets[is_better])
-
-        is_reported = np.tile(self._is_beyond, len(searches))
-        is_reported[goals.search * size + goals.cell] = True
-        reported = np.flatnonzero(is_reported & np.isfinite(costs))
-        search, cell = np.divmod(reported, size)
-        (y, x), costs = self._cells[cell].T, costs[reported]
-        found = {"y": y, "x": x, "tolls": costs.real.astype(np.int64), "length_m": costs.imag}
-        return searches.iloc[search].assign(**found, crossed=self._is_beyond[cell])
+            cell, so_far, improved = frontier % self.size, costs[frontier], []
+            is_queued[frontier] = False
+            # Steps in one direction never share a target, so their offers need not be compared with each other.
+            for jumps, prices in zip(self._jumps, self._prices[pays_tolls]):
+                targets, offers = frontier + jumps[cell], so_far + prices[cell]
+                better = np.flatnonzero(offers < costs[targets])
+                targets = targets[better]
+                costs[targets] = offers[better]
+                improved.append(targets[~is_queued[targets]])
+                is_queued[targets] = True
+            frontier = np.concatenate(improved)
+        return costs.reshape(-1, self.size)
+
+
+def _through_hubs(
+    start: _Patch, end: _Patch, entries: pd.DataFrame, origins: np.ndarray, goals: np.ndarray, pays_tolls: bool
+) -> np.ndarray:
+    """The costs of routes by way of the first tile's hubs, given where their searches enter the last tile."""
+    best = np.full(len(origins), complex(np.inf))
+    for hubs, onward in end.resume(entries, _COSTS_AT_ONCE // max(start.size, end.size) + 1):
+        for to_hub, from_hub in zip(start.around(start.number(hubs[SEARCH[:2]].to_numpy()), pays_tolls), onward):
+            np.minimum(best, to_hub[origins] + from_hub[goals], out=best)
+    return best
+
+
+def _with_costs(routes: pd.DataFrame, costs: np.ndarray) -> pd.DataFrame:
+    """The routes that exist, with their `tolls` and `length_m`."""
+    exists = np.isfinite(costs)
+    return routes[exists].assign(tolls=costs[exists].real.astype(np.int64), length_m=costs[exists].imag)
