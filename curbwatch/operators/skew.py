@@ -21,17 +21,21 @@ def task_shard() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(_SHARDS))
 
 
-def join_group_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def join_group_facts(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str, many_groups: bool = False
+) -> DataFrame:
     """Inner-join `rows` to `facts`, which has one row per key and that key's number of rows in `size`.
 
     The facts of the thousand largest groups are broadcast, so their rows are never shuffled. Every other
-    group holds under a thousandth of the rows and takes an ordinary join.
+    group holds under a thousandth of the rows and takes an ordinary join. With `many_groups` that join always
+    shuffles, since Spark may judge a large table of facts by its compressed files and broadcast all of it.
     """
     keys = list(keys)
     large = facts.where(F.col(size) >= hot_group_rows(rows.sparkSession))
     hot = large.orderBy(F.desc(size), *keys).limit(_MAX_HOT_GROUPS)
     others = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
-    return rows.join(F.broadcast(hot), keys).unionByName(others.join(facts, keys))
+    joined = others.join(facts.hint("merge") if many_groups else facts, keys)
+    return rows.join(F.broadcast(hot), keys).unionByName(joined)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

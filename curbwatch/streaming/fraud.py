@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions.values import fails
 from curbwatch.operators.decoding import MESSAGE_ID
-from curbwatch.operators.skew import with_group_totals
+from curbwatch.operators.skew import join_group_facts
 from curbwatch.schemas import Feed
-from curbwatch.sinks.base import EachBatch
+from curbwatch.sinks.base import EachStoredBatch
 from curbwatch.sinks.tables import BatchTable
+from curbwatch.storage import materialize
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
 from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, timely_events
@@ -50,7 +51,7 @@ def add_zone_fraud_check(app: StreamApp) -> BatchTable:
     def flag(closed: DataFrame, batch_id: int) -> None:
         suspects.write_batch(_payments_without_sighting(closed).select(*suspects.schema.names), batch_id)
 
-    app.add("suspect_payments", windows, EachBatch(flag))
+    app.add("suspect_payments", windows, EachStoredBatch(flag))
     return suspects
 
 
@@ -63,14 +64,15 @@ def _in_zones(app: StreamApp, feed: Feed, *columns: str) -> DataFrame:
 
 
 def _payments_without_sighting(windows: DataFrame) -> DataFrame:
-    joined = with_group_totals(
-        windows,
-        _MEETING,
-        seen_before=F.timestamp_micros(F.max("last_of_first_half")),
-        seen_next=F.timestamp_micros(F.min("first_of_second_half")),
+    meetings = windows.groupBy(*_MEETING).agg(
+        F.count("paid_us").alias("payments"),
+        F.timestamp_micros(F.max("last_of_first_half")).alias("seen_before"),
+        F.timestamp_micros(F.min("first_of_second_half")).alias("seen_next"),
     )
-    payments = joined.where("paid_us IS NOT NULL").withColumn("paid_at", F.timestamp_micros("paid_us"))
-    return payments.where(fails(F.expr(f"seen_before >= paid_at - {_LOOKBACK} OR seen_next <= paid_at")))
+    sightings = materialize(meetings.where("payments > 0"), "sightings")
+    payments = windows.where("paid_us IS NOT NULL").withColumn("paid_at", F.timestamp_micros("paid_us"))
+    joined = join_group_facts(payments, sightings, _MEETING, "payments", many_groups=True)
+    return joined.where(fails(F.expr(f"seen_before >= paid_at - {_LOOKBACK} OR seen_next <= paid_at")))
 
 
 def payment_zone_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def _advanced(rides: DataFrame, points: DataFrame, leeway_m: float) -> DataFrame
     counts = points.groupBy("trip_id").count().hint("merge")
     tracked = rides.select("trip_id", "start", "ended_at").join(counts, "trip_id")
     measured = (
-        join_group_facts(points.distinct(), tracked, ["trip_id"], "count")
+        join_group_facts(points.distinct(), tracked, ["trip_id"], "count", many_groups=True)
         .where(F.expr("event_time >= start.at") & fails(F.expr("event_time >= ended_at")))
         .select("trip_id", *POINT, distance_m("", "start."), F.expr("double(NULL)"))
     )

@@ -10,6 +10,7 @@ from curbwatch.schemas import Feed
 from curbwatch.session import session_options
 from curbwatch.storage import Folder
 from curbwatch.streaming.app import StreamApp
+from curbwatch.streaming.fraud import add_zone_fraud_check
 from curbwatch.streaming.off_course import add_course_alerts
 from curbwatch.streaming.replay import replay
 from curbwatch.streaming.stalled_trips import add_stalled_trips
@@ -39,7 +40,7 @@ def run_one_ride(topics: Topics, add_job) -> None:
     app.catch_up()
 
 
-@pytest.mark.parametrize("add_job", [add_course_alerts, add_stalled_trips])
+@pytest.mark.parametrize("add_job", [add_course_alerts, add_stalled_trips, add_zone_fraud_check])
 def test_handlers_read_a_stateful_batch_without_its_lineage(topics, add_job):
     with plans_of_written_tables() as plans:
         run_one_ride(topics, add_job)
@@ -54,3 +55,9 @@ def test_a_replay_fills_its_state_partitions_before_it_adds_more(spark, tmp_path
     cores = max(spark.sparkContext.defaultParallelism, 4)
     with session_options(spark, {"spark.sql.shuffle.partitions": str(100 * cores)}):
         assert [partitions(each * cores) for each in (2, 20, 320)] == [cores, cores, 10 * cores]
+
+
+def test_the_sightings_of_all_drivers_are_not_broadcast(topics):
+    with plans_of_written_tables() as plans:
+        run_one_ride(topics, add_zone_fraud_check)
+    assert plans and all("SortMergeJoin" in plan for plan in plans)
