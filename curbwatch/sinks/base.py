@@ -71,22 +71,22 @@ class EachStoredBatch(EachBatch):
                 self._handle(stored, batch_id)
 
 
-class Branches(BatchSink):
+class Branches(EachStoredBatch):
     """Runs several streams as one, `rows`, so that they share their offsets, their watermark and their batches.
 
     Of each micro-batch, every branch's rows go to its own handler, in the order given. Empty branches are skipped.
     """
 
     def __init__(self, *branches: tuple[DataFrame, BatchHandler]):
+        super().__init__(self._hand_out)
         self._branches = branches
         numbered = (stream.withColumn("_branch", F.lit(number)) for number, (stream, _) in enumerate(branches))
         self.rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with scratch_scope(), cached(rows):
-            for number in sorted(rows.agg(F.collect_set("_branch")).first()[0]):
-                stream, handle = self._branches[number]
-                handle(rows.where(F.col("_branch") == number).select(*stream.columns), batch_id)
+    def _hand_out(self, rows: DataFrame, batch_id: int) -> None:
+        for number in sorted(rows.agg(F.collect_set("_branch")).first()[0]):
+            stream, handle = self._branches[number]
+            handle(rows.where(F.col("_branch") == number).select(*stream.columns), batch_id)
 
 
 def batch_name(rows: DataFrame, batch_id: int) -> str:

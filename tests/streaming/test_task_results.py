@@ -10,6 +10,8 @@ from curbwatch.schemas import Feed
 from curbwatch.session import session_options
 from curbwatch.storage import Folder
 from curbwatch.streaming.app import StreamApp
+from curbwatch.streaming.driver_sessions import add_driver_sessions
+from curbwatch.streaming.enrichment import add_trip_enrichment
 from curbwatch.streaming.fraud import add_zone_fraud_check
 from curbwatch.streaming.off_course import add_course_alerts
 from curbwatch.streaming.replay import replay
@@ -40,7 +42,9 @@ def run_one_ride(topics: Topics, add_job) -> None:
     app.catch_up()
 
 
-@pytest.mark.parametrize("add_job", [add_course_alerts, add_stalled_trips, add_zone_fraud_check])
+@pytest.mark.parametrize(
+    "add_job", [add_course_alerts, add_stalled_trips, add_zone_fraud_check, add_driver_sessions, add_trip_enrichment]
+)
 def test_handlers_read_a_stateful_batch_without_its_lineage(topics, add_job):
     with plans_of_written_tables() as plans:
         run_one_ride(topics, add_job)
