gps_silence_stream: find the gaps without calling Python for every trip

Symptom: gps_silence_stream took 1,834 CPU seconds per GB of messages, four fifths of them in Python workers.
Evidence: On 847k GPS messages the applyInPandasWithState stage took 67 of 83 task seconds for only 48,708 stretches, because it builds pandas frames for each trip.
Fix: A built-in streaming aggregate keeps each trip's stretches, and a batch reports the gap before each new one. State now holds all stretches of a trip (at most one per two minutes) instead of the latest. A running gps_silences stream needs a new checkpoint and output folder, and rebuilds from signal_stretches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1051 -> 310 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 60 -> 13 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4271 -> 957 s, shuffle 0.39 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 60 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1196 -> 370 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 69 -> 18 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,32 +1,25 @@
 """Detecting when a trip's GPS signal was lost."""
 
-from collections.abc import Iterator
-from itertools import pairwise
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from curbwatch.functions.geo import valid_position
 from curbwatch.operators.tracks import MAX_REPORT_GAP_S, POINT
 from curbwatch.schemas import Feed
-from curbwatch.sinks.tables import StreamTable
+from curbwatch.sinks.tables import BatchTable
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.replay import replay
 from curbwatch.streaming.timeliness import EVENT_TIME_DELAY, UNHURRIED_INTERVAL, timely_events
 
 _STRETCH = ("began_us", "last_us", "last_lat", "last_lon")
-_STRETCH_SCHEMA = "began_us long, last_us long, last_lat double, last_lon double"
-_GAP_SCHEMA = f"trip_id string, {_STRETCH_SCHEMA}, resumed_us long"
 
 
-def add_gps_silences(app: StreamApp) -> StreamTable:
+def add_gps_silences(app: StreamApp) -> BatchTable:
     """Append each gap of over two minutes between a trip's points to table `gps_silences`.
 
     Session windows merge the points, in whatever order they arrive, into stretches of unbroken signal. However busy
     a trip is, it has at most one per two minutes. A second stream follows these and finds the gaps between them. It
-    keeps each trip's latest stretch in Spark's state store, however long ago that ended.
+    keeps each trip's stretches in Spark's state store, however long ago they ended.
     """
     points = timely_events(app, Feed.GEO, ["trip_id", "lat", "lon"]).where(F.isnotnull("trip_id") & valid_position())
     stretches = (
@@ -36,30 +29,32 @@ def add_gps_silences(app: StreamApp) -> StreamTable:
         .select("trip_id", F.unix_micros("began_at"), F.unix_micros("last.event_time"), "last.lat", "last.lon")
         .toDF("trip_id", *_STRETCH)
     )
-    silences = (
-        app.add_table("signal_stretches", stretches, trigger_interval=UNHURRIED_INTERVAL)
-        .follow()
+    gaps = _new_gaps(app.add_table("signal_stretches", stretches, trigger_interval=UNHURRIED_INTERVAL).follow())
+    silences = BatchTable(app.outputs / "gps_silences", gaps.schema)
+    app.add("gps_silences", gaps, silences, "update", is_follower=True)
+    return silences
+
+
+def _new_gaps(stretches: DataFrame) -> DataFrame:
+    """The gap before each stretch that a micro-batch brings. A batch touches the state of its own trips only."""
+    # In a stream this is the time of the micro-batch, which a retry keeps.
+    batch = F.current_timestamp()
+    return (
+        stretches.withColumn("batch", batch)
         .groupBy("trip_id")
-        .applyInPandasWithState(_gaps_of_trip, _GAP_SCHEMA, _STRETCH_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .agg(F.sort_array(F.collect_list(F.struct(*_STRETCH, "batch"))).alias("earlier"))
+        .withColumn("later", F.slice("earlier", 2, F.size("earlier")))
+        .select("trip_id", F.inline(F.arrays_zip("earlier", "later")))
+        .where(F.col("later.batch") == batch)
         .selectExpr(
             "trip_id",
-            "timestamp_micros(last_us) AS silent_from",
-            "timestamp_micros(resumed_us) AS silent_until",
-            "(resumed_us - last_us) / 1e6 AS silent_s",
-            "last_lat",
-            "last_lon",
+            "timestamp_micros(earlier.last_us) AS silent_from",
+            "timestamp_micros(later.began_us) AS silent_until",
+            "(later.began_us - earlier.last_us) / 1e6 AS silent_s",
+            "earlier.last_lat",
+            "earlier.last_lon",
         )
     )
-    return app.add_table("gps_silences", silences, is_follower=True)
-
-
-def _gaps_of_trip(key: tuple[str], frames: Iterator[pd.DataFrame], latest: GroupState) -> Iterator[pd.DataFrame]:
-    """Each stretch that another has followed, with the beginning of that one."""
-    stretches = [stretch for frame in frames for stretch in zip(*(frame[name].tolist() for name in _STRETCH))]
-    stretches = sorted([*stretches, latest.get] if latest.exists else stretches)
-    latest.update(stretches[-1])
-    if gaps := [(*key, *stretch, following[0]) for stretch, following in pairwise(stretches)]:
-        yield pd.DataFrame(gaps, columns=["trip_id", *_STRETCH, "resumed_us"])
 
 
 def gps_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stateful streams at their limits. Each is restarted from its checkpoint between deliveries."""
 
+from unittest.mock import patch
+
 import pytest
 
 from curbwatch.operators.alerts import decode_alerts
@@ -42,7 +44,7 @@ from tests.builders import (
     table,
     zones_table,
 )
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_same_rows, physical_plan, rows_of, run_sql
 
 
 def test_a_replay_in_slices_gives_the_same_windows(spark, small_data):
@@ -141,6 +143,47 @@ def test_silences_span_batches_and_a_late_point_fills_one(topics):
     assert found == [(at(240), at(360 + TICK), 11.0), (at(360 + TICK), at(2 * DAY), 10.0)]
 
 
+def test_silences_are_found_without_python_on_the_executors(topics):
+    app = topics.app()
+    with patch.object(app, "add") as add:
+        add_gps_silences(app)
+    plans = [physical_plan(call.args[1]) for call in add.call_args_list]
+    assert plans and not any(word in plan for plan in plans for word in ("InPandas", "InPySpark", "EvalPython"))
+
+
+def test_each_silence_is_reported_once_despite_repeats_and_odd_messages(topics):
+    def restart(*deliveries: tuple) -> list[tuple]:
+        topics.send(Feed.GEO, *deliveries)
+        app = topics.app()
+        silences = add_gps_silences(app)
+        app.catch_up()
+        return rows_of(silences.read().select("trip_id", "silent_from", "silent_s"))
+
+    def reports(trip: str | None, *times: float) -> list[tuple]:
+        return [(time, point(time, trip_id=trip)) for time in times * 2]
+
+    # These payloads are corrupted on purpose and made up for the test.
+    odd = [(100, payload) for payload in (None, b"", b'{"lat":', point(100, 0, 0), point(100, None), point(DAY))]
+    assert restart(*odd) == []
+    found = [("", at(0), 300.0), ("trip", at(0), 200.0)]
+    assert restart(*reports("trip", 0, 200, DAY), *reports("", 0, 300), *reports(None, 0, 400)) == found
+    found += [("trip", at(200), DAY - 200.0), ("trip", at(DAY), 121.0)]
+    assert restart(*reports("trip", DAY, DAY + 121, 2 * DAY)) == found
+
+
+def test_a_retried_batch_neither_loses_nor_repeats_a_silence(topics):
+    app = topics.app()
+    silences = add_gps_silences(app)
+    topics.send(Feed.GEO, *((time, point(time)) for time in (0, 200, DAY)))
+    with patch.object(Folder, "add_table"), crash_after_write(BatchTable):
+        app.catch_up()
+    assert silences.read().isEmpty()
+    with crash_after_write(BatchTable):
+        app.catch_up()
+    app.drain()
+    assert rows_of(silences.read().select("silent_from", "silent_until")) == [(at(0), at(200)), (at(200), at(DAY))]
+
+
 def test_stalled_trips_are_flagged_once_by_the_clock_alone(topics):
     app = topics.app()
     stalled = add_stalled_trips(app)
