off_course_alert_stream: stop recomputing the points that come due

Symptom: off_course_alert_stream read 12.0M rows and shuffled 169 MB for 1.0M messages.
Evidence: Each side branch for busy trips rebuilt its whole input: both halves of the join counted and de-duplicated all 825k points, and the ordered scan read all 596k ride points four times and sorted them twice.
Fix: Point counts are stored once with the rides and tell both steps which trips are busy, and repeats are dropped once, after the join. order_groups takes an optional condition that names the large groups and reads only those for its sample and summaries; other callers are unaffected.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 959 -> 677 s, shuffle 1.94 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.81 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 273 -> 185 MB; at 6 GB of input CPU 2878 -> 1772 s, shuffle 11.94 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 19.55 -> 10.78 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 835 -> 689 s, shuffle 1.94 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.81 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 273 -> 185 MB.

@@ -122,6 +122,7 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
+    _is_large: str
 
     @property
     def rows(self) -> DataFrame:
@@ -149,7 +150,8 @@ class OrderedGroups:
         """One row per piece of a cut group, so at most twice as many as there are cuts."""
         sort_key = F.struct(*self._order)
         summaries = (
-            self._rows.where(_IS_CUT)
+            self._rows.where(self._is_large)
+            .where(_IS_CUT)
             .groupBy(*self._keys, _PIECE)
             .agg(*(measure.summarize(sort_key).alias(name) for name, measure in measures.items()))
         )
@@ -158,14 +160,16 @@ class OrderedGroups:
         return summaries.select(*self._keys, _PIECE, F.struct(*outside).alias("_outside"))
 
 
-def order_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def order_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_large: str = "true") -> OrderedGroups:
     """Group `rows` by `keys`, ascending by `order`. This reads the rows once to find the large groups.
 
     Rows that tie in `order` stay in one piece, in no particular order, so it should all but identify a row.
+    A caller that knows which groups may be large says so by `is_large`, a condition on the keys. The other groups
+    are then left out of the sample and of the pieces' summaries, so their rows are computed only once.
     """
     keys, order = tuple(keys), tuple(order)
-    cuts = _sample_cuts(rows, keys, order)
-    return OrderedGroups(_with_piece(rows, cuts, keys, order) if cuts else rows, keys, order)
+    cuts = _sample_cuts(rows.where(is_large), keys, order)
+    return OrderedGroups(_with_piece(rows, cuts, keys, order) if cuts else rows, keys, order, is_large)
 
 
 def _sample_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> pa.Table | None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions.geo import distance_m, valid_position
 from curbwatch.functions.values import fails
 from curbwatch.operators.ordered import order_groups, previous, running_max
-from curbwatch.operators.skew import join_group_facts
+from curbwatch.operators.skew import hot_group_rows, join_group_facts
 from curbwatch.operators.spans import Span
 from curbwatch.operators.tracks import POINT
 from curbwatch.schemas import Feed
@@ -59,7 +59,7 @@ def add_course_alerts(app: StreamApp, leeway_m: float = 1000) -> Sink:
         if open_rides.has_batch(batch, batch_id):
             return
         filed.write_batch(batch.where("event_time IS NOT NULL").select(*points.columns), batch_id)
-        rides = materialize(_updated(open_rides.read(), batch.where("event_time IS NULL")), "rides")
+        rides = _updated(open_rides.read(), batch.where("event_time IS NULL"))
         if due := Span.of(batch, "since", "until"):
             rides = materialize(_advanced(rides, filed.during(due), leeway_m), "advanced-rides")
             topic.write_batch(_encoded(rides.where("alert IS NOT NULL")), batch_id)
@@ -87,19 +87,22 @@ def _advanced(rides: DataFrame, points: DataFrame, leeway_m: float) -> DataFrame
     """The rides with their `progress` after these points, and as `alert` the first at which they are off course."""
     # Tables with a row per ride grow with the batch, so they are never broadcast, however small their files look.
     counts = points.groupBy("trip_id").count().hint("merge")
-    tracked = rides.select("trip_id", "start", "ended_at").join(counts, "trip_id")
+    is_busy = F.zeroifnull("count") >= hot_group_rows(points.sparkSession)
+    # Trips without an open ride are listed too, so that a busy one's points are dropped before they are shuffled.
+    trips = materialize(rides.join(counts, "trip_id", "full").withColumn("is_busy", is_busy), "rides")
+    tracked = trips.where("count > 0").select("trip_id", "is_busy", "start", "ended_at", "count")
     measured = (
-        join_group_facts(points.distinct(), tracked, ["trip_id"], "count", many_groups=True)
+        join_group_facts(points, tracked, ["trip_id"], "count", many_groups=True)
         .where(F.expr("event_time >= start.at") & fails(F.expr("event_time >= ended_at")))
-        .select("trip_id", *POINT, distance_m("", "start."), F.expr("double(NULL)"))
+        .select("trip_id", "is_busy", *POINT, distance_m("", "start."), F.expr("double(NULL)"))
     )
-    resumed = rides.where("progress IS NOT NULL").select("trip_id", "progress.*")
-    timeline = materialize(resumed.union(measured), "courses")
+    resumed = trips.where("progress IS NOT NULL").select("trip_id", "is_busy", "progress.*")
+    timeline = materialize(resumed.union(measured), "courses").distinct()
     farther_m = F.expr("if(before IS NULL, closest_m, greatest(distance_m, before.distance_m))")
     # A pair's own farther point may count towards the closest approach: if it sets that, the pair is on course anyway.
     is_off_course = F.expr("least(distance_m, before.distance_m) - closest_m") > leeway_m
     outcomes = (
-        order_groups(timeline, ["trip_id"], POINT)
+        order_groups(timeline, ["trip_id", "is_busy"], POINT, is_large="is_busy")
         .scan(before=previous("distance_m"))
         .scan(nearness=running_max(-farther_m))
         .rows.withColumn("closest_m", -F.col("nearness"))
@@ -109,7 +112,7 @@ def _advanced(rides: DataFrame, points: DataFrame, leeway_m: float) -> DataFrame
             F.max(F.struct(*_PROGRESS)).alias("progress"),
         )
     )
-    return rides.drop("progress").join(outcomes.hint("merge"), "trip_id", "left")
+    return trips.where("is_open").drop("progress").join(outcomes.hint("merge"), "trip_id", "left")
 
 
 def _encoded(rides: DataFrame) -> DataFrame:

@@ -68,6 +68,15 @@ def test_a_second_scan_bridges_pieces_that_a_filter_has_emptied(skewed):
     assert_same_rows(scanned.rows.withColumn("before", F.col("before.place")), expected)
 
 
+@pytest.mark.parametrize("is_large", ["key = 'hot'", "key IS NULL", "false"])
+def test_naming_the_large_groups_changes_no_result(skewed, is_large):
+    groups = ordered.order_groups(skewed, ["key"], ["time", "serial"], is_large)
+    scanned = groups.scan(place=ordered.position()).scan(total=ordered.running_sum(F.col("place")))
+    window = Window.partitionBy("key").orderBy("time", "serial")
+    expected = skewed.withColumn("place", F.row_number().over(window).cast("long"))
+    assert_same_rows(scanned.rows, expected.withColumn("total", F.sum("place").over(window)))
+
+
 def test_large_groups_are_spread_over_tasks(spark, skewed):
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         scanned = ordered.order_groups(skewed, ["key"], ["time", "serial"]).scan(place=ordered.position())
