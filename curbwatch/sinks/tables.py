off_course_alert_stream: read and parse each topic once

Symptom: off_course_alert_stream still read 9.5M rows for 1.0M messages.
Evidence: Spark scans a source once per use, so one micro-batch parsed the GPS topic twice and the lifecycle topic three times; the handler then scanned the stored batch of 942k rows four times to take it apart.
Fix: One stream decodes both topics into the lookback table course_events, which now measures a batch's time span while writing it and removes the hour folders it has released. The alert stream follows that table, so points no longer pass through its batches. A running course_alerts stream needs a new checkpoint and open_rides folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 959 -> 677 s, shuffle 1.94 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.81 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 273 -> 185 MB; at 6 GB of input CPU 2878 -> 1772 s, shuffle 11.94 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 19.55 -> 10.78 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 835 -> 689 s, shuffle 1.94 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.81 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 273 -> 185 MB.

@@ -1,6 +1,9 @@
 """Append-only Parquet tables that streams write to."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
@@ -60,20 +63,39 @@ class LookbackTable(StoredTable, BatchSink):
     def __init__(self, folder: Folder, schema: StructType | str, time_column: str):
         super().__init__(folder, schema)
         self._time_column = time_column
-        self._own_batches: dict[OwnFolder, Span] = {}
+        self._own_folders: dict[OwnFolder, int] = {}
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if span := Span.of(rows, self._time_column, self._time_column):
-            hour = self.folder / str(span.last_us // HOUR_US)
-            name = f"{span.first_us}_{span.last_us}_{batch_name(rows, batch_id)}"
-            if not (hour / name).exists():
-                self._own_batches[hour.add_table(name, rows)] = span
+        # The span is measured while the rows are written, so they are computed only once.
+        ends, time_us = Observation(), F.unix_micros(self._time_column)
+        draft = OwnFolder(self.folder.spark, f"{self.folder.path}/_draft-{uuid.uuid4().hex}")
+        rows.observe(ends, F.min(time_us).alias("first_us"), F.max(time_us).alias("last_us")).write.parquet(draft.path)
+        span = Span(**ends.get)
+        name = f"{span.first_us}_{span.last_us}_{batch_name(rows, batch_id)}"
+        if span.last_us is None or (batch := self._hour_of(span.last_us) / name).exists():
+            draft.discard()
+        else:
+            draft.move_to(batch)
+            self._own_folders[OwnFolder(batch.spark, batch.path)] = span.last_us
+
+    def _hour_of(self, time_us: int) -> Folder:
+        """The folder for the batches that end in this hour. It is made if it is missing."""
+        number = time_us // HOUR_US
+        if not (hour := self.folder / str(number)).exists():
+            self._own_folders[OwnFolder(hour.spark, hour.create().path)] = (number + 1) * HOUR_US - 1
+        return hour
 
     def release_before(self, needed: Span) -> None:
-        """Remove the batches that end before a span begins, as far as this run wrote them."""
-        for batch in [batch for batch, span in self._own_batches.items() if span.last_us < needed.first_us]:
-            batch.discard()
-            del self._own_batches[batch]
+        """Remove the batches and hours that end before a span begins, as far as this run made them."""
+        for folder, last_us in self._own_folders.copy().items():
+            if last_us < needed.first_us:
+                folder.discard()
+                del self._own_folders[folder]
+
+    def follow(self) -> DataFrame:
+        """The table's rows as a stream, each batch whole and in its turn."""
+        reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self.folder.create().path)
 
     def during(self, span: Span) -> DataFrame:
         """The rows whose time lies in the span."""

@@ -39,7 +39,9 @@ def add_course_alerts(app: StreamApp, leeway_m: float = 1000) -> Sink:
     """
     reports = timely_events(app, Feed.GEO, ["trip_id", "lat", "lon"])
     steps = timely_events(app, Feed.LIFECYCLE, ["trip_id", "status", "destination"])
-    points = reports.where(F.isnotnull("trip_id") & valid_position()).select("trip_id", *POINT)
+    filed = _add_filing(app, reports, steps)
+    events = filed.follow()
+    reports, steps = events.where("is_report"), events.where("NOT is_report")
     starts = (F.col("status") == "STARTED") & valid_position("destination.")
     milestones = steps.where("trip_id IS NOT NULL").select(
         "trip_id",
@@ -51,28 +53,38 @@ def add_course_alerts(app: StreamApp, leeway_m: float = 1000) -> Sink:
     openings = milestones.select("trip_id").dropDuplicates().withColumn("is_open", F.lit(True))
     timer = elapsed_periods(app, [reports, steps], "event_time", EVENT_TIME_DELAY)
 
-    filed = LookbackTable(app.outputs / "course_points", points.schema, "event_time")
     open_rides = HandoverTable(app.outputs / "open_rides", _RIDE)
     topic = app.topic("course_alerts")
 
     def follow_rides(batch: DataFrame, batch_id: int) -> None:
         if open_rides.has_batch(batch, batch_id):
             return
-        filed.write_batch(batch.where("event_time IS NOT NULL").select(*points.columns), batch_id)
-        rides = _updated(open_rides.read(), batch.where("event_time IS NULL"))
+        rides = _updated(open_rides.read(), batch)
         if due := Span.of(batch, "since", "until"):
-            rides = materialize(_advanced(rides, filed.during(due), leeway_m), "advanced-rides")
+            points = filed.during(due).where(F.isnotnull("trip_id") & valid_position()).select("trip_id", *POINT)
+            rides = materialize(_advanced(rides, points, leeway_m), "advanced-rides")
             topic.write_batch(_encoded(rides.where("alert IS NOT NULL")), batch_id)
             rides = rides.where(F.isnull("alert") & fails(F.unix_micros("ended_at") <= due.last_us))
         open_rides.write_batch(rides, batch_id)
         if due:
             filed.release_before(due)
 
-    news = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (points, milestones, openings, timer))
-    app.add("course_alerts", news, EachStoredBatch(follow_rides), trigger_interval=UNHURRIED_INTERVAL)
+    news = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (milestones, openings, timer))
+    app.add("course_alerts", news, EachStoredBatch(follow_rides), is_follower=True)
     return topic
 
 
+def _add_filing(app: StreamApp, reports: DataFrame, steps: DataFrame) -> LookbackTable:
+    """File both topics' events by a stream of their own, as Spark reads and parses a topic anew for each use of it."""
+    events = reports.selectExpr("true AS is_report", "trip_id", *POINT).unionByName(
+        steps.selectExpr("false AS is_report", "trip_id", "event_time", "status", "destination"),
+        allowMissingColumns=True,
+    )
+    filed = LookbackTable(app.outputs / "course_events", events.schema, "event_time")
+    app.add("course_events", events, filed, trigger_interval=UNHURRIED_INTERVAL)
+    return filed
+
+
 def _updated(rides: DataFrame, news: DataFrame) -> DataFrame:
     """The open rides, with those that the news open, and with the earliest start and ending known."""
     return (

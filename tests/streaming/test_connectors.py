@@ -187,6 +187,15 @@ def test_looking_back_reads_only_the_periods_asked_for(spark, tmp_path):
     assert rows_of(log.read())[0] == (at(DAY),)
 
 
+def test_filing_leaves_no_folder_for_an_empty_batch_a_retry_or_a_released_hour(spark, tmp_path):
+    log = LookbackTable(Folder(spark, str(tmp_path)), "event_time timestamp", "event_time")
+    for batch_id, times in ((0, []), (1, [None]), (2, [at(0)]), (3, [at(DAY), None]), (3, [at(DAY), None])):
+        log.write_batch(table(spark, log.schema, [(time,) for time in times]), batch_id)
+    log.release_before(Span.of(table(spark, log.schema, [(at(DAY),)]), "event_time", "event_time"))
+    assert rows_of(log.read()) == [(None,), (at(DAY),)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_handover_holds_only_the_latest_batch_and_ignores_a_retry(spark, tmp_path):
     handover = HandoverTable(Folder(spark, str(tmp_path)), "id long")
     assert handover.read().isEmpty()

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from curbwatch.operators.ordered import order_groups, position
 from curbwatch.schemas import Feed
 from curbwatch.session import session_options
+from curbwatch.sinks.tables import LookbackTable
+from curbwatch.sinks.versions import HandoverTable
 from curbwatch.streaming.off_course import add_course_alerts, decode_course_alerts
-from tests.builders import DAY, Topics, at, point, step
+from tests.builders import DAY, Topics, at, crash_after_write, point, step
 from tests.comparison import physical_plan, rows_of
 
 
@@ -95,12 +97,29 @@ def test_empty_topics_give_no_alert(topics):
     assert restart(topics) == []
 
 
+@pytest.mark.parametrize("crashing", [LookbackTable, HandoverTable])
+def test_a_crash_neither_loses_nor_repeats_an_alert(topics, crashing):
+    topics.send(Feed.LIFECYCLE, start("trip"))
+    topics.send(Feed.GEO, *drive("trip", 0, 0.002, 0.001, 0.02, 0.03))
+    with crash_after_write(crashing):
+        restart(topics)
+    assert restart(topics) == [("trip", at(3), "0.0")]
+
+
+def test_each_topic_is_read_and_parsed_once(topics):
+    app = topics.app()
+    with patch.object(app, "add") as add:
+        add_course_alerts(app)
+    plans = "".join(physical_plan(call.args[1]) for call in add.call_args_list)
+    assert sum(") StreamingRelation" in node and "msg_value" in node for node in plans.split("\n\n")) == 2
+
+
 def test_due_points_are_read_once_to_count_them_and_once_by_each_half_of_the_join(topics):
     topics.send(Feed.LIFECYCLE, start("trip"))
     topics.send(Feed.GEO, *drive("trip", 0, 0.001))
     with plans_of_writes() as plans:
         restart(topics)
-    assert len(scans_with("/course_points/", plans)) == 3
+    assert len(scans_with("/course_events/", plans)) == 3
 
 
 def test_a_busy_ride_does_not_make_the_others_be_read_again(topics, small_groups_are_hot):

@@ -8,6 +8,7 @@ import pytest
 
 from curbwatch.schemas import Feed
 from curbwatch.session import session_options
+from curbwatch.sinks.tables import LookbackTable
 from curbwatch.storage import Folder
 from curbwatch.streaming.app import StreamApp
 from curbwatch.streaming.driver_sessions import add_driver_sessions
@@ -51,6 +52,13 @@ def test_handlers_read_a_stateful_batch_without_its_lineage(topics, add_job):
     assert plans and not any("ExistingRDD" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("add_job", [add_driver_sessions, add_trip_enrichment])
+def test_a_stateful_batch_is_filed_without_its_lineage(topics, add_job):
+    with patch.object(LookbackTable, "write_batch", autospec=True, side_effect=LookbackTable.write_batch) as filing:
+        run_one_ride(topics, add_job)
+    assert filing.called and not any("ExistingRDD" in physical_plan(call.args[1]) for call in filing.call_args_list)
+
+
 def test_a_replay_fills_its_state_partitions_before_it_adds_more(spark, tmp_path):
     def partitions(megabytes: int) -> int:
         with patch.object(Folder, "size_in_bytes", return_value=megabytes * 2**20), patch.object(StreamApp, "catch_up"):
